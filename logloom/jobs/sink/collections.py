@@ -1,0 +1,210 @@
+"""Document sinks.
+
+Each job writes the table ``documents``, with one folder per collection, and puts the records that it
+cannot convert in ``quarantine``. A document's id is its record's position, so a replay adds nothing.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from logloom.functions import json_objects
+from logloom.functions.binary import utf8_text
+from logloom.functions.positions import document_id
+from logloom.model import AVRO, OK, PROTOBUF
+from logloom.operators import decoding, documents
+from logloom.paths import SharedPath
+from logloom.plans.lookup import lookup, scan_filter
+from logloom.plans.workspace import output_folder
+from logloom.sinks.tables import BatchTable
+from logloom.sources.subscription import subscribe
+from logloom.sources.tables import read_table, stream_table
+from logloom.streaming.batches import DRAIN, MicroBatch, Outputs, Pace
+from logloom.streaming.consumer import consume
+
+
+class _DocumentSink:
+    def __init__(self, output: SharedPath):
+        self._output = output
+        self.documents = BatchTable(output / "documents", partition_by=["collection_name"])
+        self.quarantine = BatchTable(output / "quarantine")
+
+    def run(
+        self, log: DataFrame, convert: Callable[[DataFrame], DataFrame], pace: Pace, collection: str | None = None
+    ) -> None:
+        """``convert`` adds document and status, and collection_name too unless ``collection`` is given."""
+
+        def handle(batch: MicroBatch) -> Outputs:
+            stored = decoding.accepted(batch.rows).select(
+                document_id().alias("doc_id"),
+                "collection_name" if collection is None else F.lit(collection).alias("collection_name"),
+                "topic",
+                *(name for name in ("schema_id", "record_name") if name in batch.rows.columns),
+                "document",
+            )
+            return {self.documents: stored, self.quarantine: decoding.quarantined(batch.rows)}
+
+        consume(log, handle, self._output, pace, decode=convert)
+
+
+def sink_json_documents(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    topics: Sequence[str] = ("contacts-json",),
+    collection: str = "contacts",
+    pace: Pace = DRAIN,
+) -> DataFrame:
+    """Store each JSON object of a schemaless topic as a document, with all its members and their types."""
+    sink = _DocumentSink(output_folder(spark, output_dir))
+    sink.run(subscribe(spark, data_dir, topics, pace.files_per_batch), documents.text_to_documents, pace, collection)
+    return _contact_view(sink.documents.read())
+
+
+def sink_unwrapped_envelopes(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    topics: Sequence[str] = ("contacts-wrapped",),
+    member: str = "payload",
+    collection: str = "contacts",
+    pace: Pace = DRAIN,
+) -> DataFrame:
+    """Store the object inside each JSON envelope as a document; envelopes without one give no document."""
+
+    def convert(records: DataFrame) -> DataFrame:
+        return documents.unwrap(documents.text_to_documents(records), member)
+
+    sink = _DocumentSink(output_folder(spark, output_dir))
+    sink.run(subscribe(spark, data_dir, topics, pace.files_per_batch), convert, pace, collection)
+    return _contact_view(sink.documents.read())
+
+
+def sink_string_documents(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    topics: Sequence[str] = ("contacts-text",),
+    collection: str = "contacts",
+    pace: Pace = DRAIN,
+) -> DataFrame:
+    """Store each text of a plain-text topic that is a JSON object, without converting any of its values.
+
+    A quoted age stays text, leading zeros and all. The result has the status and text of every record.
+    """
+    sink = _DocumentSink(output_folder(spark, output_dir))
+    sink.run(subscribe(spark, data_dir, topics, pace.files_per_batch), documents.text_to_documents, pace, collection)
+    stored = _with_members(sink.documents.read()).select(
+        "doc_id",
+        F.lit("stored").alias("status"),
+        F.col("document").alias("value_text"),
+        json_objects.string_member(F.col("members"), "name").alias("name"),
+        json_objects.string_member(F.col("members"), "age").alias("age_text"),
+    )
+    refused = sink.quarantine.read().select(
+        document_id().alias("doc_id"), "status", utf8_text("record_value").alias("value_text")
+    )
+    return stored.unionByName(refused, allowMissingColumns=True)
+
+
+def sink_avro_documents(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    topics: Sequence[str] = ("contacts-avro", "mixed-avro"),
+    collection: str = "contacts",
+    pace: Pace = DRAIN,
+) -> DataFrame:
+    """Store framed Avro records as documents, each read with the schema its frame names. Lists their fields."""
+    fields = _sink_framed(spark, data_dir, output_dir, AVRO, topics, collection, pace)
+    return fields.select(
+        "doc_id", "field_pos", "record_name", F.col("field_path").alias("field_name"), "text_value", "int_value"
+    )
+
+
+def sink_protobuf_documents(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    topics: Sequence[str] = ("people-proto", "mixed-proto"),
+    collection: str = "people",
+    pace: Pace = DRAIN,
+) -> DataFrame:
+    """Store framed Protobuf records as documents, each read with the schema its frame names. Lists their fields."""
+    fields = _sink_framed(spark, data_dir, output_dir, PROTOBUF, topics, collection, pace)
+    return fields.select("doc_id", "field_path", "record_name", "text_value", "int_value", "float_value")
+
+
+def sink_configured_topics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = DRAIN
+) -> DataFrame:
+    """Run every sink of ``topic_settings`` in one pass, each topic with its own converter and collection.
+
+    The result counts, per configured topic, the records stored, the tombstones and the records rejected.
+    """
+    sinks = (
+        read_table(spark, data_dir, "topic_settings")
+        .where(F.isnotnull("collection_name"))
+        .select("topic", "value_format", "collection_name")
+    )
+
+    def convert(records: DataFrame) -> DataFrame:
+        return documents.to_documents(lookup(records, sinks, ["topic"]), read_table(spark, data_dir, "schema_versions"))
+
+    sink = _DocumentSink(output_folder(spark, output_dir))
+    log = stream_table(spark, data_dir, "topic_log", pace.files_per_batch).where(scan_filter(sinks, "topic"))
+    sink.run(log, convert, pace)
+
+    status = F.col("status")
+    counts = (
+        sink.documents.read()
+        .select("topic", F.lit(OK).alias("status"))
+        .union(sink.quarantine.read().select("topic", "status"))
+        .groupBy("topic")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(status == OK).alias("stored"),
+            F.count_if(status == "no_value").alias("tombstones"),
+            F.count_if(~status.isin(OK, "no_value")).alias("rejected"),
+        )
+    )
+    return sinks.drop("value_format").join(counts, "topic", "left").fillna(0)
+
+
+def _sink_framed(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    value_format: str,
+    topics: Sequence[str],
+    collection: str,
+    pace: Pace,
+) -> DataFrame:
+    def convert(records: DataFrame) -> DataFrame:
+        catalogue = read_table(spark, data_dir, "schema_versions")
+        return documents.to_documents(records.withColumn("value_format", F.lit(value_format)), catalogue, [value_format])
+
+    sink = _DocumentSink(output_folder(spark, output_dir))
+    sink.run(subscribe(spark, data_dir, topics, pace.files_per_batch), convert, pace, collection)
+    return documents.document_fields(sink.documents.read(), read_table(spark, data_dir, "schema_versions"))
+
+
+def _with_members(stored: DataFrame) -> DataFrame:
+    return stored.withColumn("members", json_objects.members(F.col("document")))
+
+
+def _contact_view(stored: DataFrame) -> DataFrame:
+    members = F.col("members")
+    return _with_members(stored).select(
+        "doc_id",
+        "document",
+        F.size(json_objects.names(members)).alias("member_count"),
+        json_objects.string_member(members, "name").alias("name"),
+        json_objects.integer_member(members, "age").alias("age"),
+    )
