@@ -4,10 +4,10 @@ import argparse
 import inspect
 import json
 from collections.abc import Sequence
+from dataclasses import replace
 
 from logloom.jobs.index import MODES, Job, jobs_of
 from logloom.session import build_session
-from logloom.streaming.batches import Pace
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -57,7 +57,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if "output" in options:
         parameters["output_dir"] = options.output
     if "follow" in options:
-        parameters["pace"] = Pace(options.files_per_batch, options.follow)
+        pace = inspect.signature(options.job).parameters["pace"].default
+        parameters["pace"] = replace(pace, files_per_batch=options.files_per_batch, poll_interval=options.follow)
     result = options.job(build_session(), options.data, **parameters)
     if options.result:
         result.write.parquet(options.result)

@@ -4,13 +4,18 @@ Decoding takes the field list from a column, so one pass reads records of any mi
 A decoded record is an ARRAY<STRUCT<field_name, text_value, int_value>> with one of the two values set.
 """
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logloom.functions import json_objects
-from logloom.functions.binary import read_varint, unzigzag, utf8_bytes, utf8_text, varint, zigzag
-from logloom.functions.expressions import bind
+from logloom.functions.binary import read_varint, unzigzag, utf8_text
+from logloom.functions.expressions import bind, field_of
+from logloom.functions.number_bytes import varint, zigzag
+
+FIELD_TYPES = ("string", "long")
 
 _AVRO_TYPES = {T.StringType(): "string", T.LongType(): "long"}
 _DECODED_TYPE = "ARRAY<STRUCT<field_name STRING, text_value STRING, int_value BIGINT>>"
@@ -24,33 +29,28 @@ def derive_fields(struct_type: T.StructType) -> list[tuple[str, str]]:
     return [(field.name, _AVRO_TYPES[field.dataType]) for field in struct_type]
 
 
-def has_known_types(field_list: Column) -> Column:
-    return F.forall(field_list, lambda field: F.coalesce(field["field_type"].isin(*_AVRO_TYPES.values()), F.lit(False)))
-
-
 def is_decodable(field_list: Column) -> Column:
     """Whether payloads can be read under a field list: known types, no nulls, and no number or name twice."""
 
     def is_distinct(values: Column) -> Column:
         return F.size(F.array_distinct(F.array_compact(values))) == F.size(field_list)
 
-    return has_known_types(field_list) & is_distinct(field_list["field_no"]) & is_distinct(field_list["field_name"])
+    has_known_types = F.size(F.array_except(field_list["field_type"], F.lit(list(FIELD_TYPES)))) == 0
+    return has_known_types & is_distinct(field_list["field_no"]) & is_distinct(field_list["field_name"])
 
 
-def encode_long(number: Column) -> Column:
-    """A long; null is written as 0."""
-    return varint(zigzag(F.coalesce(number, F.lit(0))))
+def encode(record: str, fields: Sequence[tuple[str, str]]) -> Column:
+    """A struct, given as column name or SQL text, as a payload with these (name, type) fields."""
+    return _encode_values((field_of(record, name), kind) for name, kind in fields)
 
 
-def encode_string(text: Column) -> Column:
-    """A string; null is written as ''."""
-    data = utf8_bytes(F.coalesce(text, F.lit("")))
-    return F.concat(encode_long(F.length(data)), data)
-
-
-def encode(record: Column, fields: list[tuple[str, str]]) -> Column:
-    """A struct as a payload with the given (name, type) fields."""
-    return F.concat(*((encode_string if kind == "string" else encode_long)(record[name]) for name, kind in fields))
+def _encode_values(values: Iterable[tuple[str, str]]) -> Column:
+    """The payload of (SQL text, type) pairs. There are no unions, so null is written as '' or 0: both are byte 00."""
+    parts = (
+        f"concat({varint(f'octet_length({value}) * 2L')}, binary({value}))" if kind == "string" else varint(zigzag(value))
+        for value, kind in values
+    )
+    return F.concat(F.lit(b""), *(F.expr(f"coalesce({part}, X'00')") for part in parts))
 
 
 def decode(payload: Column, field_list: Column) -> Column:
@@ -93,14 +93,10 @@ def resolve(decoded: Column, field_list: Column) -> Column:
     return F.transform(field_list, source_of)
 
 
-def encode_decoded(decoded: Column) -> Column:
-    """A decoded or resolved record as a payload again. A null is written as byte 00, which is both '' and 0."""
-
-    def append(payload: Column, value: Column) -> Column:
-        text = value["text_value"]
-        return F.concat(payload, F.when(F.isnotnull(text), encode_string(text)).otherwise(encode_long(value["int_value"])))
-
-    return F.aggregate(decoded, F.lit(b""), append)
+def encode_resolved(resolved: str, field_types: Sequence[str]) -> Column:
+    """The column of that name, a result of ``resolve`` with fields of these types, as a payload again."""
+    slots = {"string": "text_value", "long": "int_value"}
+    return _encode_values((f"{resolved}[{place}].{slots[kind]}", kind) for place, kind in enumerate(field_types))
 
 
 def to_document(decoded: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Integers, floats and text as bytes, in built-in expressions."""
+"""Between bytes, text and integers, in built-in expressions."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,9 +8,6 @@ from logloom.functions.expressions import bind
 # In hex digits: bytes with the top bit set, then one without.
 _VARINT_HEX = "^(?:[89A-F].)*[0-7]."
 
-# IEEE 754 layouts by width in bytes: (exponent bits, fraction bits).
-_IEEE_754 = {4: (8, 23), 8: (11, 52)}
-
 
 def utf8_bytes(text: Column | str) -> Column:
     return (F.col(text) if isinstance(text, str) else text).cast("binary")
@@ -31,25 +28,6 @@ def unsigned(data: Column) -> Column:
     return F.conv(F.hex(data), 16, 10).cast("bigint")
 
 
-def low_byte(number: Column) -> Column:
-    return F.unhex(F.hex(number.bitwiseAND(0xFF)))
-
-
-def varint(number: Column) -> Column:
-    """A 64-bit number in groups of seven bits, the least significant first. A negative one takes ten bytes."""
-    number = number.cast("bigint")
-    last_shift = F.length(F.bin(number)) - 1
-
-    def group(shift: Column) -> Column:
-        bits = F.call_function("shiftrightunsigned", number, shift)
-        return low_byte(F.when(shift + 7 <= last_shift, bits.bitwiseOR(0x80)).otherwise(bits))
-
-    groups = F.aggregate(
-        F.sequence(F.lit(0), last_shift, F.lit(7)), F.lit(b""), lambda done, shift: F.concat(done, group(shift))
-    )
-    return F.when(F.shiftrightunsigned(number, 7) == 0, low_byte(number)).otherwise(groups)
-
-
 def read_varint(data: Column, at: Column) -> Column:
     """The varint that starts at byte ``at``, from 1, as STRUCT<number, size>. Both are null if it has no end."""
 
@@ -62,41 +40,12 @@ def read_varint(data: Column, at: Column) -> Column:
         number = F.aggregate(starts, F.lit(0).cast("bigint"), add_group)
         return F.struct(number.alias("number"), F.shiftright(F.length(digits), 1).alias("size"))
 
-    return bind(F.regexp_substr(F.hex(F.substring(data, at, 10)), F.lit(_VARINT_HEX)), from_digits)
-
-
-def zigzag(number: Column) -> Column:
-    """Map 0, -1, 1, -2, ... to 0, 1, 2, 3, ..., so that small negative numbers make short varints."""
-    number = number.cast("bigint")
-    return F.shiftleft(number, 1).bitwiseXOR(F.shiftright(number, 63))
+    first = F.substring(data, at, 1)
+    single_byte = F.struct(F.ascii(first.cast("string")).cast("bigint").alias("number"), F.lit(1).alias("size"))
+    several_bytes = bind(F.regexp_substr(F.hex(F.substring(data, at, 10)), F.lit(_VARINT_HEX)), from_digits)
+    return F.when(first.between(b"\x00", b"\x7f"), single_byte).otherwise(several_bytes)
 
 
 def unzigzag(number: Column) -> Column:
+    """Map 0, 1, 2, 3, ... back to 0, -1, 1, -2, ..."""
     return F.shiftrightunsigned(number, 1).bitwiseXOR(-number.bitwiseAND(1))
-
-
-def little_endian_float(value: Column, width: int) -> Column:
-    """The IEEE 754 bytes of a FLOAT (``width`` 4) or DOUBLE (8) that is not zero."""
-    exponent_bits, fraction_bits = _IEEE_754[width]
-    least_exponent = 2 - 2 ** (exponent_bits - 1)
-    infinity = (2**exponent_bits - 1) << fraction_bits
-
-    size = F.abs(value.cast("double"))
-    estimate = F.floor(F.log2(size))
-    # Just below a power of two, the logarithm may come out as the next whole number, and just above as less.
-    exact = estimate - (size < F.pow(2.0, estimate)).cast("int") + (size >= F.pow(2.0, estimate + 1)).cast("int")
-    exponent = F.greatest(exact, F.lit(least_exponent))
-    # The significand keeps its leading 1, which carries into the exponent field; subnormal numbers have none.
-    finite = bind(
-        exponent,
-        lambda power: F.shiftleft(power - least_exponent, fraction_bits)
-        + (size / F.pow(2.0, power) * 2.0**fraction_bits).cast("bigint"),
-    )
-    magnitude = (
-        F.when(F.isnan(size), infinity | 1 << (fraction_bits - 1)).when(size == float("inf"), infinity).otherwise(finite)
-    )
-    sign = F.shiftleft((value < 0).cast("bigint"), 8 * width - 1)
-    return bind(
-        magnitude.bitwiseOR(sign),
-        lambda bits: F.concat(*(low_byte(F.shiftrightunsigned(bits, 8 * place)) for place in range(width))),
-    )

@@ -30,3 +30,8 @@ def is_missing(value: Column | str) -> Column:
 def present(*values: Column) -> Column:
     """An array of those values that are not null."""
     return F.array_compact(F.array(*values))
+
+
+def field_of(struct: str, name: str) -> str:
+    """SQL text for a field of a struct, whatever characters its name has."""
+    return f"({struct}).`{name.replace('`', '``')}`"

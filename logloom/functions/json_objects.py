@@ -52,7 +52,8 @@ def object_member(parsed: Column, name: Column | str) -> Column:
 
 def quote(text: Column) -> Column:
     """Text as a JSON string token."""
-    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+    escaped = F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+    return F.when(text.rlike(r'["\\\x00-\x1f]'), escaped).otherwise(F.concat(F.lit('"'), text, F.lit('"')))
 
 
 def _last_value(parsed: Column, name: Column | str) -> Column:

@@ -3,7 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logloom.functions.binary import unsigned
 from logloom.functions.expressions import is_missing
 
 # The published parameters of the 32-bit FNV-1a hash.
@@ -14,11 +13,12 @@ _FNV_PRIME = 16777619
 def fnv1a32(key: Column) -> Column:
     """The unsigned 32-bit FNV-1a hash of a binary key; null hashes as empty."""
 
-    def mix(state: Column, place: Column) -> Column:
-        return (state.bitwiseXOR(unsigned(F.substring(key, place, 1))) * _FNV_PRIME).bitwiseAND(0xFFFFFFFF)
+    def mix(state: Column, character: Column) -> Column:
+        return (state.bitwiseXOR(F.ascii(character)) * _FNV_PRIME).bitwiseAND(0xFFFFFFFF)
 
-    basis = F.lit(_FNV_OFFSET_BASIS)
-    return F.when(is_missing(key), basis).otherwise(F.aggregate(F.sequence(F.lit(1), F.length(key)), basis, mix))
+    # In Latin-1 every byte is the character with that number.
+    characters, basis = F.split(F.decode(key, "ISO-8859-1"), ""), F.lit(_FNV_OFFSET_BASIS)
+    return F.when(is_missing(key), basis).otherwise(F.aggregate(characters, basis, mix))
 
 
 def as_signed32(number: Column) -> Column:

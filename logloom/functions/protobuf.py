@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from logloom.functions.binary import little_endian_float, utf8_bytes, varint
+from logloom.functions.expressions import field_of
+from logloom.functions.number_bytes import little_endian_float, varint
 
 # The decoders travel with their tasks, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -56,25 +57,32 @@ def spark_type(message_type: MessageType) -> T.StructType:
     )
 
 
-def encode(message: Column, message_type: MessageType) -> Column:
-    """A struct as a payload: fields in number order, without null, '' and 0. A nested struct is written if set."""
-    fields = (_encode_field(message[field.name], field) for field in sorted(message_type))
-    return F.concat(*(F.coalesce(field, F.lit(b"")) for field in fields))
+def encode(message: str, message_type: MessageType) -> Column:
+    """A struct, given as column name or SQL text, as a payload.
 
+    Fields are written in number order, leaving out null, '' and 0. A nested struct is written unless it is null.
+    """
+    return F.expr(_message_sql(message, message_type))
+
+
+def _message_sql(message: str, message_type: MessageType) -> str:
+    fields = (_field_sql(field_of(message, field.name), field) for field in sorted(message_type))
+    return f"binary(concat({', '.join(fields)}))"
 
-def _encode_field(value: Column, field: Field) -> Column:
+
+def _field_sql(value: str, field: Field) -> str:
     if not isinstance(field.type, str):
-        is_set, body = F.isnotnull(value), encode(value, field.type)
+        is_set = f"{value} IS NOT NULL"
+        data = f"transform(array({_message_sql(value, field.type)}), body -> concat({varint('length(body)')}, body))[0]"
     elif field.type == "string":
-        is_set, body = value != "", utf8_bytes(value)
+        is_set, data = f"{value} != ''", f"concat({varint(f'octet_length({value})')}, binary({value}))"
     elif field.type in ("float", "double"):
-        is_set, body = value != 0, little_endian_float(value.cast(field.type), 4 if field.type == "float" else 8)
+        value = f"{field.type}({value})"
+        is_set, data = f"{value} != 0", little_endian_float(value, 4 if field.type == "float" else 8)
     else:
-        is_set, body = value.cast("bigint") != 0, varint(value)
-
+        is_set, data = f"bigint({value}) != 0", varint(value)
     wire_type = _SCALARS[field.type][1] if isinstance(field.type, str) else _LENGTH_DELIMITED
-    length = [varint(F.length(body))] if wire_type == _LENGTH_DELIMITED else []
-    return F.when(is_set, F.concat(F.lit(_constant_varint(field.number << 3 | wire_type)), *length, body))
+    return f"if({is_set}, concat(X'{_constant_varint(field.number << 3 | wire_type).hex()}', {data}), X'')"
 
 
 def _constant_varint(number: int) -> bytes:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from logloom.functions.times import SECOND_US, micros_between
 from logloom.model import GROUP_PARTITION, PARTITION
 from logloom.operators import bookkeeping
+from logloom.plans import running
 from logloom.plans.lookup import lookup
-from logloom.sources.tables import read_records, read_table
+from logloom.sources.tables import read_positions, read_table
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,19 +24,28 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*PARTITION)
         .agg((F.max("log_offset") + 1).alias("end_offset"), F.max("arrival_ts").alias("newest_ts"))
     )
-    backlog = bookkeeping.measure_backlog(marks, read_records(spark, data_dir))
+    backlog = bookkeeping.at_commits(
+        marks,
+        read_positions(spark, data_dir, "arrival_ts"),
+        lag_records=running.total("is_record", backward=True),
+        oldest_ts=running.least("arrival_ts", backward=True),
+    )
     return lookup(backlog, ends, PARTITION, "left", spread_by="consumer_group").select(
         *marks.columns,
         "end_offset",
-        F.col("records_ahead").alias("lag_records"),
-        F.coalesce(micros_between("oldest_ahead_ts", "newest_ts"), F.lit(0)).alias("lag_us"),
+        "lag_records",
+        F.coalesce(micros_between("oldest_ts", "newest_ts"), F.lit(0)).alias("lag_us"),
     )
 
 
 def forecast_consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each partition's write rate and each group's commit rate, and project the lag one hour ahead."""
     writes = _offset_rates(
-        read_records(spark, data_dir), PARTITION, "arrival_ts", "log_offset", current=F.max("log_offset") + 1
+        read_positions(spark, data_dir, "arrival_ts"),
+        PARTITION,
+        "arrival_ts",
+        "log_offset",
+        current=F.max("log_offset") + 1,
     ).toDF(*PARTITION, "write_rate", "end_offset")
     commits = _offset_rates(
         read_table(spark, data_dir, "offset_commits").where(F.col("committed_offset") >= 0),

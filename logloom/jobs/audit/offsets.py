@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logloom.model import PARTITION, POSITION
 from logloom.plans import running
-from logloom.sources.tables import read_records, read_table
+from logloom.sources.tables import read_positions, read_table
 
 
 def partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every hole in a partition's offsets, with the arrival times on both sides of it."""
     neighbours = running.scan(
-        read_records(spark, data_dir).select(*POSITION, "arrival_ts"),
+        read_positions(spark, data_dir, "arrival_ts"),
         PARTITION,
         ["log_offset"],
         before_offset=running.nearest("log_offset", inclusive=False),
@@ -67,7 +67,7 @@ def commit_batches(spark: SparkSession, data_dir: str) -> DataFrame:
         batch("first_then_10", F.expr("(place + 9) div 10 + 1"), place % 10 == 0),
     )
     return (
-        running.number(read_records(spark, data_dir).select(*POSITION), PARTITION, ["log_offset"], "place")
+        running.number(read_positions(spark, data_dir), PARTITION, ["log_offset"], "place")
         .select(*POSITION, F.inline(rules))
         .groupBy(*PARTITION, "rule_name", "commit_no")
         .agg(

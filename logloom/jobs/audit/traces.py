@@ -7,10 +7,11 @@ from logloom.functions import positions
 from logloom.functions.expressions import first_status
 from logloom.model import GROUP_PARTITION, OK, PARTITION, POSITION
 from logloom.operators import bookkeeping
+from logloom.plans import running
 from logloom.plans.lookup import lookup
 from logloom.plans.workspace import output_folder
 from logloom.sinks.tables import write_table
-from logloom.sources.tables import read_records, read_table
+from logloom.sources.tables import read_positions, read_table
 
 _GROUP_POSITION = ["consumer_group", *POSITION]
 
@@ -48,7 +49,7 @@ def unprocessed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     traced = _read_trace(spark, data_dir)
     saved = bookkeeping.last_saved(traced)
     due = lookup(
-        read_records(spark, data_dir).select(*POSITION, "arrival_ts"),
+        read_positions(spark, data_dir, "arrival_ts"),
         saved.select("consumer_group", "topic").distinct(),
         ["topic"],
     )
@@ -75,12 +76,12 @@ def replayed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def processing_guarantee_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say which guarantee really held per group and partition, from records saved twice or committed unsaved."""
-    records = read_records(spark, data_dir)
+    records = read_positions(spark, data_dir)
     commits = _read_commits(spark, data_dir)
-    in_log = F.isnotnull("arrival_ts")
+    in_log = F.isnotnull("in_log")
     saves = (
         lookup(bookkeeping.times_saved(_read_trace(spark, data_dir)), commits, GROUP_PARTITION, "left")
-        .join(records.select(*POSITION, "arrival_ts"), list(POSITION), "left")
+        .join(records.withColumn("in_log", F.lit(True)), list(POSITION), "left")
         .groupBy(*GROUP_PARTITION)
         .agg(
             F.count_if(in_log & (F.col("times_saved") == 1)).alias("saved_once"),
@@ -95,7 +96,7 @@ def processing_guarantee_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "neither", exactly_once=none_lost & none_repeated, at_least_once=none_lost, at_most_once=none_repeated
     )
     return (
-        bookkeeping.measure_backlog(saves, records)
+        bookkeeping.at_commits(saves, records, records_behind=running.total("is_record"))
         .withColumn("lost", F.col("records_behind") - F.col("saved_behind"))
         .select(*GROUP_PARTITION, "saved_once", "saved_repeatedly", "lost", "not_in_log", verdict.alias("verdict"))
     )

@@ -19,7 +19,8 @@ from logloom.sinks.topic_log import SOURCE_ORDER, TopicLog, as_copies, source_po
 from logloom.sources.broker import Broker, to_kafka_rows
 from logloom.sources.subscription import subscribe
 from logloom.sources.tables import read_table, stream_table
-from logloom.streaming.batches import DRAIN, MicroBatch, Outputs, Pace
+from logloom.sources.pace import DRAIN, DRAIN_AT_ONCE, Pace
+from logloom.streaming.batches import MicroBatch, Outputs
 from logloom.streaming.consumer import consume
 
 
@@ -30,7 +31,7 @@ def repartition_stream_by_key(
     *,
     topic: str = "site-input",
     subject: str = "site-keyed",
-    pace: Pace = DRAIN,
+    pace: Pace = DRAIN_AT_ONCE,
 ) -> DataFrame:
     """Republish each record to the partition that its key is routed to, with its original event time.
 
@@ -52,13 +53,13 @@ def repartition_stream_by_key(
             topic=F.col("target_topic"),
             partition_no=F.col("target_partition"),
             record_key=utf8_bytes("message.key"),
-            record_value=frames.frame(schema_id, protobuf.encode(F.col("message"), KEYED), frames.LONG_INDEX),
+            record_value=frames.frame(schema_id, protobuf.encode("message", KEYED), frames.LONG_INDEX),
             schema_id=schema_id,
         )
         log.append(batch.id, copies, SOURCE_ORDER)
         return {quarantine: decoding.quarantined(batch.rows)}
 
-    consume(subscribe(spark, data_dir, [topic], pace.files_per_batch), handle, output, pace, decode=decode)
+    consume(subscribe(spark, data_dir, [topic], pace), handle, output, pace, decode=decode)
     routed = decoding.decode_after_fixed_header(log.records.read(), KEYED).select(
         *source_position(),
         F.lit("routed").alias("status"),
@@ -76,7 +77,7 @@ def repartition_stream_by_key(
 
 
 def republish_with_event_time(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = DRAIN
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = DRAIN_AT_ONCE
 ) -> DataFrame:
     """Copy all topics to a log that stamps its own times, and carry each original event time in a header.
 
@@ -95,7 +96,7 @@ def republish_with_event_time(
         log.append(batch.id, copies, SOURCE_ORDER)
         return {}
 
-    consume(stream_table(spark, data_dir, "topic_log", pace.files_per_batch), handle, output, pace)
+    consume(stream_table(spark, data_dir, "topic_log", pace), handle, output, pace)
     return (
         log.records.read()
         .withColumn("header_text", headers.last_value(F.col("headers"), headers.EVENT_TIME_HEADER).cast("string"))
@@ -147,6 +148,6 @@ def relay_secured_topic(
             target.send(rows)
         return {relayed: manifest}
 
-    log = source.stream(spark, subscription) if source else subscribe(spark, data_dir, subscription, pace.files_per_batch)
+    log = source.stream(spark, subscription) if source else subscribe(spark, data_dir, subscription, pace)
     consume(log, handle, output, pace)
     return relayed.read()

@@ -14,7 +14,8 @@ from logloom.plans.workspace import output_folder
 from logloom.sinks.tables import BatchTable
 from logloom.sources.subscription import subscribe
 from logloom.sources.tables import read_table
-from logloom.streaming.batches import DRAIN, MicroBatch, Outputs, Pace
+from logloom.sources.pace import DRAIN_AT_ONCE, Pace
+from logloom.streaming.batches import MicroBatch, Outputs
 from logloom.streaming.consumer import consume
 from logloom.streaming.delay_buffer import WallClockBuffer
 from logloom.streaming.sequence_buffer import SequenceBuffer
@@ -29,7 +30,7 @@ def consume_in_sequence_order(
     output_dir: str | None = None,
     *,
     topic: str = "ledger-seq",
-    pace: Pace = DRAIN,
+    pace: Pace = DRAIN_AT_ONCE,
 ) -> DataFrame:
     """Save each writer's numbered records without gaps, whichever partitions they came through.
 
@@ -51,7 +52,7 @@ def consume_in_sequence_order(
         outputs = buffer.step(batch, entries)
         return {**outputs, trace: trace_of(outputs[buffer.released]), quarantine: decoding.quarantined(batch.rows)}
 
-    consume(subscribe(spark, data_dir, [topic], pace.files_per_batch), handle, output, pace, decode=decode)
+    consume(subscribe(spark, data_dir, [topic], pace), handle, output, pace, decode=decode)
     return buffer.released.read().select(
         F.hex("record_key").alias("key_hex"),
         "epoch",
@@ -69,7 +70,7 @@ def consume_in_event_time_order(
     *,
     topic: str = "site-keyed",
     delay_s: float = DEFAULT_DELAY_S,
-    pace: Pace = DRAIN,
+    pace: Pace = DRAIN_AT_ONCE,
 ) -> DataFrame:
     """Hold each partition's events until ``delay_s`` after their event time, and release them in that order.
 
@@ -84,7 +85,7 @@ def consume_in_event_time_order(
         events = decoding.accepted(batch.rows).select(*EVENT_POSITION, *_EVENT, "arrival_ts")
         return {**buffer.step(batch, events), quarantine: decoding.quarantined(batch.rows)}
 
-    consume(subscribe(spark, data_dir, [topic], pace.files_per_batch), handle, output, pace, decode=_decode_events)
+    consume(subscribe(spark, data_dir, [topic], pace), handle, output, pace, decode=_decode_events)
     return buffer.drained().select(*EVENT_POSITION, *_EVENT, *_RELEASE)
 
 
@@ -95,7 +96,7 @@ def route_and_reorder_stream(
     *,
     topic: str = "site-input",
     delay_s: float = DEFAULT_DELAY_S,
-    pace: Pace = DRAIN,
+    pace: Pace = DRAIN_AT_ONCE,
 ) -> DataFrame:
     """Decode many producers' records, route them by key, and release them per target in event-time order.
 
@@ -113,7 +114,7 @@ def route_and_reorder_stream(
         events = decoding.accepted(batch.rows).select(*EVENT_POSITION, *TARGET, *_EVENT, "arrival_ts")
         return {**buffer.step(batch, events), quarantine: decoding.quarantined(batch.rows)}
 
-    consume(subscribe(spark, data_dir, [topic], pace.files_per_batch), handle, output, pace, decode=decode)
+    consume(subscribe(spark, data_dir, [topic], pace), handle, output, pace, decode=decode)
     return buffer.drained().select(*EVENT_POSITION, *TARGET, *_EVENT, *_RELEASE)
 
 

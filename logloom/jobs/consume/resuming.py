@@ -13,7 +13,7 @@ from logloom.plans.lookup import scan_filter
 from logloom.plans.workspace import output_folder
 from logloom.sinks.tables import BatchTable, SnapshotTable, write_batch
 from logloom.sources.tables import read_table, stream_table, without_redeliveries
-from logloom.streaming.batches import DRAIN, Pace
+from logloom.sources.pace import DRAIN, Pace
 from logloom.streaming.groups import GroupConsumer, from_starts, seek
 
 # The start_offset that asks for the end of a partition. Null and other negative ones ask for its beginning.
@@ -43,7 +43,7 @@ def consume_from_last_commit(
         .withColumnRenamed("committed_offset", "start_offset")
     )
     consumer = GroupConsumer(output_folder(spark, output_dir))
-    consumer.run(stream_table(spark, data_dir, "topic_log", pace.files_per_batch), starts, pace, traced=False)
+    consumer.run(stream_table(spark, data_dir, "topic_log", pace), starts, pace, traced=False)
     return consumer.records.read().select(
         *GROUP_PARTITION, "log_offset", "start_offset", F.length("record_value").alias("value_bytes")
     )
@@ -67,7 +67,7 @@ def consume_from_saved_trace(
         ),
     )
     consumer = GroupConsumer(output)
-    consumer.run(stream_table(spark, data_dir, "topic_log", pace.files_per_batch), starts, pace, traced=True)
+    consumer.run(stream_table(spark, data_dir, "topic_log", pace), starts, pace, traced=True)
     return consumer.records.read().select(
         *GROUP_PARTITION,
         "log_offset",

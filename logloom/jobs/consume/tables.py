@@ -14,7 +14,8 @@ from logloom.plans.workspace import output_folder
 from logloom.sinks.tables import BatchTable, UpsertTable
 from logloom.sources.subscription import subscribe
 from logloom.sources.tables import stream_table
-from logloom.streaming.batches import DRAIN, Pace, run_batches
+from logloom.sources.pace import DRAIN, Pace
+from logloom.streaming.batches import run_batches
 from logloom.streaming.consumer import consume
 
 
@@ -33,7 +34,7 @@ def consume_and_log_records(
     line = F.concat(F.lit("Message on "), format_position(), F.lit(": "), F.coalesce(text, F.hex("record_value")))
     columns = [*POSITION, line.alias("log_line"), F.isnotnull(text).alias("is_text")]
 
-    log = subscribe(spark, data_dir, subscription, pace.files_per_batch).select(*POSITION, "arrival_ts", "record_value")
+    log = subscribe(spark, data_dir, subscription, pace).select(*POSITION, "arrival_ts", "record_value")
     consume(log, lambda batch: {lines: batch.rows.select(*columns)}, output, pace)
     return lines.read()
 
@@ -48,7 +49,7 @@ def save_records_exactly_once(
     output = output_folder(spark, output_dir)
     records, trace = BatchTable(output / "records", partition_by=["topic"]), BatchTable(output / "trace")
 
-    log = stream_table(spark, data_dir, "topic_log", pace.files_per_batch)
+    log = stream_table(spark, data_dir, "topic_log", pace)
     consume(log, lambda batch: {records: batch.rows, trace: trace_of(batch.rows)}, output, pace)
     saved = records.read().select(
         *POSITION, "event_ts", F.hex("record_key").alias("key_hex"), F.sha2("record_value", 256).alias("value_sha256")
@@ -73,7 +74,7 @@ def upsert_latest_per_key(
 
     latest = UpsertTable(output / "latest", newest)
     keyed = (
-        stream_table(spark, data_dir, "topic_log", pace.files_per_batch)
+        stream_table(spark, data_dir, "topic_log", pace)
         .where(F.isnotnull("record_key"))
         .withColumn("effective_ts", F.coalesce("event_ts", "arrival_ts"))
         .drop("event_ts")
@@ -108,7 +109,7 @@ def throughput_per_minute_stream(
         output / "minutes",
         lambda rows: rows.groupBy("topic", "minute_ts").agg(*(F.sum(name).alias(name) for name in measures)),
     )
-    log = stream_table(spark, data_dir, "topic_log", pace.files_per_batch).select(
+    log = stream_table(spark, data_dir, "topic_log", pace).select(
         *POSITION,
         "arrival_ts",
         minute_start(F.coalesce("event_ts", "arrival_ts")).alias("minute_ts"),

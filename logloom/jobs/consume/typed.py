@@ -16,7 +16,8 @@ from logloom.plans.workspace import output_folder
 from logloom.sinks.tables import BatchTable
 from logloom.sources.subscription import subscribe
 from logloom.sources.tables import read_table
-from logloom.streaming.batches import DRAIN, MicroBatch, Outputs, Pace
+from logloom.sources.pace import DRAIN, Pace
+from logloom.streaming.batches import MicroBatch, Outputs
 from logloom.streaming.consumer import consume
 
 DEFAULT_RECEIVERS = {PERSON_RECORD: PERSON, ADDRESS_RECORD: ADDRESS}
@@ -52,7 +53,7 @@ def consume_person_records(
             quarantine: decoding.quarantined(batch.rows),
         }
 
-    log = subscribe(spark, data_dir, [topic], pace.files_per_batch)
+    log = subscribe(spark, data_dir, [topic], pace)
     consume(log, handle, output, pace, decode=lambda records: decoding.decode_after_fixed_header(records, PERSON))
     return _person_report(persons, quarantine)
 
@@ -79,7 +80,7 @@ def consume_with_schema_check(
             quarantine: decoding.quarantined(batch.rows),
         }
 
-    consume(subscribe(spark, data_dir, [topic], pace.files_per_batch), handle, output, pace, decode=decode)
+    consume(subscribe(spark, data_dir, [topic], pace), handle, output, pace, decode=decode)
     return _person_report(persons, quarantine, "version_no")
 
 
@@ -108,7 +109,7 @@ def consume_multi_type_topic(
         messages = {table: decoding.received(batch.rows, name) for name, table in tables.items()}
         return {**messages, quarantine: decoding.quarantined(batch.rows, "record_name")}
 
-    consume(subscribe(spark, data_dir, [topic], pace.files_per_batch), handle, output, pace, decode=decode)
+    consume(subscribe(spark, data_dir, [topic], pace), handle, output, pace, decode=decode)
 
     shown = {"name": "string", "age": "float", "street": "string", "city": "string"}
 
@@ -156,7 +157,7 @@ def consume_with_custom_handler(
             quarantine: decoding.quarantined(dispatched, "record_name"),
         }
 
-    consume(subscribe(spark, data_dir, [topic], pace.files_per_batch), handle, output, pace, decode=name_records)
+    consume(subscribe(spark, data_dir, [topic], pace), handle, output, pace, decode=name_records)
     return handled.read().unionByName(quarantine.read().select(*POSITION, "status", "record_name"))
 
 

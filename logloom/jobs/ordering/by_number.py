@@ -11,7 +11,8 @@ from logloom.operators import sequences
 from logloom.plans import running
 from logloom.plans.workspace import output_folder
 from logloom.sources.tables import stream_table, without_redeliveries
-from logloom.streaming.batches import DRAIN, Pace, run_batches
+from logloom.sources.pace import DRAIN_AT_ONCE, Pace
+from logloom.streaming.batches import run_batches
 from logloom.streaming.sequence_buffer import SequenceBuffer
 
 _PRODUCER = ("producer_id",)
@@ -20,12 +21,13 @@ _PRODUCER = ("producer_id",)
 def sequence_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every stored event whether it is released without a gap and when, waits, or repeats a number."""
     rows = read_usable_rows(spark, data_dir)
-    counted = _counted(rows).select(
-        *EVENT_POSITION, F.lit(True).alias("is_counted"), F.col("released_by.arrival_ts").alias("released_ts")
+    counted = sequences.with_release(_first_arrivals(rows), _PRODUCER).select(
+        *EVENT_POSITION, F.lit(True).alias("is_counted"), F.col("released_at").alias("released_ts")
     )
     outcome = first_status("released", duplicate=F.isnull("is_counted"), waiting=F.isnull("released_ts"))
+    # Dropping redeliveries by position leaves the rows partitioned as the join needs them.
     return (
-        without_redeliveries(rows)
+        rows.dropDuplicates(list(EVENT_POSITION))
         .join(counted, list(EVENT_POSITION), "left")
         .select(
             *EVENT_POSITION,
@@ -75,14 +77,14 @@ def sequence_release_with_timeout(spark: SparkSession, data_dir: str, *, timeout
 
 def sequence_standby_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how large each producer's stand-by buffer grows and how long events wait, to size consumer state."""
-    freed_by, change = F.col("released_by"), F.col("change")
-    waits = ~freed_by.eqNullSafe(F.struct(*ARRIVAL_ORDER))
+    arrival, freed_at, change = F.struct(*ARRIVAL_ORDER), F.col("released_at"), F.col("change")
+    waits = ~freed_at.eqNullSafe(arrival)
     # An event that has to wait adds one to the buffer at its own arrival, and takes it away at the one that frees it.
     steps = (
-        _counted(read_usable_rows(spark, data_dir))
-        .withColumn("change", F.explode(present(waits.cast("int"), F.when(waits & F.isnotnull(freed_by), -1))))
-        .withColumn("at", F.when(change < 0, freed_by).otherwise(F.struct(*ARRIVAL_ORDER)))
-        .withColumn("wait_us", micros_between("arrival_ts", "released_by.arrival_ts"))
+        sequences.with_release(_first_arrivals(read_usable_rows(spark, data_dir)), _PRODUCER, arrival=arrival)
+        .withColumn("change", F.explode(present(waits.cast("int"), F.when(waits & F.isnotnull(freed_at), -1))))
+        .withColumn("at", F.when(change < 0, freed_at).otherwise(arrival))
+        .withColumn("wait_us", micros_between("arrival_ts", "released_at.arrival_ts"))
         .select(*_PRODUCER, "seq_no", "change", "wait_us", "at.*")
     )
     levels = running.scan(steps, _PRODUCER, [*ARRIVAL_ORDER, "seq_no"], waiting=running.total(change))
@@ -96,7 +98,7 @@ def sequence_standby_peak(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_standby_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = DRAIN
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = DRAIN_AT_ONCE
 ) -> DataFrame:
     """Release a stream's events to the table ``released`` as their gaps close, and show what is left waiting.
 
@@ -104,13 +106,12 @@ def sequence_standby_stream(
     """
     output = output_folder(spark, output_dir)
     buffer = SequenceBuffer(output, _PRODUCER, restarts=False)
-    events = sequences.usable_events(stream_table(spark, data_dir, "sequenced_events", pace.files_per_batch))
+    events = sequences.usable_events(stream_table(spark, data_dir, "sequenced_events", pace))
     run_batches(events, lambda batch: buffer.step(batch, batch.rows), output, pace)
     return buffer.standby().select(
         "producer_id", "seq_no", "event_name", F.col("arrival_ts").alias("waiting_since"), "awaited_seq"
     )
 
 
-def _counted(rows: DataFrame) -> DataFrame:
-    """The first arrival of each producer's numbers, with the arrival that releases it."""
-    return sequences.with_release(sequences.first_arrivals(rows.drop("event_name"), _PRODUCER), _PRODUCER)
+def _first_arrivals(rows: DataFrame) -> DataFrame:
+    return sequences.first_arrivals(rows.drop("event_name"), _PRODUCER)

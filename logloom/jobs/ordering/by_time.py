@@ -12,7 +12,7 @@ from logloom.operators import event_time
 from logloom.plans import running
 from logloom.plans.workspace import output_folder
 from logloom.sources.tables import read_table, stream_table, without_redeliveries
-from logloom.streaming.batches import DRAIN, Pace
+from logloom.sources.pace import DRAIN_AT_ONCE, Pace
 from logloom.streaming.consumer import consume
 from logloom.streaming.delay_buffer import EventClockBuffer
 
@@ -67,7 +67,7 @@ def delay_window_keep_late_stream(
     output_dir: str | None = None,
     *,
     delay_s: float = DEFAULT_DELAY_S,
-    pace: Pace = DRAIN,
+    pace: Pace = DRAIN_AT_ONCE,
 ) -> DataFrame:
     """Reorder a stream per key within ``delay_s`` of event time; later events pass at once, flagged is_late."""
     released = _reorder_stream(spark, data_dir, output_dir, pace, ["event_key"], delay_s, keep_late=True)
@@ -80,7 +80,7 @@ def delay_window_drop_late_stream(
     output_dir: str | None = None,
     *,
     delay_s: float = DEFAULT_DELAY_S,
-    pace: Pace = DRAIN,
+    pace: Pace = DRAIN_AT_ONCE,
 ) -> DataFrame:
     """Reorder a stream per partition within ``delay_s``; later events are dropped, so event time never falls."""
     released = _reorder_stream(spark, data_dir, output_dir, pace, ["partition_no"], delay_s, keep_late=False)
@@ -99,6 +99,6 @@ def _reorder_stream(
 ) -> DataFrame:
     output = output_folder(spark, output_dir)
     buffer = EventClockBuffer(output, lane, delay_s, keep_late=keep_late)
-    events = event_time.valid_events(stream_table(spark, data_dir, "stream_events", pace.files_per_batch))
+    events = event_time.valid_events(stream_table(spark, data_dir, "stream_events", pace))
     consume(events, lambda batch: buffer.step(batch, batch.rows), output, pace)
     return buffer.released.read()

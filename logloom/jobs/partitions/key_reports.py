@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions import partitioners
-from logloom.model import PARTITION, POSITION
+from logloom.model import EVENT_POSITION, PARTITION
 from logloom.operators.routing import TARGET
-from logloom.sources.tables import read_table, without_redeliveries
+from logloom.sources.tables import read_positions, read_table, without_redeliveries
 
 # Where the events go whose key has no route.
 _ERROR_TARGET = {"target_topic": "error", "target_partition": -1}
@@ -18,7 +18,8 @@ def key_hash_partitions(spark: SparkSession, data_dir: str, *, hot_key: str = "h
     is_hot = key == F.lit(hot_key.encode())
     of_3, of_4 = (partitioners.zero_to_one(is_hot, hashed, partitions) for partitions in (3, 4))
     return (
-        without_redeliveries(read_table(spark, data_dir, "topic_log").where(F.isnotnull(key)))
+        read_positions(spark, data_dir, key)
+        .where(F.isnotnull(key))
         .groupBy(key)
         .agg(F.count("*").alias("records"))
         .withColumn("hash_unsigned", partitioners.fnv1a32(key))
@@ -49,10 +50,9 @@ def partitioner_skew_report(
         "zero_to_one": partitioners.zero_to_one(key == hot, hashed, partitions),
         "reserved": partitioners.reserving(key, hashed, F.array(hot), partitions),
     }
-    sizes = read_table(spark, data_dir, "topic_log").select(*POSITION, key, F.length("record_value").alias("size"))
     choices = (F.struct(F.lit(n).alias("rule_name"), rule.alias("target_partition")) for n, rule in rules.items())
     loads = (
-        without_redeliveries(sizes)
+        read_positions(spark, data_dir, key, F.length("record_value").alias("size"))
         .groupBy("topic", key)
         .agg(F.count("*").alias("records"), F.sum("size").alias("value_bytes"))
         .withColumn("hashed", partitioners.key_hash(key))
@@ -83,7 +83,8 @@ def partitioner_skew_report(
 def keys_split_across_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the keys that lie in several partitions of a topic, and so cannot be processed in order as they are."""
     return (
-        without_redeliveries(read_table(spark, data_dir, "topic_log").where(F.length("record_key") > 0))
+        read_positions(spark, data_dir, "record_key")
+        .where(F.length("record_key") > 0)
         .groupBy(*PARTITION, "record_key")
         .count()
         .groupBy("topic", F.hex("record_key").alias("key_hex"))
@@ -100,13 +101,15 @@ def keys_split_across_partitions(spark: SparkSession, data_dir: str) -> DataFram
 def route_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each route target's load and its heaviest key; unrouted events count for the target ('error', -1)."""
     routes = read_table(spark, data_dir, "key_routes").withColumnRenamed("route_key", "event_key")
-    keys = without_redeliveries(read_table(spark, data_dir, "stream_events")).groupBy("event_key").count()
+    events = without_redeliveries(read_table(spark, data_dir, "stream_events").select(*EVENT_POSITION, "event_key"))
     # One row without a key, a route or events keeps the error target in the report when nothing reaches it.
     no_key = spark.range(1).select(F.lit(None).cast("string").alias("event_key"), F.lit(0).alias("count"))
     is_used_key = F.isnotnull("event_key") & (F.col("count") > 0)
     heaviest = F.min(F.when(is_used_key, F.struct((-F.col("count")).alias("negated"), "event_key")))
     return (
-        keys.union(no_key)
+        events.groupBy("event_key")
+        .count()
+        .union(no_key)
         .join(routes, "event_key", "full")
         .fillna({**_ERROR_TARGET, "count": 0})
         .groupBy(*TARGET)

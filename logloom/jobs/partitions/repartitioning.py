@@ -11,7 +11,7 @@ from logloom.model import POSITION
 from logloom.operators.routing import hottest_keys, with_reserved_partitions
 from logloom.plans.workspace import output_folder
 from logloom.sinks.topic_log import SOURCE_ORDER, TopicLog, as_copies, source_position
-from logloom.sources.tables import read_records, read_table
+from logloom.sources.tables import read_positions, read_records, read_table
 
 
 def reserve_partitions_for_hot_keys(
@@ -26,8 +26,8 @@ def reserve_partitions_for_hot_keys(
     """Copy every topic so that its hottest keys have a partition each, and all other keys share the rest."""
     if not 0 <= max_reserved < partitions:
         raise ValueError("at least one partition must be left for the keys that are not reserved")
-    records = read_records(spark, data_dir)
-    placed = with_reserved_partitions(records, hottest_keys(records, max_reserved, min_percent), partitions)
+    hot_keys = hottest_keys(read_positions(spark, data_dir, "record_key"), max_reserved, min_percent)
+    placed = with_reserved_partitions(read_records(spark, data_dir), hot_keys, partitions)
     copies = as_copies(placed, "is_reserved", partition_no=F.col("target_partition"))
     stored = TopicLog(output_folder(spark, output_dir)).publish(copies, SOURCE_ORDER)
     return stored.select(

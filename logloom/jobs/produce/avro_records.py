@@ -49,7 +49,7 @@ def produce_avro_records(
         body = F.struct(
             F.lit(target_no).alias("target_no"),
             F.lit(topic).alias("topic"),
-            avro.encode(F.col(column), fields).alias("payload"),
+            avro.encode(column, fields).alias("payload"),
         )
         fits = (
             (F.col("subject") == subject)

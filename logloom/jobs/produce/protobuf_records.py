@@ -40,7 +40,7 @@ def produce_person_records(
         F.lit(topic).alias("topic"),
         partitioners.by_key(key, partitions, "message_id").alias("partition_no"),
         key.alias("record_key"),
-        _framed(F.col("person"), PERSON),
+        _framed("person", PERSON),
     )
     return publish(records, output_dir).select("message_id", key_text(), value_hex(), "partition_no", "log_offset")
 
@@ -62,7 +62,7 @@ def produce_with_reserved_partition(
         F.lit(topic).alias("topic"),
         partition.alias("partition_no"),
         key.alias("record_key"),
-        _framed(F.struct(F.col("note").alias("text")), NOTE),
+        _framed("struct(note AS text)", NOTE),
     )
     return publish(records, output_dir).select("message_id", key_text(), "partition_no", "log_offset", value_hex())
 
@@ -86,7 +86,7 @@ def produce_to_explicit_partition(
         F.lit(topic).alias("topic"),
         F.coalesce("wanted_partition", F.lit(0)).alias("partition_no"),
         utf8_bytes("message_key").alias("record_key"),
-        _framed(F.struct(F.col("message_key").alias("key"), F.col("note").alias("text")), KEYED),
+        _framed("struct(message_key AS key, note AS text)", KEYED),
     )
     exists = F.col("partition_no").between(0, partitions - 1)
     undelivered = BatchTable(output / "undelivered")
@@ -122,7 +122,7 @@ def produce_sequenced_records(
         F.lit(topic).alias("topic"),
         partitioners.spread(partitions, "message_id").alias("partition_no"),
         utf8_bytes(F.concat(F.lit("writer-"), F.col("producer_id").cast("string"))).alias("record_key"),
-        _framed(F.struct(F.col("note").alias("name"), F.col("seq_no").alias("seq")), ENTRY),
+        _framed("struct(note AS name, seq_no AS seq)", ENTRY),
     )
     return publish(records, output_dir).select(
         "message_id", "producer_id", "seq_no", key_text(), value_hex(), "partition_no", "log_offset"
@@ -168,7 +168,7 @@ def produce_unframed_protobuf(
     return stored.select("message_id", "message_type", value_hex(), F.length("record_value").alias("value_bytes"))
 
 
-def _framed(message: Column, message_type: MessageType) -> Column:
+def _framed(message: str, message_type: MessageType) -> Column:
     value = frames.frame(F.col("schema_id"), protobuf.encode(message, message_type), frames.LONG_INDEX)
     return value.alias("record_value")
 
@@ -181,7 +181,7 @@ def _persons_and_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
             F.struct(
                 F.lit(body_no).alias("body_no"),
                 F.lit(subject).alias("subject"),
-                protobuf.encode(F.col(column), message_type).alias("payload"),
+                protobuf.encode(column, message_type).alias("payload"),
             ),
         )
         for body_no, (column, subject, message_type) in enumerate(

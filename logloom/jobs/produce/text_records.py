@@ -10,7 +10,8 @@ from logloom.plans import running
 from logloom.plans.workspace import output_folder
 from logloom.sinks.topic_log import TopicLog
 from logloom.sources.tables import stream_table
-from logloom.streaming.batches import DRAIN, MicroBatch, Outputs, Pace, run_batches
+from logloom.sources.pace import DRAIN, Pace
+from logloom.streaming.batches import MicroBatch, Outputs, run_batches
 
 _WORD = r"[^ \t\r\n]+"
 
@@ -79,7 +80,7 @@ def ingest_request_bodies(
     """Stream the requests that land in ``pages`` into a topic, one record per body, byte for byte."""
     output = output_folder(spark, output_dir)
     log = TopicLog(output)
-    records = stream_table(spark, data_dir, "pages", pace.files_per_batch).select(
+    records = stream_table(spark, data_dir, "pages", pace).select(
         "page_id",
         F.lit(topic).alias("topic"),
         partitioners.spread(partitions, "page_id").alias("partition_no"),

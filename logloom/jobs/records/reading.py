@@ -11,14 +11,14 @@ from logloom.model import EVENT_POSITION, JSON_SCHEMA, POSITION, PROTOBUF
 from logloom.operators import decoding
 from logloom.operators.catalogue import schemas_by_id
 from logloom.plans.lookup import lookup
-from logloom.sources.tables import read_records, read_table, without_redeliveries
+from logloom.sources.tables import read_positions, read_table
 
 
 def decode_sensor_readings(spark: SparkSession, data_dir: str, *, topic: str = "sensor-readings") -> DataFrame:
     """Flatten the sensor readings that decode: the nested device as columns, the nanosecond clock as a timestamp."""
     nanos = F.col("message.date_time")
     return (
-        decoding.with_frame(read_records(spark, data_dir, topic), PROTOBUF)
+        decoding.with_frame(_read_values(spark, data_dir, topic), PROTOBUF)
         .select(*EVENT_POSITION, protobuf.decode(F.col("payload"), READING).alias("message"))
         .where(F.isnotnull("message"))
         .select(
@@ -35,7 +35,7 @@ def decode_sensor_readings(spark: SparkSession, data_dir: str, *, topic: str = "
 
 def decode_unframed_protobuf(spark: SparkSession, data_dir: str, *, topic: str = "people-raw") -> DataFrame:
     """Decode a topic of bare Protobuf persons, and flag the values that are broken or were framed by mistake."""
-    return decoding.decode_unframed(read_records(spark, data_dir, topic), PERSON).select(
+    return decoding.decode_unframed(_read_values(spark, data_dir, topic), PERSON).select(
         *EVENT_POSITION,
         "status",
         *(f"message.{name}" for name in ("name", "age", "address", "code_postal", "firstname")),
@@ -49,7 +49,7 @@ def validate_json_schema_records(spark: SparkSession, data_dir: str, *, topic: s
     Extra members are allowed. Only the types 'string' and 'integer' are checked, and nothing is converted.
     """
     schemas = schemas_by_id(read_table(spark, data_dir, "schema_versions"), "schema_format", "field_list")
-    framed = decoding.with_frame(read_records(spark, data_dir, topic), JSON_SCHEMA)
+    framed = decoding.with_frame(_read_values(spark, data_dir, topic), JSON_SCHEMA)
     members, names = F.col("members"), F.col("names")
 
     def is_present(field: Column) -> Column:
@@ -84,7 +84,7 @@ def validate_json_schema_records(spark: SparkSession, data_dir: str, *, topic: s
 
 def list_record_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every header of every record, and mark the one that counts where a key repeats."""
-    records = without_redeliveries(read_table(spark, data_dir, "topic_log").where(F.size("headers") > 0))
+    records = read_positions(spark, data_dir, "headers").where(F.size("headers") > 0)
     key, value = F.col("header.header_key"), F.col("header.header_value")
     later_keys = F.slice("header_keys", F.col("place") + 2, F.size("header_keys"))
     return records.select(
@@ -97,3 +97,7 @@ def list_record_headers(spark: SparkSession, data_dir: str) -> DataFrame:
         utf8_text(value).alias("value_text"),
         (~F.exists(later_keys, lambda later: later.eqNullSafe(key))).alias("is_last"),
     )
+
+
+def _read_values(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
+    return read_positions(spark, data_dir, "record_value").where(F.col("topic") == topic)

@@ -17,6 +17,8 @@ from logloom.sinks.tables import write_table
 from logloom.sinks.topic_log import TopicLog, as_copies, source_position
 from logloom.sources.tables import FIELD_LIST_TYPE, read_records, read_table
 
+_CONTACT_FIELDS = (("name", "string"), ("age", "long"))
+
 
 def transcode_json_to_avro(
     spark: SparkSession,
@@ -38,7 +40,7 @@ def transcode_json_to_avro(
         bad_payload=F.isnull(members),
         wrong_shape=F.isnull(name) | F.isnull(age),
     )
-    new_value = frames.frame(F.col("schema_id"), F.concat(avro.encode_string(name), avro.encode_long(age)))
+    new_value = frames.frame(F.col("schema_id"), avro.encode("struct(name, age)", _CONTACT_FIELDS))
     converted = (
         with_schema_id(read_records(spark, data_dir, topic), version)
         .withColumn("members", json_objects.members(utf8_text("record_value")))
@@ -64,7 +66,9 @@ def upgrade_avro_records(
     subject = f"{topic}-value"
     catalogue = read_table(spark, data_dir, "schema_versions")
     target = find_version(catalogue, subject)
-    target_fields = F.from_json(F.lit(json.dumps(target.asDict(True)["field_list"] if target else [])), FIELD_LIST_TYPE)
+    fields = target.asDict(recursive=True)["field_list"] if target else []
+    if not all(field and field["field_type"] in avro.FIELD_TYPES for field in fields):
+        target, fields = None, []
     versions = subject_schemas(catalogue, subject, "version_no", "field_list").select(
         "schema_id",
         F.col("version_no").alias("from_version"),
@@ -73,17 +77,17 @@ def upgrade_avro_records(
     decoded = (
         lookup(decoding.with_frame(read_records(spark, data_dir, topic), AVRO), versions, ["schema_id"], "left")
         .withColumn("decoded", avro.decode(F.col("payload"), F.col("field_list")))
-        .withColumn("resolved", avro.resolve(F.col("decoded"), target_fields))
+        .withColumn("resolved", avro.resolve(F.col("decoded"), F.from_json(F.lit(json.dumps(fields)), FIELD_LIST_TYPE)))
     )
     status = decoding.decoding_status(unknown_schema=F.isnull("from_version"), bad_payload=F.isnull("decoded"))
+    payload = avro.encode_resolved("resolved", [field["field_type"] for field in fields])
     converted = (
         with_schema_id(decoded, target)
-        .where(avro.has_known_types(target_fields))
         .withColumns(
             {
                 "status": status,
                 "filled_fields": F.size(F.filter("resolved", F.isnull)),
-                "new_value": frames.frame(F.col("schema_id"), avro.encode_decoded(F.col("resolved"))),
+                "new_value": frames.frame(F.col("schema_id"), payload),
             }
         )
         .drop("payload", "field_list", "decoded", "resolved")

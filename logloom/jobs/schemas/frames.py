@@ -16,7 +16,7 @@ def inspect_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the frame of every record, and split the sound ones into schema id, header length and payload."""
     value, has_index = F.col("record_value"), F.col("value_format") == PROTOBUF
     return (
-        without_redeliveries(_framed_rows(spark, data_dir))
+        without_redeliveries(_framed_rows(spark, data_dir).select(*POSITION, value, "value_format"))
         .withColumns(
             {"status": frames.frame_status(value, has_index), "header_bytes": frames.header_bytes(value, has_index)}
         )
@@ -34,7 +34,7 @@ def schema_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each topic's records per schema id, to see which versions can be retired and which ids are unknown."""
     catalogue = read_table(spark, data_dir, "schema_versions")
     usage = (
-        without_redeliveries(_frame_ids(spark, data_dir))
+        without_redeliveries(_frame_ids(spark, data_dir, "arrival_ts"))
         .groupBy("topic", "schema_id")
         .agg(
             F.count("*").alias("records"),
@@ -63,7 +63,7 @@ def subject_name_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the records whose schema is not registered under the subject that their topic's strategy demands."""
     catalogue = read_table(spark, data_dir, "schema_versions")
     names = schemas_by_id(catalogue, "record_name", "subject")
-    expected = lookup(_frame_ids(spark, data_dir), names, ["schema_id"], "left").select(
+    expected = lookup(_frame_ids(spark, data_dir, "subject_strategy"), names, ["schema_id"], "left").select(
         *POSITION,
         "schema_id",
         subject_name(F.col("subject_strategy"), F.col("topic"), F.col("record_name")).alias("expected_subject"),
@@ -81,7 +81,7 @@ def _framed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(read_table(spark, data_dir, "topic_log").where(scan_filter(settings, "topic")), settings, ["topic"])
 
 
-def _frame_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The well-framed rows, with their schema_id in place of their value."""
+def _frame_ids(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The position, the schema_id and the given columns of the well-framed rows."""
     rows = with_frame(_framed_rows(spark, data_dir), F.col("value_format"))
-    return rows.where(F.isnotnull("schema_id")).select(*POSITION, "arrival_ts", "subject_strategy", "schema_id")
+    return rows.where(F.isnotnull("schema_id")).select(*POSITION, "schema_id", *columns)

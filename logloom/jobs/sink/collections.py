@@ -20,7 +20,8 @@ from logloom.plans.workspace import output_folder
 from logloom.sinks.tables import BatchTable
 from logloom.sources.subscription import subscribe
 from logloom.sources.tables import read_table, stream_table
-from logloom.streaming.batches import DRAIN, MicroBatch, Outputs, Pace
+from logloom.sources.pace import DRAIN, Pace
+from logloom.streaming.batches import MicroBatch, Outputs
 from logloom.streaming.consumer import consume
 
 
@@ -59,7 +60,7 @@ def sink_json_documents(
 ) -> DataFrame:
     """Store each JSON object of a schemaless topic as a document, with all its members and their types."""
     sink = _DocumentSink(output_folder(spark, output_dir))
-    sink.run(subscribe(spark, data_dir, topics, pace.files_per_batch), documents.text_to_documents, pace, collection)
+    sink.run(subscribe(spark, data_dir, topics, pace), documents.text_to_documents, pace, collection)
     return _contact_view(sink.documents.read())
 
 
@@ -79,7 +80,7 @@ def sink_unwrapped_envelopes(
         return documents.unwrap(documents.text_to_documents(records), member)
 
     sink = _DocumentSink(output_folder(spark, output_dir))
-    sink.run(subscribe(spark, data_dir, topics, pace.files_per_batch), convert, pace, collection)
+    sink.run(subscribe(spark, data_dir, topics, pace), convert, pace, collection)
     return _contact_view(sink.documents.read())
 
 
@@ -97,7 +98,7 @@ def sink_string_documents(
     A quoted age stays text, leading zeros and all. The result has the status and text of every record.
     """
     sink = _DocumentSink(output_folder(spark, output_dir))
-    sink.run(subscribe(spark, data_dir, topics, pace.files_per_batch), documents.text_to_documents, pace, collection)
+    sink.run(subscribe(spark, data_dir, topics, pace), documents.text_to_documents, pace, collection)
     stored = _with_members(sink.documents.read()).select(
         "doc_id",
         F.lit("stored").alias("status"),
@@ -158,7 +159,7 @@ def sink_configured_topics(
         return documents.to_documents(lookup(records, sinks, ["topic"]), read_table(spark, data_dir, "schema_versions"))
 
     sink = _DocumentSink(output_folder(spark, output_dir))
-    log = stream_table(spark, data_dir, "topic_log", pace.files_per_batch).where(scan_filter(sinks, "topic"))
+    log = stream_table(spark, data_dir, "topic_log", pace).where(scan_filter(sinks, "topic"))
     sink.run(log, convert, pace)
 
     status = F.col("status")
@@ -191,7 +192,7 @@ def _sink_framed(
         return documents.to_documents(records.withColumn("value_format", F.lit(value_format)), catalogue, [value_format])
 
     sink = _DocumentSink(output_folder(spark, output_dir))
-    sink.run(subscribe(spark, data_dir, topics, pace.files_per_batch), convert, pace, collection)
+    sink.run(subscribe(spark, data_dir, topics, pace), convert, pace, collection)
     return documents.document_fields(sink.documents.read(), read_table(spark, data_dir, "schema_versions"))
 
 

@@ -58,25 +58,20 @@ def trace_of(records: DataFrame) -> DataFrame:
     return records.select(*group, positions.format_position().alias("line_text"))
 
 
-def measure_backlog(marks: DataFrame, records: DataFrame) -> DataFrame:
-    """Place each row of ``marks`` in its partition by committed_offset, where null is before every record.
+def at_commits(marks: DataFrame, records: DataFrame, **columns: running.Running) -> DataFrame:
+    """Add to each mark running values over its partition's records, read at the mark's committed_offset.
 
-    Adds records_behind (below the mark), records_ahead (at or above it) and oldest_ahead_ts. The marks
-    are sorted in among the records and read running counts, so the work is the sum of the two inputs
-    however many groups read a partition, where a join would make it their product.
+    Forward values cover the records below that offset and backward ones those at or above it; a null
+    offset is before every record. The column ``is_record`` is 1 for records, so its total counts them.
+
+    The marks are sorted in among the records. The work is thus the sum of the two inputs however many
+    groups read a partition, where a join would make it their product.
     """
-    is_record = F.isnull("consumer_group")
+    is_mark = F.isnotnull("consumer_group")
     merged = (
         marks.withColumn("log_offset", F.col("committed_offset"))
-        .unionByName(records.select(*POSITION, "arrival_ts"), allowMissingColumns=True)
-        .withColumn("is_record", is_record.cast("int"))
-    )
-    measured = running.scan(
-        merged,
-        PARTITION,
-        ["log_offset", "is_record", "consumer_group"],
-        records_behind=running.total("is_record"),
-        records_ahead=running.total("is_record", backward=True),
-        oldest_ahead_ts=running.least("arrival_ts", backward=True),
+        .unionByName(records, allowMissingColumns=True)
+        .withColumn("is_record", (~is_mark).cast("int"))
     )
-    return measured.where(~is_record).select(*marks.columns, "records_behind", "records_ahead", "oldest_ahead_ts")
+    measured = running.scan(merged, PARTITION, ["log_offset", "is_record", "consumer_group"], **columns)
+    return measured.where(is_mark).select(*marks.columns, *columns)

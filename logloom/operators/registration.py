@@ -13,7 +13,7 @@ from logloom.functions.schemas import keeps_all_fields
 from logloom.operators.catalogue import VERSION_COLUMNS, latest_versions
 from logloom.plans import running
 from logloom.plans.lookup import lookup
-from logloom.plans.workspace import stage
+from logloom.plans.workspace import reusable, stage
 
 # The order in which requests take effect.
 TURN = ("requested_ts", "request_id")
@@ -73,6 +73,7 @@ def new_versions(accepted: DataFrame, requests: DataFrame, catalogue: DataFrame)
 
     A text that any subject has keeps its lowest id; new texts get the next ids in the order they appear.
     """
+    accepted = reusable(accepted)
     known_ids = _with_digest(catalogue).groupBy("digest").agg(F.min("schema_id").alias("schema_id"))
     highest_id = catalogue.agg(F.coalesce(F.max("schema_id"), F.lit(0))).scalar()
     new_texts = _first_turns(accepted, "digest").join(known_ids, "digest", "left_anti")

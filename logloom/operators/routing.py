@@ -7,6 +7,7 @@ from logloom.functions import partitioners
 from logloom.functions.binary import utf8_bytes
 from logloom.operators.decoding import with_checks
 from logloom.plans.lookup import lookup
+from logloom.plans.workspace import reusable
 
 TARGET = ("target_topic", "target_partition")
 
@@ -21,7 +22,7 @@ def hottest_keys(records: DataFrame, at_most: int, min_percent: int) -> DataFram
     """One row per topic with ``hot_keys``: its most frequent keys of at least ``min_percent``, the hottest first."""
     if min_percent <= 0:
         raise ValueError("min_percent must be positive")
-    counts = records.groupBy("topic", "record_key").count()
+    counts = reusable(records.groupBy("topic", "record_key").count())
     totals = counts.groupBy("topic").agg(F.sum("count").alias("total"))
     is_hot = F.isnotnull("record_key") & (F.col("count") * 100 >= F.col("total") * min_percent)
     # No more than 100 / min_percent keys of a topic can be hot, which bounds the list.

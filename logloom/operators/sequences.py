@@ -35,21 +35,19 @@ def with_epoch(events: DataFrame, writer: Sequence[str], zeros_before: Column |
     return counted.withColumn("epoch", F.greatest(F.col("epoch") + zeros_before, F.lit(1)))
 
 
-def with_release(firsts: DataFrame, lane: Sequence[str], awaited: Column | int = 0) -> DataFrame:
-    """Add ``released_by``: the (arrival_ts, partition_no, log_offset) that frees the event, null while it waits.
+def with_release(
+    firsts: DataFrame, lane: Sequence[str], awaited: Column | int = 0, arrival: Column | str = "arrival_ts"
+) -> DataFrame:
+    """Add ``released_at``: the ``arrival`` of the event that frees this one, or null while it waits.
 
     ``firsts`` hold each number once, none below ``awaited``. A number is free exactly if its rank says that
     no lower one is missing, and the last of them to arrive is the one that frees it.
     """
     ranked = running.scan(
-        firsts,
-        lane,
-        ["seq_no"],
-        lower_numbers=running.count(inclusive=False),
-        released_by=running.greatest(F.struct(*ARRIVAL_ORDER)),
+        firsts, lane, ["seq_no"], lower_numbers=running.count(inclusive=False), released_at=running.greatest(arrival)
     )
     is_free = F.col("seq_no") - awaited == F.col("lower_numbers")
-    return ranked.withColumn("released_by", F.when(is_free, F.col("released_by"))).drop("lower_numbers")
+    return ranked.withColumn("released_at", F.when(is_free, F.col("released_at"))).drop("lower_numbers")
 
 
 def gaps(events: DataFrame, lane: Sequence[str]) -> DataFrame:

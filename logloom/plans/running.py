@@ -7,14 +7,16 @@ task, and a log has few partitions and very hot keys. So a large input is handle
    which affects the balance of the slices and never a result. A hot key spans many slices.
 2. Run the window inside each slice, one task per slice.
 3. Add what earlier slices contribute. Only a slice's first and last key can go on in another slice,
-   so at most two rows per slice are summarised and broadcast, whatever the size of the data.
+   so at most three rows per slice are summarised and broadcast, whatever the size of the data.
 
 The rows are shuffled once, as for a plain window. A row's slice depends on nothing but the row and
 the stored cuts, so a task that is run again after the loss of an executor gives the same answer.
 """
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +29,9 @@ _MAX_SLICES = 32_768
 _TARGET_SLICE_ROWS = 4_000_000
 _SAMPLES_PER_SLICE = 32
 
+# Whether a row has the key of the cut below its slice, that of the cut above it, or neither.
+_LOWER_EDGE, _UPPER_EDGE, _INNER = range(3)
+
 
 @dataclass(frozen=True)
 class Running:
@@ -51,7 +56,7 @@ class Running:
         """What a whole slice contributes, as an aggregate that is indifferent to the order of its input."""
         if self.fold is not _last_not_null:
             return self.fold(value)
-        place = F.when(F.isnotnull(value), F.struct(*order))
+        place = F.when(F.isnotnull(value), F.struct(*order) if len(order) > 1 else F.col(order[0]))
         return F.min_by(value, place) if self.backward else F.max_by(value, place)
 
 
@@ -124,38 +129,33 @@ def _sliced_scan(
         for name, column in columns.items()
     }
     source, outline = _stage_outline(rows.withColumns(inputs), [*keys, *order, *inputs])
-    key = F.struct(*keys) if keys else F.lit(0)
-    place = F.struct(key.alias("key"), *order)
-    slices, cuts = _choose_cuts(outline, place)
-
-    cut_below, cut_above = F.get(cuts, F.col("_slice") - 1), F.get(cuts, F.col("_slice"))
+    slices, cuts = _choose_cuts(outline, F.struct(*keys, *order))
+    cut = F.get(cuts, F.col("_slice") + F.when(F.col("_edge") == _LOWER_EDGE, -1).otherwise(0))
     carries = (
-        _with_slice(outline, place, cuts, slices)
-        .where(key.eqNullSafe(cut_below["key"]) | key.eqNullSafe(cut_above["key"]))
-        .groupBy("_slice", key.alias("_key"))
+        _with_slice(outline, keys, order, cuts, slices)
+        .groupBy("_slice", "_edge")
         .agg(*(column.summary(f"_input_{name}", order).alias(name) for name, column in columns.items()))
+        # The inner keys of a slice form a chain of their own and so are carried nothing. Filtering them out
+        # would make the optimizer inline the search for the slice, which triples in size with every step.
+        .withColumn("_chain", F.struct(F.when(F.col("_edge") == _INNER, F.col("_slice")), *(cut[key] for key in keys)))
         .select(
             "_slice",
-            "_key",
+            "_edge",
             *(
-                column.over(name, ["_key"], ["_slice"], inclusive=False).alias(f"_carry_{name}")
+                column.over(name, ["_chain"], ["_slice"], inclusive=False).alias(f"_carry_{name}")
                 for name, column in columns.items()
             ),
         )
     )
-    within_slices = (
-        _with_slice(source, place, cuts, slices)
-        .repartitionById(slices, "_slice")
-        .withColumns(
-            {
-                name: column.over(f"_input_{name}", ["_slice", *keys], order, column.inclusive)
-                for name, column in columns.items()
-            }
-        )
-    )
+    within_slices = {
+        name: column.over(f"_input_{name}", ["_slice", *keys], order, column.inclusive)
+        for name, column in columns.items()
+    }
     return (
-        within_slices.withColumn("_key", key)
-        .join(F.broadcast(carries), ["_slice", "_key"], "left")
+        _with_slice(source, keys, order, cuts, slices)
+        .repartitionById(slices, "_slice")
+        .withColumns(within_slices)
+        .join(F.broadcast(carries), ["_slice", "_edge"], "left")
         .select(
             *(name for name in rows.columns if name not in columns),
             *(column.combine(F.col(name), F.col(f"_carry_{name}")).alias(name) for name, column in columns.items()),
@@ -189,11 +189,20 @@ def _choose_cuts(outline: DataFrame, place: Column) -> tuple[int, Column]:
     return slices, stage(sample.select(F.slice(starts, 2, slices - 1).alias("cuts"))).scalar()
 
 
-def _with_slice(rows: DataFrame, place: Column, cuts: Column, slices: int) -> DataFrame:
-    """Add ``_slice``, the number of cuts at or before the row, by a binary search unrolled into projections."""
-    found = F.lit(0)
+def _with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Column, slices: int) -> DataFrame:
+    """Add ``_slice``, the number of cuts at or before the row, and ``_edge``.
+
+    The binary search is unrolled into projections, so it runs in generated code.
+    """
+    found, place = F.lit(0), F.col("_place")
+    rows = rows.withColumn("_place", F.struct(*keys, *order))
     for bit in reversed(range(max(1, (slices - 1).bit_length()))):
         candidate = found + 2**bit
         rows = rows.withColumn("_slice", F.when(F.get(cuts, candidate - 1) <= place, candidate).otherwise(found))
         found = F.col("_slice")
-    return rows
+
+    def has_key_of(cut: Column) -> Column:
+        return reduce(operator.and_, (F.col(key).eqNullSafe(cut[key]) for key in keys), F.lit(True))
+
+    edge = F.when(has_key_of(F.get(cuts, found - 1)), _LOWER_EDGE).when(has_key_of(F.get(cuts, found)), _UPPER_EDGE)
+    return rows.withColumn("_edge", edge.otherwise(_INNER)).drop("_place")

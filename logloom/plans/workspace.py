@@ -9,6 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.paths import SharedPath
+from logloom.plans.sizing import is_small
 
 _staged_in_scope: ContextVar[list[SharedPath] | None] = ContextVar("staged_in_scope", default=None)
 
@@ -48,6 +49,11 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(str(folder))
 
 
+def reusable(rows: DataFrame) -> DataFrame:
+    """``rows`` for several consumers: staged, unless they are so small that computing them again is cheaper."""
+    return rows if is_small(rows) else stage(rows)
+
+
 @contextmanager
 def staging_scope() -> Iterator[None]:
     """Remove the tables staged inside the block at its end, so that a long stream leaves none behind."""

@@ -19,6 +19,9 @@ from logloom.paths import SharedPath
 
 _SCHEMA_FILE = "_schema.json"
 
+# The rename marks a batch as complete.
+_NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def write_table(rows: DataFrame, folder: SharedPath) -> DataFrame:
     """Write ``rows`` as a plain Parquet table, which must not exist yet, and return what was stored."""
@@ -53,7 +56,7 @@ class BatchTable:
     def draft(self, batch_id: int, rows: DataFrame) -> SharedPath:
         """Write a batch where no reader sees it yet."""
         folder = self.folder / f"_draft-{batch_id}-{uuid.uuid4().hex}"
-        rows.write.partitionBy(self._partition_by).parquet(str(folder))
+        rows.write.options(**_NO_SUCCESS_FILE).partitionBy(self._partition_by).parquet(str(folder))
         # An empty partitioned batch has no Parquet file that could tell its columns.
         (folder / _SCHEMA_FILE).write_text(rows.schema.json())
         return folder

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logloom.sources.pace import DRAIN, Pace
 from logloom.sources.tables import stream_table
 
 
@@ -34,8 +35,6 @@ def subscription_options(subscription: Sequence[str]) -> dict[str, str]:
     return {"subscribePattern": "|".join([*map(re.escape, names), *(f"(?:{pattern}).*" for pattern in patterns)])}
 
 
-def subscribe(
-    spark: SparkSession, data_dir: str, subscription: Sequence[str], files_per_batch: int | None = None
-) -> DataFrame:
+def subscribe(spark: SparkSession, data_dir: str, subscription: Sequence[str], pace: Pace = DRAIN) -> DataFrame:
     """The subscribed topics of a stored log as a stream, from their earliest offsets."""
-    return stream_table(spark, data_dir, "topic_log", files_per_batch).where(is_subscribed(subscription))
+    return stream_table(spark, data_dir, "topic_log", pace).where(is_subscribed(subscription))

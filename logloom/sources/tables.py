@@ -3,11 +3,12 @@
 A table ``name`` is ``<data_dir>/<name>.parquet``, either one Parquet file or a folder of them.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.model import EVENT_POSITION, POSITION
+from logloom.model import POSITION
 from logloom.paths import SharedPath
+from logloom.sources.pace import DRAIN, Pace
 
 HEADERS_TYPE = "ARRAY<STRUCT<header_key STRING, header_value BINARY>>"
 FIELD_LIST_TYPE = "ARRAY<STRUCT<field_no INT, field_name STRING, field_type STRING>>"
@@ -63,25 +64,31 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(str(path)).drop("batch")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace = DRAIN) -> DataFrame:
     """A table as a stream: its files, oldest first, and then every file that lands later."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     folder = SharedPath(spark, data_dir)
     path = table_path(folder, name)
     if path.is_file():
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern that only it matches.
         path = table_path(folder, f"{{{name}}}")
-    return reader.parquet(str(path)).drop("batch")
+    return spark.readStream.schema(SCHEMAS[name]).options(**pace.file_options()).parquet(str(path)).drop("batch")
 
 
 def without_redeliveries(rows: DataFrame) -> DataFrame:
-    """One row per position. Copies are merged before the shuffle, so a much repeated record causes no skew."""
-    return rows.dropDuplicates(list(POSITION if "topic" in rows.columns else EVENT_POSITION))
+    """One row per position, given rows with their position and only the other columns that are needed.
+
+    A redelivery repeats the whole row, so this can be a hash aggregation, whereas keeping one value per
+    position would sort. Copies are merged before the shuffle, so a much repeated record causes no skew.
+    """
+    return rows.distinct()
 
 
 def read_records(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
-    """The records of the whole log or of one topic, each once."""
+    """The whole records of the log or of one topic, each once."""
     log = read_table(spark, data_dir, "topic_log")
     return without_redeliveries(log if topic is None else log.where(F.col("topic") == topic))
+
+
+def read_positions(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:
+    """The position of each record of the log, with the given columns. No others are read or shuffled."""
+    return without_redeliveries(read_table(spark, data_dir, "topic_log").select(*POSITION, *columns))

@@ -8,26 +8,13 @@ from pyspark.sql import DataFrame
 from logloom.paths import SharedPath
 from logloom.plans.workspace import staging_scope
 from logloom.sinks.tables import BatchTable, write_batch
-
-
-@dataclass(frozen=True)
-class Pace:
-    """How a stream is read.
-
-    Without ``poll_interval`` the job ends when its input is drained; with one, such as "1 second", it
-    runs until its query is stopped. ``files_per_batch`` limits the size of a micro-batch. Jobs that
-    depend on arrival order sort each batch, and expect later batches to hold later arrivals.
-    """
-
-    files_per_batch: int | None = None
-    poll_interval: str | None = None
-
-
-DRAIN = Pace()
+from logloom.sources.pace import DRAIN, Pace
 
 
 @dataclass
 class MicroBatch:
+    """One step of a stream. Ids count from 0, and what a handler caches is freed when the step ends."""
+
     id: int
     rows: DataFrame
     cached: list[DataFrame] = field(default_factory=list)
@@ -35,6 +22,8 @@ class MicroBatch:
     def cache(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once for all outputs of this batch. Lineage is kept, so lost blocks are rebuilt."""
         self.cached.append(rows.persist())
+        # The outputs are written side by side, and would otherwise race to compute the same blocks.
+        rows.write.format("noop").mode("append").save()
         return rows
 
 
@@ -60,11 +49,10 @@ def run_batches(stream: DataFrame, handle: Handler, output: SharedPath, pace: Pa
                 for cached in reversed(batch.cached):
                     cached.unpersist()
 
-    trigger = {"processingTime": pace.poll_interval} if pace.poll_interval else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(run_one)
         .option("checkpointLocation", str(output / "checkpoint"))
-        .trigger(**trigger)
+        .trigger(**pace.trigger())
         .start()
     )
     try:

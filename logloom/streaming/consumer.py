@@ -11,7 +11,8 @@ from logloom.paths import SharedPath
 from logloom.plans.lookup import lookup
 from logloom.sinks.tables import UpsertTable
 from logloom.sources.tables import without_redeliveries
-from logloom.streaming.batches import DRAIN, Handler, MicroBatch, Outputs, Pace, run_batches
+from logloom.sources.pace import DRAIN, Pace
+from logloom.streaming.batches import Handler, MicroBatch, Outputs, run_batches
 
 _WORD_NO = "shiftright(log_offset, 6)"
 _BIT = "shiftleft(1L, int(log_offset & 63))"

@@ -8,7 +8,8 @@ from logloom.operators.bookkeeping import trace_of
 from logloom.paths import SharedPath
 from logloom.plans.lookup import lookup, scan_filter
 from logloom.sinks.tables import BatchTable, UpsertTable
-from logloom.streaming.batches import MicroBatch, Outputs, Pace
+from logloom.sources.pace import Pace
+from logloom.streaming.batches import MicroBatch, Outputs
 from logloom.streaming.consumer import consume
 
 

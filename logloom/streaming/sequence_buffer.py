@@ -38,10 +38,10 @@ class SequenceBuffer:
 
         pool = self._pool(batch, events).where(F.col("seq_no") >= awaited)
         settled = batch.cache(sequences.with_release(sequences.first_arrivals(pool, lane), lane, awaited))
-        released, stuck = settled.where(F.isnotnull("released_by")), settled.where(F.isnull("released_by"))
+        released, stuck = settled.where(F.isnotnull("released_at")), settled.where(F.isnull("released_at"))
         next_cursor = F.struct(epoch, (F.col("seq_no") + 1).alias("awaited_seq"))
         outputs = {
-            self.released: released.select(*columns, F.col("released_by.arrival_ts").alias("released_ts")),
+            self.released: released.select(*columns, F.col("released_at").alias("released_ts")),
             self.waiting: stuck.where(epoch >= cursor_epoch).select(*columns),
             self._cursors: released.select(*self._writer, next_cursor.alias("cursor")),
         }

@@ -5,7 +5,7 @@ import inspect
 import pytest
 
 from logloom.jobs.index import all_jobs, result_sql
-from logloom.streaming.batches import Pace
+from logloom.sources.pace import Pace
 from tests.support.models import MODELS, assert_job_result
 
 JOBS = all_jobs()
