@@ -1,5 +1,8 @@
 """Partitioners: expressions from a record's key to the partition it is written to."""
 
+from collections.abc import Mapping
+from itertools import accumulate
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,6 +44,14 @@ def by_key(key: Column, partitions: int, *identity: Column | str) -> Column:
     return F.when(is_missing(key), spread(partitions, *identity)).otherwise((F.crc32(key) % partitions).cast("int"))
 
 
+def draw_key(weights: Mapping[str, int], *identity: Column | str) -> Column:
+    """One key of a fixed pool, each as often as its weight says, drawn by a hash of the record's ``identity``."""
+    if min(weights.values(), default=0) < 0 or sum(weights.values()) == 0:
+        raise ValueError("weights must not be negative, and at least one must be positive")
+    ticket = spread(sum(weights.values()), *identity)
+    return F.coalesce(*(F.when(ticket < end, key) for key, end in zip(weights, accumulate(weights.values()))))
+
+
 def zero_to_one(is_hot: Column, hashed: Column, partitions: int) -> Column:
     """Partition 0 for the hot key; others go by hash, and to 1 instead of 0, so partition 1 gets two shares."""
     if partitions < 2:

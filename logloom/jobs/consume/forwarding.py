@@ -120,13 +120,14 @@ def relay_secured_topic(
     subscription: Sequence[str] = ("^.",),
     source: Broker | None = None,
     target: Broker | None = None,
+    in_order: bool = False,
     pace: Pace = DRAIN,
 ) -> DataFrame:
     """Relay topics to a broker over SASL or mutual TLS, and commit them once all replicas have them.
 
     Without a ``source`` the stored log is read. Without a ``target`` this is a dry run, which stores the
     rows it would send in ``outgoing``. A broker gets each record at least once, on the same partition,
-    with its event time in a header. Batches are sent in order, but the records of a batch in parallel.
+    with its event time in a header. The records of a batch are sent in parallel unless ``in_order`` is set.
     The result is the table ``relayed``, which has each record's position and size.
     """
     output = output_folder(spark, output_dir)
@@ -145,9 +146,9 @@ def relay_secured_topic(
         if target is None:
             return {outgoing: rows, relayed: manifest}
         if not relayed.has(batch.id):
-            target.send(rows)
+            target.send(rows, in_order=in_order)
         return {relayed: manifest}
 
-    log = source.stream(spark, subscription) if source else subscribe(spark, data_dir, subscription, pace)
+    log = source.stream(spark, subscription, pace) if source else subscribe(spark, data_dir, subscription, pace)
     consume(log, handle, output, pace)
     return relayed.read()

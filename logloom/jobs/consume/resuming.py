@@ -1,5 +1,7 @@
 """Consumers that serve every group on the partitions it holds, and differ in where they start."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,18 +9,20 @@ from logloom.functions.expressions import first_status
 from logloom.functions.positions import format_position
 from logloom.model import GROUP_PARTITION
 from logloom.operators import bookkeeping
+from logloom.operators.seeking import from_starts, reachable, seek
 from logloom.paths import SharedPath
 from logloom.plans import running
-from logloom.plans.lookup import scan_filter
-from logloom.plans.workspace import output_folder
+from logloom.plans.workspace import output_folder, stage
 from logloom.sinks.tables import BatchTable, SnapshotTable, write_batch
 from logloom.sources.tables import read_table, stream_table, without_redeliveries
 from logloom.sources.pace import DRAIN, Pace
-from logloom.streaming.groups import GroupConsumer, from_starts, seek
+from logloom.streaming.groups import GroupConsumer
 
 # The start_offset that asks for the end of a partition. Null and other negative ones ask for its beginning.
 _LATEST = -1
 
+_STARTS_SCHEMA = "consumer_group STRING, topic STRING, partition_no INT, start_offset BIGINT"
+
 
 def consume_from_last_commit(
     spark: SparkSession,
@@ -77,20 +81,27 @@ def consume_from_saved_trace(
     )
 
 
-def consume_from_explicit_offsets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay or backfill held partitions from the start_offset of their assignment, ignoring commits.
+def consume_from_explicit_offsets(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    start_offsets: Sequence[tuple[str, str, int, int | None]] | None = None,
+) -> DataFrame:
+    """Replay or backfill partitions from explicit start offsets, ignoring commits.
 
-    The records go to the table ``records``, numbered in reading order, and their positions to ``trace``.
-    One folder holds one replay: a second call only completes what the first left unwritten.
+    ``start_offsets`` are (consumer group, topic, partition, offset); by default they are those of the held
+    assignments. The records go to the table ``records``, numbered in reading order, and their positions to
+    ``trace``. One folder holds one replay: a second call only completes what the first left unwritten.
     """
     output = output_folder(spark, output_dir)
+    if start_offsets is None:
+        starts = bookkeeping.held_partitions(read_table(spark, data_dir, "assignment_changes"), "start_offset")
+    else:
+        starts = spark.createDataFrame(start_offsets, _STARTS_SCHEMA)
     start = F.col("start_offset")
-    starts = (
-        bookkeeping.held_partitions(read_table(spark, data_dir, "assignment_changes"), "start_offset")
-        .where(~start.eqNullSafe(_LATEST))
-        .withColumn("start_offset", F.when(start >= 0, start))
-    )
-    log = read_table(spark, data_dir, "topic_log").where(scan_filter(starts, "topic"))
+    starts = stage(starts.where(~start.eqNullSafe(_LATEST)).withColumn("start_offset", F.when(start >= 0, start)))
+    log = read_table(spark, data_dir, "topic_log").where(reachable(starts))
     read = from_starts(without_redeliveries(seek(log, starts)), starts)
 
     records = BatchTable(output / "records")

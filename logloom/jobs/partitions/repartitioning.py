@@ -1,11 +1,13 @@
 """Jobs that decide anew which partition, or which key, a record has."""
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions import partitioners
+from logloom.functions.binary import utf8_bytes
 from logloom.functions.expressions import is_missing
 from logloom.model import POSITION
 from logloom.operators.routing import hottest_keys, with_reserved_partitions
@@ -13,6 +15,8 @@ from logloom.plans.workspace import output_folder
 from logloom.sinks.topic_log import SOURCE_ORDER, TopicLog, as_copies, source_position
 from logloom.sources.tables import read_positions, read_records, read_table
 
+DEFAULT_KEY_POOL = {"device-1": 2, "device-2": 1, "device-3": 1, "device-4": 1}
+
 
 def reserve_partitions_for_hot_keys(
     spark: SparkSession,
@@ -61,3 +65,17 @@ def assign_missing_keys(spark: SparkSession, data_dir: str, *, namespace: str |
     return read_table(spark, data_dir, "outbox").select(
         "message_id", is_new.alias("is_new"), F.when(is_new, new_key).otherwise(F.col("message_key")).alias("record_key")
     )
+
+
+def assign_keys_from_pool(
+    spark: SparkSession, data_dir: str, *, weights: Mapping[str, int] = DEFAULT_KEY_POOL, partitions: int = 4
+) -> DataFrame:
+    """Key each outbox message by a weighted draw from a fixed pool, and show the partition that this leads to.
+
+    This replays real messages under a chosen key distribution, to see how a topic and its consumers bear it.
+    """
+    return (
+        read_table(spark, data_dir, "outbox")
+        .select("message_id", partitioners.draw_key(weights, "message_id").alias("record_key"))
+        .withColumn("partition_no", partitioners.by_key(utf8_bytes("record_key"), partitions, "message_id"))
+    )

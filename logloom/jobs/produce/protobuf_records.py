@@ -108,10 +108,11 @@ def produce_sequenced_records(
     topic: str = "ledger-seq",
     partitions: int = DEFAULT_PARTITIONS,
 ) -> DataFrame:
-    """Number each producer's notes from 0 and spread them over all partitions.
+    """Number each producer's notes from 0 and deal them out to the partitions in turn.
 
     The numbers let ``consume_in_sequence_order`` restore the order, so a busy producer need not keep to one
-    partition. Each run starts at 0 again, which that consumer takes as a new epoch.
+    partition. Each run starts at 0 again, which that consumer takes as a new epoch; number 0 goes to
+    partition 0, so that it is the first of its run in arrival order.
     """
     notes = read_messages(spark, data_dir, "note").select(*SEND_ORDER, "producer_id", "note")
     numbered = running.number(notes, ["producer_id"], SEND_ORDER, "seq_no")
@@ -120,7 +121,7 @@ def produce_sequenced_records(
         "producer_id",
         "seq_no",
         F.lit(topic).alias("topic"),
-        partitioners.spread(partitions, "message_id").alias("partition_no"),
+        (F.col("seq_no") % partitions).cast("int").alias("partition_no"),
         utf8_bytes(F.concat(F.lit("writer-"), F.col("producer_id").cast("string"))).alias("record_key"),
         _framed("struct(note AS name, seq_no AS seq)", ENTRY),
     )

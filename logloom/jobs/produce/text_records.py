@@ -8,10 +8,9 @@ from logloom.functions.binary import utf8_bytes
 from logloom.jobs.produce._outbox import DEFAULT_PARTITIONS, SEND_ORDER, publish, read_messages
 from logloom.plans import running
 from logloom.plans.workspace import output_folder
-from logloom.sinks.topic_log import TopicLog
 from logloom.sources.tables import stream_table
 from logloom.sources.pace import DRAIN, Pace
-from logloom.streaming.batches import MicroBatch, Outputs, run_batches
+from logloom.streaming.producer import produce
 
 _WORD = r"[^ \t\r\n]+"
 
@@ -78,20 +77,13 @@ def ingest_request_bodies(
     pace: Pace = DRAIN,
 ) -> DataFrame:
     """Stream the requests that land in ``pages`` into a topic, one record per body, byte for byte."""
-    output = output_folder(spark, output_dir)
-    log = TopicLog(output)
     records = stream_table(spark, data_dir, "pages", pace).select(
         "page_id",
         F.lit(topic).alias("topic"),
         partitioners.spread(partitions, "page_id").alias("partition_no"),
         utf8_bytes(F.coalesce("html", F.lit(""))).alias("record_value"),
     )
-
-    def append(batch: MicroBatch) -> Outputs:
-        log.append(batch.id, batch.rows, ["page_id"])
-        return {}
-
-    run_batches(records, append, output, pace)
+    log = produce(records, ["page_id"], output_folder(spark, output_dir), pace)
     return log.records.read().select(
         "page_id",
         F.length("record_value").alias("value_bytes"),

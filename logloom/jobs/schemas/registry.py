@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions import schemas
 from logloom.functions.expressions import first_status
+from logloom.functions.schema_texts import declared_by
 from logloom.operators import registration
 from logloom.operators.catalogue import VERSION_COLUMNS, latest_versions
 from logloom.plans import running
@@ -77,6 +78,29 @@ def check_schema_compatibility(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def extract_schema_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the record name and the fields out of each request's own text, and compare them with what it claims.
+
+    Compatibility is judged on field lists, so a list that misstates its text would slip a breaking change
+    through. The status is 'unreadable', 'differs' or 'matches'; fields are shown as number:name:type.
+    """
+    fields = F.col("declared.field_list")
+    status = first_status(
+        "matches", unreadable=F.isnull(fields), differs=F.col("declared") != F.struct("record_name", "field_list")
+    )
+    shown = F.expr("transform(declared.field_list, f -> concat_ws(':', string(f.field_no), f.field_name, f.field_type))")
+    return (
+        read_table(spark, data_dir, "schema_requests")
+        .withColumn("declared", declared_by(F.col("schema_format"), F.col("schema_text")))
+        .select(
+            "request_id",
+            status.alias("status"),
+            F.when(F.isnotnull(fields), F.col("declared.record_name")).alias("record_name"),
+            F.array_join(shown, " ").alias("fields"),
+        )
+    )
+
+
 def latest_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each subject's latest schema, with the package and message name that generated code would have."""
     record_name = F.col("record_name")

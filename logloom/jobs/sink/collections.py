@@ -24,10 +24,14 @@ from logloom.sources.pace import DRAIN, Pace
 from logloom.streaming.batches import MicroBatch, Outputs
 from logloom.streaming.consumer import consume
 
+# Takes one batch of documents, and the id of that batch.
+DocumentWriter = Callable[[DataFrame, int], None]
+
 
 class _DocumentSink:
-    def __init__(self, output: SharedPath):
+    def __init__(self, output: SharedPath, forward: DocumentWriter | None = None):
         self._output = output
+        self._forward = forward
         self.documents = BatchTable(output / "documents", partition_by=["collection_name"])
         self.quarantine = BatchTable(output / "quarantine")
 
@@ -44,6 +48,8 @@ class _DocumentSink:
                 *(name for name in ("schema_id", "record_name") if name in batch.rows.columns),
                 "document",
             )
+            if self._forward:
+                self._forward(stored, batch.id)
             return {self.documents: stored, self.quarantine: decoding.quarantined(batch.rows)}
 
         consume(log, handle, self._output, pace, decode=convert)
@@ -143,11 +149,17 @@ def sink_protobuf_documents(
 
 
 def sink_configured_topics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = DRAIN
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    forward: DocumentWriter | None = None,
+    pace: Pace = DRAIN,
 ) -> DataFrame:
     """Run every sink of ``topic_settings`` in one pass, each topic with its own converter and collection.
 
-    The result counts, per configured topic, the records stored, the tombstones and the records rejected.
+    ``forward`` gets each batch's documents before they are committed, to upsert them into an external store
+    by doc_id. The result counts, per configured topic, the records stored, tombstones and records rejected.
     """
     sinks = (
         read_table(spark, data_dir, "topic_settings")
@@ -158,7 +170,7 @@ def sink_configured_topics(
     def convert(records: DataFrame) -> DataFrame:
         return documents.to_documents(lookup(records, sinks, ["topic"]), read_table(spark, data_dir, "schema_versions"))
 
-    sink = _DocumentSink(output_folder(spark, output_dir))
+    sink = _DocumentSink(output_folder(spark, output_dir), forward)
     log = stream_table(spark, data_dir, "topic_log", pace).where(scan_filter(sinks, "topic"))
     sink.run(log, convert, pace)
 

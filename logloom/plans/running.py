@@ -10,28 +10,20 @@ task, and a log has few partitions and very hot keys. So a large input is handle
    so at most three rows per slice are summarised and broadcast, whatever the size of the data.
 
 The rows are shuffled once, as for a plain window. A row's slice depends on nothing but the row and
-the stored cuts, so a task that is run again after the loss of an executor gives the same answer.
+the cuts, so a task that is run again after the loss of an executor gives the same answer.
 """
 
-import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from logloom.plans.sizing import MIN_SLICE_ROWS, is_small, parallelism, setting
+from logloom.plans.sizing import is_small
+from logloom.plans.slicing import Slicing
 from logloom.plans.workspace import stage
 
-_MAX_SLICES = 32_768
-_TARGET_SLICE_ROWS = 4_000_000
-_SAMPLES_PER_SLICE = 32
-
-# Whether a row has the key of the cut below its slice, that of the cut above it, or neither.
-_LOWER_EDGE, _UPPER_EDGE, _INNER = range(3)
-
 
 @dataclass(frozen=True)
 class Running:
@@ -129,15 +121,12 @@ def _sliced_scan(
         for name, column in columns.items()
     }
     source, outline = _stage_outline(rows.withColumns(inputs), [*keys, *order, *inputs])
-    slices, cuts = _choose_cuts(outline, F.struct(*keys, *order))
-    cut = F.get(cuts, F.col("_slice") + F.when(F.col("_edge") == _LOWER_EDGE, -1).otherwise(0))
+    slicing = Slicing(outline, keys, order)
     carries = (
-        _with_slice(outline, keys, order, cuts, slices)
+        slicing.assign(outline)
         .groupBy("_slice", "_edge")
         .agg(*(column.summary(f"_input_{name}", order).alias(name) for name, column in columns.items()))
-        # The inner keys of a slice form a chain of their own and so are carried nothing. Filtering them out
-        # would make the optimizer inline the search for the slice, which triples in size with every step.
-        .withColumn("_chain", F.struct(F.when(F.col("_edge") == _INNER, F.col("_slice")), *(cut[key] for key in keys)))
+        .withColumn("_chain", slicing.chain())
         .select(
             "_slice",
             "_edge",
@@ -152,8 +141,8 @@ def _sliced_scan(
         for name, column in columns.items()
     }
     return (
-        _with_slice(source, keys, order, cuts, slices)
-        .repartitionById(slices, "_slice")
+        slicing.assign(source)
+        .repartitionById(slicing.slices, "_slice")
         .withColumns(within_slices)
         .join(F.broadcast(carries), ["_slice", "_edge"], "left")
         .select(
@@ -172,37 +161,3 @@ def _stage_outline(rows: DataFrame, needed: Sequence[str]) -> tuple[DataFrame, D
         return rows, stage(rows.select(*needed))
     staged = stage(rows)
     return staged, staged
-
-
-def _choose_cuts(outline: DataFrame, place: Column) -> tuple[int, Column]:
-    """Return the number of slices and the sorted array of places at which a new one begins."""
-    spark = outline.sparkSession
-    row_count = outline.count()
-    wanted = max(parallelism(spark), row_count // _TARGET_SLICE_ROWS)
-    slices = max(1, min(wanted, row_count // setting(spark, MIN_SLICE_ROWS), _MAX_SLICES))
-    fraction = min(1.0, slices * _SAMPLES_PER_SLICE / max(row_count, 1))
-    sample = outline.sample(fraction, seed=0).agg(F.sort_array(F.collect_list(place)).alias("places"))
-    starts = F.transform(
-        F.sequence(F.lit(0), F.lit(slices - 1)),
-        lambda slice_no: F.get("places", (slice_no / slices * F.size("places")).cast("int")),
-    )
-    return slices, stage(sample.select(F.slice(starts, 2, slices - 1).alias("cuts"))).scalar()
-
-
-def _with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Column, slices: int) -> DataFrame:
-    """Add ``_slice``, the number of cuts at or before the row, and ``_edge``.
-
-    The binary search is unrolled into projections, so it runs in generated code.
-    """
-    found, place = F.lit(0), F.col("_place")
-    rows = rows.withColumn("_place", F.struct(*keys, *order))
-    for bit in reversed(range(max(1, (slices - 1).bit_length()))):
-        candidate = found + 2**bit
-        rows = rows.withColumn("_slice", F.when(F.get(cuts, candidate - 1) <= place, candidate).otherwise(found))
-        found = F.col("_slice")
-
-    def has_key_of(cut: Column) -> Column:
-        return reduce(operator.and_, (F.col(key).eqNullSafe(cut[key]) for key in keys), F.lit(True))
-
-    edge = F.when(has_key_of(F.get(cuts, found - 1)), _LOWER_EDGE).when(has_key_of(F.get(cuts, found)), _UPPER_EDGE)
-    return rows.withColumn("_edge", edge.otherwise(_INNER)).drop("_place")

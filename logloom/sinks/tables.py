@@ -53,13 +53,11 @@ class BatchTable:
         folder = self._batch_folder(batch_id)
         return self._load(folder, described_by=folder)
 
-    def draft(self, batch_id: int, rows: DataFrame) -> SharedPath:
-        """Write a batch where no reader sees it yet."""
-        folder = self.folder / f"_draft-{batch_id}-{uuid.uuid4().hex}"
+    def draft(self, batch_id: int, rows: DataFrame, folder: SharedPath) -> None:
+        """Write a batch to a folder that no reader sees yet."""
         rows.write.options(**_NO_SUCCESS_FILE).partitionBy(self._partition_by).parquet(str(folder))
         # An empty partitioned batch has no Parquet file that could tell its columns.
         (folder / _SCHEMA_FILE).write_text(rows.schema.json())
-        return folder
 
     def publish(self, batch_id: int, draft: SharedPath) -> None:
         draft.rename_to(self._batch_folder(batch_id))
@@ -128,10 +126,10 @@ class UpsertTable(SnapshotTable):
         """Like ``before``, but a key may have several rows, and filters on any column reach the scan."""
         return super().before(batch_id)
 
-    def draft(self, batch_id: int, rows: DataFrame) -> SharedPath:
+    def draft(self, batch_id: int, rows: DataFrame, folder: SharedPath) -> None:
         absorbed = set(self._needed_before(batch_id)) - set(self._needed_before(batch_id + 1))
         rows = reduce(DataFrame.unionByName, map(self.read_batch, sorted(absorbed)), rows)
-        return super().draft(batch_id, self._merge(rows))
+        super().draft(batch_id, self._merge(rows), folder)
 
     def _needed_before(self, batch_id: int) -> Iterable[int]:
         while batch_id:
@@ -145,12 +143,18 @@ def write_batch(batch_id: int, outputs: Mapping[BatchTable, DataFrame]) -> None:
     Nothing becomes visible unless every draft succeeds. After a stop between two publications, a repeat
     of the call writes just the tables that lack the batch.
     """
-    missing = {table: rows for table, rows in outputs.items() if not table.has(batch_id)}
-    with ThreadPoolExecutor(max(1, len(missing))) as pool:
-        futures = {
-            table: pool.submit(inheritable_thread_target(rows.sparkSession)(table.draft), batch_id, rows)
-            for table, rows in missing.items()
-        }
-    drafts = {table: future.result() for table, future in futures.items()}
-    for table, draft in drafts.items():
-        table.publish(batch_id, draft)
+    drafts = {table: table.folder / f"_draft-{uuid.uuid4().hex}" for table in outputs if not table.has(batch_id)}
+    try:
+        with ThreadPoolExecutor(max(1, len(drafts))) as pool:
+            writes = [
+                pool.submit(inheritable_thread_target(draft.spark)(table.draft), batch_id, outputs[table], draft)
+                for table, draft in drafts.items()
+            ]
+        for write in writes:
+            write.result()
+        for table, draft in drafts.items():
+            table.publish(batch_id, draft)
+    except Exception:
+        for draft in drafts.values():
+            draft.remove()
+        raise

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions import headers
+from logloom.sources.pace import DRAIN, Pace
 from logloom.sources.subscription import subscription_options
 from logloom.sources.tables import HEADERS_TYPE
 
@@ -88,15 +89,24 @@ class Broker:
             "kafka.enable.idempotence": "true",
         }
 
-    def stream(self, spark: SparkSession, subscription: Sequence[str], start: Start = "earliest") -> DataFrame:
+    def stream(
+        self, spark: SparkSession, subscription: Sequence[str], pace: Pace = DRAIN, start: Start = "earliest"
+    ) -> DataFrame:
         """The subscribed topics as a stream of log records."""
         _hide_secrets(spark)
-        return from_kafka_rows(spark.readStream.format("kafka").options(**self.read_options(subscription, start)).load())
+        options = self.read_options(subscription, start) | pace.broker_options()
+        return from_kafka_rows(spark.readStream.format("kafka").options(**options).load())
 
-    def send(self, kafka_rows: DataFrame) -> None:
-        """Write the result of ``to_kafka_rows``, and return when every record is acknowledged."""
+    def send(self, kafka_rows: DataFrame, *, in_order: bool = False) -> None:
+        """Write one batch of ``to_kafka_rows``, and return when every record is acknowledged.
+
+        All tasks write at once. A broker only keeps the order of a single writer, so ``in_order`` streams
+        each partition's share of the batch through one task, and is as slow as the busiest partition.
+        """
         _hide_secrets(kafka_rows.sparkSession)
-        kafka_rows.write.format("kafka").options(**self.write_options()).save()
+        if in_order:
+            kafka_rows = kafka_rows.repartition("topic", "partition").sortWithinPartitions("source_offset")
+        kafka_rows.write.format("kafka").options(**self.write_options()).mode("append").save()
 
     def _connection_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **(self.security.options() if self.security else {})}

@@ -3,28 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.model import GROUP_PARTITION, PARTITION
+from logloom.model import GROUP_PARTITION
 from logloom.operators.bookkeeping import trace_of
+from logloom.operators.seeking import from_starts, reachable, seek
 from logloom.paths import SharedPath
-from logloom.plans.lookup import lookup, scan_filter
 from logloom.sinks.tables import BatchTable, UpsertTable
 from logloom.sources.pace import Pace
 from logloom.streaming.batches import MicroBatch, Outputs
 from logloom.streaming.consumer import consume
 
 
-def from_starts(rows: DataFrame, starts: DataFrame) -> DataFrame:
-    """Pair each row with every start of its partition that it is at or after; a null start_offset is the earliest."""
-    return lookup(rows, starts, PARTITION).where("start_offset IS NULL OR log_offset >= start_offset")
-
-
-def seek(rows: DataFrame, starts: DataFrame) -> DataFrame:
-    """The rows that at least one start reaches, each once. Meant to run before anything is shuffled."""
-    # As a struct field, a null start is the least value instead of being ignored.
-    earliest = starts.groupBy(*PARTITION).agg(F.min(F.struct("start_offset"))["start_offset"].alias("start_offset"))
-    return from_starts(rows, earliest).select(*rows.columns)
-
-
 class GroupConsumer:
     """The tables ``records``, ``trace`` and ``group_commits`` of all groups that read one stream."""
 
@@ -55,4 +43,4 @@ class GroupConsumer:
             trace = {self.trace: trace_of(read)} if traced else {}
             return {self.records: read, **trace, self.group_commits: commits}
 
-        consume(log.where(scan_filter(starts, "topic")), handle, self._output, pace, seek=lambda rows: seek(rows, starts))
+        consume(log.where(reachable(starts)), handle, self._output, pace, seek=lambda rows: seek(rows, starts))

@@ -8,6 +8,7 @@ import hashlib
 import json
 import math
 import re
+import zlib
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta, timezone
 from operator import itemgetter
@@ -26,13 +27,15 @@ RECEIVERS = {"folk.v1.Person": wire.PERSON, "place.v1.Address": wire.ADDRESS}
 STRUCTS = [("person", "folk.v1.Person"), ("address", "place.v1.Address")]
 
 
-def assert_job_result(name, data, result):
+def checked_rows(name, data, result):
+    """The rows of a job's result, after asserting that they are what its SQL or its model expects."""
     rows = rows_of(result)
-    if name not in MODELS:
+    if name in MODELS:
+        expected = list(MODELS[name](data, rows))
+        assert_same_rows([only(row, *expected[0]) for row in rows] if expected else rows, expected)
+    else:
         assert_same_rows(rows, data.sql(result_sql()[name]))
-        return
-    expected = list(MODELS[name](data, rows))
-    assert_same_rows([only(row, *expected[0]) for row in rows] if expected else rows, expected)
+    return rows
 
 
 def model(function):
@@ -631,3 +634,52 @@ def arrival_delay_quantiles(data, rows):
             assert sum(delay < estimate for delay in own) <= (share + 0.002) * len(own) + 1
             assert sum(delay <= estimate for delay in own) >= (share - 0.002) * len(own) - 1
     return [dict(partition_no=partition, events=len(own)) for partition, own in delays.items()]
+
+
+@model
+def assign_keys_from_pool(data, rows):
+    uses = Counter(row["record_key"] for row in rows)
+    for key, share in {"device-1": 0.4, "device-2": 0.2, "device-3": 0.2, "device-4": 0.2}.items():
+        assert abs(uses.pop(key, 0) - share * len(rows)) <= 2 * math.sqrt(len(rows))
+    assert not uses
+    assert all(row["partition_no"] == zlib.crc32(row["record_key"].encode()) % 4 for row in rows)
+    return [only(message, "message_id") for message in messages(data)]
+
+
+def read_schema_text(schema_format, text):
+    """The record name and the fields of a schema text that has one declaration per line."""
+    if schema_format == "PROTOBUF":
+        _, package, opening, *lines, closing = [line.strip() for line in text.strip().splitlines() if line.strip()]
+        if closing != "}":
+            raise ValueError("cut short")
+        nested, fields = {}, []
+        for line in lines:
+            found = [(number, name, kind) for kind, name, number in re.findall(r"(\w+) (\w+) = (\d+);", line)]
+            if line.startswith("message"):
+                nested[line.split()[1]] = "message<" + ",".join(map(":".join, found)) + ">"
+            else:
+                fields += [(int(number), name, nested.get(kind, kind)) for number, name, kind in found]
+        return f"{package.split()[1].rstrip(';')}.{opening.split()[1]}", fields
+    schema = json.loads(text)
+    if schema_format == "AVRO":
+        fields = [(place, field["name"], field["type"]) for place, field in enumerate(schema["fields"], 1)]
+        return f"{schema['namespace']}.{schema['name']}", fields
+    properties = {"JSON_SCHEMA": schema}[schema_format]["properties"]
+    return schema["title"], [(place, name, properties[name]["type"]) for place, name in enumerate(properties, 1)]
+
+
+@model
+def extract_schema_fields(data, rows):
+    for request in data["schema_requests"]:
+        try:
+            name, fields = read_schema_text(request["schema_format"], request["schema_text"] or "")
+        except (ValueError, KeyError):
+            yield dict(request_id=request["request_id"], status="unreadable", record_name=None, fields=None)
+            continue
+        matches = request["field_list"] is not None and (name, fields) == (request["record_name"], fields_of(request))
+        yield dict(
+            request_id=request["request_id"],
+            status="matches" if matches else "differs",
+            record_name=name,
+            fields=" ".join(":".join(str(part) for part in field if part is not None) for field in fields),
+        )

@@ -98,6 +98,11 @@ def field_list(fields):
     return [dict(zip(("field_no", "field_name", "field_type"), field)) for field in fields]
 
 
+def schema_text(fields):
+    declared = [{"name": name, "type": kind} for _, name, kind in fields]
+    return json.dumps({"type": "record", "namespace": "book", "name": "Card", "fields": declared})
+
+
 def schema_versions():
     return [
         {
@@ -106,7 +111,7 @@ def schema_versions():
             "schema_id": schema_id,
             "schema_format": schema_format,
             "record_name": record_name,
-            "schema_text": repr(fields),
+            "schema_text": schema_text(fields),
             "field_list": field_list(fields),
         }
         for subjects, version_no, schema_id, schema_format, record_name, fields in VERSIONS
@@ -309,11 +314,13 @@ class _Picker(random.Random):
         added = [(number, f"f{number}", self.choice(["long"] * 8 + [None])) for number in range(3, self.randint(3, 9))]
         fields = [field for field in wire.CONTACT + added if self.often(0.93)]
         listed = self.choice([fields] * 8 + [fields[::-1], fields * 2, wire.ADDRESS + added, [(None, None, None)]])
+        text = schema_text(fields) + " " * self.randrange(4)
         return {
             "request_id": request_id,
             "requested_ts": at(len(fields) + self.randrange(6)),
             "subject": self.choice(["fresh"] * 6 + ["Fresh", "Fresh", "book.Address-value", "twice-numbered", "", None]),
             "schema_format": "AVRO",
-            "schema_text": self.choice([repr(fields) + " " * self.randrange(4)] * 9 + [repr(wire.ADDRESS), "", None]),
+            "record_name": "book.Card",
+            "schema_text": self.choice([text] * 9 + [schema_text(wire.ADDRESS), text[:30], "", None]),
             "field_list": field_list(listed) if self.often(0.95) else None,
         }

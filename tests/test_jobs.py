@@ -6,7 +6,8 @@ import pytest
 
 from logloom.jobs.index import all_jobs, result_sql
 from logloom.sources.pace import Pace
-from tests.support.models import MODELS, assert_job_result
+from logloom.sources.tables import SCHEMAS
+from tests.support.models import MODELS, checked_rows
 
 JOBS = all_jobs()
 STREAMING_JOBS = [name for name, job in JOBS.items() if "pace" in inspect.signature(job).parameters]
@@ -19,12 +20,19 @@ def test_every_job_has_either_sql_or_a_model():
 
 @pytest.mark.parametrize("name", JOBS)
 def test_on_given_tables(spark, given, name):
-    assert_job_result(name, given, JOBS[name](spark, given.path))
+    assert checked_rows(name, given, JOBS[name](spark, given.path))
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_on_odd_rows_with_large_plans(spark, odd, large_plans, name):
-    assert_job_result(name, odd, JOBS[name](spark, odd.path))
+    assert checked_rows(name, odd, JOBS[name](spark, odd.path))
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_on_empty_tables(spark, data, name):
+    for table in SCHEMAS:
+        data.add(table, [])
+    checked_rows(name, data, JOBS[name](spark, data.path))
 
 
 @pytest.mark.parametrize("name", STREAMING_JOBS)
@@ -40,4 +48,4 @@ def test_batch_boundaries_and_a_restart_change_nothing(spark, odd_rows, data, ou
     JOBS[name](spark, data.path, output)
     land(1)
     land(2)
-    assert_job_result(name, data, JOBS[name](spark, data.path, output, pace=Pace(files_per_batch=1)))
+    assert checked_rows(name, data, JOBS[name](spark, data.path, output, pace=Pace(files_per_batch=1)))
