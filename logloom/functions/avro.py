@@ -46,11 +46,14 @@ def encode(record: str, fields: Sequence[tuple[str, str]]) -> Column:
 
 def _encode_values(values: Iterable[tuple[str, str]]) -> Column:
     """The payload of (SQL text, type) pairs. There are no unions, so null is written as '' or 0: both are byte 00."""
-    parts = (
-        f"concat({varint(f'octet_length({value}) * 2L')}, binary({value}))" if kind == "string" else varint(zigzag(value))
-        for value, kind in values
-    )
-    return F.concat(F.lit(b""), *(F.expr(f"coalesce({part}, X'00')") for part in parts))
+    parts = [F.lit(b"")]
+    for value, kind in values:
+        if kind == "string":
+            data = f"concat({varint(f'octet_length({value}) * 2L')}, binary({value}))"
+        else:
+            data = varint(zigzag(value))
+        parts.append(F.expr(f"coalesce({data}, X'00')"))
+    return F.concat(*parts)
 
 
 def decode(payload: Column, field_list: Column) -> Column:
@@ -62,7 +65,8 @@ def decode(payload: Column, field_list: Column) -> Column:
         def after_varint(head: Column) -> Column:
             number = unzigzag(head["number"])
             start = state["at"] + head["size"]
-            text_bytes = F.when(~is_string, 0).when(number.between(0, F.length(payload) + 1 - start), number).cast("int")
+            fits = number.between(0, F.length(payload) + 1 - start)
+            text_bytes = F.when(~is_string, 0).when(fits, number).cast("int")
             value = F.struct(
                 field["field_name"].alias("field_name"),
                 F.when(is_string, utf8_text(F.substring(payload, start, text_bytes))).alias("text_value"),
@@ -73,7 +77,7 @@ def decode(payload: Column, field_list: Column) -> Column:
         return bind(read_varint(payload, state["at"]), after_varint)
 
     def finish(state: Column) -> Column:
-        all_read = F.forall(state["values"], lambda value: F.isnotnull(value["text_value"]) | F.isnotnull(value["int_value"]))
+        all_read = F.forall(state["values"], lambda v: F.isnotnull(v["text_value"]) | F.isnotnull(v["int_value"]))
         return F.when((state["at"] == F.length(payload) + 1) & all_read, state["values"])
 
     start = F.struct(F.lit(1).alias("at"), F.array().cast(_DECODED_TYPE).alias("values"))
@@ -81,7 +85,7 @@ def decode(payload: Column, field_list: Column) -> Column:
 
 
 def resolve(decoded: Column, field_list: Column) -> Column:
-    """A decoded record in the order of another field list; null for each field that it lacks under that name and type."""
+    """A decoded record in the order of another field list, matched by name and type; null for what it lacks."""
 
     def source_of(field: Column) -> Column:
         def matches(value: Column) -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from logloom.functions.expressions import bind
+from logloom.functions.schemas import field_text
 from logloom.model import AVRO, JSON_SCHEMA, PROTOBUF
 
 _PROTO_COMMENT = r"//[^\n]*+|/\*[\s\S]*?\*/"
@@ -37,9 +38,7 @@ def _protobuf(text: Column) -> Column:
     def with_inner_fields(field: Column) -> Column:
         name = F.substring_index(field["field_type"], ".", -1)
         inner = F.regexp_substr(text, F.concat(F.lit(r"\bmessage\s+\Q"), name, F.lit(r"\E\s*\{[^{}]*+\}")))
-        entries = F.transform(
-            fields_in(inner), lambda f: F.concat_ws(":", f["field_no"].cast("string"), f["field_name"], f["field_type"])
-        )
+        entries = F.transform(fields_in(inner), field_text)
         nested = F.concat(F.lit("message<"), F.array_join(entries, ","), F.lit(">"))
         return field.withField("field_type", F.coalesce(nested, field["field_type"]))
 

@@ -32,6 +32,30 @@ def capitalize(text: Column) -> Column:
     return F.when(first.between(ord("a"), ord("z")), upper).otherwise(text)
 
 
+def field_text(field: Column) -> Column:
+    """An entry of a field list as number:name:type, the form it has inside the type ``message<...>``."""
+    return F.concat_ws(":", field["field_no"].cast("string"), field["field_name"], field["field_type"])
+
+
+def scalar_fields(field_list: Column) -> Column:
+    """A field list with nested messages opened, as ARRAY<STRUCT<field_pos, outer_name, inner_name, scalar_type>>.
+
+    field_pos counts the list's own entries from 1, and inner_name is null for a field that is not nested.
+    """
+
+    def scalars_of(field: Column, place: Column) -> Column:
+        def scalar(inner_name: Column, kind: Column) -> Column:
+            outer = ((place + 1).alias("field_pos"), field["field_name"].alias("outer_name"))
+            return F.struct(*outer, inner_name.alias("inner_name"), kind.alias("scalar_type"))
+
+        kind = field["field_type"]
+        entries = F.array_remove(F.split(F.regexp_extract(kind, "^message<(.*)>$", 1), ","), "")
+        nested = F.transform(entries, lambda entry: scalar(*(F.get(F.split(entry, ":"), part) for part in (1, 2))))
+        return F.when(kind.startswith("message<"), nested).otherwise(F.array(scalar(F.lit(None).cast("string"), kind)))
+
+    return F.flatten(F.transform(field_list, scalars_of))
+
+
 def keeps_all_fields(old_fields: Column, new_fields: Column) -> Column:
     """The add-only rule on whole entries: each (number, name, type) of the old list is in the new one."""
     return F.array_size(F.array_except(old_fields, new_fields)) == 0

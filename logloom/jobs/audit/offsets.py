@@ -60,7 +60,9 @@ def commit_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     place = F.col("place")
 
     def batch(rule_name: str, commit_no: Column, may_end_here: Column) -> Column:
-        return F.struct(F.lit(rule_name).alias("rule_name"), commit_no.alias("commit_no"), may_end_here.alias("commits"))
+        return F.struct(
+            F.lit(rule_name).alias("rule_name"), commit_no.alias("commit_no"), may_end_here.alias("commits")
+        )
 
     rules = F.array(
         batch("every_5", F.expr("place div 5 + 1"), F.lit(True)),

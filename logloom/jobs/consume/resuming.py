@@ -14,8 +14,8 @@ from logloom.paths import SharedPath
 from logloom.plans import running
 from logloom.plans.workspace import output_folder, stage
 from logloom.sinks.tables import BatchTable, SnapshotTable, write_batch
-from logloom.sources.tables import read_table, stream_table, without_redeliveries
 from logloom.sources.pace import DRAIN, Pace
+from logloom.sources.tables import read_table, stream_table, without_redeliveries
 from logloom.streaming.groups import GroupConsumer
 
 # The start_offset that asks for the end of a partition. Null and other negative ones ask for its beginning.
@@ -146,7 +146,9 @@ def recover_commits_after_crash(
     write_batch(run_no, {SnapshotTable(output / "quarantine"): invalid, recoveries: moves})
 
     moves = recoveries.read_batch(run_no)
-    commits = current.before(run_no) if run_no else bookkeeping.last_commits(read_table(spark, data_dir, "offset_commits"))
+    commits = current.before(run_no)
+    if commits is None:
+        commits = bookkeeping.last_commits(read_table(spark, data_dir, "offset_commits"))
     resumed = moves.select(*GROUP_PARTITION, F.col("resume_offset").alias("committed_offset"))
     current.write(run_no, bookkeeping.overlay_commits(commits, resumed))
     return moves

@@ -14,9 +14,9 @@ from logloom.operators import decoding
 from logloom.paths import SharedPath
 from logloom.plans.workspace import output_folder
 from logloom.sinks.tables import BatchTable
+from logloom.sources.pace import DRAIN, Pace
 from logloom.sources.subscription import subscribe
 from logloom.sources.tables import read_table
-from logloom.sources.pace import DRAIN, Pace
 from logloom.streaming.batches import MicroBatch, Outputs
 from logloom.streaming.consumer import consume
 
@@ -114,8 +114,8 @@ def consume_multi_type_topic(
     shown = {"name": "string", "age": "float", "street": "string", "city": "string"}
 
     def summary(rows: DataFrame) -> DataFrame:
-        fields = (F.col(n) if (n, kind) in rows.dtypes else F.lit(None).cast(kind).alias(n) for n, kind in shown.items())
-        return rows.select(*EVENT_POSITION, "status", "record_name", *fields)
+        absent = {name: F.lit(None).cast(kind) for name, kind in shown.items() if (name, kind) not in rows.dtypes}
+        return rows.withColumns(absent).select(*EVENT_POSITION, "status", "record_name", *shown)
 
     stored = (table.read().withColumns({"status": F.lit(OK), "record_name": F.lit(n)}) for n, table in tables.items())
     return reduce(DataFrame.union, map(summary, stored), summary(quarantine.read()))

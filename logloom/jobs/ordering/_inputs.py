@@ -9,7 +9,8 @@ from logloom.sources.tables import read_table, without_redeliveries
 
 def read_valid_events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The valid stream events, each once, with their times, their position and the given columns."""
-    return without_redeliveries(valid_events(read_table(spark, data_dir, "stream_events")).select(*TIME_ORDER, *columns))
+    events = valid_events(read_table(spark, data_dir, "stream_events"))
+    return without_redeliveries(events.select(*TIME_ORDER, *columns))
 
 
 def read_usable_rows(spark: SparkSession, data_dir: str) -> DataFrame:

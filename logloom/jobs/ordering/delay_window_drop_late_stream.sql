@@ -4,7 +4,8 @@ WITH valid_events AS (
     WHERE event_ts IS NOT NULL AND event_key <> '' AND event_name <> ''
 ), released AS (
     SELECT * FROM valid_events
-    QUALIFY event_ts + INTERVAL 5 SECOND >= max(event_ts) OVER (PARTITION BY partition_no ORDER BY arrival_ts, log_offset)
+    WINDOW so_far AS (PARTITION BY partition_no ORDER BY arrival_ts, log_offset)
+    QUALIFY event_ts + INTERVAL 5 SECOND >= max(event_ts) OVER so_far
         AND event_ts + INTERVAL 5 SECOND < max(event_ts) OVER (PARTITION BY partition_no)
 )
 SELECT partition_no, log_offset, event_key, event_name, event_ts,

@@ -8,7 +8,8 @@ WITH valid_events AS (
 ), passed AS (
     SELECT *,
            min(turn) OVER (
-               PARTITION BY event_key ORDER BY epoch_us(event_ts) RANGE BETWEEN 5000001 FOLLOWING AND UNBOUNDED FOLLOWING
+               PARTITION BY event_key ORDER BY epoch_us(event_ts)
+               RANGE BETWEEN 5000001 FOLLOWING AND UNBOUNDED FOLLOWING
            ) AS passed_at,
            CASE WHEN passed_at IS NOT NULL THEN greatest(turn, passed_at) END AS released_at
     FROM arrivals

@@ -8,7 +8,8 @@ WITH valid_events AS (
                ORDER BY arrival_ts, partition_no, log_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
            ) - INTERVAL 5 SECOND AS watermark_ts,
            max(event_ts) OVER (
-               PARTITION BY partition_no ORDER BY arrival_ts, log_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+               PARTITION BY partition_no ORDER BY arrival_ts, log_offset
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
            ) - INTERVAL 5 SECOND AS own_watermark_ts
     FROM valid_events
 )

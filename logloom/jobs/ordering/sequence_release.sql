@@ -11,7 +11,8 @@ WITH usable AS (
     GROUP BY 1
 ), settled AS (
     SELECT partition_no, log_offset, if(seq_no < awaited_seq, 'released', 'waiting') AS outcome,
-           if(seq_no < awaited_seq, max(arrival_ts) OVER (PARTITION BY producer_id ORDER BY seq_no), NULL) AS released_ts
+           CASE WHEN seq_no < awaited_seq THEN max(arrival_ts) OVER (PARTITION BY producer_id ORDER BY seq_no) END
+               AS released_ts
     FROM counted JOIN awaited USING (producer_id)
 )
 SELECT partition_no, log_offset, producer_id, seq_no, event_name, coalesce(outcome, 'duplicate') AS outcome,

@@ -63,7 +63,9 @@ def assign_missing_keys(spark: SparkSession, data_dir: str, *, namespace: str |
     new_key = F.regexp_replace(digest, "^(.{8})(.{4})(.{3})(.{3})(.{12}).*", "$1-$2-8$3-8$4-$5")
     is_new = is_missing("message_key")
     return read_table(spark, data_dir, "outbox").select(
-        "message_id", is_new.alias("is_new"), F.when(is_new, new_key).otherwise(F.col("message_key")).alias("record_key")
+        "message_id",
+        is_new.alias("is_new"),
+        F.when(is_new, new_key).otherwise(F.col("message_key")).alias("record_key"),
     )
 
 

@@ -123,5 +123,6 @@ def _write_converted(
     output = output_folder(converted.sparkSession, output_dir)
     with cached(converted):
         quarantine = write_table(decoding.quarantined(converted), output / "quarantine")
-        copies = as_copies(decoding.accepted(converted), *provenance, topic=F.lit(topic), record_value=F.col("new_value"))
+        changes = {"topic": F.lit(topic), "record_value": F.col("new_value")}
+        copies = as_copies(decoding.accepted(converted), *provenance, **changes)
         return TopicLog(output).publish(copies, ["source_offset"]), quarantine

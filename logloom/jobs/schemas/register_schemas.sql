@@ -5,13 +5,15 @@ WITH valid AS (
 ), ids AS (
     SELECT schema_text, min(schema_id) AS schema_id FROM schema_versions GROUP BY 1
     UNION ALL
-    SELECT schema_text, (SELECT coalesce(max(schema_id), 0) FROM schema_versions) + row_number() OVER (ORDER BY min(turn))
+    SELECT schema_text,
+           (SELECT coalesce(max(schema_id), 0) FROM schema_versions) + row_number() OVER (ORDER BY min(turn))
     FROM valid ANTI JOIN schema_versions USING (schema_text) GROUP BY 1
 ), created AS (
     SELECT subject, schema_text, min(turn) AS turn
     FROM valid ANTI JOIN schema_versions USING (subject, schema_text) GROUP BY 1, 2
 ), versions AS (
-    SELECT subject, schema_text, NULL AS turn, min(version_no) AS version_no, arg_min(schema_id, version_no) AS schema_id
+    SELECT subject, schema_text, NULL AS turn,
+           min(version_no) AS version_no, arg_min(schema_id, version_no) AS schema_id
     FROM schema_versions GROUP BY 1, 2
     UNION ALL
     SELECT subject, schema_text, turn,

@@ -88,7 +88,7 @@ def extract_schema_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     status = first_status(
         "matches", unreadable=F.isnull(fields), differs=F.col("declared") != F.struct("record_name", "field_list")
     )
-    shown = F.expr("transform(declared.field_list, f -> concat_ws(':', string(f.field_no), f.field_name, f.field_type))")
+    shown = F.transform(fields, schemas.field_text)
     return (
         read_table(spark, data_dir, "schema_requests")
         .withColumn("declared", declared_by(F.col("schema_format"), F.col("schema_text")))

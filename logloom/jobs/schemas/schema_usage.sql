@@ -16,7 +16,8 @@ WITH records AS (
 ), latest AS (
     SELECT * FROM schema_versions QUALIFY version_no = max(version_no) OVER (PARTITION BY subject)
 ), usage AS (
-    SELECT topic, schema_id, count(*) AS records, min(arrival_ts) AS first_arrival_ts, max(arrival_ts) AS last_arrival_ts
+    SELECT topic, schema_id, count(*) AS records,
+           min(arrival_ts) AS first_arrival_ts, max(arrival_ts) AS last_arrival_ts
     FROM frames WHERE header_bytes IS NOT NULL GROUP BY 1, 2
 )
 SELECT usage.*,

@@ -1,58 +1,20 @@
-"""Document sinks.
+"""Document sinks. Each writes the tables of a ``DocumentSink`` and returns a view of what it stored."""
 
-Each job writes the table ``documents``, with one folder per collection, and puts the records that it
-cannot convert in ``quarantine``. A document's id is its record's position, so a replay adds nothing.
-"""
-
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions import json_objects
 from logloom.functions.binary import utf8_text
-from logloom.functions.positions import document_id
 from logloom.model import AVRO, OK, PROTOBUF
-from logloom.operators import decoding, documents
-from logloom.paths import SharedPath
+from logloom.operators import documents
 from logloom.plans.lookup import lookup, scan_filter
 from logloom.plans.workspace import output_folder
-from logloom.sinks.tables import BatchTable
+from logloom.sources.pace import DRAIN, Pace
 from logloom.sources.subscription import subscribe
 from logloom.sources.tables import read_table, stream_table
-from logloom.sources.pace import DRAIN, Pace
-from logloom.streaming.batches import MicroBatch, Outputs
-from logloom.streaming.consumer import consume
-
-# Takes one batch of documents, and the id of that batch.
-DocumentWriter = Callable[[DataFrame, int], None]
-
-
-class _DocumentSink:
-    def __init__(self, output: SharedPath, forward: DocumentWriter | None = None):
-        self._output = output
-        self._forward = forward
-        self.documents = BatchTable(output / "documents", partition_by=["collection_name"])
-        self.quarantine = BatchTable(output / "quarantine")
-
-    def run(
-        self, log: DataFrame, convert: Callable[[DataFrame], DataFrame], pace: Pace, collection: str | None = None
-    ) -> None:
-        """``convert`` adds document and status, and collection_name too unless ``collection`` is given."""
-
-        def handle(batch: MicroBatch) -> Outputs:
-            stored = decoding.accepted(batch.rows).select(
-                document_id().alias("doc_id"),
-                "collection_name" if collection is None else F.lit(collection).alias("collection_name"),
-                "topic",
-                *(name for name in ("schema_id", "record_name") if name in batch.rows.columns),
-                "document",
-            )
-            if self._forward:
-                self._forward(stored, batch.id)
-            return {self.documents: stored, self.quarantine: decoding.quarantined(batch.rows)}
-
-        consume(log, handle, self._output, pace, decode=convert)
+from logloom.streaming.document_sink import DocumentSink, DocumentWriter
 
 
 def sink_json_documents(
@@ -65,7 +27,7 @@ def sink_json_documents(
     pace: Pace = DRAIN,
 ) -> DataFrame:
     """Store each JSON object of a schemaless topic as a document, with all its members and their types."""
-    sink = _DocumentSink(output_folder(spark, output_dir))
+    sink = DocumentSink(output_folder(spark, output_dir))
     sink.run(subscribe(spark, data_dir, topics, pace), documents.text_to_documents, pace, collection)
     return _contact_view(sink.documents.read())
 
@@ -85,7 +47,7 @@ def sink_unwrapped_envelopes(
     def convert(records: DataFrame) -> DataFrame:
         return documents.unwrap(documents.text_to_documents(records), member)
 
-    sink = _DocumentSink(output_folder(spark, output_dir))
+    sink = DocumentSink(output_folder(spark, output_dir))
     sink.run(subscribe(spark, data_dir, topics, pace), convert, pace, collection)
     return _contact_view(sink.documents.read())
 
@@ -103,7 +65,7 @@ def sink_string_documents(
 
     A quoted age stays text, leading zeros and all. The result has the status and text of every record.
     """
-    sink = _DocumentSink(output_folder(spark, output_dir))
+    sink = DocumentSink(output_folder(spark, output_dir))
     sink.run(subscribe(spark, data_dir, topics, pace), documents.text_to_documents, pace, collection)
     stored = _with_members(sink.documents.read()).select(
         "doc_id",
@@ -170,7 +132,7 @@ def sink_configured_topics(
     def convert(records: DataFrame) -> DataFrame:
         return documents.to_documents(lookup(records, sinks, ["topic"]), read_table(spark, data_dir, "schema_versions"))
 
-    sink = _DocumentSink(output_folder(spark, output_dir), forward)
+    sink = DocumentSink(output_folder(spark, output_dir), forward)
     log = stream_table(spark, data_dir, "topic_log", pace).where(scan_filter(sinks, "topic"))
     sink.run(log, convert, pace)
 
@@ -201,9 +163,10 @@ def _sink_framed(
 ) -> DataFrame:
     def convert(records: DataFrame) -> DataFrame:
         catalogue = read_table(spark, data_dir, "schema_versions")
-        return documents.to_documents(records.withColumn("value_format", F.lit(value_format)), catalogue, [value_format])
+        formatted = records.withColumn("value_format", F.lit(value_format))
+        return documents.to_documents(formatted, catalogue, [value_format])
 
-    sink = _DocumentSink(output_folder(spark, output_dir))
+    sink = DocumentSink(output_folder(spark, output_dir))
     sink.run(subscribe(spark, data_dir, topics, pace), convert, pace, collection)
     return documents.document_fields(sink.documents.read(), read_table(spark, data_dir, "schema_versions"))
 

@@ -11,7 +11,8 @@ from logloom.plans import running
 def current_assignments(changes: DataFrame) -> DataFrame:
     """The last change of each group and partition: is_held, member_name and start_offset."""
     last = F.struct((F.col("change_kind") == "assigned").alias("is_held"), "member_name", "start_offset")
-    return changes.groupBy(*GROUP_PARTITION).agg(F.max_by(last, "change_id").alias("last")).select(*GROUP_PARTITION, "last.*")
+    latest = changes.groupBy(*GROUP_PARTITION).agg(F.max_by(last, "change_id").alias("last"))
+    return latest.select(*GROUP_PARTITION, "last.*")
 
 
 def held_partitions(changes: DataFrame, *columns: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logloom.functions import avro, json_objects, protobuf
 from logloom.functions.binary import utf8_text
 from logloom.functions.expressions import first_status
+from logloom.functions.schemas import scalar_fields
 from logloom.model import AVRO, FRAMED_FORMATS, JSON_SCHEMA, PROTOBUF, TEXT_FORMATS
 from logloom.operators.catalogue import schemas_by_id
 from logloom.operators.decoding import with_checks, with_frame
@@ -94,21 +95,8 @@ def document_fields(documents: DataFrame, catalogue: DataFrame) -> DataFrame:
     def members(text: Column) -> Column:
         return F.from_json(text, "MAP<STRING, STRING>")
 
-    def inner_field(entry: Column) -> Column:
-        return F.struct(
-            F.split_part(entry, F.lit(":"), F.lit(2)).alias("inner_name"),
-            F.split_part(entry, F.lit(":"), F.lit(3)).alias("scalar_type"),
-        )
-
-    def scalars(field: Column, place: Column) -> Column:
-        kind = field["field_type"]
-        entries = F.array_remove(F.split(F.regexp_extract(kind, "^message<(.*)>$", 1), ","), "")
-        itself = F.struct(F.lit(None).cast("string").alias("inner_name"), kind.alias("scalar_type"))
-        inner = F.when(kind.startswith("message<"), F.transform(entries, inner_field)).otherwise(F.array(itself))
-        return F.transform(inner, lambda s: s.withField("outer_name", field["field_name"]).withField("field_pos", place + 1))
-
     schemas = schemas_by_id(catalogue, "field_list").select(
-        "schema_id", F.flatten(F.transform("field_list", scalars)).alias("scalars")
+        "schema_id", scalar_fields(F.col("field_list")).alias("scalars")
     )
     outer, text, kind = F.col("outer_text"), F.col("text"), F.col("scalar_type")
     return (

@@ -110,7 +110,8 @@ def outcomes(requests: DataFrame, catalogue: DataFrame, created: DataFrame) -> D
     return (
         lookup(asked, versions, _SUBJECT_TEXT, "left", spread_by="request_id")
         .withColumn("outcome", outcome)
-        .select("request_id", "subject", "outcome", *(version[name].alias(name) for name in ("version_no", "schema_id")))
+        .withColumn("version", version)
+        .select("request_id", "subject", "outcome", "version.version_no", "version.schema_id")
     )
 
 

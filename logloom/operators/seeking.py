@@ -36,7 +36,8 @@ def reachable(starts: DataFrame) -> Column:
         return scan_filter(starts, "topic")
     ranges = defaultdict(list)
     for topic, partition_no, start in earliest:
-        ranges[topic].append(f"partition_no = {partition_no}" + ("" if start is None else f" AND log_offset >= {start}"))
+        from_start = "" if start is None else f" AND log_offset >= {start}"
+        ranges[topic].append(f"partition_no = {partition_no}{from_start}")
     topics = ((F.col("topic") == topic) & F.expr(" OR ".join(tests)) for topic, tests in ranges.items())
     return reduce(operator.or_, topics, F.lit(False))
 

@@ -30,7 +30,8 @@ class SaslPlain:
 
     def options(self) -> dict[str, str]:
         username, password = (
-            text.replace("\\", "\\\\").replace('"', '\\"').replace("\n", "\\n") for text in (self.username, self.password)
+            text.replace("\\", "\\\\").replace('"', '\\"').replace("\n", "\\n")
+            for text in (self.username, self.password)
         )
         return {
             "kafka.security.protocol": "SASL_SSL",

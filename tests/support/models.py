@@ -195,7 +195,10 @@ def produce_unframed_protobuf(data, rows):
         for message in messages(data, column):
             value = wire.encode_protobuf(message[column], RECEIVERS[subject])
             yield dict(
-                only(message, "message_id"), message_type=column.title(), value_hex=hex_of(value), value_bytes=len(value)
+                message_id=message["message_id"],
+                message_type=column.title(),
+                value_hex=hex_of(value),
+                value_bytes=len(value),
             )
 
 
@@ -210,7 +213,8 @@ def produce_avro_records(data, rows):
         fitting = [v["schema_id"] for v in versions(data, subject) if [field[1:] for field in fields_of(v)] == wanted]
         for message in messages(data, column) if fitting else []:
             value = wire.frame(fitting[0], wire.encode_avro(message[column], fields))
-            yield dict(only(message, "message_id"), subject=subject, topic=topic, schema_id=fitting[0], value_hex=hex_of(value))
+            target = dict(subject=subject, topic=topic, schema_id=fitting[0])
+            yield dict(target, message_id=message["message_id"], value_hex=hex_of(value))
 
 
 @model
@@ -221,7 +225,10 @@ def produce_json_schema_records(data, rows):
     for message, header in under_latest(data, "profiles-json-value", "profile"):
         profile = {name: message["profile"][name] or default for name, default in defaults.items()}
         yield dict(
-            profile, message_id=message["message_id"], frame_hex=hex_of(header), header_count=len(message["headers"] or [])
+            profile,
+            message_id=message["message_id"],
+            frame_hex=hex_of(header),
+            header_count=len(message["headers"] or []),
         )
 
 
@@ -235,7 +242,11 @@ def produce_json_records(data, rows):
         key, contact = f"key-{next_number(numbers, message['producer_id']) + 1}", message["contact"]
         for topic in ("contacts-json", "contacts-text"):
             yield dict(
-                only(message, "message_id"), topic=topic, record_key=key, name=contact["name"] or "", age=contact["age"] or 0
+                message_id=message["message_id"],
+                topic=topic,
+                record_key=key,
+                name=contact["name"] or "",
+                age=contact["age"] or 0,
             )
 
 
@@ -261,7 +272,8 @@ def after_fixed_header(record, fields):
 
 
 def person_columns(person, absent_text=""):
-    return dict(only(person, *PERSON_COLUMNS), mytest_text=person and (person["mytest"] or {"text": absent_text})["text"])
+    text = person and (person["mytest"]["text"] if person["mytest"] else absent_text)
+    return dict(only(person, *PERSON_COLUMNS), mytest_text=text)
 
 
 @model
@@ -340,7 +352,8 @@ def through_wall_clock_buffer(source, lane_of):
         if keyed and keyed["key"] and keyed["text"] and event_ts:
             due = event_ts + timedelta(seconds=5)
             event = dict(position(record), event_key=keyed["key"], event_name=keyed["text"], event_ts=event_ts)
-            event.update(lane_of(record), released_ts=max(due, record["arrival_ts"]), is_late=record["arrival_ts"] > due)
+            arrival = record["arrival_ts"]
+            event.update(lane_of(record), released_ts=max(due, arrival), is_late=arrival > due)
             events.append((event, tuple(lane_of(record).values())))
     for event, lane in sorted(events, key=lambda pair: (pair[0]["released_ts"], pair[0]["event_ts"])):
         yield dict(event, release_no=next_number(numbers, lane) + 1)
@@ -366,7 +379,7 @@ def route_and_reorder_stream(data, rows):
 def repartition_stream_by_key(data, rows):
     targets, offsets = routes(data), Counter()
     schema_id = [0, *(version["schema_id"] for version in versions(data, "site-keyed"))][-1]
-    nothing = only(None, "target_topic", "target_partition", "target_offset", "new_key", "event_name", "event_ts", "schema_id")
+    nothing = dict.fromkeys("target_topic target_partition target_offset new_key event_name event_ts schema_id".split())
     for record in records(data, "site-input"):
         keyed, target = after_fixed_header(record, wire.KEYED), targets.get(record["record_key"])
         row = dict(position(record), status=first_true("routed", undecodable=not keyed, unrouted=not target), **nothing)
@@ -407,7 +420,8 @@ def sink_json_documents(data, rows):
 
 @model
 def sink_unwrapped_envelopes(data, rows):
-    envelopes = ((record, wire.json_object(record["record_value"]) or {}) for record in records(data, "contacts-wrapped"))
+    source = records(data, "contacts-wrapped")
+    envelopes = ((record, wire.json_object(record["record_value"]) or {}) for record in source)
     return contact_documents(((doc_id(record), envelope.get("payload")) for record, envelope in envelopes), rows)
 
 
@@ -452,8 +466,10 @@ def sink_avro_documents(data, rows):
 def sink_protobuf_documents(data, rows):
     for record, schema, message in framed_documents(data, "PROTOBUF", "people-proto", "mixed-proto"):
         for name, outer in message.items():
-            scalars = {f"{name}.{inner}": value for inner, value in outer.items()} if isinstance(outer, dict) else {name: outer}
-            for path, value in scalars.items() if outer is not None else []:
+            scalars = {} if outer is None else {name: outer}
+            if isinstance(outer, dict):
+                scalars = {f"{name}.{inner}": value for inner, value in outer.items()}
+            for path, value in scalars.items():
                 yield dict(
                     doc_id=doc_id(record),
                     field_path=path,
@@ -475,7 +491,8 @@ def sink_configured_topics(data, rows):
         elif setting["value_format"] in ("PROTOBUF", "AVRO", "JSON_SCHEMA"):
             stored = len(list(framed_documents(data, setting["value_format"], setting["topic"])))
         counts = dict(records=len(values), stored=stored, tombstones=values.count(None))
-        yield dict(only(setting, "topic", "collection_name"), **counts, rejected=len(values) - stored - values.count(None))
+        rejected = len(values) - stored - values.count(None)
+        yield dict(only(setting, "topic", "collection_name"), **counts, rejected=rejected)
 
 
 @model
@@ -524,7 +541,9 @@ def transcode_json_to_avro(data, rows):
     for record in records(data, "contacts-json") if first else []:
         contact = wire.json_object(record["record_value"])
         name, age = wire.json_string((contact or {}).get("name")), wire.json_integer((contact or {}).get("age"))
-        status = first_true(no_value=record["record_value"] is None, bad_payload=contact is None, wrong_shape=None in (name, age))
+        status = first_true(
+            no_value=record["record_value"] is None, bad_payload=contact is None, wrong_shape=None in (name, age)
+        )
         value = wire.frame(first[0], wire.encode_avro(contact, wire.CONTACT)) if status == "ok" else None
         yield dict(position(record), status=status, value_hex=hex_of(value))
 
@@ -556,7 +575,7 @@ def decode_unframed_protobuf(data, rows):
 
 @model
 def validate_json_schema_records(data, rows):
-    known = {key: fields_of(schema) for key, schema in schemas(data).items() if schema["schema_format"] == "JSON_SCHEMA"}
+    known = {key: fields_of(row) for key, row in schemas(data).items() if row["schema_format"] == "JSON_SCHEMA"}
     readers = {"string": wire.json_string, "integer": wire.json_integer}
     for record in records(data, "profiles-json"):
         schema_id, payload = wire.unframe(record["record_value"], has_index=False)
@@ -564,7 +583,8 @@ def validate_json_schema_records(data, rows):
         missing = wrong = extra = None
         if members is not None and fields is not None:
             missing = sum(name not in members for _, name, _ in fields)
-            wrong = sum(name in members and kind in readers and readers[kind](members[name]) is None for _, name, kind in fields)
+            checked = [readers[kind](members[name]) for _, name, kind in fields if name in members and kind in readers]
+            wrong = checked.count(None)
             extra = len(set(members) - {name for _, name, _ in fields})
         status = first_true(
             no_value=record["record_value"] is None,

@@ -8,7 +8,10 @@ from tests.support import wire
 
 START = datetime(2024, 3, 9, 23, 58, tzinfo=timezone.utc)
 
-TEXTS = [None, "", " ", "plain", "Two  words\tand\r\nlines", 'quote " slash \\ s', "ünï ☃ 𝄞", "\x00\x1f", "[x]", "y" * 200]
+TEXTS = [
+    *(None, "", " ", "plain", "Two  words\tand\r\nlines"),
+    *('quote " slash \\ s', "ünï ☃ 𝄞", "\x00\x1f", "[x]", "y" * 200),
+]
 KEYS = [None, "", " ", "hub", "hub", "hub", "hub", "Hub", "hub ", "depot", "relay", "ключ", "k7"]
 LONGS = [None, 0, 1, -1, 63, 64, 127, 128, 2**31, 2**63 - 1, -(2**63)]
 INTS = [None, 0, 1, -1, 300, 2**31 - 1, -(2**31)]
@@ -17,6 +20,7 @@ PARTITIONS = [0, 0, 0, 1, 2]
 FIRST_OFFSETS = {0: 0, 1: 60, 2: 5_000_000_000}
 
 PROFILE = [(1, "name", "string"), (2, "favorite_number", "integer"), (3, "favorite_color", "string")]
+LOOSE_PROFILE = [*PROFILE, (4, "tags", "array"), (5, None, "string")]
 CONTACT_V3 = [(4, "visits", "long"), *wire.CONTACT, (3, "nickname", "string")]
 
 # (subjects, version, schema id, format, record name, fields)
@@ -37,10 +41,12 @@ VERSIONS = [
     ("contacts-avro-value book.Contact-value", 5, 24, "AVRO", "book.Contact", CONTACT_V3),
     ("book.Address-value", 1, 25, "AVRO", "book.Address", wire.ADDRESS),
     ("no-fields", 1, 26, "AVRO", "book.Nothing", []),
-    ("profiles-json-value", 1, 31, "JSON_SCHEMA", "club.Profile", [*PROFILE, (4, "tags", "array"), (5, None, "string")]),
+    ("profiles-json-value", 1, 31, "JSON_SCHEMA", "club.Profile", LOOSE_PROFILE),
     ("profiles-json-value", 2, 32, "JSON_SCHEMA", "club.Profile", PROFILE),
 ]
 
+REQUESTED_SUBJECTS = ["fresh"] * 6 + ["Fresh", "Fresh", "book.Address-value", "twice-numbered", "", None]
+
 # topic: (format, subject strategy, collection, schema ids in use)
 TOPICS = {
     "site-input": ("PROTOBUF", "topic", None, [15]),
@@ -60,10 +66,13 @@ TOPICS = {
 }
 TEXT_TOPICS = ["notes", "notes.audit.topic", "audit.east.Topic-2", "audit.TOPIC", "007"]
 
-JSON_VALUES = ['"007"', '""', "7", "-0", "7.0", "7e0", "null", "true", "[1]", '{"a":"s","a":2}', str(2**63), str(-(2**63))]
+JSON_VALUES = [
+    *('"007"', '""', "7", "-0", "7.0", "7e0", "null", "true"),
+    *("[1]", '{"a":"s","a":2}', str(2**63), str(-(2**63))),
+]
 BROKEN_JSON = [
     *("", " ", "null", "7", '"{}"', "[{}]", "{}{}", "{},{}", "{}]", '{},{"end":0}]', "{'a':1}", '{"a":1,}', '{"a":01}'),
-    *('{"a":NaN}', '{"a":"\t"}', '{"a":"\\x"}', '{a:1}', '{"a":1', '{"a":"', "﻿{}", '{"a":1}//'),
+    *('{"a":NaN}', '{"a":"\t"}', '{"a":"\\x"}', '{a:1}', '{"a":1', '{"a":"', "\ufeff{}", '{"a":1}//'),
 ]
 
 
@@ -162,10 +171,11 @@ class _Picker(random.Random):
 
     def values(self, fields):
         choices = {"string": TEXTS, "int32": INTS, "float": FLOATS, "double": FLOATS, "bool": [None, True, False]}
-        return {
-            name: self.choice([None, self.values(inner)] if (inner := wire.inner_fields(kind)) else choices.get(kind, LONGS))
-            for _, name, kind in fields
-        }
+        values = {}
+        for _, name, kind in fields:
+            inner = wire.inner_fields(kind)
+            values[name] = self.choice([None, self.values(inner)] if inner else choices.get(kind, LONGS))
+        return values
 
     def json_text(self, names=("name", "age")):
         if self.often(0.25):
@@ -175,7 +185,8 @@ class _Picker(random.Random):
             for place, name in enumerate(names)
             if self.often(0.9)
         ]
-        members += [(self.choice([*names, "Name", "", "end"]), self.choice(JSON_VALUES)) for _ in range(self.randrange(3))]
+        for _ in range(self.randrange(3)):
+            members.append((self.choice([*names, "Name", "", "end"]), self.choice(JSON_VALUES)))
         return " {" + self.choice([",", " ,\n"]).join(f'"{name}": {value}' for name, value in members) + "}\r\n"
 
     def sound_value(self, topic, seq_no):
@@ -184,7 +195,8 @@ class _Picker(random.Random):
             return (self.choice(TEXTS) or "").encode()
         if topic == "contacts-wrapped":
             payloads = [self.json_text(), self.json_text(), json.dumps(self.json_text()), self.choice(JSON_VALUES)]
-            return ("{" + ",".join(f'"payload":{text}' for text in self.sample(payloads, self.randint(1, 2))) + "}").encode()
+            members = (f'"payload":{text}' for text in self.sample(payloads, self.randint(1, 2)))
+            return ("{" + ",".join(members) + "}").encode()
         if not schema_ids:
             return self.json_text().encode()
         schema_id = self.choice(schema_ids)
@@ -214,7 +226,8 @@ class _Picker(random.Random):
         while True:
             run = sorted(range(self.choice([3, 8, 30])), key=lambda number: number + self.uniform(0, 4))
             for number in run:
-                yield from self.choice([[number]] * 30 + [[], [number, number], [-1, number], [number, 9 * 10**12 + number]])
+                mishaps = [[], [number, number], [-1, number], [number, 9 * 10**12 + number]]
+                yield from self.choice([[number]] * 30 + mishaps)
 
     def topic_log(self, size):
         rows = []
@@ -265,17 +278,19 @@ class _Picker(random.Random):
             "message_key": self.choice(KEYS),
             "wanted_partition": self.choice([None, -1, 0, 1, 3, 3, 4]),
             "headers": self.headers(),
-            "note": self.choice([*TEXTS, "z" * 20_000, "no break\x0bhere"]),
+            "note": self.choice([*TEXTS, "z" * 20_000, "no\u00a0break\x0bhere"]),
             **{name: self.values(fields) for name, fields in structs.items() if self.often(0.5)},
         }
 
     def position(self, log, topics=("notes", "site-input", "007")):
         row = self.choice([row for row in log if row["topic"] in topics])
-        moved = self.choice([{}] * 12 + [{"log_offset": row["log_offset"] + 1000}, {"partition_no": 9}, {"topic": "gone"}])
+        elsewhere = [{"log_offset": row["log_offset"] + 1000}, {"partition_no": 9}, {"topic": "gone"}]
+        moved = self.choice([{}] * 12 + elsewhere)
         return {**row, "consumer_group": self.choice(["billing", "billing", "Billing", ""]), **moved}
 
     def report(self, report_id, log):
-        odd = [{"topic": None}, {"partition_no": None}, {"partition_no": -1}, {"log_offset": -1001}, {"record_key": None}]
+        odd = [{"topic": None}, {"partition_no": None}, {"partition_no": -1}]
+        odd += [{"log_offset": -1001}, {"record_key": None}]
         return {
             **self.position(log, ("site-input", "people-legacy")),
             "report_id": report_id,
@@ -318,7 +333,7 @@ class _Picker(random.Random):
         return {
             "request_id": request_id,
             "requested_ts": at(len(fields) + self.randrange(6)),
-            "subject": self.choice(["fresh"] * 6 + ["Fresh", "Fresh", "book.Address-value", "twice-numbered", "", None]),
+            "subject": self.choice(REQUESTED_SUBJECTS),
             "schema_format": "AVRO",
             "record_name": "book.Card",
             "schema_text": self.choice([text] * 9 + [schema_text(wire.ADDRESS), text[:30], "", None]),

@@ -76,7 +76,8 @@ def test_varints_of_every_length_are_written_and_read_back(spark):
     numbers = [wire.signed(2**bits + step, 64) for bits in range(65) for step in (-1, 0)]
     encoded = evaluate(spark, numbers, "BIGINT", F.expr(number_bytes.varint("value")))
     assert encoded == [wire.varint(number) for number in numbers]
-    assert evaluate(spark, [b"x" + data + b"\xff" for data in encoded], "BINARY", read_varint(F.col("value"), F.lit(2))) == [
+    surrounded = [b"x" + data + b"\xff" for data in encoded]
+    assert evaluate(spark, surrounded, "BINARY", read_varint(F.col("value"), F.lit(2))) == [
         {"number": number, "size": len(data)} for number, data in zip(numbers, encoded)
     ]
 

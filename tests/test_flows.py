@@ -11,7 +11,7 @@ from logloom.jobs.ordering import by_number, lateness
 from logloom.jobs.produce import protobuf_records
 from logloom.jobs.records import rewriting
 from logloom.jobs.schemas import registry
-from logloom.jobs.sink import collections
+from logloom.jobs.sink import document_sinks
 from logloom.operators import registration
 from logloom.sources.pace import Pace
 from logloom.sources.tables import read_table
@@ -129,7 +129,9 @@ def test_an_upgrade_keeps_the_rest_of_each_record_and_a_second_one_changes_no_by
 
 def test_each_collection_holds_the_documents_that_were_counted_and_forwarded(spark, odd, output):
     forwarded = []
-    counts = collections.sink_configured_topics(spark, odd.path, output, forward=lambda d, _: forwarded.extend(d.collect()))
+    counts = document_sinks.sink_configured_topics(
+        spark, odd.path, output, forward=lambda documents, batch_id: forwarded.extend(documents.collect())
+    )
     contacts = spark.read.parquet(f"{output}/documents/batch=0/collection_name=contacts").collect()
     assert len(contacts) == counts.where("collection_name = 'contacts'").agg(F.sum("stored")).first()[0]
     assert len({row.doc_id for row in forwarded}) == counts.agg(F.sum("stored")).first()[0]
@@ -174,16 +176,13 @@ message Order {
 }
 message Buyer { string name = 1; bool known = 2; }
 """
+PROTO_FIELDS = "1:id:int64 2:tags:repeated string 7:buyer:message<1:name:string,2:known:bool>"
 
 
 @pytest.mark.parametrize(
     "schema_format, text, expected",
     [
-        (
-            "PROTOBUF",
-            PROTO_TEXT,
-            ("differs", "shop.v2.Order", "1:id:int64 2:tags:repeated string 7:buyer:message<1:name:string,2:known:bool>"),
-        ),
+        ("PROTOBUF", PROTO_TEXT, ("differs", "shop.v2.Order", PROTO_FIELDS)),
         ("PROTOBUF", PROTO_TEXT[:150], ("unreadable", None, None)),
         ("PROTOBUF", "message Note { string text = 1; }", ("matches", "Note", "1:text:string")),
         ("JSON_SCHEMA", json.dumps({"title": "Note", "properties": {}}), ("differs", "Note", "")),

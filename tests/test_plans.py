@@ -49,7 +49,10 @@ def test_running_values_match_a_loop_however_the_rows_are_sliced(spark, large_pl
     pick = random.Random(slices)
     groups = [("hot", b"\xff")] * 30 + [(None, None)] * 10 + [(None, b""), ("", None)]
     groups += [(f"k{number}", b"\x00") for number in range(20)]
-    rows = [(*pick.choice(groups), pick.choice([None, 1, 1, 2]), n, pick.choice([None, n % 17 - 8])) for n in range(400)]
+    rows = [
+        (*pick.choice(groups), pick.choice([None, 1, 1, 2]), number, pick.choice([None, number % 17 - 8]))
+        for number in range(400)
+    ]
     folds = {
         running.total: sum,
         running.greatest: lambda values: max(values, default=None),
@@ -64,7 +67,8 @@ def test_running_values_match_a_loop_however_the_rows_are_sliced(spark, large_pl
     }
     frame = spark.createDataFrame(rows, "text STRING, raw BINARY, tied INT, id INT, value INT")
     columns = {name: build("value", inclusive=inc, backward=back) for name, (build, inc, back) in cases.items()}
-    result = sorted(rows_of(running.scan(frame, keys, ["tied", "id"], **columns)), key=lambda r: (r["tied"] or 0, r["id"]))
+    result = rows_of(running.scan(frame, keys, ["tied", "id"], **columns))
+    result.sort(key=lambda row: (row["tied"] or 0, row["id"]))
 
     assert len(result) == len(rows)
     for row in result:
@@ -100,7 +104,8 @@ def test_slices_are_even_where_rows_differ_only_in_microseconds_or_bytes(spark,
 
 
 def test_small_inputs_get_a_plain_window_and_start_no_job(spark):
-    assert "Join" not in plan_of(running.number(spark.range(10).withColumn("key", F.col("id") % 2), ["key"], ["id"], "no"))
+    rows = spark.range(10).withColumn("key", F.col("id") % 2)
+    assert "Join" not in plan_of(running.number(rows, ["key"], ["id"], "no"))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -31,7 +31,9 @@ def note(offset):
         ("republish_with_event_time", "topic_log.parquet"),
     ],
 )
-def test_a_crash_between_the_writes_of_a_batch_is_mended(spark, odd_rows, data, output, monkeypatch, name, last_table_written):
+def test_a_crash_between_the_writes_of_a_batch_is_mended(
+    spark, odd_rows, data, output, monkeypatch, name, last_table_written
+):
     log = odd_rows["topic_log"]
     data.add("topic_log", log[: len(log) // 2]).add("topic_log", log[len(log) // 2 :])
     job, publish = all_jobs()[name], BatchTable.publish

@@ -36,7 +36,7 @@ def test_a_subscription_means_the_same_for_a_stored_log_and_a_broker(spark):
 
 
 def test_scans_read_only_the_columns_and_offsets_that_are_needed(spark, odd, capsys):
-    starts = spark.createDataFrame([("notes", 1, 70), ("notes", 1, 64)], "topic STRING, partition_no INT, start_offset LONG")
+    starts = spark.range(64, 70).selectExpr("'notes' AS topic", "int(id % 2) AS partition_no", "id AS start_offset")
     read_positions(spark, odd.path).where(reachable(starts)).explain("formatted")
     plan = capsys.readouterr().out
     assert "EqualTo(topic,notes)" in plan and "GreaterThanOrEqual(log_offset,64)" in plan
@@ -79,7 +79,8 @@ def test_sasl_options_quote_the_secret_and_writes_wait_for_all_replicas():
     broker = Broker("broker.example:9092", SaslPlain("reader", 'made "up\\'))
     options = broker.write_options()
     assert options["kafka.sasl.jaas.config"].endswith(r'required username="reader" password="made \"up\\";')
-    assert (options["kafka.security.protocol"], options["kafka.acks"], options["kafka.retries"]) == ("SASL_SSL", "all", "5")
+    assert options["kafka.security.protocol"] == "SASL_SSL"
+    assert (options["kafka.acks"], options["kafka.retries"]) == ("all", "5")
     assert "made" not in repr(broker)
 
 
@@ -96,12 +97,14 @@ def test_a_record_keeps_its_content_and_event_time_through_broker_rows(spark, od
     stamped = to_kafka_rows(sent).selectExpr("*", "source_offset AS offset", "current_timestamp() AS timestamp")
     received = from_kafka_rows(stamped)
     assert received.dtypes == sent.dtypes
-    assert sorted(received.drop("arrival_ts", "headers").collect()) == sorted(sent.drop("arrival_ts", "headers").collect())
+    changed = ("arrival_ts", "headers")
+    assert sorted(received.drop(*changed).collect()) == sorted(sent.drop(*changed).collect())
 
 
 def test_a_relay_sends_each_subscribed_record_once(spark, odd, output, monkeypatch):
     sent = []
     monkeypatch.setattr(Broker, "send", lambda broker, rows, in_order: sent.extend(rows.collect()))
     for _ in range(2):
-        relayed = relay_secured_topic(spark, odd.path, output, subscription=["notes"], target=Broker("broker.example:9092"))
+        target = Broker("broker.example:9092")
+        relayed = relay_secured_topic(spark, odd.path, output, subscription=["notes"], target=target)
     assert len(sent) == relayed.count() == len(records(odd, "notes"))
