@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from logloom.functions.expressions import bind
 from logloom.functions.schemas import field_text
-from logloom.model import AVRO, JSON_SCHEMA, PROTOBUF
+from logloom.model import AVRO, FIELD_LIST_TYPE, JSON_SCHEMA, PROTOBUF
 
 _PROTO_COMMENT = r"//[^\n]*+|/\*[\s\S]*?\*/"
 _PROTO_PACKAGE = r"\bpackage\s+([\w.]+)\s*;"
 # A message's name and its body, which may hold blocks that hold none.
 _PROTO_FIRST_MESSAGE = r"\A[^{]*?\bmessage\s+(\w+)\s*\{((?:[^{}]++|\{[^{}]*+\})*+)\}"
+_PROTO_FLAT_MESSAGE = r"\bmessage\s+\w+\s*\{[^{}]*+\}"
 _PROTO_INNER_TYPE = r"\b(?:message|enum)\s+\w+\s*\{[^{}]*+\}"
 # A field's type, name and number.
 _PROTO_FIELD = r"\b(?!option\b)((?:repeated\s)?[\w.]++(?:<[\w\s.,]*>)?)\s+(\w+)\s*=\s*([0-9]{1,9})\s*[;\[]"
@@ -29,22 +30,22 @@ def _protobuf(text: Column) -> Column:
     """The first message. A field whose type is another flat message of the text gets that message's fields."""
 
     def fields_in(body: Column) -> Column:
-        def field(statement: Column) -> Column:
-            kind, name, number = (F.regexp_extract(statement, _PROTO_FIELD, group) for group in (1, 2, 3))
-            return _field(number.cast("int"), name, kind)
+        kinds, names, numbers = (F.regexp_extract_all(body, F.lit(_PROTO_FIELD), group) for group in (1, 2, 3))
+        return F.arrays_zip(numbers, names, kinds).cast(FIELD_LIST_TYPE)
 
-        return F.transform(F.regexp_extract_all(body, F.lit(_PROTO_FIELD), 0), field)
-
-    def with_inner_fields(field: Column) -> Column:
+    def with_inner_fields(field: Column, flat_messages: Column) -> Column:
         name = F.substring_index(field["field_type"], ".", -1)
-        inner = F.regexp_substr(text, F.concat(F.lit(r"\bmessage\s+\Q"), name, F.lit(r"\E\s*\{[^{}]*+\}")))
-        entries = F.transform(fields_in(inner), field_text)
-        nested = F.concat(F.lit("message<"), F.array_join(entries, ","), F.lit(">"))
+        inner = F.get(F.filter(flat_messages, lambda found: F.regexp_extract(found, r"\s(\w+)", 1) == name), 0)
+        nested = F.concat(F.lit("message<"), F.array_join(F.transform(fields_in(inner), field_text), ","), F.lit(">"))
         return field.withField("field_type", F.coalesce(nested, field["field_type"]))
 
     first = F.regexp_substr(text, F.lit(_PROTO_FIRST_MESSAGE))
     name, body = (F.regexp_extract(first, _PROTO_FIRST_MESSAGE, group) for group in (1, 2))
-    fields = F.transform(fields_in(F.regexp_replace(body, _PROTO_INNER_TYPE, " ")), with_inner_fields)
+    own_fields = bind(F.regexp_replace(body, _PROTO_INNER_TYPE, " "), fields_in)
+    fields = bind(
+        F.regexp_extract_all(text, F.lit(_PROTO_FLAT_MESSAGE), 0),
+        lambda flat_messages: F.transform(own_fields, lambda field: with_inner_fields(field, flat_messages)),
+    )
     return _declaration(F.regexp_extract(text, _PROTO_PACKAGE, 1), name, fields)
 
 

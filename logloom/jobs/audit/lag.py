@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.times import SECOND_US, micros_between
-from logloom.model import GROUP_PARTITION, PARTITION
+from logloom.model import GROUP_PARTITION, PARTITION, POSITION
 from logloom.operators import bookkeeping
+from logloom.operators.seeking import records_from
 from logloom.plans import running
 from logloom.plans.lookup import lookup
+from logloom.plans.workspace import stage
 from logloom.sources.tables import read_positions, read_table
 
 
@@ -18,15 +20,15 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     assignments = bookkeeping.current_assignments(read_table(spark, data_dir, "assignment_changes"))
     members = assignments.select(*GROUP_PARTITION, F.when(F.col("is_held"), F.col("member_name")).alias("member_name"))
     commits = bookkeeping.last_commits(read_table(spark, data_dir, "offset_commits"))
-    marks = members.join(commits, list(GROUP_PARTITION), "full")
-    ends = (
-        read_table(spark, data_dir, "topic_log")
-        .groupBy(*PARTITION)
-        .agg((F.max("log_offset") + 1).alias("end_offset"), F.max("arrival_ts").alias("newest_ts"))
+    marks = stage(members.join(commits, list(GROUP_PARTITION), "full"))
+    log = read_table(spark, data_dir, "topic_log").select(*POSITION, "arrival_ts")
+    ends = log.groupBy(*PARTITION).agg(
+        (F.max("log_offset") + 1).alias("end_offset"), F.max("arrival_ts").alias("newest_ts")
     )
+    # Groups are usually close to the end of the log, and only what one of them still has to read is sorted.
     backlog = bookkeeping.at_commits(
         marks,
-        read_positions(spark, data_dir, "arrival_ts"),
+        records_from(log, marks.withColumnRenamed("committed_offset", "start_offset")),
         lag_records=running.total("is_record", backward=True),
         oldest_ts=running.least("arrival_ts", backward=True),
     )

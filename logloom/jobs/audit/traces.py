@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from logloom.functions import positions
 from logloom.functions.expressions import first_status
-from logloom.model import GROUP_PARTITION, OK, PARTITION, POSITION
+from logloom.model import GROUP_PARTITION, OK, POSITION
 from logloom.operators import bookkeeping
+from logloom.operators.seeking import from_starts, reachable
 from logloom.plans import running
-from logloom.plans.lookup import lookup
-from logloom.plans.workspace import output_folder
+from logloom.plans.lookup import lookup, scan_filter
+from logloom.plans.workspace import output_folder, reusable, stage
 from logloom.sinks.tables import write_table
 from logloom.sources.tables import read_positions, read_table
 
@@ -46,14 +47,11 @@ def saved_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unprocessed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the records of a group's topics that its trace lacks; is_skipped marks those a resume would pass over."""
-    traced = _read_trace(spark, data_dir)
-    saved = bookkeeping.last_saved(traced)
-    due = lookup(
-        read_positions(spark, data_dir, "arrival_ts"),
-        saved.select("consumer_group", "topic").distinct(),
-        ["topic"],
-    )
-    unsaved = due.join(traced.select(*_GROUP_POSITION).distinct(), _GROUP_POSITION, "left_anti")
+    saves = _read_saves(spark, data_dir)
+    saved = reusable(bookkeeping.last_saved(saves))
+    records = read_positions(spark, data_dir, "arrival_ts").where(scan_filter(saves, "topic"))
+    due = lookup(records, saved.select("consumer_group", "topic").distinct(), ["topic"])
+    unsaved = due.join(saves, _GROUP_POSITION, "left_anti")
     is_skipped = F.coalesce(F.col("log_offset") < F.col("saved_offset"), F.lit(False))
     return lookup(unsaved, saved, GROUP_PARTITION, "left").select(
         *_GROUP_POSITION, is_skipped.alias("is_skipped"), "arrival_ts"
@@ -62,25 +60,29 @@ def unprocessed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replayed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the records that a restart from the last commit would deliver although the trace has passed them."""
-    traced = _read_trace(spark, data_dir)
-    ranges = bookkeeping.last_saved(traced).join(_read_commits(spark, data_dir), list(GROUP_PARTITION), "left")
+    saves = _read_saves(spark, data_dir)
+    starts = stage(
+        bookkeeping.last_saved(saves)
+        .join(_read_commits(spark, data_dir), list(GROUP_PARTITION), "left")
+        .withColumnRenamed("committed_offset", "start_offset")
+    )
     return (
-        lookup(read_table(spark, data_dir, "topic_log"), ranges, PARTITION)
-        .where("log_offset <= saved_offset AND (committed_offset IS NULL OR log_offset >= committed_offset)")
+        from_starts(read_table(spark, data_dir, "topic_log").where(reachable(starts)), starts)
+        .where("log_offset <= saved_offset")
         .select(*_GROUP_POSITION)
         .distinct()
-        .join(bookkeeping.times_saved(traced), _GROUP_POSITION, "left")
+        .join(saves.drop("line_id"), _GROUP_POSITION, "left")
         .fillna({"times_saved": 0})
     )
 
 
 def processing_guarantee_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say which guarantee really held per group and partition, from records saved twice or committed unsaved."""
-    records = read_positions(spark, data_dir)
-    commits = _read_commits(spark, data_dir)
+    saves = _read_saves(spark, data_dir)
+    records = read_positions(spark, data_dir).where(scan_filter(saves, "topic"))
     in_log = F.isnotnull("in_log")
-    saves = (
-        lookup(bookkeeping.times_saved(_read_trace(spark, data_dir)), commits, GROUP_PARTITION, "left")
+    totals = (
+        lookup(saves, _read_commits(spark, data_dir), GROUP_PARTITION, "left")
         .join(records.withColumn("in_log", F.lit(True)), list(POSITION), "left")
         .groupBy(*GROUP_PARTITION)
         .agg(
@@ -96,7 +98,7 @@ def processing_guarantee_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "neither", exactly_once=none_lost & none_repeated, at_least_once=none_lost, at_most_once=none_repeated
     )
     return (
-        bookkeeping.at_commits(saves, records, records_behind=running.total("is_record"))
+        bookkeeping.at_commits(totals, records, records_behind=running.total("is_record"))
         .withColumn("lost", F.col("records_behind") - F.col("saved_behind"))
         .select(*GROUP_PARTITION, "saved_once", "saved_repeatedly", "lost", "not_in_log", verdict.alias("verdict"))
     )
@@ -106,5 +108,10 @@ def _read_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     return bookkeeping.traced_positions(read_table(spark, data_dir, "trace_lines"))
 
 
+def _read_saves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per group and traced position. The trace is parsed once, however often the result is used."""
+    return stage(bookkeeping.times_saved(_read_trace(spark, data_dir)))
+
+
 def _read_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     return bookkeeping.last_commits(read_table(spark, data_dir, "offset_commits"))

@@ -9,13 +9,13 @@ from logloom.functions.expressions import first_status
 from logloom.functions.positions import format_position
 from logloom.model import GROUP_PARTITION
 from logloom.operators import bookkeeping
-from logloom.operators.seeking import from_starts, reachable, seek
+from logloom.operators.seeking import from_starts, records_from
 from logloom.paths import SharedPath
 from logloom.plans import running
 from logloom.plans.workspace import output_folder, stage
 from logloom.sinks.tables import BatchTable, SnapshotTable, write_batch
 from logloom.sources.pace import DRAIN, Pace
-from logloom.sources.tables import read_table, stream_table, without_redeliveries
+from logloom.sources.tables import read_table, stream_table
 from logloom.streaming.groups import GroupConsumer
 
 # The start_offset that asks for the end of a partition. Null and other negative ones ask for its beginning.
@@ -101,8 +101,7 @@ def consume_from_explicit_offsets(
         starts = spark.createDataFrame(start_offsets, _STARTS_SCHEMA)
     start = F.col("start_offset")
     starts = stage(starts.where(~start.eqNullSafe(_LATEST)).withColumn("start_offset", F.when(start >= 0, start)))
-    log = read_table(spark, data_dir, "topic_log").where(reachable(starts))
-    read = from_starts(without_redeliveries(seek(log, starts)), starts)
+    read = from_starts(records_from(read_table(spark, data_dir, "topic_log"), starts), starts)
 
     records = BatchTable(output / "records")
     records.write(0, running.number(read, GROUP_PARTITION, ["log_offset"], "read_no", start=1))

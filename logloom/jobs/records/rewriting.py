@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from logloom.functions import avro, frames, json_objects
 from logloom.functions.binary import utf8_text
 from logloom.functions.expressions import first_status
-from logloom.model import AVRO, EVENT_POSITION, OK, PARTITION, POSITION
+from logloom.model import AVRO, EVENT_POSITION, FIELD_LIST_TYPE, OK, PARTITION, POSITION
 from logloom.operators import decoding
 from logloom.operators.catalogue import find_version, subject_schemas, with_schema_id
 from logloom.plans.lookup import lookup
 from logloom.plans.workspace import cached, output_folder
 from logloom.sinks.tables import write_table
 from logloom.sinks.topic_log import TopicLog, as_copies, source_position
-from logloom.sources.tables import FIELD_LIST_TYPE, read_records, read_table
+from logloom.sources.tables import read_records, read_table
 
 _CONTACT_FIELDS = (("name", "string"), ("age", "long"))
 

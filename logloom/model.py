@@ -1,4 +1,4 @@
-"""Column names that the whole library agrees on."""
+"""Column names, types and values that the whole library agrees on."""
 
 # A record is one distinct position. A redelivery repeats the whole row.
 PARTITION = ("topic", "partition_no")
@@ -16,6 +16,9 @@ RECORD_CONTENT = ("event_ts", "record_key", "record_value", "headers")
 # The unit of a consumer group's bookkeeping.
 GROUP_PARTITION = ("consumer_group", *PARTITION)
 
+HEADERS_TYPE = "ARRAY<STRUCT<header_key STRING, header_value BINARY>>"
+FIELD_LIST_TYPE = "ARRAY<STRUCT<field_no INT, field_name STRING, field_type STRING>>"
+
 # Value formats whose records start with a frame that names their schema.
 PROTOBUF, AVRO, JSON_SCHEMA = FRAMED_FORMATS = ("PROTOBUF", "AVRO", "JSON_SCHEMA")
 

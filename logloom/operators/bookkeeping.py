@@ -49,8 +49,10 @@ def last_saved(traced: DataFrame) -> DataFrame:
 
 
 def times_saved(traced: DataFrame) -> DataFrame:
-    """How many lines each group has for each position."""
-    return traced.groupBy("consumer_group", *POSITION).agg(F.count("*").alias("times_saved"))
+    """How many lines each group has for each position, and the line_id of the last of them."""
+    return traced.groupBy("consumer_group", *POSITION).agg(
+        F.count("*").alias("times_saved"), F.max("line_id").alias("line_id")
+    )
 
 
 def trace_of(records: DataFrame) -> DataFrame:

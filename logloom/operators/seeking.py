@@ -12,17 +12,23 @@ from pyspark.sql import functions as F
 
 from logloom.model import PARTITION
 from logloom.plans.lookup import lookup, scan_filter
+from logloom.sources.tables import without_redeliveries
 
 _MAX_PUSHED_PARTITIONS = 128
 
 
+def records_from(log: DataFrame, starts: DataFrame) -> DataFrame:
+    """The records of a stored log that at least one start reaches, each once. Earlier ones are never shuffled."""
+    return without_redeliveries(seek(log.where(reachable(starts)), starts))
+
+
 def from_starts(rows: DataFrame, starts: DataFrame) -> DataFrame:
     """Pair each row with every start of its partition that it is at or after; a null start_offset is the earliest."""
     return lookup(rows, starts, PARTITION).where("start_offset IS NULL OR log_offset >= start_offset")
 
 
 def seek(rows: DataFrame, starts: DataFrame) -> DataFrame:
-    """The rows that at least one start reaches, each once. Meant to run before anything is shuffled."""
+    """The rows that at least one start reaches, redeliveries included. Meant to run before anything is shuffled."""
     return from_starts(rows, _earliest(starts)).select(*rows.columns)
 
 

@@ -25,12 +25,12 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether all the files behind ``rows`` together are less work than one task. Runs no job.
+    """Whether every source behind ``rows`` is a small fraction of what one task reads. Runs no job.
 
     A source of unknown size counts as large.
     """
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    source_bytes = sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
+    source_bytes = max(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
     return source_bytes <= setting(rows.sparkSession, SMALL_INPUT_BYTES)
 
 

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.model import PARTITION, POSITION, RECORD_CONTENT
+from logloom.model import HEADERS_TYPE, PARTITION, POSITION, RECORD_CONTENT
 from logloom.paths import SharedPath
 from logloom.plans import running
 from logloom.sinks.tables import BatchTable, UpsertTable
-from logloom.sources.tables import HEADERS_TYPE, table_path
+from logloom.sources.tables import table_path
 
 _OPTIONAL_COLUMNS = {"event_ts": "TIMESTAMP", "record_key": "BINARY", "headers": HEADERS_TYPE}
 

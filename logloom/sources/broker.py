@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions import headers
+from logloom.model import HEADERS_TYPE
 from logloom.sources.pace import DRAIN, Pace
 from logloom.sources.subscription import subscription_options
-from logloom.sources.tables import HEADERS_TYPE
 
 _KAFKA_HEADERS_TYPE = "ARRAY<STRUCT<key STRING, value BINARY>>"
 

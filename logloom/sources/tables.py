@@ -6,13 +6,10 @@ A table ``name`` is ``<data_dir>/<name>.parquet``, either one Parquet file or a
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.model import POSITION
+from logloom.model import FIELD_LIST_TYPE, HEADERS_TYPE, POSITION
 from logloom.paths import SharedPath
 from logloom.sources.pace import DRAIN, Pace
 
-HEADERS_TYPE = "ARRAY<STRUCT<header_key STRING, header_value BINARY>>"
-FIELD_LIST_TYPE = "ARRAY<STRUCT<field_no INT, field_name STRING, field_type STRING>>"
-
 SCHEMAS = {
     "topic_log": f"""
         topic STRING, partition_no INT, log_offset BIGINT, event_ts TIMESTAMP, arrival_ts TIMESTAMP,

@@ -41,14 +41,14 @@ class Commits:
         )
 
     def unhandled(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """The rows whose position no batch before this one has committed."""
-        words = self.table.unmerged_before(batch_id)
+        """The records among ``rows`` that no batch before this one has committed, each once."""
+        records, words = without_redeliveries(rows), self.table.unmerged_before(batch_id)
         if words is None:
-            return rows
+            return records
         oldest_us = rows.agg(F.min(F.unix_micros("arrival_ts"))).first()[0]
         recent = self._merge(words.where(F.col("arrival_us") >= F.lit(oldest_us))).drop("last_offset", "arrival_us")
         return (
-            lookup(rows.withColumn("word_no", F.expr(_WORD_NO)), recent, [*self._partition, "word_no"], "left")
+            lookup(records.withColumn("word_no", F.expr(_WORD_NO)), recent, [*self._partition, "word_no"], "left")
             .where(f"coalesce(handled_bits, 0) & {_BIT} = 0")
             .select(*rows.columns)
         )
@@ -83,8 +83,7 @@ def consume(
     commits = Commits(output, [name for name in PARTITION if name in stream.columns])
 
     def handle_once(batch: MicroBatch) -> Outputs:
-        rows = seek(batch.rows) if seek else batch.rows
-        records = without_redeliveries(commits.unhandled(batch.id, rows))
+        records = commits.unhandled(batch.id, seek(batch.rows) if seek else batch.rows)
         records = batch.cache(decode(records) if decode else records)
         return {**handle(replace(batch, rows=records)), commits.table: commits.of(records)}
 

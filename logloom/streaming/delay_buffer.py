@@ -1,63 +1,60 @@
-"""Delay buffers: hold a stream's events for a while, and let them go in event-time order."""
+"""Delay buffers: hold a stream's events for a while, and let them go in event-time order.
+
+Each batch pools its events with those still buffered, and schedules them together like stored events.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.operators import event_time
 from logloom.paths import SharedPath
 from logloom.plans import running
-from logloom.sinks.tables import BatchTable, SnapshotTable, UpsertTable
+from logloom.sinks.tables import BatchTable, SnapshotTable
 from logloom.streaming.batches import MicroBatch, Outputs
+from logloom.streaming.keyed_state import HeldEvents, HighWaterMarks, touched_keys
 
 
 class _DelayBuffer:
-    """The tables ``released`` and ``buffered``, with the events' own columns plus is_late and release_no.
-
-    Each batch pools its events with those still buffered and schedules them together. release_no counts
-    from 1 per lane; for a buffered event it is the number it gets if nothing more arrives.
-    """
+    """The table ``released``: the events' own columns, is_late, and release_no, which counts from 1 per lane."""
 
     def __init__(self, output: SharedPath, lane: Sequence[str], delay_s: float, partition_by: Sequence[str] = ()):
         self._lane = list(lane)
         self._delay_s = delay_s
+        self._counts = HighWaterMarks(output / "release_counts", lane, "used")
         self.released = BatchTable(output / "released", partition_by)
-        self.buffered = SnapshotTable(output / "buffered")
-        self._counts = UpsertTable(
-            output / "release_counts", lambda rows: rows.groupBy(*lane).agg(F.max("used").alias("used"))
-        )
 
-    def _pool(self, batch: MicroBatch, events: DataFrame) -> DataFrame:
-        held = self.buffered.before(batch.id)
-        return events if held is None else events.unionByName(held.select(*events.columns))
-
-    def _release(
-        self, batch: MicroBatch, scheduled: DataFrame, order: Sequence[str], leaves: Column, columns: Sequence[str]
-    ) -> Outputs:
-        used = self._counts.before(batch.id)
-        numbered = running.number(scheduled, self._lane, order, "release_no", start=1, used=used)
-        numbered = batch.cache(numbered.select(*columns, "is_late", "release_no", leaves.alias("leaves")))
-        released = numbered.where("leaves").drop("leaves")
-        return {
-            self.released: released,
-            self.buffered: numbered.where("NOT leaves").drop("leaves"),
-            self._counts: released.select(*self._lane, F.col("release_no").alias("used")),
-        }
+    def _number(self, batch: MicroBatch, scheduled: DataFrame, lanes: DataFrame, order: Sequence[str]) -> DataFrame:
+        return running.number(scheduled, self._lane, order, "release_no", start=1, used=self._counts.of(batch, lanes))
+
+    def _release(self, events: DataFrame) -> Outputs:
+        return {self.released: events, self._counts: events.select(*self._lane, F.col("release_no").alias("used"))}
 
 
 class WallClockBuffer(_DelayBuffer):
     """Releases an event at the later of its arrival and its due time, which it adds as released_ts.
 
     The latest arrival_ts of the stream stands in for the wall clock, so a replay gives the same order.
+    That clock empties every lane, so the table ``buffered`` stays small and each batch replaces it. Its
+    events have the release_no that they get if nothing more arrives.
     """
 
+    def __init__(self, output: SharedPath, lane: Sequence[str], delay_s: float, partition_by: Sequence[str] = ()):
+        super().__init__(output, lane, delay_s, partition_by)
+        self.buffered = SnapshotTable(output / "buffered")
+
     def step(self, batch: MicroBatch, events: DataFrame) -> Outputs:
-        scheduled = event_time.by_wall_clock(self._pool(batch, events), self._delay_s)
+        held = self.buffered.before(batch.id)
+        pool = events if held is None else events.unionByName(held.select(*events.columns))
+        scheduled = event_time.by_wall_clock(pool, self._delay_s)
+        lanes = touched_keys(batch, pool, self._lane)
+        numbered = batch.cache(self._number(batch, scheduled, lanes, event_time.WALL_CLOCK_ORDER))
+
         now_us = batch.rows.agg(F.max(F.unix_micros("arrival_ts"))).first()[0]
         # An event that is due at this very instant stays, since the next batch may bring one that ties with it.
-        leaves = F.coalesce(F.unix_micros("released_ts") < F.lit(now_us), F.lit(False))
-        return self._release(batch, scheduled, event_time.WALL_CLOCK_ORDER, leaves, [*events.columns, "released_ts"])
+        stays = F.coalesce(F.unix_micros("released_ts") >= F.lit(now_us), F.lit(True))
+        return {**self._release(numbered.where(~stays)), self.buffered: numbered.where(stays)}
 
     def drained(self) -> DataFrame:
         """Every event, as released when the clock runs on past the input. The stream can still be resumed."""
@@ -67,18 +64,27 @@ class WallClockBuffer(_DelayBuffer):
 class EventClockBuffer(_DelayBuffer):
     """Releases an event once its lane has seen an event_ts more than the delay after its own.
 
-    The event that set a lane's clock cannot be behind that clock, so it is always among the buffered
-    ones. The buffer's content is thus all the state there is, apart from the numbering.
+    The event that set a lane's clock cannot be behind that clock, so it is always in the table ``buffered``,
+    and the clock needs no state of its own. A lane without new events is left alone.
     """
 
     def __init__(self, output: SharedPath, lane: Sequence[str], delay_s: float, *, keep_late: bool):
         super().__init__(output, lane, delay_s)
         self._keep_late = keep_late
+        self.buffered = HeldEvents(output / "buffered")
 
     def step(self, batch: MicroBatch, events: DataFrame) -> Outputs:
-        outcome = F.col("outcome")
-        scheduled = event_time.by_event_clock(self._pool(batch, events), self._lane, self._delay_s)
-        scheduled = scheduled.withColumn("is_late", outcome == "late")
+        lanes = touched_keys(batch, events, self._lane)
+        arrivals, held = events.withColumn("was_held", F.lit(False)), self.buffered.of(batch, lanes)
+        pool = arrivals if held is None else arrivals.unionByName(held)
+
+        is_late, stays = F.col("outcome") == "late", F.col("outcome") == "buffered"
+        scheduled = event_time.by_event_clock(pool, self._lane, self._delay_s)
         if not self._keep_late:
-            scheduled = scheduled.where("NOT is_late")
-        return self._release(batch, scheduled, event_time.EVENT_CLOCK_ORDER, outcome != "buffered", events.columns)
+            scheduled = scheduled.where(~is_late)
+        numbered = self._number(batch, scheduled, lanes, event_time.EVENT_CLOCK_ORDER)
+        numbered = batch.cache(numbered.select(*pool.columns, "outcome", "release_no"))
+        return {
+            **self._release(numbered.where(~stays).select(*events.columns, is_late.alias("is_late"), "release_no")),
+            self.buffered: HeldEvents.changes(numbered, events.columns, stays),
+        }

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from logloom.operators import sequences
 from logloom.paths import SharedPath
 from logloom.plans.lookup import lookup
-from logloom.sinks.tables import BatchTable, SnapshotTable, UpsertTable
+from logloom.sinks.tables import BatchTable
 from logloom.streaming.batches import MicroBatch, Outputs
+from logloom.streaming.keyed_state import HeldEvents, HighWaterMarks, touched_keys
 
 
 class SequenceBuffer:
@@ -17,36 +18,36 @@ class SequenceBuffer:
 
     Events gain an epoch and, when released, released_ts. Without ``restarts`` the epoch is always 1 and a
     repeated 0 is a duplicate. With them every 0 opens a new epoch, and events that still wait in a closed
-    one, whose gaps can never be filled, move to the table ``abandoned`` with the next batch.
+    one, whose gaps can never be filled, move to the table ``abandoned`` with their writer's next batch.
     """
 
     def __init__(self, output: SharedPath, writer: Sequence[str], *, restarts: bool):
         self._writer = list(writer)
         self._restarts = restarts
+        self._cursors = HighWaterMarks(output / "cursors", writer, "cursor")
         self.released = BatchTable(output / "released")
-        self.waiting = SnapshotTable(output / "waiting")
+        self.waiting = HeldEvents(output / "waiting")
         self.abandoned = BatchTable(output / "abandoned")
-        self._cursors = UpsertTable(
-            output / "cursors", lambda rows: rows.groupBy(*writer).agg(F.max("cursor").alias("cursor"))
-        )
 
     def step(self, batch: MicroBatch, events: DataFrame) -> Outputs:
-        lane = [*self._writer, "epoch"]
-        columns = [*events.columns, "epoch"]
+        lane, columns = [*self._writer, "epoch"], [*events.columns, "epoch"]
         epoch, cursor_epoch = F.col("epoch"), F.coalesce("cursor.epoch", F.lit(0))
         awaited = F.when(epoch == cursor_epoch, F.col("cursor.awaited_seq")).otherwise(0)
 
         pool = self._pool(batch, events).where(F.col("seq_no") >= awaited)
-        settled = batch.cache(sequences.with_release(sequences.first_arrivals(pool, lane), lane, awaited))
-        released, stuck = settled.where(F.isnotnull("released_at")), settled.where(F.isnull("released_at"))
+        firsts = sequences.first_arrivals(pool, lane, came_earlier=F.col("was_held"))
+        settled = batch.cache(sequences.with_release(firsts, lane, awaited))
+
+        is_stuck, is_open = F.isnull("released_at"), epoch >= cursor_epoch
+        released = settled.where(~is_stuck)
         next_cursor = F.struct(epoch, (F.col("seq_no") + 1).alias("awaited_seq"))
         outputs = {
             self.released: released.select(*columns, F.col("released_at").alias("released_ts")),
-            self.waiting: stuck.where(epoch >= cursor_epoch).select(*columns),
+            self.waiting: HeldEvents.changes(settled, columns, stays=is_stuck & is_open),
             self._cursors: released.select(*self._writer, next_cursor.alias("cursor")),
         }
         if self._restarts:
-            outputs[self.abandoned] = stuck.where(epoch < cursor_epoch).select(*columns)
+            outputs[self.abandoned] = settled.where(is_stuck & ~is_open).select(*columns)
         return outputs
 
     def standby(self) -> DataFrame:
@@ -55,9 +56,10 @@ class SequenceBuffer:
         return waiting.withColumn("awaited_seq", F.coalesce("cursor.awaited_seq", F.lit(0))).drop("cursor")
 
     def _pool(self, batch: MicroBatch, events: DataFrame) -> DataFrame:
-        """The batch's events and those waiting from before, each with its epoch and its writer's cursor."""
-        cursors, waiting = self._cursors.before(batch.id), self.waiting.before(batch.id)
-        arrivals = self._with_cursor(events, cursors)
+        """The batch's events and those of the same writers that wait, each with its epoch and its writer's cursor."""
+        writers = touched_keys(batch, events, self._writer)
+        cursors, waiting = self._cursors.of(batch, writers), self.waiting.of(batch, writers)
+        arrivals = self._with_cursor(events, cursors).withColumn("was_held", F.lit(False))
         if self._restarts:
             # A 0 is released at once, so the cursor's epoch is the number of zeros that the writer has sent.
             arrivals = sequences.with_epoch(arrivals, self._writer, F.coalesce("cursor.epoch", F.lit(0)))

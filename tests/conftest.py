@@ -3,9 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from logloom.plans import sizing
 from logloom.session import build_session
-from tests.support.data import DataFolder
+from tests.support.data import LARGE_PLANS, DataFolder
 from tests.support.odd_rows import odd_tables
 
 
@@ -18,7 +17,8 @@ def pytest_addoption(parser):
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving and a half-hour offset, to show that no result depends on the zone.
         "spark.sql.session.timeZone": "America/St_Johns",
@@ -59,10 +59,8 @@ def output(tmp_path):
 
 @pytest.fixture
 def large_plans(spark):
-    """Treat every input as large: windows are cut into slices, and lookups are salted instead of broadcast."""
-    limits = {sizing.SMALL_INPUT_BYTES: -1, sizing.MAX_BROADCAST_BYTES: -1, sizing.MIN_SLICE_ROWS: 1}
-    for name, value in limits.items():
-        spark.conf.set(name, str(value))
+    for name, value in LARGE_PLANS.items():
+        spark.conf.set(name, value)
     yield
-    for name in limits:
+    for name in LARGE_PLANS:
         spark.conf.unset(name)

@@ -11,8 +11,12 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from logloom.plans import sizing
 from logloom.sources.tables import SCHEMAS
 
+# Treat every input as large: windows are cut into slices, and lookups are salted instead of broadcast.
+LARGE_PLANS = {sizing.SMALL_INPUT_BYTES: "-1", sizing.MAX_BROADCAST_BYTES: "-1", sizing.MIN_SLICE_ROWS: "1"}
+
 
 class DataFolder:
     """A folder of input tables. ``data[name]`` gives a table's rows as dictionaries."""

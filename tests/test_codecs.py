@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from logloom.functions import avro, frames, json_objects, number_bytes, protobuf
 from logloom.functions.binary import read_varint, utf8_text
 from logloom.functions.protobuf import Field
-from logloom.sources.tables import FIELD_LIST_TYPE
+from logloom.model import FIELD_LIST_TYPE
 from tests.support import wire
 from tests.support.data import rows_of
 from tests.support.odd_rows import BROKEN_JSON, FLOATS, INTS, LONGS, TEXTS, field_list

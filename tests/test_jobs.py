@@ -1,12 +1,17 @@
-"""Every job against its SQL or its brute-force model."""
+"""Every job against its SQL or its brute-force model.
+
+On inputs this small a job mostly waits for Spark's scheduler, so the selected checks run side by side.
+"""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from logloom.jobs.index import all_jobs, result_sql
 from logloom.sources.pace import Pace
 from logloom.sources.tables import SCHEMAS
+from tests.support.data import LARGE_PLANS, DataFolder
 from tests.support.models import MODELS, checked_rows
 
 JOBS = all_jobs()
@@ -14,38 +19,78 @@ STREAMING_JOBS = [name for name, job in JOBS.items() if "pace" in inspect.signat
 STREAMED_TABLES = ("topic_log", "stream_events", "sequenced_events", "pages")
 
 
-def test_every_job_has_either_sql_or_a_model():
-    assert sorted([*result_sql(), *MODELS]) == sorted(JOBS)
+class Scenarios:
+    """Each method runs one job, asserts that its result is right, and gets a scratch folder of its own."""
+
+    def __init__(self, spark, given, odd, odd_rows):
+        self.spark, self.given, self.odd, self.odd_rows = spark, given, odd, odd_rows
+        self.large_spark = spark.newSession()
+        for name, value in LARGE_PLANS.items():
+            self.large_spark.conf.set(name, value)
+
+    def given_tables(self, name, scratch):
+        assert checked_rows(name, self.given, JOBS[name](self.spark, self.given.path))
+
+    def odd_rows_with_large_plans(self, name, scratch):
+        assert checked_rows(name, self.odd, JOBS[name](self.large_spark, self.odd.path))
 
+    def empty_tables(self, name, scratch):
+        data = DataFolder(scratch)
+        for table in SCHEMAS:
+            data.add(table, [])
+        checked_rows(name, data, JOBS[name](self.spark, data.path))
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_given_tables(spark, given, name):
-    assert checked_rows(name, given, JOBS[name](spark, given.path))
+    def empty_catalogue(self, name, scratch):
+        data = DataFolder(scratch)
+        for table, rows in {**self.odd_rows, "schema_versions": []}.items():
+            data.add(table, rows)
+        checked_rows(name, data, JOBS[name](self.spark, data.path))
 
+    def three_batches_and_a_restart(self, name, scratch):
+        data, output = DataFolder(scratch / "data"), str(scratch / "output")
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_odd_rows_with_large_plans(spark, odd, large_plans, name):
-    assert checked_rows(name, odd, JOBS[name](spark, odd.path))
+        def land(third):
+            for table in STREAMED_TABLES:
+                rows = self.odd_rows[table]
+                data.add(table, rows[len(rows) * third // 3 : len(rows) * (third + 1) // 3])
 
+        for table in self.odd_rows.keys() - STREAMED_TABLES:
+            data.add(table, self.odd_rows[table])
+        land(0)
+        JOBS[name](self.spark, data.path, output)
+        land(1)
+        land(2)
+        assert checked_rows(name, data, JOBS[name](self.large_spark, data.path, output, pace=Pace(files_per_batch=1)))
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, data, name):
-    for table in SCHEMAS:
-        data.add(table, [])
-    checked_rows(name, data, JOBS[name](spark, data.path))
 
+CATALOGUE_JOBS = (
+    *("produce_person_records", "produce_multi_type_protobuf", "produce_avro_records", "repartition_stream_by_key"),
+    *("register_schemas", "register_compatible_schemas", "schema_usage", "sink_configured_topics"),
+    *("transcode_json_to_avro", "upgrade_avro_records"),
+)
+CASES = [
+    *((scenario, name) for scenario in ("given_tables", "odd_rows_with_large_plans", "empty_tables") for name in JOBS),
+    *(("empty_catalogue", name) for name in CATALOGUE_JOBS),
+    *(("three_batches_and_a_restart", name) for name in STREAMING_JOBS),
+]
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, given, odd, odd_rows, tmp_path_factory):
+    scenarios = Scenarios(spark, given, odd, odd_rows)
+    selected = [item.callspec.params["case"] for item in request.session.items if item.originalname == "test_job"]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (scenario, name): pool.submit(getattr(scenarios, scenario), name, tmp_path_factory.mktemp(scenario))
+        for scenario, name in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+def test_every_job_has_either_sql_or_a_model():
+    assert sorted([*result_sql(), *MODELS]) == sorted(JOBS)
 
-@pytest.mark.parametrize("name", STREAMING_JOBS)
-def test_batch_boundaries_and_a_restart_change_nothing(spark, odd_rows, data, output, name):
-    def land(third):
-        for table in STREAMED_TABLES:
-            rows = odd_rows[table]
-            data.add(table, rows[len(rows) * third // 3 : len(rows) * (third + 1) // 3])
 
-    for table in odd_rows.keys() - STREAMED_TABLES:
-        data.add(table, odd_rows[table])
-    land(0)
-    JOBS[name](spark, data.path, output)
-    land(1)
-    land(2)
-    assert checked_rows(name, data, JOBS[name](spark, data.path, output, pace=Pace(files_per_batch=1)))
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_job(runs, case):
+    runs[case].result()
