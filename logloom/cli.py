@@ -9,6 +9,9 @@ from dataclasses import replace
 from logloom.jobs.index import MODES, Job, jobs_of
 from logloom.session import build_session
 
+# Parameters that take functions, message types or secrets.
+_PYTHON_ONLY = {"pace", "factory", "handler", "forward", "receivers", "source", "target"}
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="logloom", description="Run one job on a partitioned log.")
@@ -24,7 +27,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
     parameters = inspect.signature(job).parameters
-    settable = {n: p for n, p in parameters.items() if p.kind is p.KEYWORD_ONLY and n != "pace"}
+    settable = {n: p for n, p in parameters.items() if p.kind is p.KEYWORD_ONLY and n not in _PYTHON_ONLY}
 
     def parse_setting(text: str) -> tuple[str, object]:
         name, _, value = text.partition("=")

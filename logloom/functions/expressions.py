@@ -27,9 +27,9 @@ def is_missing(value: Column | str) -> Column:
     return F.coalesce(F.octet_length(value), F.lit(0)) == 0
 
 
-def present(*values: Column) -> Column:
-    """An array of those values that are not null."""
-    return F.array_compact(F.array(*values))
+def one_or_two(first: Column, second: Column, has_second: Column) -> Column:
+    """A generator of one row for ``first`` and, where ``has_second`` holds, another for ``second``."""
+    return F.explode(F.when(has_second, F.array(first, second)).otherwise(F.array(first)))
 
 
 def field_of(struct: str, name: str) -> str:

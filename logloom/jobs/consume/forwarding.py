@@ -117,7 +117,7 @@ def relay_secured_topic(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    subscription: Sequence[str] = ("^.",),
+    subscription: Sequence[str] = ("^.*",),
     source: Broker | None = None,
     target: Broker | None = None,
     in_order: bool = False,

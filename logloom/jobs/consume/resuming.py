@@ -16,6 +16,7 @@ from logloom.plans.workspace import output_folder, stage
 from logloom.sinks.tables import BatchTable, SnapshotTable, write_batch
 from logloom.sources.pace import DRAIN, Pace
 from logloom.sources.tables import read_table, stream_table
+from logloom.streaming.batches import SETUP_FOLDER
 from logloom.streaming.groups import GroupConsumer
 
 # The start_offset that asks for the end of a partition. Null and other negative ones ask for its beginning.
@@ -59,10 +60,11 @@ def consume_from_saved_trace(
     """Resume every group behind the last position in its trace, and save each record with its trace line.
 
     After a crash the trace knows better than the commits what was saved. Without a line, the last commit
-    decides, and without that the earliest offset. Lines that are no position go to ``quarantine``.
+    decides, and without that the earliest offset. Lines that are no position go to ``setup/quarantine``.
     """
     output = output_folder(spark, output_dir)
-    BatchTable(output / "quarantine").write(0, bookkeeping.invalid_lines(read_table(spark, data_dir, "trace_lines")))
+    invalid = bookkeeping.invalid_lines(read_table(spark, data_dir, "trace_lines"))
+    BatchTable(output / SETUP_FOLDER / "quarantine").write(0, invalid)
     starts = _held_positions(spark, data_dir).select(
         *GROUP_PARTITION,
         F.coalesce(F.col("saved_offset") + 1, "committed_offset").alias("start_offset"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.functions.expressions import first_status, present
+from logloom.functions.expressions import first_status, one_or_two
 from logloom.functions.times import micros_between
 from logloom.jobs.ordering._inputs import read_usable_rows
 from logloom.model import ARRIVAL_ORDER, EVENT_POSITION
@@ -82,7 +82,7 @@ def sequence_standby_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     # An event that has to wait adds one to the buffer at its own arrival, and takes it away at the one that frees it.
     steps = (
         sequences.with_release(_first_arrivals(read_usable_rows(spark, data_dir)), _PRODUCER, arrival=arrival)
-        .withColumn("change", F.explode(present(waits.cast("int"), F.when(waits & F.isnotnull(freed_at), -1))))
+        .withColumn("change", one_or_two(waits.cast("int"), F.lit(-1), waits & F.isnotnull(freed_at)))
         .withColumn("at", F.when(change < 0, freed_at).otherwise(arrival))
         .withColumn("wait_us", micros_between("arrival_ts", "released_at.arrival_ts"))
         .select(*_PRODUCER, "seq_no", "change", "wait_us", "at.*")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.functions.expressions import present
+from logloom.functions.expressions import one_or_two
 from logloom.functions.times import MINUTE_US, SECOND_US, micros_between, minute_no, plus_seconds
 from logloom.jobs.ordering._inputs import read_valid_events
 from logloom.model import ARRIVAL_ORDER, DEFAULT_DELAY_S, EVENT_POSITION
@@ -80,7 +80,7 @@ def delay_setting_tradeoff(
         read_valid_events(spark, data_dir)
         .withColumn("delay_s", F.explode(F.lit(sorted(set(delays_s)))))
         .withColumn("hold_us", F.col("delay_s").cast("bigint") * SECOND_US - micros_between("event_ts", "arrival_ts"))
-        .withColumn("change", F.explode(present(is_held.cast("int"), F.when(is_held, -1))))
+        .withColumn("change", one_or_two(is_held.cast("int"), F.lit(-1), is_held))
         .withColumn("instant_us", F.unix_micros("arrival_ts") + F.when(is_arrival, 0).otherwise(hold_us))
         .drop("event_ts", "arrival_ts")
     )

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions import avro, frames, partitioners
-from logloom.functions.expressions import present
 from logloom.jobs.produce._outbox import DEFAULT_PARTITIONS, SEND_ORDER, publish, read_messages, value_hex
 from logloom.plans.lookup import lookup
 from logloom.sources.tables import read_table
@@ -61,11 +60,12 @@ def produce_avro_records(
 
     schemas = (
         read_table(spark, data_dir, "schema_versions")
-        .withColumn("target_no", F.explode(present(*fitting_targets)))
+        .withColumn("target_no", F.explode(F.array(*fitting_targets)))
+        .where(F.isnotnull("target_no"))
         .groupBy("target_no", "subject")
         .agg(F.min_by("schema_id", "version_no").alias("schema_id"))
     )
-    payloads = messages.select(*SEND_ORDER, F.inline(present(*bodies)))
+    payloads = messages.select(*SEND_ORDER, F.inline(F.array(*bodies))).where(F.isnotnull("payload"))
     records = lookup(payloads, schemas, ["target_no"], spread_by="message_id").select(
         *SEND_ORDER,
         "target_no",

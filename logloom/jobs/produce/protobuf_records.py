@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from logloom.functions import frames, partitioners, protobuf
 from logloom.functions.binary import utf8_bytes
-from logloom.functions.expressions import present
 from logloom.functions.protobuf import MessageType
 from logloom.jobs.produce._outbox import (
     DEFAULT_PARTITIONS,
@@ -176,17 +175,11 @@ def _framed(message: str, message_type: MessageType) -> Column:
 
 def _persons_and_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row with subject and payload per person and per address; body_no puts a message's person first."""
-    bodies = (
-        F.when(
-            F.isnotnull(column),
-            F.struct(
-                F.lit(body_no).alias("body_no"),
-                F.lit(subject).alias("subject"),
-                protobuf.encode(column, message_type).alias("payload"),
-            ),
-        )
-        for body_no, (column, subject, message_type) in enumerate(
-            [("person", PERSON_RECORD, PERSON), ("address", ADDRESS_RECORD, ADDRESS)]
-        )
-    )
-    return read_messages(spark, data_dir, "person", "address").select(*SEND_ORDER, F.inline(present(*bodies)))
+
+    def body(body_no: int, column: str, subject: str, message_type: MessageType) -> Column:
+        payload = F.when(F.isnotnull(column), protobuf.encode(column, message_type))
+        return F.struct(F.lit(body_no).alias("body_no"), F.lit(subject).alias("subject"), payload.alias("payload"))
+
+    bodies = F.array(body(0, "person", PERSON_RECORD, PERSON), body(1, "address", ADDRESS_RECORD, ADDRESS))
+    messages = read_messages(spark, data_dir, "person", "address")
+    return messages.select(*SEND_ORDER, F.inline(bodies)).where(F.isnotnull("payload"))

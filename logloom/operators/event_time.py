@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.functions.expressions import first_status, is_missing, present
+from logloom.functions.expressions import first_status, is_missing, one_or_two
 from logloom.functions.times import plus_seconds
 from logloom.model import ARRIVAL_ORDER
 from logloom.plans import running
@@ -74,7 +74,7 @@ def release_schedule(events: DataFrame, lane: Sequence[str], delay_s: float) ->
     is_tick = F.col("is_tick")
     steps = (
         by_event_clock(events.select(*dict.fromkeys((*lane, *TIME_ORDER))), lane, delay_s)
-        .withColumn("is_tick", F.explode(present(F.lit(False), F.when(F.col("event_ts") == F.col("clock_ts"), True))))
+        .withColumn("is_tick", one_or_two(F.lit(False), F.lit(True), F.col("event_ts") == F.col("clock_ts")))
         .withColumns(
             {
                 "leaves_at": F.when(is_tick, F.col("clock_ts")).otherwise(F.col("leaves_at")),

@@ -6,8 +6,8 @@ task, and a log has few partitions and very hot keys. So a large input is handle
 1. Cut the rows, sorted by (keys, order), into slices of about equal size. The cuts come from a sample,
    which affects the balance of the slices and never a result. A hot key spans many slices.
 2. Run the window inside each slice, one task per slice.
-3. Add what earlier slices contribute. Only a slice's first and last key can go on in another slice,
-   so at most three rows per slice are summarised and broadcast, whatever the size of the data.
+3. Add what earlier slices contribute. Only a slice's first and last key can go on in another slice.
+   With one more row for all its other keys, three rows per slice are broadcast, whatever the data's size.
 
 The rows are shuffled once, as for a plain window. A row's slice depends on nothing but the row and
 the cuts, so a task that is run again after the loss of an executor gives the same answer.
@@ -80,9 +80,13 @@ def nearest(value: Column | str, **extent: bool) -> Running:
 
 
 def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **columns: Running) -> DataFrame:
-    """Add the running ``columns`` per ``keys``, which may be empty. ``order`` ascends and must have no ties."""
+    """Add the running ``columns`` per ``keys``, which may be empty. ``order`` ascends and must have no ties.
+
+    A small input with keys gets a plain window. One without keys is always counted and sliced, since a
+    window would give all of it to one task.
+    """
     order = [name for name in order if name not in keys]
-    if is_small(rows):
+    if keys and is_small(rows):
         return rows.withColumns(
             {name: column.over(column.value, keys, order, column.inclusive) for name, column in columns.items()}
         )

@@ -11,7 +11,7 @@ _DEFAULTS = {
     # The size up to which Spark itself hands a whole table to every task.
     SMALL_INPUT_BYTES: 10 * 2**20,
     MAX_BROADCAST_BYTES: 64 * 2**20,
-    MIN_SLICE_ROWS: 50_000,
+    MIN_SLICE_ROWS: 10_000,
 }
 
 

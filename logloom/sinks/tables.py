@@ -17,6 +17,9 @@ from pyspark.sql.types import StructType
 
 from logloom.paths import SharedPath
 
+# Where a stream keeps its progress, beside its tables. Their batch ids are then the stream's to give.
+CHECKPOINT_FOLDER = "checkpoint"
+
 _SCHEMA_FILE = "_schema.json"
 
 # The rename marks a batch as complete.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logloom.model import HEADERS_TYPE, PARTITION, POSITION, RECORD_CONTENT
 from logloom.paths import SharedPath
 from logloom.plans import running
-from logloom.sinks.tables import BatchTable, UpsertTable
+from logloom.sinks.tables import CHECKPOINT_FOLDER, BatchTable, UpsertTable
 from logloom.sources.tables import table_path
 
 _OPTIONAL_COLUMNS = {"event_ts": "TIMESTAMP", "record_key": "BINARY", "headers": HEADERS_TYPE}
@@ -25,6 +25,7 @@ class TopicLog:
     """
 
     def __init__(self, folder: SharedPath):
+        self._folder = folder
         self.records = BatchTable(table_path(folder, "topic_log"), partition_by=["topic"])
         self.deliveries = UpsertTable(folder / "deliveries", _sum_deliveries)
 
@@ -46,6 +47,8 @@ class TopicLog:
 
     def publish(self, records: DataFrame, order: Sequence[str]) -> DataFrame:
         """Append ``records`` behind whatever the log holds, and return them as stored, with their offsets."""
+        if (self._folder / CHECKPOINT_FOLDER).exists():
+            raise FileExistsError(f"the log in {self._folder} is written by a stream")
         batch_id = self.records.next_batch_id()
         if batch_id > 0:
             # The writer before may have stopped between its records and its report.

@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame
 
 from logloom.paths import SharedPath
 from logloom.plans.workspace import staging_scope
-from logloom.sinks.tables import BatchTable, write_batch
+from logloom.sinks.tables import CHECKPOINT_FOLDER, BatchTable, write_batch
 from logloom.sources.pace import DRAIN, Pace
 
+# The part of an output folder that a job may write before its stream starts.
+SETUP_FOLDER = "setup"
+
 
 @dataclass
 class MicroBatch:
@@ -37,6 +40,10 @@ def run_batches(stream: DataFrame, handle: Handler, output: SharedPath, pace: Pa
     Progress is kept below ``output``, so a call with the same folder resumes where the last one stopped.
     Spark repeats an unfinished batch with the same id and input, and tables that have it already skip it.
     """
+    present = set(output.child_names()) - {SETUP_FOLDER}
+    if present and CHECKPOINT_FOLDER not in present:
+        # Batch ids would start at 0 again, and the tables would take those batches for repeats.
+        raise FileExistsError(f"{output} is not empty, and has no checkpoint to resume from")
 
     def run_one(rows: DataFrame, batch_id: int) -> None:
         # This is the query's own copy of the session. A small cached batch should not be written as many files.
@@ -51,7 +58,7 @@ def run_batches(stream: DataFrame, handle: Handler, output: SharedPath, pace: Pa
 
     query = (
         stream.writeStream.foreachBatch(run_one)
-        .option("checkpointLocation", str(output / "checkpoint"))
+        .option("checkpointLocation", str(output / CHECKPOINT_FOLDER))
         .trigger(**pace.trigger())
         .start()
     )

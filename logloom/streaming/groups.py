@@ -9,7 +9,7 @@ from logloom.operators.seeking import from_starts, reachable, seek
 from logloom.paths import SharedPath
 from logloom.sinks.tables import BatchTable, UpsertTable
 from logloom.sources.pace import Pace
-from logloom.streaming.batches import MicroBatch, Outputs
+from logloom.streaming.batches import SETUP_FOLDER, MicroBatch, Outputs
 from logloom.streaming.consumer import consume
 
 
@@ -18,7 +18,7 @@ class GroupConsumer:
 
     def __init__(self, output: SharedPath):
         self._output = output
-        self._starts = BatchTable(output / "starts")
+        self._starts = BatchTable(output / SETUP_FOLDER / "starts")
         self.records = BatchTable(output / "records")
         self.trace = BatchTable(output / "trace")
         self.group_commits = UpsertTable(

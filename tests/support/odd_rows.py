@@ -64,7 +64,7 @@ TOPICS = {
     "contacts-text": ("STRING", None, "contacts", []),
     "contacts-wrapped": ("JSON", None, None, []),
 }
-TEXT_TOPICS = ["notes", "notes.audit.topic", "audit.east.Topic-2", "audit.TOPIC", "007"]
+TEXT_TOPICS = ["notes", "notes.audit.topic", "audit.east.Topic-2", "audit.TOPIC", "007", "", " ünï %41/=* "]
 
 JSON_VALUES = [
     *('"007"', '""', "7", "-0", "7.0", "7e0", "null", "true"),

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from logloom.jobs.consume import resuming, tables, typed
 from logloom.jobs.index import all_jobs
+from logloom.jobs.produce import text_records
 from logloom.messages import READING
 from logloom.paths import SharedPath
 from logloom.sinks.tables import BatchTable, SnapshotTable
@@ -49,6 +50,14 @@ def test_a_crash_between_the_writes_of_a_batch_is_mended(
     assert checked_rows(name, data, job(spark, data.path, output))
 
 
+def test_a_stream_and_a_batch_producer_cannot_share_a_log(spark, odd, output):
+    writers = [text_records.ingest_request_bodies, text_records.produce_word_records]
+    for first, second in (writers, writers[::-1]):
+        first(spark, odd.path, f"{output}/{first.__name__}")
+        with pytest.raises(FileExistsError):
+            second(spark, odd.path, f"{output}/{first.__name__}")
+
+
 def test_offsets_may_come_in_any_order_and_again_at_any_time(spark, data, output):
     batches = [[63, 64, 5_000_000_700], [0, 64], [], [1, 127, 63], [5_000_000_700, 0, 0, 62]]
     for offsets in batches:
