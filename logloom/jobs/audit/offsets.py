@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.model import PARTITION, POSITION
-from logloom.plans import running
-from logloom.sources.tables import read_positions, read_table
+from logloom.operators.number_sets import ranked_distinct
+from logloom.plans.lookup import lookup
+from logloom.sources.tables import read_table
 
 
 def partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,22 +34,26 @@ def partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every hole in a partition's offsets, with the arrival times on both sides of it."""
-    neighbours = running.scan(
-        read_positions(spark, data_dir, "arrival_ts"),
-        PARTITION,
-        ["log_offset"],
-        before_offset=running.nearest("log_offset", inclusive=False),
-        before_ts=running.nearest("arrival_ts", inclusive=False),
+    """List every hole in a partition's offsets, with the arrival times on both sides of it.
+
+    The holes are found on packed offsets, and only the records beside them are fetched for their times.
+    """
+    log = read_table(spark, data_dir, "topic_log")
+    sides = (
+        ranked_distinct(log, PARTITION, "log_offset")
+        .where("log_offset - 1 > previous")
+        .selectExpr(*PARTITION, "previous + 1 AS first_missing", "log_offset - 1 AS last_missing")
+        .withColumn("log_offset", F.expr("explode(array(first_missing - 1, last_missing + 1))"))
+    )
+    return (
+        lookup(log.select(*POSITION, "arrival_ts"), sides, POSITION)
+        .groupBy(*PARTITION, "first_missing", "last_missing")
+        .agg(
+            (F.col("last_missing") - F.col("first_missing") + 1).alias("missing_count"),
+            F.min_by("arrival_ts", "log_offset").alias("before_ts"),
+            F.max_by("arrival_ts", "log_offset").alias("after_ts"),
+        )
     )
-    return neighbours.selectExpr(
-        *PARTITION,
-        "before_offset + 1 AS first_missing",
-        "log_offset - 1 AS last_missing",
-        "log_offset - 1 - before_offset AS missing_count",
-        "before_ts",
-        "arrival_ts AS after_ts",
-    ).where("missing_count > 0")
 
 
 def commit_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +74,8 @@ def commit_batches(spark: SparkSession, data_dir: str) -> DataFrame:
         batch("first_then_10", F.expr("(place + 9) div 10 + 1"), place % 10 == 0),
     )
     return (
-        running.number(read_positions(spark, data_dir), PARTITION, ["log_offset"], "place")
+        ranked_distinct(read_table(spark, data_dir, "topic_log"), PARTITION, "log_offset")
+        .withColumnRenamed("lower_numbers", "place")
         .select(*POSITION, F.inline(rules))
         .groupBy(*PARTITION, "rule_name", "commit_no")
         .agg(

@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from logloom.functions import positions
 from logloom.functions.expressions import first_status
-from logloom.model import GROUP_PARTITION, OK, POSITION
-from logloom.operators import bookkeeping
-from logloom.operators.seeking import from_starts, reachable
-from logloom.plans import running
+from logloom.model import GROUP_PARTITION, OK, PARTITION, POSITION
+from logloom.operators import bookkeeping, number_sets
+from logloom.operators.seeking import reachable
 from logloom.plans.lookup import lookup, scan_filter
 from logloom.plans.workspace import output_folder, reusable, stage
 from logloom.sinks.tables import write_table
-from logloom.sources.tables import read_positions, read_table
+from logloom.sources.tables import read_table, without_redeliveries
 
 _GROUP_POSITION = ["consumer_group", *POSITION]
 
@@ -30,14 +29,14 @@ def parse_trace_lines(spark: SparkSession, data_dir: str, output_dir: str | None
 def saved_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each group's last and highest saved offset per partition, which differ after replays and reordering."""
     saved = (
-        _read_trace(spark, data_dir)
+        bookkeeping.saved_words(_read_trace(spark, data_dir))
         .groupBy(*GROUP_PARTITION)
         .agg(
             F.max("line_id").alias("last_line_id"),
             F.max_by("log_offset", "line_id").alias("last_saved"),
-            F.max("log_offset").alias("max_saved"),
-            F.count("*").alias("line_count"),
-            F.count_distinct("log_offset").alias("distinct_offsets"),
+            F.max(number_sets.highest(F.col("bits"))).alias("max_saved"),
+            F.sum("lines").alias("line_count"),
+            F.sum(F.bit_count("bits")).alias("distinct_offsets"),
         )
     )
     assignments = bookkeeping.current_assignments(read_table(spark, data_dir, "assignment_changes"))
@@ -47,58 +46,60 @@ def saved_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unprocessed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the records of a group's topics that its trace lacks; is_skipped marks those a resume would pass over."""
-    saves = _read_saves(spark, data_dir)
-    saved = reusable(bookkeeping.last_saved(saves))
-    records = read_positions(spark, data_dir, "arrival_ts").where(scan_filter(saves, "topic"))
-    due = lookup(records, saved.select("consumer_group", "topic").distinct(), ["topic"])
-    unsaved = due.join(saves, _GROUP_POSITION, "left_anti")
+    words = stage(bookkeeping.saved_words(_read_trace(spark, data_dir)))
+    log = read_table(spark, data_dir, "topic_log").select(*POSITION, "arrival_ts").where(scan_filter(words, "topic"))
+    due = lookup(log, words.select("consumer_group", "topic").distinct(), ["topic"])
+    unsaved = without_redeliveries(number_sets.absent_from(due, words, GROUP_PARTITION, "log_offset"))
     is_skipped = F.coalesce(F.col("log_offset") < F.col("saved_offset"), F.lit(False))
-    return lookup(unsaved, saved, GROUP_PARTITION, "left").select(
+    return lookup(unsaved, bookkeeping.last_saved(words), GROUP_PARTITION, "left").select(
         *_GROUP_POSITION, is_skipped.alias("is_skipped"), "arrival_ts"
     )
 
 
 def replayed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the records that a restart from the last commit would deliver although the trace has passed them."""
-    saves = _read_saves(spark, data_dir)
-    starts = stage(
-        bookkeeping.last_saved(saves)
+    traced = _read_trace(spark, data_dir)
+    ranges = stage(
+        bookkeeping.last_saved(traced)
         .join(_read_commits(spark, data_dir), list(GROUP_PARTITION), "left")
         .withColumnRenamed("committed_offset", "start_offset")
     )
-    return (
-        from_starts(read_table(spark, data_dir, "topic_log").where(reachable(starts)), starts)
-        .where("log_offset <= saved_offset")
-        .select(*_GROUP_POSITION)
-        .distinct()
-        .join(saves.drop("line_id"), _GROUP_POSITION, "left")
-        .fillna({"times_saved": 0})
-    )
+    in_range = "log_offset BETWEEN coalesce(start_offset, log_offset) AND saved_offset"
+    saves = bookkeeping.times_saved(lookup(traced, ranges, GROUP_PARTITION).where(in_range))
+    log = read_table(spark, data_dir, "topic_log").where(reachable(ranges))
+    replayed = without_redeliveries(lookup(log, ranges, PARTITION).where(in_range).select(*_GROUP_POSITION))
+    return replayed.join(saves, _GROUP_POSITION, "left").fillna({"times_saved": 0})
 
 
 def processing_guarantee_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say which guarantee really held per group and partition, from records saved twice or committed unsaved."""
-    saves = _read_saves(spark, data_dir)
-    records = read_positions(spark, data_dir).where(scan_filter(saves, "topic"))
-    in_log = F.isnotnull("in_log")
+    """Say which guarantee really held per group and partition, from records saved twice or committed unsaved.
+
+    The trace and the log are compared as packed sets of offsets, so each count is a count of bits.
+    """
+    repeated_bit = F.when(F.col("times_saved") > 1, number_sets.bit_of("log_offset")).otherwise(0)
+    saves = bookkeeping.times_saved(_read_trace(spark, data_dir))
+    saved = stage(number_sets.pack(saves, GROUP_PARTITION, "log_offset", F.bit_or(repeated_bit).alias("repeated")))
+    log = read_table(spark, data_dir, "topic_log").where(scan_filter(saved, "topic"))
+    logged = reusable(number_sets.pack(log, PARTITION, "log_offset"))
+    counts = {
+        "saved_once": "bits & logged & ~repeated",
+        "saved_repeatedly": "repeated & logged",
+        "saved_behind": "bits & logged & behind",
+        "not_in_log": "bits & ~logged",
+    }
     totals = (
-        lookup(saves, _read_commits(spark, data_dir), GROUP_PARTITION, "left")
-        .join(records.withColumn("in_log", F.lit(True)), list(POSITION), "left")
-        .groupBy(*GROUP_PARTITION)
-        .agg(
-            F.count_if(in_log & (F.col("times_saved") == 1)).alias("saved_once"),
-            F.count_if(in_log & (F.col("times_saved") > 1)).alias("saved_repeatedly"),
-            F.count_if(in_log & (F.col("log_offset") < F.col("committed_offset"))).alias("saved_behind"),
-            F.count_if(~in_log).alias("not_in_log"),
-            F.max("committed_offset").alias("committed_offset"),
-        )
+        lookup(saved, _read_commits(spark, data_dir), GROUP_PARTITION, "left", spread_by="word_no")
+        .join(logged.withColumnRenamed("bits", "logged"), [*PARTITION, "word_no"], "left")
+        .withColumns({"logged": F.coalesce("logged", F.lit(0)), "behind": number_sets.bits_below("committed_offset")})
+        .groupBy(*GROUP_PARTITION, "committed_offset")
+        .agg(*(F.sum(F.bit_count(F.expr(bits))).alias(name) for name, bits in counts.items()))
     )
     none_lost, none_repeated = F.col("lost") == 0, F.col("saved_repeatedly") == 0
     verdict = first_status(
         "neither", exactly_once=none_lost & none_repeated, at_least_once=none_lost, at_most_once=none_repeated
     )
     return (
-        bookkeeping.at_commits(totals, records, records_behind=running.total("is_record"))
+        bookkeeping.with_records_behind(totals, logged)
         .withColumn("lost", F.col("records_behind") - F.col("saved_behind"))
         .select(*GROUP_PARTITION, "saved_once", "saved_repeatedly", "lost", "not_in_log", verdict.alias("verdict"))
     )
@@ -108,10 +109,5 @@ def _read_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     return bookkeeping.traced_positions(read_table(spark, data_dir, "trace_lines"))
 
 
-def _read_saves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per group and traced position. The trace is parsed once, however often the result is used."""
-    return stage(bookkeeping.times_saved(_read_trace(spark, data_dir)))
-
-
 def _read_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     return bookkeeping.last_commits(read_table(spark, data_dir, "offset_commits"))

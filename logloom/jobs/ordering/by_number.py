@@ -7,7 +7,7 @@ from logloom.functions.expressions import first_status, one_or_two
 from logloom.functions.times import micros_between
 from logloom.jobs.ordering._inputs import read_usable_rows
 from logloom.model import ARRIVAL_ORDER, EVENT_POSITION
-from logloom.operators import sequences
+from logloom.operators import number_sets, sequences
 from logloom.plans import running
 from logloom.plans.workspace import output_folder
 from logloom.sources.pace import DRAIN_AT_ONCE, Pace
@@ -45,22 +45,19 @@ def sequence_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each producer's events wherever its numbering restarts at 0, and count what each epoch releases."""
     lane = [*_PRODUCER, "epoch"]
     events = without_redeliveries(read_usable_rows(spark, data_dir).drop("event_name"))
-    numbers = (
-        sequences.with_epoch(events, _PRODUCER)
-        .groupBy(*lane, "seq_no")
-        .agg(F.count("*").alias("events"), F.min("arrival_ts").alias("first_ts"))
-    )
-    is_released = F.col("seq_no") == F.col("lower_numbers")
+    totals = (F.count("*").alias("events"), F.min("arrival_ts").alias("first_ts"))
+    words = number_sets.pack(sequences.with_epoch(events, _PRODUCER), lane, "seq_no", *totals)
+    numbers, released = F.sum(F.bit_count("bits")), F.sum("unbroken")
     return (
-        running.number(numbers, lane, ["seq_no"], "lower_numbers")
+        number_sets.with_unbroken(words, lane)
         .groupBy(*lane)
         .agg(
             F.min("first_ts").alias("started_ts"),
             F.sum("events").alias("events"),
-            F.max("seq_no").alias("highest_seq"),
-            F.count_if(is_released).alias("released"),
-            F.count_if(~is_released).alias("waiting"),
-            F.sum(F.col("events") - 1).alias("duplicates"),
+            F.max(number_sets.highest(F.col("bits"))).alias("highest_seq"),
+            released.alias("released"),
+            (numbers - released).alias("waiting"),
+            (F.sum("events") - numbers).alias("duplicates"),
         )
     )
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions import positions
 from logloom.model import GROUP_PARTITION, PARTITION, POSITION
+from logloom.operators import number_sets
 from logloom.plans import running
 
 
@@ -49,10 +50,14 @@ def last_saved(traced: DataFrame) -> DataFrame:
 
 
 def times_saved(traced: DataFrame) -> DataFrame:
-    """How many lines each group has for each position, and the line_id of the last of them."""
-    return traced.groupBy("consumer_group", *POSITION).agg(
-        F.count("*").alias("times_saved"), F.max("line_id").alias("line_id")
-    )
+    """How many lines each group has for each position."""
+    return traced.groupBy("consumer_group", *POSITION).agg(F.count("*").alias("times_saved"))
+
+
+def saved_words(traced: DataFrame) -> DataFrame:
+    """Each group's saved offsets, packed, with each word's number of ``lines`` and the last of these lines."""
+    last_line = (F.max("line_id").alias("line_id"), F.max_by("log_offset", "line_id").alias("log_offset"))
+    return number_sets.pack(traced, GROUP_PARTITION, "log_offset", F.count("*").alias("lines"), *last_line)
 
 
 def trace_of(records: DataFrame) -> DataFrame:
@@ -78,3 +83,15 @@ def at_commits(marks: DataFrame, records: DataFrame, **columns: running.Running)
     )
     measured = running.scan(merged, PARTITION, ["log_offset", "is_record", "consumer_group"], **columns)
     return measured.where(is_mark).select(*marks.columns, *columns)
+
+
+def with_records_behind(marks: DataFrame, log_words: DataFrame) -> DataFrame:
+    """Add to each mark ``records_behind``: how many of its partition's packed offsets are below committed_offset."""
+    # A word that stands at its last possible offset comes before a mark only if all of it does.
+    whole_words = log_words.selectExpr(*PARTITION, "shiftleft(word_no, 6) + 63 AS log_offset", "bits")
+    counted = at_commits(marks, whole_words, in_whole_words=running.total(F.bit_count("bits")))
+    own_word = counted.withColumn("word_no", number_sets.word_of("committed_offset"))
+    in_own_word = F.bit_count(F.coalesce("bits", F.lit(0)).bitwiseAND(number_sets.bits_below("committed_offset")))
+    return own_word.join(log_words, [*PARTITION, "word_no"], "left").select(
+        *marks.columns, (F.col("in_whole_words") + in_own_word).alias("records_behind")
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions.times import plus_seconds
 from logloom.model import ARRIVAL_ORDER
+from logloom.operators.number_sets import ranked_distinct
 from logloom.plans import running
 
 
@@ -56,7 +57,7 @@ def with_release(
 
 def gaps(events: DataFrame, lane: Sequence[str]) -> DataFrame:
     """One row per maximal range of missing numbers below a lane's highest, with what it holds up."""
-    numbers = running.number(events.select(*lane, "seq_no").distinct(), lane, ["seq_no"], "lower_numbers")
+    numbers = ranked_distinct(events, lane, "seq_no")
     # The numbers of one unbroken run all have the same count of missing numbers below them.
     runs = (
         numbers.withColumn("missing_below", F.col("seq_no") - F.col("lower_numbers"))

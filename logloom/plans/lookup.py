@@ -22,7 +22,8 @@ def lookup(
 
     ``table`` is broadcast if a size check allows it, and ``rows`` are then not shuffled at all. Otherwise
     ``rows`` are salted by ``spread_by``, a column that varies within a key, and each row of ``table`` is
-    repeated only for the salts that its key really has. ``how`` is inner, left, left_semi or left_anti.
+    repeated only for the salts that its key really has. A join on that very column needs no salt.
+    ``how`` is inner, left, left_semi or left_anti.
     """
     on = list(on)
     if is_small(table):
@@ -30,6 +31,8 @@ def lookup(
     table = stage(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
+    if spread_by in on:
+        return rows.join(table.hint("merge"), on, how)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(parallelism(rows.sparkSession))))
     repeated = salted.select(*on, "_salt").distinct().join(table.hint("merge"), on)
     return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")

@@ -7,19 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.model import PARTITION
+from logloom.operators import number_sets
 from logloom.paths import SharedPath
-from logloom.plans.lookup import lookup
 from logloom.sinks.tables import UpsertTable
 from logloom.sources.pace import DRAIN, Pace
 from logloom.sources.tables import without_redeliveries
 from logloom.streaming.batches import Handler, MicroBatch, Outputs, run_batches
 
-_WORD_NO = "shiftright(log_offset, 6)"
-_BIT = "shiftleft(1L, int(log_offset & 63))"
-
 
 class Commits:
-    """The positions a consumer has handled, as one bit per offset in words of 64.
+    """The positions a consumer has handled, as packed sets with one bit per offset.
 
     This recognises a redelivery however late it comes and in whatever order offsets arrive, which neither
     a watermark nor a highest offset can. Each word also notes its latest arrival. A redelivery repeats its
@@ -32,12 +29,11 @@ class Commits:
 
     def of(self, records: DataFrame) -> DataFrame:
         """The rows that commit ``records`` when they are written to ``table``."""
-        return records.selectExpr(
+        return records.select(
             *self._partition,
-            f"{_WORD_NO} AS word_no",
-            f"{_BIT} AS handled_bits",
-            "log_offset AS last_offset",
-            "unix_micros(arrival_ts) AS arrival_us",
+            number_sets.word_of("log_offset"),
+            number_sets.bit_of("log_offset").alias("bits"),
+            F.unix_micros("arrival_ts").alias("arrival_us"),
         )
 
     def unhandled(self, batch_id: int, rows: DataFrame) -> DataFrame:
@@ -46,22 +42,17 @@ class Commits:
         if words is None:
             return records
         oldest_us = rows.agg(F.min(F.unix_micros("arrival_ts"))).first()[0]
-        recent = self._merge(words.where(F.col("arrival_us") >= F.lit(oldest_us))).drop("last_offset", "arrival_us")
-        return (
-            lookup(records.withColumn("word_no", F.expr(_WORD_NO)), recent, [*self._partition, "word_no"], "left")
-            .where(f"coalesce(handled_bits, 0) & {_BIT} = 0")
-            .select(*rows.columns)
-        )
+        recent = self._merge(words.where(F.col("arrival_us") >= F.lit(oldest_us)))
+        return number_sets.absent_from(records, recent, self._partition, "log_offset")
 
     def committed_offsets(self) -> DataFrame:
         """Each partition's committed_offset: one past the highest offset handled."""
-        return self.table.read().groupBy(*self._partition).agg((F.max("last_offset") + 1).alias("committed_offset"))
+        last_offset = F.max(number_sets.highest(F.col("bits")))
+        return self.table.read().groupBy(*self._partition).agg((last_offset + 1).alias("committed_offset"))
 
     def _merge(self, words: DataFrame) -> DataFrame:
         return words.groupBy(*self._partition, "word_no").agg(
-            F.bit_or("handled_bits").alias("handled_bits"),
-            F.max("last_offset").alias("last_offset"),
-            F.max("arrival_us").alias("arrival_us"),
+            F.bit_or("bits").alias("bits"), F.max("arrival_us").alias("arrival_us")
         )
 
 

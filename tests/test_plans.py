@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from logloom.operators import number_sets
 from logloom.operators.intervals import least_covering
 from logloom.plans import running, sizing
 from logloom.plans.lookup import lookup, scan_filter
@@ -138,6 +139,17 @@ def test_a_scan_filter_keeps_everything_when_there_are_too_many_values(spark):
     assert rows.where(scan_filter(spark.range(2_000), "id")).count() == 5_000
 
 
+def test_packed_sets_rank_and_subtract_like_plain_sets(spark, large_plans):
+    numbers = [-(2**63), -65, -64, -1, 0, 1, 62, 63, 64, *range(128, 260), 9 * 10**12, 2**63 - 1]
+    rows = spark.createDataFrame([("key", number) for number in numbers * 2], "key STRING, number LONG")
+    assert sorted(number_sets.ranked_distinct(rows, ["key"], "number").collect()) == [
+        ("key", number, rank, numbers[rank - 1] if rank else None) for rank, number in enumerate(numbers)
+    ]
+    odd_numbers = number_sets.pack(rows.where("number % 2 != 0"), ["key"], "number")
+    rest = number_sets.absent_from(rows.distinct(), odd_numbers, ["key"], "number")
+    assert sorted(row.number for row in rest.collect()) == [number for number in numbers if number % 2 == 0]
+
+
 def test_least_covering_matches_a_search_of_all_intervals(spark):
     pick = random.Random(3)
     starts = [pick.randint(-200, 200) for _ in range(60)]
