@@ -101,12 +101,18 @@ def delay_setting_tradeoff(
 def arrival_delay_quantiles(spark: SparkSession, data_dir: str, *, accuracy: int = 10_000) -> DataFrame:
     """Estimate each partition's median and tail delay from event to arrival, to within 1 / ``accuracy`` in rank."""
     shares = {"p50_us": 0.5, "p95_us": 0.95, "p99_us": 0.99}
-    quantiles = F.percentile_approx(micros_between("event_ts", "arrival_ts"), list(shares.values()), accuracy)
-    return (
-        read_valid_events(spark, data_dir)
-        .groupBy("partition_no")
-        .agg(F.count("*").alias("events"), *(quantiles[place].alias(name) for place, name in enumerate(shares)))
+    events, delay = read_valid_events(spark, data_dir), micros_between("event_ts", "arrival_ts")
+    quantiles = F.percentile_approx(delay, list(shares.values()), accuracy)
+    estimates = stage(
+        events.groupBy("partition_no").agg(
+            F.count("*").alias("events"), *(quantiles[place].alias(name) for place, name in enumerate(shares))
+        )
     )
+    if estimates.where(F.greatest(*map(F.abs, shares)) >= 2**53).isEmpty():
+        return estimates
+    # The sketch holds doubles, which blur the delay of a clock that is centuries off. Fetch the real value.
+    real = (F.min(F.when(delay.cast("double") == F.col(name).cast("double"), delay)).alias(name) for name in shares)
+    return lookup(events, estimates, ["partition_no"]).groupBy("partition_no", "events").agg(*real)
 
 
 def learn_partition_delays(

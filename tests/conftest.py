@@ -20,8 +20,9 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
-        # A zone with daylight saving and a half-hour offset, to show that no result depends on the zone.
+        # Not the recommended zone and type, to show that no result depends on them.
         "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.sql.parquet.outputTimestampType": "INT96",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

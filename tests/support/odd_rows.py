@@ -7,6 +7,8 @@ from datetime import datetime, timedelta, timezone
 from tests.support import wire
 
 START = datetime(2024, 3, 9, 23, 58, tzinfo=timezone.utc)
+OLD_TIMES = [datetime(year, 12, 31, 23, 59, 59, 5, timezone.utc) for year in (1, 1969)]
+FAR_AHEAD = datetime(9000, 1, 1, tzinfo=timezone.utc)
 
 TEXTS = [
     *(None, "", " ", "plain", "Two  words\tand\r\nlines"),
@@ -157,7 +159,7 @@ class _Picker(random.Random):
 
     def event_time(self, arrival):
         if self.often(0.08):
-            return self.choice([None, None, datetime(1969, 12, 31, 23, 59, 59, 5, timezone.utc)])
+            return self.choice([None, None, *OLD_TIMES])
         return arrival - timedelta(seconds=self.choice([0, 0, 1, 2, 4, 5, 5, 5.000001, 6, 11, 3600, -3]))
 
     def headers(self):
@@ -250,7 +252,7 @@ class _Picker(random.Random):
 
     def stream_events(self, count):
         names = [*TEXTS, *["name"] * 10]
-        return self.redelivered(
+        events = [
             {
                 **arrival,
                 "event_key": self.choice(KEYS),
@@ -258,7 +260,10 @@ class _Picker(random.Random):
                 "event_ts": self.event_time(arrival["arrival_ts"]),
             }
             for arrival in self.arrivals(count)
-        )
+        ]
+        # Everything after this event is late, so it comes near the end.
+        events[-15].update(event_key="hub", event_name="name", event_ts=FAR_AHEAD)
+        return self.redelivered(events)
 
     def sequenced_events(self, count):
         writers = {producer: self.numbers() for producer in (None, 7, -1, 0, 10**10)}
