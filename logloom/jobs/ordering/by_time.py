@@ -32,10 +32,12 @@ def validate_stream_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_by_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank events by event time within their partition and within their key, and show how far each was overtaken."""
-    events = read_valid_events(spark, data_dir, "event_key")
-    events = running.number(events, ["partition_no"], event_time.TIME_ORDER, "partition_rank", start=1)
-    events = running.number(events, ["event_key"], event_time.TIME_ORDER, "key_rank", start=1)
-    events = running.number(events, ["event_key"], ARRIVAL_ORDER, "arrival_rank", start=1)
+    events = running.scan_all(
+        read_valid_events(spark, data_dir, "event_key"),
+        running.Scan(["partition_no"], event_time.TIME_ORDER, {"partition_rank": running.count()}),
+        running.Scan(["event_key"], event_time.TIME_ORDER, {"key_rank": running.count()}),
+        running.Scan(["event_key"], ARRIVAL_ORDER, {"arrival_rank": running.count()}),
+    )
     displacement = F.col("arrival_rank") - F.col("key_rank")
     return events.select(*EVENT_POSITION, "event_key", "partition_rank", "key_rank", displacement.alias("displacement"))
 
@@ -44,9 +46,11 @@ def merge_partitions_by_event_time(
     spark: SparkSession, data_dir: str, *, delay_s: float = DEFAULT_DELAY_S
 ) -> DataFrame:
     """Merge all partitions into one sequence: ideally, by event time, and as one shared delay buffer would."""
-    events = event_time.by_wall_clock(read_valid_events(spark, data_dir), delay_s)
-    events = running.number(events, [], event_time.TIME_ORDER, "merged_no", start=1)
-    events = running.number(events, [], ["released_ts", "merged_no"], "processed_no", start=1)
+    events = running.scan_all(
+        event_time.by_wall_clock(read_valid_events(spark, data_dir), delay_s),
+        running.Scan([], event_time.TIME_ORDER, {"merged_no": running.count()}),
+        running.Scan([], event_time.WALL_CLOCK_ORDER, {"processed_no": running.count()}),
+    )
     return events.select(*EVENT_POSITION, "event_ts", "merged_no", "processed_no")
 
 

@@ -21,9 +21,11 @@ _MINUTE_BITS = 38
 def late_events(spark: SparkSession, data_dir: str, *, delay_s: float = DEFAULT_DELAY_S) -> DataFrame:
     """List the events that a watermark shared by all partitions would drop, and whether their own would too."""
     newest_before = running.greatest("event_ts", inclusive=False)
-    events = read_valid_events(spark, data_dir)
-    events = running.scan(events, ["partition_no"], ARRIVAL_ORDER, newest_in_partition=newest_before)
-    events = running.scan(events, [], ARRIVAL_ORDER, newest=newest_before)
+    events = running.scan_all(
+        read_valid_events(spark, data_dir),
+        running.Scan(["partition_no"], ARRIVAL_ORDER, {"newest_in_partition": newest_before}),
+        running.Scan([], ARRIVAL_ORDER, {"newest": newest_before}),
+    )
     event_ts, watermark = F.col("event_ts"), plus_seconds("newest", -delay_s)
     return events.where(event_ts < watermark).select(
         *EVENT_POSITION,

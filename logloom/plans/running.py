@@ -79,18 +79,37 @@ def nearest(value: Column | str, **extent: bool) -> Running:
     return Running(value, _last_not_null, F.coalesce, **extent)
 
 
+@dataclass(frozen=True)
+class Scan:
+    """Running ``columns`` per ``keys``, which may be empty. ``order`` ascends and must have no ties."""
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    columns: Mapping[str, Running]
+
+
 def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **columns: Running) -> DataFrame:
-    """Add the running ``columns`` per ``keys``, which may be empty. ``order`` ascends and must have no ties.
+    """Add the columns of one ``Scan``."""
+    return scan_all(rows, Scan(keys, order, columns))
+
+
+def scan_all(rows: DataFrame, *scans: Scan) -> DataFrame:
+    """Add the columns of several scans that do not use each other's results, and so can share one staged table.
 
-    A small input with keys gets a plain window. One without keys is always counted and sliced, since a
-    window would give all of it to one task.
+    A small input gets plain windows, unless a scan has no keys, since its window would be a single task.
     """
-    order = [name for name in order if name not in keys]
-    if keys and is_small(rows):
-        return rows.withColumns(
-            {name: column.over(column.value, keys, order, column.inclusive) for name, column in columns.items()}
-        )
-    return _sliced_scan(rows, keys, order, columns)
+    columns = {name: column for each in scans for name, column in each.columns.items()}
+    inputs = {_input(name): column.value for name, column in columns.items()}
+    result = rows.withColumns({name: F.col(v) if isinstance(v, str) else v for name, v in inputs.items()})
+    if all(each.keys for each in scans) and is_small(rows):
+        for each in scans:
+            result = result.withColumns(_windows(each, each.keys))
+    else:
+        needed = dict.fromkeys(name for each in scans for name in (*each.keys, *each.order))
+        result, outline = _stage_outline(result, [*needed, *inputs])
+        for each in scans:
+            result = _scan_in_slices(result, outline, each)
+    return result.select(*dict.fromkeys([*rows.columns, *columns]))
 
 
 def number(
@@ -117,42 +136,36 @@ def number(
     )
 
 
-def _sliced_scan(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
-) -> DataFrame:
-    inputs = {
-        f"_input_{name}": F.col(column.value) if isinstance(column.value, str) else column.value
-        for name, column in columns.items()
+def _input(name: str) -> str:
+    return f"_input_{name}"
+
+
+def _windows(each: Scan, partition: Sequence[str]) -> dict[str, Column]:
+    return {
+        name: column.over(_input(name), partition, each.order, column.inclusive)
+        for name, column in each.columns.items()
     }
-    source, outline = _stage_outline(rows.withColumns(inputs), [*keys, *order, *inputs])
-    slicing = Slicing(outline, keys, order)
+
+
+def _scan_in_slices(rows: DataFrame, outline: DataFrame, each: Scan) -> DataFrame:
+    columns = each.columns.items()
+    slicing = Slicing(outline, each.keys, [name for name in each.order if name not in each.keys])
+    carried = {f"_carry_{name}": column.over(name, ["_chain"], ["_slice"], inclusive=False) for name, column in columns}
     carries = (
         slicing.assign(outline)
         .groupBy("_slice", "_edge")
-        .agg(*(column.summary(f"_input_{name}", order).alias(name) for name, column in columns.items()))
+        .agg(*(column.summary(_input(name), each.order).alias(name) for name, column in columns))
         .withColumn("_chain", slicing.chain())
-        .select(
-            "_slice",
-            "_edge",
-            *(
-                column.over(name, ["_chain"], ["_slice"], inclusive=False).alias(f"_carry_{name}")
-                for name, column in columns.items()
-            ),
-        )
+        .withColumns(carried)
+        .select("_slice", "_edge", *carried)
     )
-    within_slices = {
-        name: column.over(f"_input_{name}", ["_slice", *keys], order, column.inclusive)
-        for name, column in columns.items()
-    }
     return (
-        slicing.assign(source)
+        slicing.assign(rows)
         .repartitionById(slicing.slices, "_slice")
-        .withColumns(within_slices)
+        .withColumns(_windows(each, [*each.keys, "_slice"]))
         .join(F.broadcast(carries), ["_slice", "_edge"], "left")
-        .select(
-            *(name for name in rows.columns if name not in columns),
-            *(column.combine(F.col(name), F.col(f"_carry_{name}")).alias(name) for name, column in columns.items()),
-        )
+        .withColumns({name: column.combine(F.col(name), F.col(f"_carry_{name}")) for name, column in columns})
+        .drop("_slice", "_edge", *carried)
     )
 
 

@@ -13,6 +13,13 @@ from logloom.sources.pace import DRAIN, Pace
 # The part of an output folder that a job may write before its stream starts.
 SETUP_FOLDER = "setup"
 
+_BATCH_SETTINGS = {
+    # Lets a small cached batch be coalesced, instead of being written as one file per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A cache that lives for one batch does not earn back the cost of encoding its columns.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
+
 
 @dataclass
 class MicroBatch:
@@ -46,8 +53,9 @@ def run_batches(stream: DataFrame, handle: Handler, output: SharedPath, pace: Pa
         raise FileExistsError(f"{output} is not empty, and has no checkpoint to resume from")
 
     def run_one(rows: DataFrame, batch_id: int) -> None:
-        # This is the query's own copy of the session. A small cached batch should not be written as many files.
-        rows.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+        # This is the query's own copy of the session, so the caller's settings stay as they are.
+        for name, value in _BATCH_SETTINGS.items():
+            rows.sparkSession.conf.set(name, value)
         batch = MicroBatch(batch_id, rows)
         with staging_scope():
             try:
