@@ -26,6 +26,10 @@ class SharedPath:
     def _file_system(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The location with its file system's scheme, for readers that do not assume Hadoop's default."""
+        return self._file_system.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
@@ -37,6 +41,10 @@ class SharedPath:
             return []
         return [status.getPath().getName() for status in self._file_system.listStatus(self._path)]
 
+    def create(self) -> None:
+        """Create this folder and its parents."""
+        self._file_system.mkdirs(self._path)
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)
         try:
@@ -45,10 +53,13 @@ class SharedPath:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create this file; it must not exist yet."""
         stream = self._file_system.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.plans.sizing import fits_broadcast, is_small, parallelism
-from logloom.plans.workspace import stage
+from logloom.plans.sizing import fits_broadcast, parallelism
+from logloom.plans.workspace import reusable
 
 _MAX_PUSHED_VALUES = 1_000
 
@@ -20,15 +20,13 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``table`` without sending a hot key of ``rows`` to one task.
 
-    ``table`` is broadcast if a size check allows it, and ``rows`` are then not shuffled at all. Otherwise
+    ``table`` is broadcast if its measured size allows it, and ``rows`` are then not shuffled. Otherwise
     ``rows`` are salted by ``spread_by``, a column that varies within a key, and each row of ``table`` is
     repeated only for the salts that its key really has. A join on that very column needs no salt.
     ``how`` is inner, left, left_semi or left_anti.
     """
     on = list(on)
-    if is_small(table):
-        return rows.join(F.broadcast(table), on, how)
-    table = stage(table)
+    table = reusable(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
     if spread_by in on:

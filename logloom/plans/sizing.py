@@ -1,7 +1,8 @@
 """The size checks that decide between a plain plan and one that splits hot keys."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
 SMALL_INPUT_BYTES = "spark.logloom.smallInputBytes"
 MAX_BROADCAST_BYTES = "spark.logloom.maxBroadcastBytes"
@@ -34,11 +35,27 @@ def is_small(rows: DataFrame) -> bool:
     return source_bytes <= setting(rows.sparkSession, SMALL_INPUT_BYTES)
 
 
+def measured_bytes(rows: DataFrame) -> int:
+    """About the memory that ``rows`` take once they are decoded. Runs one job over them."""
+    sizes = (_value_bytes(rows[place], field.dataType) for place, field in enumerate(rows.schema))
+    return rows.agg(F.sum(sum(sizes, F.lit(8).cast("bigint")))).first()[0] or 0
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows``, measured uncompressed, stay within the broadcast limit."""
     limit = setting(rows.sparkSession, MAX_BROADCAST_BYTES)
-    fixed_bytes = rows.count() * 8 * (len(rows.columns) + 1)
-    if fixed_bytes > limit:
-        return False
-    content_bytes = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return fixed_bytes + content_bytes <= limit
+    return limit >= 0 and measured_bytes(rows) <= limit
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum((_value_bytes(value[field.name], field.dataType) for field in kind), F.lit(8))
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, F.lit(16).cast("bigint"), lambda n, item: n + _value_bytes(item, kind.elementType))
+    elif isinstance(kind, (MapType, VariantType)):
+        content = F.octet_length(F.to_json(value))
+    else:
+        return F.lit(8)
+    return F.coalesce(content, F.lit(0)) + 8

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -38,15 +38,30 @@ def stage(rows: DataFrame) -> DataFrame:
 
     The table is removed when the enclosing ``staging_scope`` ends, or else when the application does.
     """
-    spark = rows.sparkSession
+    return _store(rows, _staging_folder(rows.sparkSession))
+
+
+def stage_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``build`` returns, and remove the tables that it staged on the way."""
+    folder = _staging_folder(spark)
+    with staging_scope():
+        return _store(build(), folder)
+
+
+def _staging_folder(spark: SparkSession) -> SharedPath:
     folder = shared_root(spark) / f"staged-{uuid.uuid4().hex}"
-    rows.write.parquet(str(folder))
     scope = _staged_in_scope.get()
     if scope is None:
+        folder.create()
         folder.remove_at_exit()
     else:
         scope.append(folder)
-    return spark.read.schema(rows.schema).parquet(str(folder))
+    return folder
+
+
+def _store(rows: DataFrame, folder: SharedPath) -> DataFrame:
+    rows.write.mode("append").parquet(str(folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
 
 
 def reusable(rows: DataFrame) -> DataFrame:

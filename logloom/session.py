@@ -1,9 +1,17 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+import io
+import uuid
+import zipfile
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from pathlib import Path
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
+from logloom.plans.workspace import shared_root
+
 # No result depends on these; every job also runs in a session that the caller built.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -17,8 +25,45 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_shipped_to: set[str] = set()
+_shipping = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session; without ``master``, the one that ``spark-submit`` was given applies."""
     builder = SparkSession.builder.appName("logloom").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` to the session inside the block, and put back what it had before."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send this package to the application's Python workers, once, so that it need not be installed there."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _shipping:
+        # A package that was imported from an archive has come with the application already.
+        if context.applicationId in _shipped_to or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        file = shared_root(spark) / f"{package.name}-{uuid.uuid4().hex}.zip"
+        file.write_bytes(content.getvalue())
+        file.remove_at_exit()
+        context.addPyFile(file.uri())
+        _shipped_to.add(context.applicationId)
