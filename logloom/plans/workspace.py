@@ -33,12 +33,13 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> SharedPath:
     return shared_root(spark) / f"output-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Cut the lineage of ``rows`` with a Parquet table that outlives any executor.
 
     The table is removed when the enclosing ``staging_scope`` ends, or else when the application does.
+    It is read by the session ``reader``, by default that of the rows.
     """
-    return _store(rows, _staging_folder(rows.sparkSession))
+    return _store(rows, _staging_folder(reader or rows.sparkSession))
 
 
 def stage_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
@@ -61,7 +62,7 @@ def _staging_folder(spark: SparkSession) -> SharedPath:
 
 def _store(rows: DataFrame, folder: SharedPath) -> DataFrame:
     rows.write.mode("append").parquet(str(folder))
-    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+    return folder.spark.read.schema(rows.schema).parquet(str(folder))
 
 
 def reusable(rows: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ A table ``name`` is ``<data_dir>/<name>.parquet``, either one Parquet file or a
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logloom.model import FIELD_LIST_TYPE, HEADERS_TYPE, POSITION
 from logloom.paths import SharedPath
@@ -63,12 +64,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace = DRAIN) -> DataFrame:
     """A table as a stream: its files, oldest first, and then every file that lands later."""
-    folder = SharedPath(spark, data_dir)
-    path = table_path(folder, name)
-    if path.is_file():
-        # A file stream takes a folder or a pattern, so a lone file is named by a pattern that only it matches.
-        path = table_path(folder, f"{{{name}}}")
-    return spark.readStream.schema(SCHEMAS[name]).options(**pace.file_options()).parquet(str(path)).drop("batch")
+    return stream_parquet(table_path(SharedPath(spark, data_dir), name), SCHEMAS[name], pace).drop("batch")
+
+
+def stream_parquet(path: SharedPath, schema: StructType | str, pace: Pace = DRAIN) -> DataFrame:
+    """One Parquet file, or a folder of them, as a stream."""
+    folder, slash, name = str(path).rpartition("/")
+    # A file stream takes a folder or a pattern, so a lone file is named by a pattern that only it matches.
+    location = f"{folder}{slash}{{{name}}}" if path.is_file() else str(path)
+    return path.spark.readStream.schema(schema).options(**pace.file_options()).parquet(location)
 
 
 def without_redeliveries(rows: DataFrame) -> DataFrame:
