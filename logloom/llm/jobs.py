@@ -10,13 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.llm.byte_bpe import ByteBpe
+from logloom.llm.decontamination import find_benchmark_items
+from logloom.llm.exact_dedup import ExactDeduplicator
 from logloom.llm.frames import utf8
+from logloom.llm.html_extraction import extract_main_text, train_extractor
 from logloom.llm.jaccard_join import group_similar
+from logloom.llm.line_dedup import LineIndex
+from logloom.llm.quality import score_quality, train_quality_model
 from logloom.llm.substring_dedup import remove_repeated_substrings
 from logloom.llm.token_counts import count_tokens
 from logloom.paths import SharedPath
+from logloom.plans.workspace import output_folder
 from logloom.sources.tables import table_path
 
+RANK_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(str(table_path(SharedPath(spark, data_dir), name)))
@@ -27,9 +36,43 @@ def vocabulary_file(name: str, tokenizer_dir: str | None = None) -> Path:
     return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / name
 
 
+def extract_pages(spark: SparkSession, data_dir: str, labelled_pages: DataFrame) -> DataFrame:
+    """Train the extractor on ``labelled_pages``, and extract the main text of every row of the table ``pages``."""
+    pages = extract_main_text(read_corpus_table(spark, data_dir, "pages"), train_extractor(labelled_pages))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
+
+
+def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the quality classifier on the documents themselves, and say which to keep."""
+    docs = read_corpus_table(spark, data_dir)
+    return score_quality(docs, train_quality_model(docs)).select("doc_id", "quality_score", "keep")
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for every document whether it holds items of the table ``benchmark``, and which."""
+    searched = find_benchmark_items(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+    return searched.select("doc_id", "contaminated", "containment", "item_ids")
+
+
+def dedup_exact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Group equal texts and elect one of each. A later run with the same ``output_dir`` reads only the new files."""
+    source = table_path(SharedPath(spark, data_dir), "documents")
+    deduplicator = ExactDeduplicator(source, output_folder(spark, output_dir))
+    deduplicator.run()
+    return deduplicator.groups().withColumnRenamed("digest", "text_sha256")
+
+
+def dedup_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Enter the documents in the line index in ``output_dir``, and report which lines each loses."""
+    docs, index = read_corpus_table(spark, data_dir), LineIndex(output_folder(spark, output_dir))
+    index.insert(docs)
+    digest = F.sha2("kept_text", 256).alias("kept_sha256")
+    return index.drop_common_lines(docs).select("doc_id", "n_lines", "n_dropped", digest)
+
+
 def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again; equal digests of text and decoded bytes prove the round trip."""
-    bpe = ByteBpe(spark, vocabulary_file("byte_bpe_50k.tiktoken", tokenizer_dir))
+    bpe = ByteBpe(spark, vocabulary_file(RANK_FILE, tokenizer_dir))
     return bpe.decode(bpe.encode(read_corpus_table(spark, data_dir))).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
@@ -42,7 +85,7 @@ def count_document_tokens(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, *, limit: int = 512
 ) -> DataFrame:
     """Count the bytes and tokens of every document, and flag those that exceed a context of ``limit`` tokens."""
-    counted = count_tokens(read_corpus_table(spark, data_dir), vocabulary_file("byte_bpe_50k.json", tokenizer_dir))
+    counted = count_tokens(read_corpus_table(spark, data_dir), vocabulary_file(TOKENIZER_FILE, tokenizer_dir))
     return counted.select(
         "doc_id",
         F.octet_length(utf8()).cast("bigint").alias("n_bytes"),
