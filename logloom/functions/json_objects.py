@@ -4,12 +4,20 @@
 reads 68 and "68" as the same text. So every string token is given a leading mark before parsing, which
 tells strings from other values, and the text is parsed inside an array that ends in an unmarked member,
 which the parser only reaches if the text was exactly one value.
+
+That parser also refuses deep nesting, long numbers and long names. A refused text that is long enough to have
+any of these gets a second reading in Python, which has no such limits.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from logloom.functions.expressions import bind
+from logloom.functions.json_values import kind_of, parse_object, storable
+
+# No shorter text can reach a limit of the built-in parser.
+_LEAST_LIMITED_BYTES = 1_000
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -19,12 +27,39 @@ _MARK = "s"
 # The rest of a string token after its opening quote. Possessive and with an optional end, so matching is linear.
 _STRING_REST = r'((?:[^"\\]++|\\[\s\S])*+"?)'
 
+# The pieces of a sound text: a string, which as a name takes its colon and any brace after it along; a brace; the rest.
+_PIECE = rf'"{_STRING_REST}(?:\s*+:\s*+\{{?)?|[{{}}]|[^"{{}}]++'
+
 
 def members(text: Column) -> Column:
     """The top-level members, for the other functions here; null unless ``text`` is exactly one RFC 8259 object."""
     marked = F.regexp_replace(text, f'"{_STRING_REST}', f'"{_MARK}$1')
     values = F.from_json(F.concat(F.lit("["), marked, F.lit(',{"end":0}]')), "ARRAY<MAP<STRING, STRING>>", _STRICT)
-    return bind(values, lambda both: F.when(F.map_contains_key(F.get(both, 1), "end"), F.map_entries(F.get(both, 0))))
+    parsed = bind(values, lambda two: F.when(F.map_contains_key(F.get(two, 1), "end"), F.map_entries(F.get(two, 0))))
+    refused = F.when((F.octet_length(text) > _LEAST_LIMITED_BYTES) & F.isnull(parsed), text)
+    return F.coalesce(_members_without_limits(refused), parsed)
+
+
+def _members_without_limits(text: Column) -> Column:
+    entries_type = pa.list_(pa.struct({"key": pa.string(), "value": pa.string()}))
+
+    def entry(name: str, value) -> tuple[str, str | None]:
+        """Only the values of strings and integers are ever asked for."""
+        mark = {"string": _MARK, "integer": ""}.get(kind_of(value))
+        return _MARK + storable(name), None if mark is None else mark + storable(value)
+
+    def entries(text: str | None) -> list | None:
+        found = None if text is None else parse_object(text)
+        return None if found is None else [entry(*member) for member in found.items()]
+
+    @F.arrow_udf("ARRAY<STRUCT<key STRING, value STRING>>")
+    def json_members(texts: pa.Array) -> pa.Array:
+        if texts.null_count == len(texts):
+            return pa.nulls(len(texts), entries_type)
+        return pa.array(list(map(entries, texts.to_pylist())), entries_type)
+
+    # Keeps the optimizer from moving the call into a lambda, where Python cannot run.
+    return json_members.asNondeterministic()(text)
 
 
 def names(parsed: Column) -> Column:
@@ -42,12 +77,34 @@ def integer_member(parsed: Column, name: Column | str) -> Column:
     return bind(_last_value(parsed, name), lambda value: F.when(value.rlike("^-?[0-9]+$"), value.try_cast("bigint")))
 
 
-def object_member(parsed: Column, name: Column | str) -> Column:
-    """The JSON text of a member if it is an object, else null. Fractions in it keep double precision."""
-    return bind(
-        _last_value(parsed, name),
-        lambda value: F.when(value.startswith("{"), F.regexp_replace(value, f'"{_MARK}{_STRING_REST}', '"$1')),
-    )
+def object_member(document: Column, name: str) -> Column:
+    """A member of the sound JSON object ``document`` if it is an object, cut out exactly as it was written."""
+
+    def is_wanted(piece: Column) -> Column:
+        token = F.regexp_extract(piece, f'^"{_STRING_REST}', 0)
+        return F.get(F.from_json(F.concat(F.lit("["), token, F.lit("]")), "ARRAY<STRING>"), 0) == name
+
+    def advance(state: Column, piece: Column) -> Column:
+        place, depth = state["place"] + 1, state["depth"]
+        opens, closes = piece.endswith("{"), piece == "}"
+        is_member = (depth == 1) & piece.startswith('"') & ~piece.endswith('"') & is_wanted(piece)
+        is_inside = state["last"] < state["first"]
+        return F.struct(
+            place.alias("place"),
+            (depth + opens.cast("int") - closes.cast("int")).alias("depth"),
+            F.when(is_member, F.when(opens, place + 1).otherwise(0)).otherwise(state["first"]).alias("first"),
+            F.when(is_inside & closes & (depth == 2), place).otherwise(state["last"]).alias("last"),
+        )
+
+    def cut(pieces: Column) -> Column:
+        def join(found: Column) -> Column:
+            inner = F.slice(pieces, found["first"], found["last"] - found["first"] + 1)
+            return F.when(found["first"] > 0, F.concat(F.lit("{"), F.array_join(inner, "")))
+
+        start = F.struct(*(F.lit(0).alias(part) for part in ("place", "depth", "first", "last")))
+        return F.aggregate(pieces, start, advance, join)
+
+    return bind(F.regexp_extract_all(document, F.lit(_PIECE), 0), cut)
 
 
 def quote(text: Column) -> Column:

@@ -29,7 +29,7 @@ def text_to_documents(records: DataFrame) -> DataFrame:
 
 def unwrap(documents: DataFrame, member: str) -> DataFrame:
     """Replace each document by the object in one of its members; without one, the status is 'no_payload'."""
-    inner = json_objects.object_member(json_objects.members(F.col("document")), member)
+    inner = json_objects.object_member(F.col("document"), member)
     return with_checks(documents.withColumn("document", inner), no_payload=F.isnull("document"))
 
 

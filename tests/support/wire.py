@@ -3,6 +3,7 @@
 import json
 import re
 import struct
+from decimal import Decimal
 
 PERSON = [
     (1, "name", "string"),
@@ -176,13 +177,16 @@ def text_of(data):
 
 
 def json_object(data):
-    """The members of bytes that are exactly one strict JSON object, else None."""
+    """The members of bytes that are exactly one strict JSON object, else None. No number is rounded."""
 
     def refuse(constant):
         raise ValueError(constant)
 
+    def integer(digits):
+        return int(digits) if len(digits) < 100 else Decimal(digits)
+
     try:
-        value = json.loads(text_of(data) or "", parse_constant=refuse)
+        value = json.loads(text_of(data) or "", parse_constant=refuse, parse_float=Decimal, parse_int=integer)
     except ValueError:
         return None
     return value if isinstance(value, dict) else None

@@ -15,7 +15,7 @@ from logloom.functions.protobuf import Field
 from logloom.model import FIELD_LIST_TYPE
 from tests.support import wire
 from tests.support.data import rows_of
-from tests.support.odd_rows import BROKEN_JSON, FLOATS, INTS, LONGS, TEXTS, field_list
+from tests.support.odd_rows import BROKEN_JSON, EXTREME_JSON, FLOATS, INTS, LONGS, TEXTS, field_list
 
 EVERY_TYPE = (
     Field(1, "text", "string"),
@@ -149,7 +149,7 @@ def test_json_members_agree_with_a_strict_parser_on_damaged_texts(spark):
         json_objects.names(members).alias("names"),
         json_objects.string_member(members, "a").alias("text"),
         json_objects.integer_member(members, "a").alias("number"),
-        json_objects.object_member(members, "b").alias("inner"),
+        json_objects.object_member(F.when(F.isnotnull(members), utf8_text("value")), "b").alias("inner"),
     )
 
     def storable(text):
@@ -162,7 +162,7 @@ def test_json_members_agree_with_a_strict_parser_on_damaged_texts(spark):
             inner = expected.get("b")
             assert row["text"] == storable(wire.json_string(expected.get("a"))), text
             assert row["number"] == wire.json_integer(expected.get("a")), text
-            assert (row["inner"] and json.loads(row["inner"])) == (inner if isinstance(inner, dict) else None), text
+            assert wire.json_object((row["inner"] or "").encode()) == (inner if isinstance(inner, dict) else None), text
 
 
 def test_long_json_strings_full_of_escapes_are_read_whole(spark):
@@ -170,3 +170,18 @@ def test_long_json_strings_full_of_escapes_are_read_whole(spark):
     texts = [json.dumps({"name": name}), json.dumps({"name": name})[:-2]]
     found = json_objects.string_member(json_objects.members(F.col("value")), "name")
     assert evaluate(spark, texts, "STRING", found) == [name, None]
+
+
+def test_no_depth_is_too_great_for_a_json_object(spark):
+    deep = '{"name":"deep","in":' + '{"a":[' * 50_000 + '"]}"' + "]}" * 50_000 + "}"
+    texts = [deep, deep[:-1], deep + "]", deep.replace('"]}"', "NaN"), deep.replace('"]}"', "1,"), *EXTREME_JSON]
+    found = json_objects.string_member(json_objects.members(F.col("value")), "name")
+    expected = ["deep", None, None, None, None, "long number", "long name", "deep arrays", "fractions"]
+    assert evaluate(spark, texts, "STRING", found) == expected
+
+
+def test_an_inner_object_is_cut_out_exactly_as_it_was_written(spark):
+    inner = [*EXTREME_JSON, "{}", r'{ "b" : {"b":"}\ud800\"{"} }']
+    texts = [r'{"b":{"first":1},"x":[{"b":{}}],"\u0062" : %s,"y":"b","z":{"b":2}}' % text for text in inner]
+    cut = json_objects.object_member(F.col("value"), "b")
+    assert evaluate(spark, [*texts, '{"b":{},"b":[{}]}', "{}", None], "STRING", cut) == [*inner, None, None, None]
