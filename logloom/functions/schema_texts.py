@@ -1,75 +1,82 @@
-"""The record name and the field list that a schema's own text declares, as STRUCT<record_name, field_list>."""
+"""What a schema text declares: a record name, and fields in the form that the catalogue lists them."""
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from logloom.functions.expressions import bind
-from logloom.functions.schemas import field_text
+from logloom.functions.json_values import kind_of, parse_object, storable
+from logloom.functions.proto_texts import first_message
 from logloom.model import AVRO, FIELD_LIST_TYPE, JSON_SCHEMA, PROTOBUF
+from logloom.session import ship_library
 
-_PROTO_COMMENT = r"//[^\n]*+|/\*[\s\S]*?\*/"
-_PROTO_PACKAGE = r"\bpackage\s+([\w.]+)\s*;"
-# A message's name and its body, which may hold blocks that hold none.
-_PROTO_FIRST_MESSAGE = r"\A[^{]*?\bmessage\s+(\w+)\s*\{((?:[^{}]++|\{[^{}]*+\})*+)\}"
-_PROTO_FLAT_MESSAGE = r"\bmessage\s+\w+\s*\{[^{}]*+\}"
-_PROTO_INNER_TYPE = r"\b(?:message|enum)\s+\w+\s*\{[^{}]*+\}"
-# A field's type, name and number.
-_PROTO_FIELD = r"\b(?!option\b)((?:repeated\s)?[\w.]++(?:<[\w\s.,]*>)?)\s+(\w+)\s*=\s*([0-9]{1,9})\s*[;\[]"
+Declaration = tuple[str | None, list[tuple[int, str, str]]]
 
 
 def declared_by(schema_format: Column, text: Column) -> Column:
-    """What a text in any catalogue format declares; its field_list is null if the text cannot be read."""
-    return (
-        F.when(schema_format == PROTOBUF, bind(F.regexp_replace(text, _PROTO_COMMENT, " "), _protobuf))
-        .when(schema_format == AVRO, _avro(text))
-        .when(schema_format == JSON_SCHEMA, _json_schema(text))
-    )
-
-
-def _protobuf(text: Column) -> Column:
-    """The first message. A field whose type is another flat message of the text gets that message's fields."""
-
-    def fields_in(body: Column) -> Column:
-        kinds, names, numbers = (F.regexp_extract_all(body, F.lit(_PROTO_FIELD), group) for group in (1, 2, 3))
-        return F.arrays_zip(numbers, names, kinds).cast(FIELD_LIST_TYPE)
-
-    def with_inner_fields(field: Column, flat_messages: Column) -> Column:
-        name = F.substring_index(field["field_type"], ".", -1)
-        inner = F.get(F.filter(flat_messages, lambda found: F.regexp_extract(found, r"\s(\w+)", 1) == name), 0)
-        nested = F.concat(F.lit("message<"), F.array_join(F.transform(fields_in(inner), field_text), ","), F.lit(">"))
-        return field.withField("field_type", F.coalesce(nested, field["field_type"]))
-
-    first = F.regexp_substr(text, F.lit(_PROTO_FIRST_MESSAGE))
-    name, body = (F.regexp_extract(first, _PROTO_FIRST_MESSAGE, group) for group in (1, 2))
-    own_fields = bind(F.regexp_replace(body, _PROTO_INNER_TYPE, " "), fields_in)
-    fields = bind(
-        F.regexp_extract_all(text, F.lit(_PROTO_FLAT_MESSAGE), 0),
-        lambda flat_messages: F.transform(own_fields, lambda field: with_inner_fields(field, flat_messages)),
-    )
-    return _declaration(F.regexp_extract(text, _PROTO_PACKAGE, 1), name, fields)
-
-
-def _avro(text: Column) -> Column:
-    def declaration(record: Column) -> Column:
-        fields = F.transform(record["fields"], lambda field, place: _field(place + 1, field["name"], field["type"]))
-        return _declaration(record["namespace"], record["name"], fields)
-
-    return bind(F.from_json(text, "namespace STRING, name STRING, fields ARRAY<MAP<STRING, STRING>>"), declaration)
-
-
-def _json_schema(text: Column) -> Column:
-    def declaration(schema: Column) -> Column:
-        properties = F.map_entries(schema["properties"])
-        fields = F.transform(properties, lambda entry, place: _field(place + 1, entry["key"], entry["value"]["type"]))
-        return _declaration(F.lit(""), schema["title"], fields)
-
-    return bind(F.from_json(text, "title STRING, properties MAP<STRING, STRUCT<type STRING>>"), declaration)
-
-
-def _field(number: Column, name: Column, kind: Column) -> Column:
-    return F.struct(number.alias("field_no"), name.alias("field_name"), kind.alias("field_type"))
-
-
-def _declaration(package: Column, name: Column, fields: Column) -> Column:
-    record_name = F.when(package != "", F.concat(package, F.lit("."), name)).otherwise(name)
-    return F.struct(record_name.alias("record_name"), fields.alias("field_list"))
+    """A STRUCT<record_name, field_list>, or null unless the whole text is sound in that format.
+
+    Schemas nest without limit and refer to their own types, so they are read in Python, in Arrow batches.
+    """
+    ship_library(SparkSession.active())
+    result_type = DataType.fromDDL(f"STRUCT<record_name STRING, field_list {FIELD_LIST_TYPE}>")
+    arrow_type = to_arrow_type(result_type)
+
+    @F.arrow_udf(result_type)
+    def read_schemas(formats: pa.Array, texts: pa.Array) -> pa.Array:
+        schemas = list(zip(formats.to_pylist(), texts.to_pylist()))
+        declarations = {schema: read_declaration(*schema) for schema in set(schemas)}
+        return pa.array([declarations[schema] for schema in schemas], arrow_type)
+
+    return read_schemas.asNondeterministic()(schema_format, text)
+
+
+def read_declaration(schema_format: str | None, text: str | None) -> Declaration | None:
+    """The name and the (number, name, type) fields of one text. A number that no INT can hold is None."""
+    read = {PROTOBUF: first_message, AVRO: _avro_record, JSON_SCHEMA: _json_schema}.get(schema_format)
+    declared = read(text) if read and text else None
+    if declared is None:
+        return None
+    name, fields = declared
+    fields = [(number if number < 2**31 else None, storable(label), storable(kind)) for number, label, kind in fields]
+    return name and storable(name), fields
+
+
+def _avro_record(text: str) -> Declaration | None:
+    schema = parse_object(text) or {}
+    name, namespace, fields = _string(schema, "name"), _string(schema, "namespace"), schema.get("fields")
+    if _string(schema, "type") != "record" or name is None or not isinstance(fields, list):
+        return None
+    if not all(isinstance(field, dict) and _string(field, "name") is not None and "type" in field for field in fields):
+        return None
+    full_name = f"{namespace}.{name}" if namespace and "." not in name else name
+    return full_name, [(number, field["name"], _type_text(field)) for number, field in enumerate(fields, 1)]
+
+
+def _json_schema(text: str) -> Declaration | None:
+    schema = parse_object(text) or {}
+    properties = schema.get("properties")
+    if _string(schema, "type") != "object" or not isinstance(properties, dict):
+        return None
+    fields = [(number, name, _type_text(value)) for number, (name, value) in enumerate(properties.items(), 1)]
+    return _string(schema, "title"), fields
+
+
+def _string(members: dict, name: str) -> str | None:
+    return members[name] if kind_of(members.get(name)) == "string" else None
+
+
+def _type_text(value) -> str:
+    """An object has the type of its member ``type``, an array is a union, and what is no string either is ``any``."""
+    pieces, pending = [], [value]
+    while pending:
+        value = pending.pop()
+        if isinstance(value, dict):
+            pending.append(value.get("type"))
+        elif isinstance(value, list):
+            separated = [item for element in value for item in (",", element)][1:]
+            pending += reversed(["union<", *separated, ">"])
+        else:
+            pieces.append(value if kind_of(value) == "string" else "any")
+    return "".join(pieces)

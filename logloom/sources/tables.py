@@ -11,6 +11,10 @@ from logloom.model import FIELD_LIST_TYPE, HEADERS_TYPE, POSITION
 from logloom.paths import SharedPath
 from logloom.sources.pace import DRAIN, Pace
 
+_SCHEMA_REQUEST = f"""
+    request_id BIGINT, requested_ts TIMESTAMP, subject STRING, schema_format STRING, record_name STRING,
+    schema_text STRING, field_list {FIELD_LIST_TYPE}"""
+
 SCHEMAS = {
     "topic_log": f"""
         topic STRING, partition_no INT, log_offset BIGINT, event_ts TIMESTAMP, arrival_ts TIMESTAMP,
@@ -44,9 +48,8 @@ SCHEMAS = {
     "schema_versions": f"""
         subject STRING, version_no INT, schema_id BIGINT, schema_format STRING, record_name STRING,
         schema_text STRING, field_list {FIELD_LIST_TYPE}""",
-    "schema_requests": f"""
-        request_id BIGINT, requested_ts TIMESTAMP, subject STRING, schema_format STRING, record_name STRING,
-        schema_text STRING, field_list {FIELD_LIST_TYPE}""",
+    "schema_requests": _SCHEMA_REQUEST,
+    "schema_uploads": _SCHEMA_REQUEST,
     "topic_settings": "topic STRING, value_format STRING, subject_strategy STRING, collection_name STRING",
     "key_routes": "route_key STRING, target_topic STRING, target_partition INT",
 }

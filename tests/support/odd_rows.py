@@ -5,6 +5,7 @@ import random
 from datetime import datetime, timedelta, timezone
 
 from tests.support import wire
+from tests.support.schema_texts import UPLOADS
 
 START = datetime(2024, 3, 9, 23, 58, tzinfo=timezone.utc)
 OLD_TIMES = [datetime(year, 12, 31, 23, 59, 59, 5, timezone.utc) for year in (1, 1969)]
@@ -72,9 +73,23 @@ JSON_VALUES = [
     *('"007"', '""', "7", "-0", "7.0", "7e0", "null", "true"),
     *("[1]", '{"a":"s","a":2}', str(2**63), str(-(2**63))),
 ]
+# Sound JSON that common parsers refuse or round.
+EXTREME_JSON = [
+    '{"name":"long number","age":7,"n":%s}' % ("1" * 1_001),
+    '{"name":"long name","age":8,"%s":null}' % ("n" * 60_000),
+    '{"name":"deep arrays","age":9,"a":%s}' % ("[" * 1_001 + "]" * 1_001),
+    '{"name":"fractions","a":12345678901234567.89,"b":{"tiny":1e-400,"~/":1e400}}',
+]
+JSON_WRAPPERS = {
+    "contacts-json": b"%s",
+    "contacts-text": b"%s",
+    "contacts-wrapped": b'{"payload":%s}',
+    "profiles-json": wire.frame(32, b"%s"),
+}
 BROKEN_JSON = [
     *("", " ", "null", "7", '"{}"', "[{}]", "{}{}", "{},{}", "{}]", '{},{"end":0}]', "{'a':1}", '{"a":1,}', '{"a":01}'),
     *('{"a":NaN}', '{"a":"\t"}', '{"a":"\\x"}', '{a:1}', '{"a":1', '{"a":"', "\ufeff{}", '{"a":1}//'),
+    *(EXTREME_JSON[0] + "x", EXTREME_JSON[2][:-2] + "}", EXTREME_JSON[2].replace("[]", "[NaN]")),
 ]
 
 
@@ -94,6 +109,7 @@ def odd_tables(seed=0, size=40):
         "assignment_changes": [pick.assignment(change_id, log) for change_id in pick.sample(range(9 * size), size)],
         "schema_versions": schema_versions(),
         "schema_requests": [pick.request(request_id) for request_id in range(3 * size)],
+        "schema_uploads": [upload(request_id) for request_id in range(len(UPLOADS))],
         "topic_settings": [
             {"topic": topic, "value_format": value_format, "subject_strategy": strategy, "collection_name": collection}
             for topic, (value_format, strategy, collection, _) in {**TOPICS, "idle": ("JSON", None, "idle", [])}.items()
@@ -114,6 +130,13 @@ def schema_text(fields):
     return json.dumps({"type": "record", "namespace": "book", "name": "Card", "fields": declared})
 
 
+def upload(request_id):
+    schema_format, text, declared = UPLOADS[request_id]
+    name, fields = declared or ("Guess", [])
+    claims = {"schema_format": schema_format, "record_name": name, "field_list": field_list(fields[request_id % 2 :])}
+    return {"request_id": request_id, "requested_ts": START, "schema_text": text, **claims}
+
+
 def schema_versions():
     return [
         {
@@ -248,6 +271,8 @@ class _Picker(random.Random):
                 content = earlier.get(arrival["partition_no"], content) if self.often(0.1) else content
                 earlier[arrival["partition_no"]] = content
                 rows.append({"topic": topic, **arrival, **content, "headers": self.headers()})
+            for row, text in zip(rows[::-1], EXTREME_JSON if topic in JSON_WRAPPERS else []):
+                row["record_value"] = JSON_WRAPPERS[topic] % text.encode()
         return self.redelivered(rows)
 
     def stream_events(self, count):
@@ -317,7 +342,8 @@ class _Picker(random.Random):
     def commit(self, commit_id, log):
         row = self.position(log)
         offset = self.choice([row["log_offset"]] * 6 + [0, -1, -1001])
-        return {**row, "commit_id": commit_id, "committed_offset": offset, "commit_ts": at(self.randrange(4) / 3)}
+        seconds = self.randrange(4) / 3 + 200 * (commit_id % 3 == 0)
+        return {**row, "commit_id": commit_id, "committed_offset": offset, "commit_ts": at(seconds)}
 
     def assignment(self, change_id, log):
         row = self.position(log)
@@ -327,7 +353,7 @@ class _Picker(random.Random):
             "member_name": self.choice(["one", "two"]),
             "change_kind": self.choice(["assigned"] * 4 + ["revoked"]),
             "start_offset": self.choice([row["log_offset"]] * 3 + [None, 0, -1, -2, -7]),
-            "changed_ts": START,
+            "changed_ts": at(self.choice([0, 0, 3, 8, 20, 60, 300])),
         }
 
     def request(self, request_id):
