@@ -1,4 +1,7 @@
-"""Jobs on the trace, in which each consumer group notes the position of every record it has saved."""
+"""Jobs on the trace, in which each consumer group notes the position of every record it has saved.
+
+``bookkeeping_dir`` names another folder than the data's for trace_lines and offset_commits, such as a consumer's.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +13,7 @@ from logloom.operators import bookkeeping, number_sets
 from logloom.operators.seeking import reachable
 from logloom.plans.lookup import lookup, scan_filter
 from logloom.plans.workspace import output_folder, reusable, stage
-from logloom.sinks.tables import write_table
+from logloom.sinks.tables import SnapshotTable
 from logloom.sources.tables import read_table, without_redeliveries
 
 _GROUP_POSITION = ["consumer_group", *POSITION]
@@ -19,17 +22,18 @@ _GROUP_POSITION = ["consumer_group", *POSITION]
 def parse_trace_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse every trace line into its position, and put the lines that are none in ``quarantine``."""
     lines = read_table(spark, data_dir, "trace_lines")
-    quarantine = write_table(bookkeeping.invalid_lines(lines), output_folder(spark, output_dir) / "quarantine")
+    invalid = bookkeeping.invalid_lines(lines)
+    quarantine = SnapshotTable(output_folder(spark, output_dir) / "quarantine").replace(invalid)
     parsed = bookkeeping.traced_positions(lines).select(
         "line_id", F.lit(OK).alias("status"), *POSITION, positions.format_position().alias("position_text")
     )
     return parsed.unionByName(quarantine.select("line_id", "status"), allowMissingColumns=True)
 
 
-def saved_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_positions(spark: SparkSession, data_dir: str, *, bookkeeping_dir: str | None = None) -> DataFrame:
     """Find each group's last and highest saved offset per partition, which differ after replays and reordering."""
     saved = (
-        bookkeeping.saved_words(_read_trace(spark, data_dir))
+        bookkeeping.saved_words(_read_trace(spark, bookkeeping_dir or data_dir))
         .groupBy(*GROUP_PARTITION)
         .agg(
             F.max("line_id").alias("last_line_id"),
@@ -44,24 +48,34 @@ def saved_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved.join(held, list(GROUP_PARTITION), "left").fillna({"is_held": False})
 
 
-def unprocessed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def unprocessed_records(spark: SparkSession, data_dir: str, *, bookkeeping_dir: str | None = None) -> DataFrame:
     """List the records of a group's topics that its trace lacks; is_skipped marks those a resume would pass over."""
-    words = stage(bookkeeping.saved_words(_read_trace(spark, data_dir)))
+    words = stage(bookkeeping.saved_words(_read_trace(spark, bookkeeping_dir or data_dir)))
     log = read_table(spark, data_dir, "topic_log").select(*POSITION, "arrival_ts").where(scan_filter(words, "topic"))
-    due = lookup(log, words.select("consumer_group", "topic").distinct(), ["topic"])
-    unsaved = without_redeliveries(number_sets.absent_from(due, words, GROUP_PARTITION, "log_offset"))
+    logged = number_sets.pack(log, PARTITION, "log_offset").withColumnRenamed("bits", "logged")
+    missing = stage(
+        lookup(logged, words.select("consumer_group", "topic").distinct(), ["topic"], spread_by="word_no")
+        .join(words, [*GROUP_PARTITION, "word_no"], "left")
+        .select(*GROUP_PARTITION, "word_no", F.expr("logged & ~coalesce(bits, 0)").alias("bits"))
+        .where(F.col("bits") != 0)
+    )
+    # Only the records in words that some group lacks are shuffled, to fetch their arrival times.
+    in_words, word = log.withColumn("word_no", number_sets.word_of("log_offset")), [*PARTITION, "word_no"]
+    arrivals = without_redeliveries(lookup(in_words, missing.select(*word).distinct(), word, "left_semi", "word_no"))
+    unsaved = number_sets.unpack(missing, "log_offset").join(arrivals.drop("word_no"), list(POSITION))
     is_skipped = F.coalesce(F.col("log_offset") < F.col("saved_offset"), F.lit(False))
     return lookup(unsaved, bookkeeping.last_saved(words), GROUP_PARTITION, "left").select(
         *_GROUP_POSITION, is_skipped.alias("is_skipped"), "arrival_ts"
     )
 
 
-def replayed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def replayed_records(spark: SparkSession, data_dir: str, *, bookkeeping_dir: str | None = None) -> DataFrame:
     """List the records that a restart from the last commit would deliver although the trace has passed them."""
-    traced = _read_trace(spark, data_dir)
+    traced = _read_trace(spark, bookkeeping_dir or data_dir)
+    commits = _read_commits(spark, bookkeeping_dir or data_dir)
     ranges = stage(
         bookkeeping.last_saved(traced)
-        .join(_read_commits(spark, data_dir), list(GROUP_PARTITION), "left")
+        .join(commits, list(GROUP_PARTITION), "left")
         .withColumnRenamed("committed_offset", "start_offset")
     )
     in_range = "log_offset BETWEEN coalesce(start_offset, log_offset) AND saved_offset"
@@ -71,13 +85,13 @@ def replayed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return replayed.join(saves, _GROUP_POSITION, "left").fillna({"times_saved": 0})
 
 
-def processing_guarantee_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def processing_guarantee_audit(spark: SparkSession, data_dir: str, *, bookkeeping_dir: str | None = None) -> DataFrame:
     """Say which guarantee really held per group and partition, from records saved twice or committed unsaved.
 
     The trace and the log are compared as packed sets of offsets, so each count is a count of bits.
     """
     repeated_bit = F.when(F.col("times_saved") > 1, number_sets.bit_of("log_offset")).otherwise(0)
-    saves = bookkeeping.times_saved(_read_trace(spark, data_dir))
+    saves = bookkeeping.times_saved(_read_trace(spark, bookkeeping_dir or data_dir))
     saved = stage(number_sets.pack(saves, GROUP_PARTITION, "log_offset", F.bit_or(repeated_bit).alias("repeated")))
     log = read_table(spark, data_dir, "topic_log").where(scan_filter(saved, "topic"))
     logged = reusable(number_sets.pack(log, PARTITION, "log_offset"))
@@ -87,8 +101,9 @@ def processing_guarantee_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "saved_behind": "bits & logged & behind",
         "not_in_log": "bits & ~logged",
     }
+    commits = _read_commits(spark, bookkeeping_dir or data_dir)
     totals = (
-        lookup(saved, _read_commits(spark, data_dir), GROUP_PARTITION, "left", spread_by="word_no")
+        lookup(saved, commits, GROUP_PARTITION, "left", spread_by="word_no")
         .join(logged.withColumnRenamed("bits", "logged"), [*PARTITION, "word_no"], "left")
         .withColumns({"logged": F.coalesce("logged", F.lit(0)), "behind": number_sets.bits_below("committed_offset")})
         .groupBy(*GROUP_PARTITION, "committed_offset")

@@ -11,9 +11,9 @@ from logloom.functions.binary import utf8_bytes
 from logloom.functions.expressions import is_missing
 from logloom.model import POSITION
 from logloom.operators.routing import hottest_keys, with_reserved_partitions
-from logloom.plans.workspace import output_folder
+from logloom.plans.workspace import output_folder, stage
 from logloom.sinks.topic_log import SOURCE_ORDER, TopicLog, as_copies, source_position
-from logloom.sources.tables import read_positions, read_records, read_table
+from logloom.sources.tables import read_table
 
 DEFAULT_KEY_POOL = {"device-1": 2, "device-2": 1, "device-3": 1, "device-4": 1}
 
@@ -30,10 +30,10 @@ def reserve_partitions_for_hot_keys(
     """Copy every topic so that its hottest keys have a partition each, and all other keys share the rest."""
     if not 0 <= max_reserved < partitions:
         raise ValueError("at least one partition must be left for the keys that are not reserved")
-    hot_keys = hottest_keys(read_positions(spark, data_dir, "record_key"), max_reserved, min_percent)
-    placed = with_reserved_partitions(read_records(spark, data_dir), hot_keys, partitions)
+    log = read_table(spark, data_dir, "topic_log")
+    placed = with_reserved_partitions(log, stage(hottest_keys(log, max_reserved, min_percent)), partitions)
     copies = as_copies(placed, "is_reserved", partition_no=F.col("target_partition"))
-    stored = TopicLog(output_folder(spark, output_dir)).publish(copies, SOURCE_ORDER)
+    stored = TopicLog(output_folder(spark, output_dir)).publish(copies, SOURCE_ORDER, distinct=True)
     return stored.select(
         "topic",
         *source_position(),
@@ -47,8 +47,9 @@ def spread_records_evenly(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, partitions: int = 3
 ) -> DataFrame:
     """Copy every topic with its records spread evenly whatever their key, at the price of per-key order."""
-    copies = as_copies(read_records(spark, data_dir), partition_no=partitioners.spread(partitions, *POSITION))
-    stored = TopicLog(output_folder(spark, output_dir)).publish(copies, SOURCE_ORDER)
+    log = read_table(spark, data_dir, "topic_log")
+    copies = as_copies(log, partition_no=partitioners.spread(partitions, *POSITION))
+    stored = TopicLog(output_folder(spark, output_dir)).publish(copies, SOURCE_ORDER, distinct=True)
     return stored.select("topic", *source_position(), F.col("partition_no").alias("target_partition"))
 
 
@@ -74,7 +75,7 @@ def assign_keys_from_pool(
 ) -> DataFrame:
     """Key each outbox message by a weighted draw from a fixed pool, and show the partition that this leads to.
 
-    This replays real messages under a chosen key distribution, to see how a topic and its consumers bear it.
+    The draw depends on the message id alone. It shows how a chosen key distribution would load a topic.
     """
     return (
         read_table(spark, data_dir, "outbox")

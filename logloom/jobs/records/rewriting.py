@@ -2,7 +2,7 @@
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logloom.functions import avro, frames, json_objects
@@ -11,11 +11,12 @@ from logloom.functions.expressions import first_status
 from logloom.model import AVRO, EVENT_POSITION, FIELD_LIST_TYPE, OK, PARTITION, POSITION
 from logloom.operators import decoding
 from logloom.operators.catalogue import find_version, subject_schemas, with_schema_id
+from logloom.paths import SharedPath
 from logloom.plans.lookup import lookup
-from logloom.plans.workspace import cached, output_folder
-from logloom.sinks.tables import write_table
+from logloom.plans.workspace import output_folder, stage, staging_scope
+from logloom.sinks.tables import BatchTable, SnapshotTable
 from logloom.sinks.topic_log import TopicLog, as_copies, source_position
-from logloom.sources.tables import read_records, read_table
+from logloom.sources.tables import read_records, read_table, without_redeliveries
 
 _CONTACT_FIELDS = (("name", "string"), ("age", "long"))
 
@@ -33,6 +34,7 @@ def transcode_json_to_avro(
     A contact needs a string name and an integer age; nothing is converted, and other members are dropped.
     The result has every record's status, and the new value of those that fit.
     """
+    rewrite = _Rewrite(output_folder(spark, output_dir))
     version = find_version(read_table(spark, data_dir, "schema_versions"), f"{target_topic}-value", version_no=1)
     members, name, age = F.col("members"), F.col("name"), F.col("age")
     status = first_status(
@@ -42,14 +44,14 @@ def transcode_json_to_avro(
     )
     new_value = frames.frame(F.col("schema_id"), avro.encode("struct(name, age)", _CONTACT_FIELDS))
     converted = (
-        with_schema_id(read_records(spark, data_dir, topic), version)
+        with_schema_id(rewrite.unhandled(data_dir, topic), version)
         .withColumn("members", json_objects.members(utf8_text("record_value")))
         .withColumn("name", json_objects.string_member(members, "name"))
         .withColumn("age", json_objects.integer_member(members, "age"))
         .withColumns({"status": status, "new_value": new_value})
         .drop("members", "name", "age")
     )
-    stored, quarantine = _write_converted(converted, output_dir, target_topic)
+    stored, quarantine = rewrite.store(converted, target_topic)
     return stored.select(
         *source_position(), F.lit(OK).alias("status"), F.hex("record_value").alias("value_hex")
     ).unionByName(quarantine.select(*EVENT_POSITION, "status"), allowMissingColumns=True)
@@ -63,7 +65,7 @@ def upgrade_avro_records(
     Fields are matched by name and type, and those that a record lacks are filled with '' or 0. Nothing is
     written unless that schema exists and has only strings and longs.
     """
-    subject = f"{topic}-value"
+    subject, rewrite = f"{topic}-value", _Rewrite(output_folder(spark, output_dir))
     catalogue = read_table(spark, data_dir, "schema_versions")
     target = find_version(catalogue, subject)
     fields = target.asDict(recursive=True)["field_list"] if target else []
@@ -75,7 +77,7 @@ def upgrade_avro_records(
         F.when(avro.is_decodable(F.col("field_list")), F.col("field_list")).alias("field_list"),
     )
     decoded = (
-        lookup(decoding.with_frame(read_records(spark, data_dir, topic), AVRO), versions, ["schema_id"], "left")
+        lookup(decoding.with_frame(rewrite.unhandled(data_dir, topic), AVRO), versions, ["schema_id"], "left")
         .withColumn("decoded", avro.decode(F.col("payload"), F.col("field_list")))
         .withColumn("resolved", avro.resolve(F.col("decoded"), F.from_json(F.lit(json.dumps(fields)), FIELD_LIST_TYPE)))
     )
@@ -92,7 +94,7 @@ def upgrade_avro_records(
         )
         .drop("payload", "field_list", "decoded", "resolved")
     )
-    stored, _ = _write_converted(converted, output_dir, topic, "from_version", "filled_fields")
+    stored, _ = rewrite.store(converted, topic, "from_version", "filled_fields")
     return stored.select(*source_position(), "from_version", "filled_fields", F.hex("record_value").alias("value_hex"))
 
 
@@ -102,27 +104,52 @@ def dedup_producer_retries(spark: SparkSession, data_dir: str, output_dir: str |
     Copies agree in event time, key and value, byte for byte. A record without an event time cannot be
     told from an honest repetition, so it is never a copy.
     """
-    content = ("event_ts", "record_key", "record_value")
+    # Copies and redeliveries meet in one shuffle by a short hash. The digests that tell contents apart come after.
+    neighbourhood = (*PARTITION, "event_ts", "own_offset", "short_hash")
+    copies = Window.partitionBy(*neighbourhood, F.sha2("record_key", 256), F.sha2("record_value", 256))
+    earlier = copies.orderBy("log_offset").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    log = (
+        read_table(spark, data_dir, "topic_log")
+        .withColumn("own_offset", F.when(F.isnull("event_ts"), F.col("log_offset")))
+        .withColumn("short_hash", F.hash("record_key", "record_value"))
+    )
     kept = (
-        read_records(spark, data_dir)
-        .groupBy(*PARTITION, *content, F.when(F.isnull("event_ts"), F.col("log_offset")))
-        .agg(
-            F.min_by(F.struct("log_offset", "arrival_ts", "headers"), "log_offset").alias("first"),
-            F.max("log_offset").alias("last_offset"),
-            F.count("*").alias("copies"),
+        without_redeliveries(log.repartition(*neighbourhood))
+        .withColumns(
+            {
+                "copy_no": F.count("*").over(earlier),
+                "last_offset": F.max("log_offset").over(whole),
+                "copies": F.count("*").over(whole),
+            }
         )
-        .select(*PARTITION, "first.*", *content, "last_offset", "copies")
+        .where(F.col("copy_no") == 1)
+        .drop("own_offset", "short_hash", "copy_no")
     )
-    return write_table(kept, output_folder(spark, output_dir) / "records").select(*POSITION, "last_offset", "copies")
-
-
-def _write_converted(
-    converted: DataFrame, output_dir: str | None, topic: str, *provenance: str
-) -> tuple[DataFrame, DataFrame]:
-    """Publish the accepted records with their ``new_value`` in offset order, and quarantine the others."""
-    output = output_folder(converted.sparkSession, output_dir)
-    with cached(converted):
-        quarantine = write_table(decoding.quarantined(converted), output / "quarantine")
-        changes = {"topic": F.lit(topic), "record_value": F.col("new_value")}
-        copies = as_copies(decoding.accepted(converted), *provenance, **changes)
-        return TopicLog(output).publish(copies, ["source_offset"]), quarantine
+    stored = SnapshotTable(output_folder(spark, output_dir) / "records").replace(kept)
+    return stored.select(*POSITION, "last_offset", "copies")
+
+
+class _Rewrite:
+    """The log and the ``quarantine`` of a conversion. Each run adds the records that neither has yet."""
+
+    def __init__(self, output: SharedPath):
+        self._spark, self._log, self._quarantine = output.spark, TopicLog(output), BatchTable(output / "quarantine")
+
+    def unhandled(self, data_dir: str, topic: str) -> DataFrame:
+        records = read_records(self._spark, data_dir, topic)
+        if self._log.records.has(0):
+            published = self._log.records.read().select(*source_position())
+            records = records.join(published, list(EVENT_POSITION), "left_anti")
+        if self._quarantine.has(0):
+            records = records.join(self._quarantine.read(), list(EVENT_POSITION), "left_anti")
+        return records
+
+    def store(self, converted: DataFrame, topic: str, *provenance: str) -> tuple[DataFrame, DataFrame]:
+        """Publish the accepted records with their ``new_value`` in offset order, and quarantine the others."""
+        with staging_scope():
+            converted = stage(converted)
+            changes = {"topic": F.lit(topic), "record_value": F.col("new_value")}
+            self._log.publish(as_copies(decoding.accepted(converted), *provenance, **changes), ["source_offset"])
+            self._quarantine.write(self._quarantine.next_batch_id(), decoding.quarantined(converted))
+        return self._log.records.read(), self._quarantine.read()

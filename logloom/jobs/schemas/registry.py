@@ -1,5 +1,7 @@
 """Jobs on the schema catalogue and the requests to change it."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +13,9 @@ from logloom.operators.catalogue import VERSION_COLUMNS, latest_versions
 from logloom.plans import running
 from logloom.plans.lookup import lookup
 from logloom.plans.workspace import output_folder
-from logloom.sinks.tables import write_table
-from logloom.sources.tables import read_table, table_path
+from logloom.sinks.catalogue import Catalogue
+from logloom.sinks.tables import BatchTable, SnapshotTable
+from logloom.sources.tables import read_table
 
 
 def register_schemas(
@@ -20,16 +23,11 @@ def register_schemas(
 ) -> DataFrame:
     """Merge registration requests into the catalogue: a new text makes a version, and equal texts share an id.
 
-    Writes ``created_versions`` and the merged ``schema_versions.parquet``. A later run takes this output
-    folder as ``catalogue_dir``; on the same requests it creates nothing. The result answers each request.
+    Appends to ``created_versions`` and the merged ``schema_versions.parquet``. A later run on this output folder,
+    or with it as ``catalogue_dir``, creates nothing for the same requests, and completes a run that was cut short.
+    The result answers each request.
     """
-    output = output_folder(spark, output_dir)
-    requests = read_table(spark, data_dir, "schema_requests")
-    catalogue = read_table(spark, catalogue_dir or data_dir, "schema_versions")
-    accepted = registration.accept_all(requests, catalogue)
-    created = write_table(registration.new_versions(accepted, requests, catalogue), output / "created_versions")
-    write_table(catalogue.union(created.select(*catalogue.columns)), table_path(output, "schema_versions"))
-    return registration.outcomes(requests, catalogue, created)
+    return _register(spark, data_dir, output_dir, catalogue_dir, registration.accept_all)
 
 
 def register_compatible_schemas(
@@ -37,15 +35,28 @@ def register_compatible_schemas(
 ) -> DataFrame:
     """Register only the schemas that keep every field of their subject's latest version at their turn.
 
-    Each accepted request becomes the standard for those after it. Writes ``created_versions``, ready to
-    be appended to the catalogue, and ``outcomes``, which is also the result and shows what was rejected.
+    Each accepted request becomes the standard for those after it. Writes what ``register_schemas`` does, and
+    ``outcomes``, which is also the result and shows what was rejected.
     """
     output = output_folder(spark, output_dir)
-    requests = read_table(spark, data_dir, "schema_requests")
-    catalogue = read_table(spark, catalogue_dir or data_dir, "schema_versions")
-    accepted = registration.accept_compatible(requests, catalogue)
-    created = write_table(registration.new_versions(accepted, requests, catalogue), output / "created_versions")
-    return write_table(registration.outcomes(requests, catalogue, created).drop("schema_id"), output / "outcomes")
+    answers = _register(spark, data_dir, str(output), catalogue_dir, registration.accept_compatible)
+    return SnapshotTable(output / "outcomes").replace(answers.drop("schema_id"))
+
+
+def _register(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    catalogue_dir: str | None,
+    accept: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    output, requests = output_folder(spark, output_dir), read_table(spark, data_dir, "schema_requests")
+    catalogue = Catalogue(output, read_table(spark, catalogue_dir or data_dir, "schema_versions"))
+    versions, known = BatchTable(output / "created_versions"), catalogue.known
+    versions.write(catalogue.run_no, registration.new_versions(accept(requests, known), requests, known))
+    created = versions.read_batch(catalogue.run_no)
+    catalogue.add(created)
+    return registration.outcomes(requests, known, created)
 
 
 def check_schema_compatibility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,20 +95,26 @@ def extract_schema_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     Compatibility is judged on field lists, so a list that misstates its text would slip a breaking change
     through. The status is 'unreadable', 'differs' or 'matches'; fields are shown as number:name:type.
     """
+    return _compare_with_claims(read_table(spark, data_dir, "schema_requests"))
+
+
+def check_uploaded_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check hand-written schema texts against their format's grammar, and against the fields their senders claim.
+
+    Texts may have comments, options, enums, services, maps and unions, nested to any depth. The result is that of
+    ``extract_schema_fields``, for the table schema_uploads.
+    """
+    return _compare_with_claims(read_table(spark, data_dir, "schema_uploads"))
+
+
+def _compare_with_claims(requests: DataFrame) -> DataFrame:
     fields = F.col("declared.field_list")
     status = first_status(
         "matches", unreadable=F.isnull(fields), differs=F.col("declared") != F.struct("record_name", "field_list")
     )
     shown = F.transform(fields, schemas.field_text)
-    return (
-        read_table(spark, data_dir, "schema_requests")
-        .withColumn("declared", declared_by(F.col("schema_format"), F.col("schema_text")))
-        .select(
-            "request_id",
-            status.alias("status"),
-            F.when(F.isnotnull(fields), F.col("declared.record_name")).alias("record_name"),
-            F.array_join(shown, " ").alias("fields"),
-        )
+    return requests.withColumn("declared", declared_by(F.col("schema_format"), F.col("schema_text"))).select(
+        "request_id", status.alias("status"), "declared.record_name", F.array_join(shown, " ").alias("fields")
     )
 
 

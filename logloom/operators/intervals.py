@@ -1,9 +1,45 @@
-"""The least value among the intervals that cover a point, without pairing points and intervals."""
+"""Joins of points to the intervals that cover them, without pairing all points with all intervals."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logloom.plans import running
 from logloom.plans.lookup import lookup
+from logloom.plans.workspace import stage
+
+_ROWS_PER_BLOCK = 256
+_BLOCKS_PER_LIST = 2**16
+
+
+def join_ranges(rows: DataFrame, value: str, ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pair each row with the ``ranges`` of its key that have low <= ``value`` < high, where a null low is no bound.
+
+    ``rows`` differ in log_offset within a key. The bounds are sorted in among them, which turns each range into a
+    run of ranks. Ranks have no holes, so ranges and rows then meet in blocks of equal size, however hot a key or
+    wide a range is. The work is in proportion to the inputs and the result.
+    """
+    others = [name for name in ranges.columns if name not in (*keys, "low", "high")]
+    bounds = ranges.select(*keys, F.explode(F.array("low", "high")).alias(value)).distinct()
+    # A bound has a null for _is_row, and so comes before the rows with its value.
+    merged = rows.withColumn("_is_row", F.lit(1)).unionByName(bounds, allowMissingColumns=True)
+    is_row, order = F.isnotnull("_is_row"), list(dict.fromkeys([value, "_is_row", "log_offset"]))
+    ranked = stage(running.scan(merged, keys, order, _rank=running.total("_is_row", inclusive=False)))
+
+    for bound in ("low", "high"):
+        ranks = ranked.where(~is_row).select(*keys, F.col(value).alias(bound), F.col("_rank").alias(f"_{bound}"))
+        ranges = ranges.join(ranks, [*keys, bound], "left")
+    first, last = (F.expr(f"{rank} div {_ROWS_PER_BLOCK}") for rank in ("_low", "(_high - 1)"))
+    blocks = (
+        ranges.fillna({"_low": 0})
+        .where("_low < _high")
+        .withColumn("_block", F.explode(F.sequence(first, last, F.lit(_BLOCKS_PER_LIST))))
+        .withColumn("_block", F.explode(F.sequence("_block", F.least(F.col("_block") + _BLOCKS_PER_LIST - 1, last))))
+    )
+    in_blocks = ranked.where(is_row).withColumn("_block", F.expr(f"_rank div {_ROWS_PER_BLOCK}"))
+    paired = lookup(in_blocks, stage(blocks), [*keys, "_block"], spread_by="_block")
+    return paired.where("_low <= _rank AND _rank < _high").select(*rows.columns, *others)
 
 
 def least_covering(points: DataFrame, intervals: DataFrame, levels: int) -> DataFrame:

@@ -47,6 +47,16 @@ def absent_from(rows: DataFrame, words: DataFrame, keys: Sequence[str], number:
     return found.where(F.coalesce("bits", F.lit(0)).bitwiseAND(bit_of(number)) == 0).select(*rows.columns)
 
 
+def unpack(words: DataFrame, number: str) -> DataFrame:
+    """One row per number in ``words``, with their other columns."""
+    return (
+        words.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(F.getbit("bits", "bit") == 1)
+        .withColumn(number, F.shiftleft("word_no", 6) + F.col("bit"))
+        .drop("bit")
+    )
+
+
 def with_unbroken(words: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``unbroken``: how many of a word's numbers follow on from 0 without a gap. None may be negative."""
     counted = running.scan(words, keys, ["word_no"], below=running.total(F.bit_count("bits"), inclusive=False))
@@ -66,14 +76,9 @@ def ranked_distinct(rows: DataFrame, keys: Sequence[str], number: str) -> DataFr
         before_word=running.greatest(highest(bits), inclusive=False),
     )
     lower_bits = bits.bitwiseAND(bits_below(number))
-    return (
-        words.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
-        .where(F.getbit(bits, "bit") == 1)
-        .withColumn(number, F.shiftleft("word_no", 6) + F.col("bit"))
-        .select(
-            *keys,
-            number,
-            (F.col("in_lower_words") + F.bit_count(lower_bits)).alias("lower_numbers"),
-            F.coalesce(highest(lower_bits), "before_word").alias("previous"),
-        )
+    return unpack(words, number).select(
+        *keys,
+        number,
+        (F.col("in_lower_words") + F.bit_count(lower_bits)).alias("lower_numbers"),
+        F.coalesce(highest(lower_bits), "before_word").alias("previous"),
     )

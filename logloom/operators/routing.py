@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from logloom.functions import partitioners
 from logloom.functions.binary import utf8_bytes
+from logloom.model import PARTITION
+from logloom.operators import number_sets
 from logloom.operators.decoding import with_checks
 from logloom.plans.lookup import lookup
 from logloom.plans.workspace import reusable
@@ -22,7 +24,9 @@ def hottest_keys(records: DataFrame, at_most: int, min_percent: int) -> DataFram
     """One row per topic with ``hot_keys``: its most frequent keys of at least ``min_percent``, the hottest first."""
     if min_percent <= 0:
         raise ValueError("min_percent must be positive")
-    counts = reusable(records.groupBy("topic", "record_key").count())
+    # Counting the bits of packed offsets takes each record once, however often it was delivered.
+    words = number_sets.pack(records, [*PARTITION, "record_key"], "log_offset")
+    counts = reusable(words.groupBy("topic", "record_key").agg(F.sum(F.bit_count("bits")).alias("count")))
     totals = counts.groupBy("topic").agg(F.sum("count").alias("total"))
     is_hot = F.isnotnull("record_key") & (F.col("count") * 100 >= F.col("total") * min_percent)
     # No more than 100 / min_percent keys of a topic can be hot, which bounds the list.

@@ -4,17 +4,17 @@
 """
 
 import operator
-from collections import defaultdict
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from logloom.model import PARTITION
 from logloom.plans.lookup import lookup, scan_filter
 from logloom.sources.tables import without_redeliveries
 
-_MAX_PUSHED_PARTITIONS = 128
+_MAX_PUSHED_BOUNDS = 128
 
 
 def records_from(log: DataFrame, starts: DataFrame) -> DataFrame:
@@ -35,19 +35,28 @@ def seek(rows: DataFrame, starts: DataFrame) -> DataFrame:
 def reachable(starts: DataFrame) -> Column:
     """A filter with which a scan skips the topics, partitions and row groups that lie before every start.
 
-    With too many partitions for one expression it only names their topics, and ``seek`` does the rest row by row.
+    Partitions that are too many for one expression share the earliest start of their topic, and topics that are too
+    many that of all. ``seek`` does the rest row by row.
     """
-    earliest = _earliest(starts).take(_MAX_PUSHED_PARTITIONS + 1)
-    if len(earliest) > _MAX_PUSHED_PARTITIONS:
-        return scan_filter(starts, "topic")
-    ranges = defaultdict(list)
-    for topic, partition_no, start in earliest:
-        from_start = "" if start is None else f" AND log_offset >= {start}"
-        ranges[topic].append(f"partition_no = {partition_no}{from_start}")
-    topics = ((F.col("topic") == topic) & F.expr(" OR ".join(tests)) for topic, tests in ranges.items())
-    return reduce(operator.or_, topics, F.lit(False))
-
-
-def _earliest(starts: DataFrame) -> DataFrame:
+    for keys in (PARTITION, ["topic"]):
+        earliest = _earliest(starts, keys).take(_MAX_PUSHED_BOUNDS + 1)
+        if len(earliest) <= _MAX_PUSHED_BOUNDS:
+            return _any([_from_start(row, keys) for row in earliest])
+    return scan_filter(starts, "topic") & _from_start(_earliest(starts, []).first(), [])
+
+
+def _from_start(start: Row, keys: Sequence[str]) -> Column:
+    from_offset = F.lit(True) if start.start_offset is None else F.col("log_offset") >= start.start_offset
+    return reduce(operator.and_, (F.col(key) == start[key] for key in keys), from_offset)
+
+
+def _any(tests: Sequence[Column]) -> Column:
+    """A balanced tree of ORs, which a scan evaluates without deep recursion."""
+    if len(tests) > 1:
+        return _any(tests[::2]) | _any(tests[1::2])
+    return tests[0] if tests else F.lit(False)
+
+
+def _earliest(starts: DataFrame, keys: Sequence[str] = PARTITION) -> DataFrame:
     # As a struct field, a null start is the least value instead of being ignored.
-    return starts.groupBy(*PARTITION).agg(F.min(F.struct("start_offset"))["start_offset"].alias("start_offset"))
+    return starts.groupBy(*keys).agg(F.min(F.struct("start_offset"))["start_offset"].alias("start_offset"))

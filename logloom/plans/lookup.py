@@ -39,7 +39,9 @@ def lookup(
 def scan_filter(table: DataFrame, column: str) -> Column:
     """A filter that a scan can push down ahead of a join with ``table`` on ``column``.
 
-    It lists the column's values. If there are too many it keeps every row, and the join alone decides.
+    It lists the column's values. If there are too many it keeps their whole range, and the join decides.
     """
     values = [row[0] for row in table.select(column).distinct().take(_MAX_PUSHED_VALUES + 1)]
-    return F.col(column).isin(values) if len(values) <= _MAX_PUSHED_VALUES else F.lit(True)
+    if len(values) <= _MAX_PUSHED_VALUES:
+        return F.col(column).isin(values)
+    return F.col(column).between(*table.agg(F.min(column), F.max(column)).first())

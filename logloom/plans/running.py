@@ -93,22 +93,24 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **column
     return scan_all(rows, Scan(keys, order, columns))
 
 
-def scan_all(rows: DataFrame, *scans: Scan) -> DataFrame:
+def scan_all(rows: DataFrame, *scans: Scan, distinct: bool = False) -> DataFrame:
     """Add the columns of several scans that do not use each other's results, and so can share one staged table.
 
     A small input gets plain windows, unless a scan has no keys, since its window would be a single task.
+    With ``distinct``, repeats of whole rows are dropped inside the first scan's shuffle, which saves them their own.
     """
     columns = {name: column for each in scans for name, column in each.columns.items()}
     inputs = {_input(name): column.value for name, column in columns.items()}
     result = rows.withColumns({name: F.col(v) if isinstance(v, str) else v for name, v in inputs.items()})
     if all(each.keys for each in scans) and is_small(rows):
+        result = result.repartition(*scans[0].keys).distinct() if distinct else result
         for each in scans:
             result = result.withColumns(_windows(each, each.keys))
     else:
         needed = dict.fromkeys(name for each in scans for name in (*each.keys, *each.order))
-        result, outline = _stage_outline(result, [*needed, *inputs])
+        result, outline = _stage_outline(result, [*needed, *inputs], distinct)
         for each in scans:
-            result = _scan_in_slices(result, outline, each)
+            result = _scan_in_slices(result, outline, each, distinct and each is scans[0])
     return result.select(*dict.fromkeys([*rows.columns, *columns]))
 
 
@@ -120,6 +122,7 @@ def number(
     *,
     start: int = 0,
     used: DataFrame | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Number the rows of each key without holes, from ``start``, in a new column ``name``.
 
@@ -127,10 +130,11 @@ def number(
     each has given out. Its rows go through the scan ahead of their key's, which saves a join.
     """
     if used is None:
-        return scan(rows, keys, order, **{name: count()}).withColumn(name, F.col(name) + (start - 1))
+        counted = scan_all(rows, Scan(keys, order, {name: count()}), distinct=distinct)
+        return counted.withColumn(name, F.col(name) + (start - 1))
     seeded = rows.unionByName(used.select(*keys, F.col("used").alias("_used")), allowMissingColumns=True)
     return (
-        scan(seeded, keys, order, **{name: total(F.coalesce("_used", F.lit(1)))})
+        scan_all(seeded, Scan(keys, order, {name: total(F.coalesce("_used", F.lit(1)))}), distinct=distinct)
         .where(F.isnull("_used"))
         .select(*rows.columns, (F.col(name) + (start - 1)).alias(name))
     )
@@ -147,7 +151,7 @@ def _windows(each: Scan, partition: Sequence[str]) -> dict[str, Column]:
     }
 
 
-def _scan_in_slices(rows: DataFrame, outline: DataFrame, each: Scan) -> DataFrame:
+def _scan_in_slices(rows: DataFrame, outline: DataFrame, each: Scan, distinct: bool) -> DataFrame:
     columns = each.columns.items()
     slicing = Slicing(outline, each.keys, [name for name in each.order if name not in each.keys])
     carried = {f"_carry_{name}": column.over(name, ["_chain"], ["_slice"], inclusive=False) for name, column in columns}
@@ -159,9 +163,9 @@ def _scan_in_slices(rows: DataFrame, outline: DataFrame, each: Scan) -> DataFram
         .withColumns(carried)
         .select("_slice", "_edge", *carried)
     )
+    sliced = slicing.assign(rows).repartitionById(slicing.slices, "_slice")
     return (
-        slicing.assign(rows)
-        .repartitionById(slicing.slices, "_slice")
+        (sliced.distinct() if distinct else sliced)
         .withColumns(_windows(each, [*each.keys, "_slice"]))
         .join(F.broadcast(carries), ["_slice", "_edge"], "left")
         .withColumns({name: column.combine(F.col(name), F.col(f"_carry_{name}")) for name, column in columns})
@@ -169,12 +173,13 @@ def _scan_in_slices(rows: DataFrame, outline: DataFrame, each: Scan) -> DataFram
     )
 
 
-def _stage_outline(rows: DataFrame, needed: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def _stage_outline(rows: DataFrame, needed: Sequence[str], distinct: bool) -> tuple[DataFrame, DataFrame]:
     """Return the rows to shuffle, and a staged table of the ``needed`` columns to sample and summarise.
 
     Rows are staged whole so that they are computed once, unless that would copy record payloads.
     """
     if any(isinstance(field.dataType, BinaryType) and field.name not in needed for field in rows.schema):
-        return rows, stage(rows.select(*needed))
-    staged = stage(rows)
+        outline = rows.select(*needed)
+        return rows, stage(outline.distinct() if distinct else outline)
+    staged = stage(rows.distinct() if distinct else rows)
     return staged, staged

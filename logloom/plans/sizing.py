@@ -25,14 +25,19 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The stored size of the largest source behind ``rows``, which is huge if it is unknown. Runs no job."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return max(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether every source behind ``rows`` is a small fraction of what one task reads. Runs no job.
+    """Whether every source behind ``rows`` is a small fraction of what one task reads.
 
-    A source of unknown size counts as large.
+    One task has to decode such a source anyway, so splitting its keys gains nothing. This says nothing about
+    memory, since files are compressed, and never decides a broadcast.
     """
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    source_bytes = max(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
-    return source_bytes <= setting(rows.sparkSession, SMALL_INPUT_BYTES)
+    return source_bytes(rows) <= setting(rows.sparkSession, SMALL_INPUT_BYTES)
 
 
 def measured_bytes(rows: DataFrame) -> int:

@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 from logloom.plans.sizing import MIN_SLICE_ROWS, parallelism, setting
 
@@ -21,6 +22,13 @@ _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone"
 _LOWER_EDGE, _UPPER_EDGE, _INNER = -1, 0, 1
 
 
+def _bounded(rows: DataFrame, key: str) -> Column:
+    """A key in at most 32 bytes: a longer one is replaced by its digest. Keys need to be together, not in order."""
+    if not isinstance(rows.schema[key].dataType, (StringType, BinaryType)):
+        return F.col(key)
+    return F.when(F.octet_length(key) < 32, F.col(key).cast("binary")).otherwise(F.unhex(F.sha2(key, 256)))
+
+
 class Slicing:
     """Ranges of (keys, order), chosen from a sample: enough to keep the cluster busy and each task small."""
 
@@ -28,8 +36,8 @@ class Slicing:
         spark, row_count = rows.sparkSession, rows.count()
         wanted = max(parallelism(spark), row_count // _TARGET_SLICE_ROWS)
         self.slices = max(1, min(wanted, row_count // setting(spark, MIN_SLICE_ROWS), _MAX_SLICES))
-        self._keys = keys
-        self._place = F.struct(*keys, *order)
+        self._keys = {name: _bounded(rows, name) for name in keys}
+        self._place = F.struct(*(value.alias(name) for name, value in self._keys.items()), *order)
 
         share = min(1.0, self.slices * _SAMPLES_PER_SLICE / max(row_count, 1))
         sample = rows.sample(share, seed=0).agg(F.sort_array(F.collect_list(self._place)).alias("places"))
@@ -66,7 +74,7 @@ class Slicing:
         return F.struct(F.when(edge == _INNER, slice_no), *self._key_of_cut(slice_no + edge))
 
     def _has_key_of_cut(self, cut_no: Column) -> Column:
-        equal = (F.col(name).eqNullSafe(value) for name, value in zip(self._keys, self._key_of_cut(cut_no)))
+        equal = (own.eqNullSafe(value) for own, value in zip(self._keys.values(), self._key_of_cut(cut_no)))
         return reduce(operator.and_, equal, F.lit(True))
 
     def _key_of_cut(self, cut_no: Column) -> list[Column]:

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -33,13 +33,13 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> SharedPath:
     return shared_root(spark) / f"output-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def stage(rows: DataFrame, reader: SparkSession | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Cut the lineage of ``rows`` with a Parquet table that outlives any executor.
 
     The table is removed when the enclosing ``staging_scope`` ends, or else when the application does.
     It is read by the session ``reader``, by default that of the rows.
     """
-    return _store(rows, _staging_folder(reader or rows.sparkSession))
+    return _store(rows, _staging_folder(reader or rows.sparkSession), partition_by)
 
 
 def stage_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
@@ -60,8 +60,8 @@ def _staging_folder(spark: SparkSession) -> SharedPath:
     return folder
 
 
-def _store(rows: DataFrame, folder: SharedPath) -> DataFrame:
-    rows.write.mode("append").parquet(str(folder))
+def _store(rows: DataFrame, folder: SharedPath, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.mode("append").partitionBy(list(partition_by)).parquet(str(folder))
     return folder.spark.read.schema(rows.schema).parquet(str(folder))
 
 
@@ -81,12 +81,3 @@ def staging_scope() -> Iterator[None]:
         _staged_in_scope.reset(token)
         for folder in staged:
             folder.remove()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``rows`` once for all writes inside the block. Lineage is kept, so lost blocks are rebuilt."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

@@ -26,12 +26,6 @@ _SCHEMA_FILE = "_schema.json"
 _NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
-def write_table(rows: DataFrame, folder: SharedPath) -> DataFrame:
-    """Write ``rows`` as a plain Parquet table, which must not exist yet, and return what was stored."""
-    rows.write.parquet(str(folder))
-    return folder.spark.read.schema(rows.schema).parquet(str(folder))
-
-
 class BatchTable:
     """An append-only table: its content is the rows of all its batches."""
 
@@ -43,8 +37,7 @@ class BatchTable:
         return self._batch_folder(batch_id).exists()
 
     def next_batch_id(self) -> int:
-        stored = (int(name.removeprefix("batch=")) for name in self.folder.child_names() if name.startswith("batch="))
-        return max(stored, default=-1) + 1
+        return max(self._batch_ids(), default=-1) + 1
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
         write_batch(batch_id, {self: rows})
@@ -52,6 +45,11 @@ class BatchTable:
     def read(self) -> DataFrame:
         return self._load(self.folder, described_by=self._batch_folder(max(0, self.next_batch_id() - 1)))
 
+    def before(self, batch_id: int) -> DataFrame | None:
+        """The table as that batch finds it, on a second attempt too; None before the first batch."""
+        batches = [self.read_batch(needed) for needed in self._needed_before(batch_id)]
+        return reduce(DataFrame.unionByName, batches) if batches else None
+
     def read_batch(self, batch_id: int) -> DataFrame:
         folder = self._batch_folder(batch_id)
         return self._load(folder, described_by=folder)
@@ -65,6 +63,12 @@ class BatchTable:
     def publish(self, batch_id: int, draft: SharedPath) -> None:
         draft.rename_to(self._batch_folder(batch_id))
 
+    def _needed_before(self, batch_id: int) -> Iterable[int]:
+        return range(batch_id)
+
+    def _batch_ids(self) -> set[int]:
+        return {int(name.removeprefix("batch=")) for name in self.folder.child_names() if name.startswith("batch=")}
+
     def _batch_folder(self, batch_id: int) -> SharedPath:
         return self.folder / f"batch={batch_id}"
 
@@ -87,22 +91,29 @@ class SnapshotTable(BatchTable):
         super().__init__(folder)
         self._written_here: set[int] = set()
 
-    def before(self, batch_id: int) -> DataFrame | None:
-        """The table as that batch finds it, on a second attempt too; None before the first batch."""
-        batches = [self.read_batch(needed) for needed in self._needed_before(batch_id)]
-        return reduce(DataFrame.unionByName, batches) if batches else None
-
     def read(self) -> DataFrame:
         return self.before(max(1, self.next_batch_id()))
 
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` as the next batch, and return the table."""
+        self.write(self.next_batch_id(), rows)
+        return self.read()
+
+    def superseded(self) -> list[SharedPath]:
+        """The folders of earlier runs that nothing will read again, for the owner of the storage to expire."""
+        stale = self._batch_ids() - self._needed_with(max(0, self.next_batch_id() - 1))
+        return [self._batch_folder(batch_id) for batch_id in sorted(stale)]
+
     def publish(self, batch_id: int, draft: SharedPath) -> None:
         super().publish(batch_id, draft)
         self._written_here.add(batch_id)
-        # This batch may still be repeated, so what it started from has to stay.
-        needed = {*self._needed_before(batch_id), *self._needed_before(batch_id + 1)}
-        for superseded in self._written_here - needed:
+        for superseded in self._written_here - self._needed_with(batch_id):
             self._batch_folder(superseded).remove()
-        self._written_here &= needed
+        self._written_here &= self._needed_with(batch_id)
+
+    def _needed_with(self, batch_id: int) -> set[int]:
+        # The latest batch may still be repeated, so what it started from has to stay.
+        return {*self._needed_before(batch_id), *self._needed_before(batch_id + 1)}
 
     def _needed_before(self, batch_id: int) -> Iterable[int]:
         return [batch_id - 1] if batch_id else []

@@ -29,11 +29,12 @@ class TopicLog:
         self.records = BatchTable(table_path(folder, "topic_log"), partition_by=["topic"])
         self.deliveries = UpsertTable(folder / "deliveries", _sum_deliveries)
 
-    def append(self, batch_id: int, records: DataFrame, order: Sequence[str]) -> None:
+    def append(self, batch_id: int, records: DataFrame, order: Sequence[str], *, distinct: bool = False) -> None:
         """Append one batch; each partition's offsets go on where the batch before ended, in ``order``.
 
         ``records`` need topic, partition_no and record_value, and may have event_ts, record_key and
         headers. The log stamps arrival_ts itself. Further columns are stored too, as provenance.
+        With ``distinct``, rows that repeat are stored once, at no further shuffle of their payloads.
         """
         if not self.records.has(batch_id):
             absent = {
@@ -41,11 +42,11 @@ class TopicLog:
             }
             earlier = self.deliveries.before(batch_id)
             used = None if earlier is None else earlier.withColumnRenamed("delivered", "used")
-            numbered = running.number(records, PARTITION, order, "log_offset", used=used)
+            numbered = running.number(records, PARTITION, order, "log_offset", used=used, distinct=distinct)
             self.records.write(batch_id, numbered.withColumns({**absent, "arrival_ts": F.current_timestamp()}))
         self._report(batch_id)
 
-    def publish(self, records: DataFrame, order: Sequence[str]) -> DataFrame:
+    def publish(self, records: DataFrame, order: Sequence[str], *, distinct: bool = False) -> DataFrame:
         """Append ``records`` behind whatever the log holds, and return them as stored, with their offsets."""
         if (self._folder / CHECKPOINT_FOLDER).exists():
             raise FileExistsError(f"the log in {self._folder} is written by a stream")
@@ -53,7 +54,7 @@ class TopicLog:
         if batch_id > 0:
             # The writer before may have stopped between its records and its report.
             self._report(batch_id - 1)
-        self.append(batch_id, records, order)
+        self.append(batch_id, records, order, distinct=distinct)
         return self.records.read_batch(batch_id)
 
     def _report(self, batch_id: int) -> None:

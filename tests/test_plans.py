@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logloom.operators import number_sets
-from logloom.operators.intervals import least_covering
+from logloom.operators.intervals import join_ranges, least_covering
 from logloom.plans import running, sizing
 from logloom.plans.lookup import lookup, scan_filter
 from logloom.plans.slicing import Slicing
@@ -133,10 +133,42 @@ def test_a_table_is_broadcast_only_if_its_uncompressed_size_fits(spark, settings
     assert "Broadcast" not in plan_of(lookup(rows, table.withColumn("text", F.lit("x" * 2_000)), ["log_offset"]))
 
 
-def test_a_scan_filter_keeps_everything_when_there_are_too_many_values(spark):
+def test_a_small_file_that_holds_much_text_is_not_broadcast(spark, settings):
+    settings(sizing.MAX_BROADCAST_BYTES, 10**7)
+    table = stage(spark.range(2_000).toDF("log_offset").withColumn("text", F.repeat(F.lit("x"), 10_000)))
+    assert sizing.is_small(table)
+    assert "Broadcast" not in plan_of(lookup(spark.range(10).toDF("log_offset"), table, ["log_offset"]))
+
+
+def test_long_keys_do_not_reach_the_plan(spark, large_plans):
+    rows = spark.range(300).withColumn("key", F.expr("concat(repeat('k', 50000), id % 3)"))
+    numbered = running.number(rows, ["key"], ["id"], "no")
+    assert sum(map(len, Slicing(rows, ["key"], ["id"])._cuts)) < 1_000
+    assert sorted(numbered.select("id", "no").collect()) == [(n, n // 3) for n in range(300)]
+
+
+def test_redeliveries_are_dropped_inside_the_one_shuffle_of_the_payloads(spark, large_plans):
+    rows = spark.range(600).selectExpr("id % 2 AS key", "id % 300 AS place", "binary(string(id % 300)) AS payload")
+    numbered = running.number(rows, ["key"], ["place"], "no", distinct=True)
+    shuffles = [line for line in plan_of(numbered).splitlines() if " Exchange " in line]
+    assert not any("payload" in line for line in shuffles) and sum("REPARTITION" in line for line in shuffles) == 1
+    assert sorted(numbered.select("place", "no").collect()) == [(n, n // 2) for n in range(300)]
+
+
+def test_a_scan_filter_keeps_the_whole_range_when_there_are_too_many_values(spark):
     rows = spark.range(5_000)
     assert rows.where(scan_filter(spark.range(3), "id")).count() == 3
-    assert rows.where(scan_filter(spark.range(2_000), "id")).count() == 5_000
+    assert rows.where(scan_filter(spark.range(1, 4_000, 2), "id")).count() == 3_999
+
+
+def test_a_range_join_matches_a_search_of_all_ranges(spark, large_plans):
+    offsets = [*range(900), 10**12]
+    ranges = [("k", None, 3, "a"), ("k", 3, 700, "b"), ("k", 256, 512, "c"), ("k", 899, 10**15, "d"), ("x", 0, 9, "e")]
+    rows = spark.createDataFrame([("k", offset) for offset in offsets], "key STRING, log_offset LONG")
+    named = spark.createDataFrame(ranges, "key STRING, low LONG, high LONG, name STRING")
+    assert sorted(join_ranges(rows, "log_offset", named, ["key"]).collect()) == [
+        (key, offset, name) for offset in offsets for key, low, high, name in ranges[:-1] if (low or 0) <= offset < high
+    ]
 
 
 def test_packed_sets_rank_and_subtract_like_plain_sets(spark, large_plans):

@@ -57,6 +57,7 @@ def test_a_snapshot_removes_only_what_the_same_run_wrote_and_no_repeat_needs(spa
         table.write(batch_id, spark.range(batch_id, batch_id + 1))
     assert names_in(folder) == ["batch=0", "batch=2", "batch=3"]
     assert ids(table.before(3)) == [2] and ids(table.read()) == [3]
+    assert list(map(str, table.superseded())) == [f"{folder}/batch=0"]
 
 
 def test_upserts_are_merged_once_each_and_compacted(spark, folder):
