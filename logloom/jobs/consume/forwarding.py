@@ -16,12 +16,13 @@ from logloom.operators.routing import route
 from logloom.plans.workspace import output_folder
 from logloom.sinks.tables import BatchTable
 from logloom.sinks.topic_log import SOURCE_ORDER, TopicLog, as_copies, source_position
-from logloom.sources.broker import Broker, to_kafka_rows
-from logloom.sources.pace import DRAIN, DRAIN_AT_ONCE, Pace
-from logloom.sources.subscription import subscribe
+from logloom.sources.broker import Broker
+from logloom.sources.pace import IN_ARRIVAL_ORDER, IN_OFFSET_ORDER, Pace
+from logloom.sources.subscription import Source, subscribe
 from logloom.sources.tables import read_table, stream_table
 from logloom.streaming.batches import MicroBatch, Outputs
 from logloom.streaming.consumer import consume
+from logloom.streaming.relay import relay
 
 
 def repartition_stream_by_key(
@@ -31,7 +32,8 @@ def repartition_stream_by_key(
     *,
     topic: str = "site-input",
     subject: str = "site-keyed",
-    pace: Pace = DRAIN_AT_ONCE,
+    source: Source | None = None,
+    pace: Pace = IN_ARRIVAL_ORDER,
 ) -> DataFrame:
     """Republish each record to the partition that its key is routed to, with its original event time.
 
@@ -55,19 +57,20 @@ def repartition_stream_by_key(
             record_key=utf8_bytes("message.key"),
             record_value=frames.frame(schema_id, protobuf.encode("message", KEYED), frames.LONG_INDEX),
             schema_id=schema_id,
+            event_name=F.col("message.text"),
         )
         log.append(batch.id, copies, SOURCE_ORDER)
         return {quarantine: decoding.quarantined(batch.rows)}
 
-    consume(subscribe(spark, data_dir, [topic], pace), handle, output, pace, decode=decode)
-    routed = decoding.decode_after_fixed_header(log.records.read(), KEYED).select(
+    consume(subscribe(spark, data_dir, [topic], pace, source), handle, output, pace, decode=decode)
+    routed = log.records.read().select(
         *source_position(),
         F.lit("routed").alias("status"),
         F.col("topic").alias("target_topic"),
         F.col("partition_no").alias("target_partition"),
         F.col("log_offset").alias("target_offset"),
-        F.col("message.key").alias("new_key"),
-        F.col("message.text").alias("event_name"),
+        F.col("record_key").cast("string").alias("new_key"),
+        "event_name",
         "event_ts",
         "schema_id",
     )
@@ -77,7 +80,7 @@ def repartition_stream_by_key(
 
 
 def republish_with_event_time(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = DRAIN_AT_ONCE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = IN_ARRIVAL_ORDER
 ) -> DataFrame:
     """Copy all topics to a log that stamps its own times, and carry each original event time in a header.
 
@@ -120,35 +123,15 @@ def relay_secured_topic(
     subscription: Sequence[str] = ("^.*",),
     source: Broker | None = None,
     target: Broker | None = None,
-    in_order: bool = False,
-    pace: Pace = DRAIN,
+    ordered_by: str = "key",
+    pace: Pace = IN_OFFSET_ORDER,
 ) -> DataFrame:
     """Relay topics to a broker over SASL or mutual TLS, and commit them once all replicas have them.
 
     Without a ``source`` the stored log is read. Without a ``target`` this is a dry run, which stores the
     rows it would send in ``outgoing``. A broker gets each record at least once, on the same partition,
-    with its event time in a header. The records of a batch are sent in parallel unless ``in_order`` is set.
-    The result is the table ``relayed``, which has each record's position and size.
+    with its event time in a header. ``ordered_by`` says which records keep their order: those of a 'key', of a
+    'partition', or 'nothing'. The result is the table ``relayed``, which has each record's position and size.
     """
-    output = output_folder(spark, output_dir)
-    outgoing, relayed = BatchTable(output / "outgoing"), BatchTable(output / "relayed")
-
-    def handle(batch: MicroBatch) -> Outputs:
-        rows = to_kafka_rows(batch.rows)
-        manifest = rows.select(
-            "topic",
-            F.col("partition").alias("partition_no"),
-            F.col("source_offset").alias("log_offset"),
-            F.length("key").alias("key_bytes"),
-            F.length("value").alias("value_bytes"),
-            headers.header_count("headers").alias("header_count"),
-        )
-        if target is None:
-            return {outgoing: rows, relayed: manifest}
-        if not relayed.has(batch.id):
-            target.send(rows, in_order=in_order)
-        return {relayed: manifest}
-
-    log = source.stream(spark, subscription, pace) if source else subscribe(spark, data_dir, subscription, pace)
-    consume(log, handle, output, pace)
-    return relayed.read()
+    log = subscribe(spark, data_dir, subscription, pace, source)
+    return relay(log, target, output_folder(spark, output_dir), pace, ordered_by)

@@ -7,13 +7,13 @@ from logloom.functions.positions import format_position
 from logloom.messages import ENTRY, KEYED
 from logloom.model import DEFAULT_DELAY_S, EVENT_POSITION, POSITION
 from logloom.operators import decoding
-from logloom.operators.bookkeeping import trace_of
 from logloom.operators.event_time import event_faults
 from logloom.operators.routing import TARGET, route
 from logloom.plans.workspace import output_folder
+from logloom.sinks.bookkeeping import TraceLines
 from logloom.sinks.tables import BatchTable
-from logloom.sources.pace import DRAIN_AT_ONCE, Pace
-from logloom.sources.subscription import subscribe
+from logloom.sources.pace import IN_ARRIVAL_ORDER, Pace
+from logloom.sources.subscription import Source, subscribe
 from logloom.sources.tables import read_table
 from logloom.streaming.batches import MicroBatch, Outputs
 from logloom.streaming.consumer import consume
@@ -30,16 +30,19 @@ def consume_in_sequence_order(
     output_dir: str | None = None,
     *,
     topic: str = "ledger-seq",
-    pace: Pace = DRAIN_AT_ONCE,
+    consumer_group: str = "ledger",
+    source: Source | None = None,
+    pace: Pace = IN_ARRIVAL_ORDER,
 ) -> DataFrame:
     """Save each writer's numbered records without gaps, whichever partitions they came through.
 
     The record key names the writer, and every number 0 starts a new epoch. A record goes to the table
-    ``released``, with its position in ``trace``, once all lower numbers of its epoch are there.
+    ``released``, with its position in ``trace_lines``, once all lower numbers of its epoch are there.
     """
     output = output_folder(spark, output_dir)
     buffer = SequenceBuffer(output, ["record_key"], restarts=True)
-    trace, quarantine = BatchTable(output / "trace"), BatchTable(output / "quarantine")
+    trace = TraceLines(output, order=("released_ts", "epoch", "seq_no", *EVENT_POSITION))
+    quarantine = BatchTable(output / "quarantine")
 
     def decode(records: DataFrame) -> DataFrame:
         entries = decoding.decode_after_fixed_header(records, ENTRY)
@@ -50,9 +53,10 @@ def consume_in_sequence_order(
             *POSITION, "arrival_ts", "record_key", F.col("message.seq").alias("seq_no"), "message.name"
         )
         outputs = buffer.step(batch, entries)
-        return {**outputs, trace: trace_of(outputs[buffer.released]), quarantine: decoding.quarantined(batch.rows)}
+        saved = outputs[buffer.released].withColumn("consumer_group", F.lit(consumer_group))
+        return {**outputs, trace: saved, quarantine: decoding.quarantined(batch.rows)}
 
-    consume(subscribe(spark, data_dir, [topic], pace), handle, output, pace, decode=decode)
+    consume(subscribe(spark, data_dir, [topic], pace, source), handle, output, pace, decode=decode)
     return buffer.released.read().select(
         F.hex("record_key").alias("key_hex"),
         "epoch",
@@ -70,7 +74,8 @@ def consume_in_event_time_order(
     *,
     topic: str = "site-keyed",
     delay_s: float = DEFAULT_DELAY_S,
-    pace: Pace = DRAIN_AT_ONCE,
+    source: Source | None = None,
+    pace: Pace = IN_ARRIVAL_ORDER,
 ) -> DataFrame:
     """Hold each partition's events until ``delay_s`` after their event time, and release them in that order.
 
@@ -85,7 +90,7 @@ def consume_in_event_time_order(
         events = decoding.accepted(batch.rows).select(*EVENT_POSITION, *_EVENT, "arrival_ts")
         return {**buffer.step(batch, events), quarantine: decoding.quarantined(batch.rows)}
 
-    consume(subscribe(spark, data_dir, [topic], pace), handle, output, pace, decode=_decode_events)
+    consume(subscribe(spark, data_dir, [topic], pace, source), handle, output, pace, decode=_decode_events)
     return buffer.drained().select(*EVENT_POSITION, *_EVENT, *_RELEASE)
 
 
@@ -96,7 +101,8 @@ def route_and_reorder_stream(
     *,
     topic: str = "site-input",
     delay_s: float = DEFAULT_DELAY_S,
-    pace: Pace = DRAIN_AT_ONCE,
+    source: Source | None = None,
+    pace: Pace = IN_ARRIVAL_ORDER,
 ) -> DataFrame:
     """Decode many producers' records, route them by key, and release them per target in event-time order.
 
@@ -114,7 +120,7 @@ def route_and_reorder_stream(
         events = decoding.accepted(batch.rows).select(*EVENT_POSITION, *TARGET, *_EVENT, "arrival_ts")
         return {**buffer.step(batch, events), quarantine: decoding.quarantined(batch.rows)}
 
-    consume(subscribe(spark, data_dir, [topic], pace), handle, output, pace, decode=decode)
+    consume(subscribe(spark, data_dir, [topic], pace, source), handle, output, pace, decode=decode)
     return buffer.drained().select(*EVENT_POSITION, *TARGET, *_EVENT, *_RELEASE)
 
 

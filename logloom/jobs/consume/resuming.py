@@ -1,4 +1,8 @@
-"""Consumers that serve every group on the partitions it holds, and differ in where they start."""
+"""Consumers that serve every group on the partitions it holds, and differ in where they start.
+
+They write trace_lines and offset_commits, so their output folder can be another job's ``bookkeeping_dir``. The streams
+look up what is held at every start: they catch up on newly assigned partitions, and stop reading revoked ones.
+"""
 
 from collections.abc import Sequence
 
@@ -8,16 +12,18 @@ from pyspark.sql import functions as F
 from logloom.functions.expressions import first_status
 from logloom.functions.positions import format_position
 from logloom.model import GROUP_PARTITION
-from logloom.operators import bookkeeping
-from logloom.operators.seeking import from_starts, records_from
+from logloom.operators import bookkeeping, spans
+from logloom.operators.seeking import from_starts, reachable
 from logloom.paths import SharedPath
 from logloom.plans import running
-from logloom.plans.workspace import output_folder, stage
+from logloom.plans.lookup import lookup
+from logloom.plans.workspace import output_folder
+from logloom.sinks.bookkeeping import TraceLines
 from logloom.sinks.tables import BatchTable, SnapshotTable, write_batch
-from logloom.sources.pace import DRAIN, Pace
-from logloom.sources.tables import read_table, stream_table
+from logloom.sources.pace import DRAIN, IN_OFFSET_ORDER, Pace
+from logloom.sources.tables import read_table
 from logloom.streaming.batches import SETUP_FOLDER
-from logloom.streaming.groups import GroupConsumer
+from logloom.streaming.groups import GroupConsumer, RebalancingConsumer
 
 # The start_offset that asks for the end of a partition. Null and other negative ones ask for its beginning.
 _LATEST = -1
@@ -40,7 +46,7 @@ def consume_from_last_commit(
     """
     commits = bookkeeping.last_commits(read_table(spark, data_dir, "offset_commits"))
     if commits_from is not None:
-        handed_over = GroupConsumer(SharedPath(spark, commits_from)).group_commits.read()
+        handed_over = GroupConsumer(SharedPath(spark, commits_from)).next_offsets()
         commits = bookkeeping.overlay_commits(commits, handed_over)
     starts = (
         bookkeeping.held_partitions(read_table(spark, data_dir, "assignment_changes"))
@@ -48,14 +54,19 @@ def consume_from_last_commit(
         .withColumnRenamed("committed_offset", "start_offset")
     )
     consumer = GroupConsumer(output_folder(spark, output_dir))
-    consumer.run(stream_table(spark, data_dir, "topic_log", pace), starts, pace, traced=False)
+    consumer.run(data_dir, starts, pace)
     return consumer.records.read().select(
         *GROUP_PARTITION, "log_offset", "start_offset", F.length("record_value").alias("value_bytes")
     )
 
 
 def consume_from_saved_trace(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = DRAIN
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    bookkeeping_dir: str | None = None,
+    pace: Pace = DRAIN,
 ) -> DataFrame:
     """Resume every group behind the last position in its trace, and save each record with its trace line.
 
@@ -63,9 +74,9 @@ def consume_from_saved_trace(
     decides, and without that the earliest offset. Lines that are no position go to ``setup/quarantine``.
     """
     output = output_folder(spark, output_dir)
-    invalid = bookkeeping.invalid_lines(read_table(spark, data_dir, "trace_lines"))
-    BatchTable(output / SETUP_FOLDER / "quarantine").write(0, invalid)
-    starts = _held_positions(spark, data_dir).select(
+    invalid = bookkeeping.invalid_lines(read_table(spark, bookkeeping_dir or data_dir, "trace_lines"))
+    SnapshotTable(output / SETUP_FOLDER / "quarantine").replace(invalid)
+    starts = _held_positions(spark, data_dir, bookkeeping_dir or data_dir).select(
         *GROUP_PARTITION,
         F.coalesce(F.col("saved_offset") + 1, "committed_offset").alias("start_offset"),
         first_status("earliest", trace=F.isnotnull("saved_offset"), commit=F.isnotnull("committed_offset")).alias(
@@ -73,7 +84,7 @@ def consume_from_saved_trace(
         ),
     )
     consumer = GroupConsumer(output)
-    consumer.run(stream_table(spark, data_dir, "topic_log", pace), starts, pace, traced=True)
+    consumer.run(data_dir, starts, pace)
     return consumer.records.read().select(
         *GROUP_PARTITION,
         "log_offset",
@@ -83,6 +94,27 @@ def consume_from_saved_trace(
     )
 
 
+def consume_across_rebalances(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = IN_OFFSET_ORDER
+) -> DataFrame:
+    """Consume through the whole history of assignments, each member going on where its group's own trace ends.
+
+    A record is saved once per group, by the first member that still holds its partition when it and all records before
+    it have arrived. Each span commits what it saved, and resumed_after is the last offset of the spans before it.
+    """
+    consumer = RebalancingConsumer(output_folder(spark, output_dir))
+    consumer.run(data_dir, spans.open_spans(read_table(spark, data_dir, "assignment_changes")), pace)
+    return lookup(consumer.records.read(), spans.with_resumed_after(consumer.span_commits.read()), spans.SPAN).select(
+        *GROUP_PARTITION,
+        "log_offset",
+        "change_id",
+        "member_name",
+        "resumed_after",
+        format_position().alias("trace_line"),
+        F.length("record_value").alias("value_bytes"),
+    )
+
+
 def consume_from_explicit_offsets(
     spark: SparkSession,
     data_dir: str,
@@ -94,7 +126,8 @@ def consume_from_explicit_offsets(
 
     ``start_offsets`` are (consumer group, topic, partition, offset); by default they are those of the held
     assignments. The records go to the table ``records``, numbered in reading order, and their positions to
-    ``trace``. One folder holds one replay: a second call only completes what the first left unwritten.
+    ``trace_lines``. One folder holds one replay: a second call completes what the first left unwritten, and is
+    refused if it asks for other starts.
     """
     output = output_folder(spark, output_dir)
     if start_offsets is None:
@@ -102,12 +135,17 @@ def consume_from_explicit_offsets(
     else:
         starts = spark.createDataFrame(start_offsets, _STARTS_SCHEMA)
     start = F.col("start_offset")
-    starts = stage(starts.where(~start.eqNullSafe(_LATEST)).withColumn("start_offset", F.when(start >= 0, start)))
-    read = from_starts(records_from(read_table(spark, data_dir, "topic_log"), starts), starts)
+    asked = starts.where(~start.eqNullSafe(_LATEST)).withColumn("start_offset", F.when(start >= 0, start))
+    stored = BatchTable(output / "starts")
+    if stored.has(0) and not asked.subtract(stored.read()).union(stored.read().subtract(asked)).isEmpty():
+        raise FileExistsError(f"{output} holds a replay from other start offsets")
+    stored.write(0, asked)
+    starts = stored.read()
+    read = from_starts(read_table(spark, data_dir, "topic_log").where(reachable(starts)), starts)
 
     records = BatchTable(output / "records")
-    records.write(0, running.number(read, GROUP_PARTITION, ["log_offset"], "read_no", start=1))
-    BatchTable(output / "trace").write(0, bookkeeping.trace_of(records.read()))
+    records.write(0, running.number(read, GROUP_PARTITION, ["log_offset"], "read_no", start=1, distinct=True))
+    TraceLines(output).write(0, records.read())
     return records.read().select(
         *GROUP_PARTITION,
         "log_offset",
@@ -118,7 +156,12 @@ def consume_from_explicit_offsets(
 
 
 def recover_commits_after_crash(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, lookback: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    bookkeeping_dir: str | None = None,
+    lookback: int = 20,
 ) -> DataFrame:
     """Move the commit of each held partition to just behind its last saved record, so that none is replayed.
 
@@ -130,7 +173,7 @@ def recover_commits_after_crash(
     saved, committed = F.col("saved_offset"), F.col("committed_offset")
     base = F.least(F.coalesce(committed, F.greatest(saved - lookback, F.lit(0))), saved)
     moves = (
-        _held_positions(spark, data_dir)
+        _held_positions(spark, data_dir, bookkeeping_dir or data_dir)
         .where(F.isnotnull(saved))
         .withColumns(
             {
@@ -143,23 +186,24 @@ def recover_commits_after_crash(
     )
     current, recoveries = SnapshotTable(output / "current_commits"), BatchTable(output / "recoveries")
     run_no = current.next_batch_id()
-    invalid = bookkeeping.invalid_lines(read_table(spark, data_dir, "trace_lines"))
+    invalid = bookkeeping.invalid_lines(read_table(spark, bookkeeping_dir or data_dir, "trace_lines"))
     write_batch(run_no, {SnapshotTable(output / "quarantine"): invalid, recoveries: moves})
 
     moves = recoveries.read_batch(run_no)
     commits = current.before(run_no)
     if commits is None:
-        commits = bookkeeping.last_commits(read_table(spark, data_dir, "offset_commits"))
+        commits = bookkeeping.last_commits(read_table(spark, bookkeeping_dir or data_dir, "offset_commits"))
     resumed = moves.select(*GROUP_PARTITION, F.col("resume_offset").alias("committed_offset"))
     current.write(run_no, bookkeeping.overlay_commits(commits, resumed))
     return moves
 
 
-def _held_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def _held_positions(spark: SparkSession, data_dir: str, bookkeeping_dir: str) -> DataFrame:
     """The held partitions with their saved_offset and committed_offset, each null if there is none."""
-    saved = bookkeeping.last_saved(bookkeeping.traced_positions(read_table(spark, data_dir, "trace_lines")))
+    saved = bookkeeping.last_saved(bookkeeping.traced_positions(read_table(spark, bookkeeping_dir, "trace_lines")))
+    commits = bookkeeping.last_commits(read_table(spark, bookkeeping_dir, "offset_commits"))
     return (
         bookkeeping.held_partitions(read_table(spark, data_dir, "assignment_changes"))
         .join(saved, list(GROUP_PARTITION), "left")
-        .join(bookkeeping.last_commits(read_table(spark, data_dir, "offset_commits")), list(GROUP_PARTITION), "left")
+        .join(commits, list(GROUP_PARTITION), "left")
     )

@@ -9,13 +9,13 @@ from logloom.functions.binary import utf8_text
 from logloom.functions.positions import format_position
 from logloom.functions.times import minute_start, plus_seconds
 from logloom.model import ARRIVAL_ORDER, DEFAULT_DELAY_S, POSITION
-from logloom.operators.bookkeeping import trace_of
 from logloom.plans.workspace import output_folder
+from logloom.sinks.bookkeeping import TraceLines
 from logloom.sinks.tables import BatchTable, UpsertTable
 from logloom.sources.pace import DRAIN, Pace
-from logloom.sources.subscription import subscribe
+from logloom.sources.subscription import Source, subscribe
 from logloom.sources.tables import stream_table
-from logloom.streaming.batches import run_batches
+from logloom.streaming.batches import MicroBatch, Outputs, run_batches
 from logloom.streaming.consumer import consume
 
 
@@ -25,6 +25,7 @@ def consume_and_log_records(
     output_dir: str | None = None,
     *,
     subscription: Sequence[str] = ("notes", "^audit.*[Tt]opic"),
+    source: Source | None = None,
     pace: Pace = DRAIN,
 ) -> DataFrame:
     """Write one readable line per record of the subscribed topics to ``lines``; values that are not text as hex."""
@@ -34,27 +35,32 @@ def consume_and_log_records(
     line = F.concat(F.lit("Message on "), format_position(), F.lit(": "), F.coalesce(text, F.hex("record_value")))
     columns = [*POSITION, line.alias("log_line"), F.isnotnull(text).alias("is_text")]
 
-    log = subscribe(spark, data_dir, subscription, pace).select(*POSITION, "arrival_ts", "record_value")
+    log = subscribe(spark, data_dir, subscription, pace, source).select(*POSITION, "arrival_ts", "record_value")
     consume(log, lambda batch: {lines: batch.rows.select(*columns)}, output, pace)
     return lines.read()
 
 
 def save_records_exactly_once(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = DRAIN
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    consumer_group: str = "archive",
+    pace: Pace = DRAIN,
 ) -> DataFrame:
-    """Save every record to ``records`` and its position to ``trace``, once, despite redeliveries and crashes.
-
-    The result pairs the two tables, so a record without its line, or with two, would show.
-    """
+    """Save every record to ``records`` and its position to ``trace_lines``, once, despite redeliveries and crashes."""
     output = output_folder(spark, output_dir)
-    records, trace = BatchTable(output / "records", partition_by=["topic"]), BatchTable(output / "trace")
+    records, trace = BatchTable(output / "records", partition_by=["topic"]), TraceLines(output)
 
-    log = stream_table(spark, data_dir, "topic_log", pace)
-    consume(log, lambda batch: {records: batch.rows, trace: trace_of(batch.rows)}, output, pace)
-    saved = records.read().select(
-        *POSITION, "event_ts", F.hex("record_key").alias("key_hex"), F.sha2("record_value", 256).alias("value_sha256")
-    )
-    return saved.join(trace.read().toDF("trace_line"), format_position() == F.col("trace_line"), "left")
+    def handle(batch: MicroBatch) -> Outputs:
+        return {
+            records: batch.rows.withColumn("trace_line", format_position()),
+            trace: batch.rows.withColumn("consumer_group", F.lit(consumer_group)),
+        }
+
+    consume(stream_table(spark, data_dir, "topic_log", pace), handle, output, pace)
+    key_hex, value_sha256 = F.hex("record_key").alias("key_hex"), F.sha2("record_value", 256).alias("value_sha256")
+    return records.read().select(*POSITION, "event_ts", key_hex, value_sha256, "trace_line")
 
 
 def upsert_latest_per_key(

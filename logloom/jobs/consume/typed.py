@@ -15,7 +15,7 @@ from logloom.paths import SharedPath
 from logloom.plans.workspace import output_folder
 from logloom.sinks.tables import BatchTable
 from logloom.sources.pace import DRAIN, Pace
-from logloom.sources.subscription import subscribe
+from logloom.sources.subscription import Source, subscribe
 from logloom.sources.tables import read_table
 from logloom.streaming.batches import MicroBatch, Outputs
 from logloom.streaming.consumer import consume
@@ -36,6 +36,7 @@ def consume_person_records(
     *,
     topic: str = "people-legacy",
     strict: bool = False,
+    source: Source | None = None,
     pace: Pace = DRAIN,
 ) -> DataFrame:
     """Store hand-framed persons in the table ``persons``, skipping their seven header bytes unchecked.
@@ -53,7 +54,7 @@ def consume_person_records(
             quarantine: decoding.quarantined(batch.rows),
         }
 
-    log = subscribe(spark, data_dir, [topic], pace)
+    log = subscribe(spark, data_dir, [topic], pace, source)
     consume(log, handle, output, pace, decode=lambda records: decoding.decode_after_fixed_header(records, PERSON))
     return _person_report(persons, quarantine)
 
@@ -64,6 +65,7 @@ def consume_with_schema_check(
     output_dir: str | None = None,
     *,
     topic: str = "people-proto",
+    source: Source | None = None,
     pace: Pace = DRAIN,
 ) -> DataFrame:
     """Store the persons whose frame names a version of the subject ``<topic>-value`` in the table ``persons``."""
@@ -80,7 +82,7 @@ def consume_with_schema_check(
             quarantine: decoding.quarantined(batch.rows),
         }
 
-    consume(subscribe(spark, data_dir, [topic], pace), handle, output, pace, decode=decode)
+    consume(subscribe(spark, data_dir, [topic], pace, source), handle, output, pace, decode=decode)
     return _person_report(persons, quarantine, "version_no")
 
 
@@ -91,6 +93,7 @@ def consume_multi_type_topic(
     *,
     topic: str = "mixed-proto",
     receivers: Mapping[str, MessageType] = DEFAULT_RECEIVERS,
+    source: Source | None = None,
     pace: Pace = DRAIN,
 ) -> DataFrame:
     """Split a topic of mixed types into one table per allowed record name, below ``messages``.
@@ -109,7 +112,7 @@ def consume_multi_type_topic(
         messages = {table: decoding.received(batch.rows, name) for name, table in tables.items()}
         return {**messages, quarantine: decoding.quarantined(batch.rows, "record_name")}
 
-    consume(subscribe(spark, data_dir, [topic], pace), handle, output, pace, decode=decode)
+    consume(subscribe(spark, data_dir, [topic], pace, source), handle, output, pace, decode=decode)
 
     shown = {"name": "string", "age": "float", "street": "string", "city": "string"}
 
@@ -129,6 +132,7 @@ def consume_with_custom_handler(
     topic: str = "mixed-proto",
     factory: MessageFactory = DEFAULT_RECEIVERS.get,
     handler: MessageHandler | None = None,
+    source: Source | None = None,
     pace: Pace = DRAIN,
 ) -> DataFrame:
     """Decode a framed topic with the caller's types, hand it to the caller's code, and only then commit.
@@ -157,7 +161,7 @@ def consume_with_custom_handler(
             quarantine: decoding.quarantined(dispatched, "record_name"),
         }
 
-    consume(subscribe(spark, data_dir, [topic], pace), handle, output, pace, decode=name_records)
+    consume(subscribe(spark, data_dir, [topic], pace, source), handle, output, pace, decode=name_records)
     return handled.read().unionByName(quarantine.read().select(*POSITION, "status", "record_name"))
 
 

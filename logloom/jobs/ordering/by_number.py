@@ -10,7 +10,7 @@ from logloom.model import ARRIVAL_ORDER, EVENT_POSITION
 from logloom.operators import number_sets, sequences
 from logloom.plans import running
 from logloom.plans.workspace import output_folder
-from logloom.sources.pace import DRAIN_AT_ONCE, Pace
+from logloom.sources.pace import IN_ARRIVAL_ORDER, Pace
 from logloom.sources.tables import stream_table, without_redeliveries
 from logloom.streaming.batches import run_batches
 from logloom.streaming.sequence_buffer import SequenceBuffer
@@ -95,7 +95,7 @@ def sequence_standby_peak(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_standby_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = DRAIN_AT_ONCE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = IN_ARRIVAL_ORDER
 ) -> DataFrame:
     """Release a stream's events to the table ``released`` as their gaps close, and show what is left waiting.
 

@@ -11,7 +11,7 @@ from logloom.model import ARRIVAL_ORDER, DEFAULT_DELAY_S, EVENT_POSITION
 from logloom.operators import event_time
 from logloom.plans import running
 from logloom.plans.workspace import output_folder
-from logloom.sources.pace import DRAIN_AT_ONCE, Pace
+from logloom.sources.pace import IN_ARRIVAL_ORDER, Pace
 from logloom.sources.tables import read_table, stream_table, without_redeliveries
 from logloom.streaming.consumer import consume
 from logloom.streaming.delay_buffer import EventClockBuffer
@@ -71,7 +71,7 @@ def delay_window_keep_late_stream(
     output_dir: str | None = None,
     *,
     delay_s: float = DEFAULT_DELAY_S,
-    pace: Pace = DRAIN_AT_ONCE,
+    pace: Pace = IN_ARRIVAL_ORDER,
 ) -> DataFrame:
     """Reorder a stream per key within ``delay_s`` of event time; later events pass at once, flagged is_late."""
     released = _reorder_stream(spark, data_dir, output_dir, pace, ["event_key"], delay_s, keep_late=True)
@@ -84,7 +84,7 @@ def delay_window_drop_late_stream(
     output_dir: str | None = None,
     *,
     delay_s: float = DEFAULT_DELAY_S,
-    pace: Pace = DRAIN_AT_ONCE,
+    pace: Pace = IN_ARRIVAL_ORDER,
 ) -> DataFrame:
     """Reorder a stream per partition within ``delay_s``; later events are dropped, so event time never falls."""
     released = _reorder_stream(spark, data_dir, output_dir, pace, ["partition_no"], delay_s, keep_late=False)

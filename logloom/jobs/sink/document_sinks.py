@@ -13,7 +13,7 @@ from logloom.operators import documents
 from logloom.plans.lookup import lookup, scan_filter
 from logloom.plans.workspace import output_folder
 from logloom.sources.pace import DRAIN, Pace
-from logloom.sources.subscription import subscribe
+from logloom.sources.subscription import Source, subscribe
 from logloom.sources.tables import read_table, stream_table
 from logloom.streaming.document_sink import DocumentSink, DocumentWriter
 
@@ -25,11 +25,13 @@ def sink_json_documents(
     *,
     topics: Sequence[str] = ("contacts-json",),
     collection: str = "contacts",
+    source: Source | None = None,
+    forward: DocumentWriter | None = None,
     pace: Pace = DRAIN,
 ) -> DataFrame:
     """Store each JSON object of a schemaless topic as a document, with all its members and their types."""
-    sink = DocumentSink(output_folder(spark, output_dir))
-    sink.run(subscribe(spark, data_dir, topics, pace), documents.text_to_documents, pace, collection)
+    sink = DocumentSink(output_folder(spark, output_dir), forward)
+    sink.run(subscribe(spark, data_dir, topics, pace, source), documents.text_to_documents, pace, collection)
     return _contact_view(sink.documents.read())
 
 
@@ -41,6 +43,8 @@ def sink_unwrapped_envelopes(
     topics: Sequence[str] = ("contacts-wrapped",),
     member: str = "payload",
     collection: str = "contacts",
+    source: Source | None = None,
+    forward: DocumentWriter | None = None,
     pace: Pace = DRAIN,
 ) -> DataFrame:
     """Store the object inside each JSON envelope as a document; envelopes without one give no document."""
@@ -48,8 +52,8 @@ def sink_unwrapped_envelopes(
     def convert(records: DataFrame) -> DataFrame:
         return documents.unwrap(documents.text_to_documents(records), member)
 
-    sink = DocumentSink(output_folder(spark, output_dir))
-    sink.run(subscribe(spark, data_dir, topics, pace), convert, pace, collection)
+    sink = DocumentSink(output_folder(spark, output_dir), forward)
+    sink.run(subscribe(spark, data_dir, topics, pace, source), convert, pace, collection)
     return _contact_view(sink.documents.read())
 
 
@@ -60,14 +64,16 @@ def sink_string_documents(
     *,
     topics: Sequence[str] = ("contacts-text",),
     collection: str = "contacts",
+    source: Source | None = None,
+    forward: DocumentWriter | None = None,
     pace: Pace = DRAIN,
 ) -> DataFrame:
     """Store each text of a plain-text topic that is a JSON object, without converting any of its values.
 
     A quoted age stays text, leading zeros and all. The result has the status and text of every record.
     """
-    sink = DocumentSink(output_folder(spark, output_dir))
-    sink.run(subscribe(spark, data_dir, topics, pace), documents.text_to_documents, pace, collection)
+    sink = DocumentSink(output_folder(spark, output_dir), forward)
+    sink.run(subscribe(spark, data_dir, topics, pace, source), documents.text_to_documents, pace, collection)
     stored = _with_members(sink.documents.read()).select(
         "doc_id",
         F.lit("stored").alias("status"),
@@ -88,10 +94,13 @@ def sink_avro_documents(
     *,
     topics: Sequence[str] = ("contacts-avro", "mixed-avro"),
     collection: str = "contacts",
+    source: Source | None = None,
+    forward: DocumentWriter | None = None,
     pace: Pace = DRAIN,
 ) -> DataFrame:
     """Store framed Avro records as documents, each read with the schema its frame names. Lists their fields."""
-    fields = _sink_framed(spark, data_dir, output_dir, AVRO, topics, collection, pace)
+    sink = DocumentSink(output_folder(spark, output_dir), forward)
+    fields = _sink_framed(subscribe(spark, data_dir, topics, pace, source), data_dir, sink, AVRO, collection, pace)
     return fields.select(
         "doc_id", "field_pos", "record_name", F.col("field_path").alias("field_name"), "text_value", "int_value"
     )
@@ -104,10 +113,13 @@ def sink_protobuf_documents(
     *,
     topics: Sequence[str] = ("people-proto", "mixed-proto"),
     collection: str = "people",
+    source: Source | None = None,
+    forward: DocumentWriter | None = None,
     pace: Pace = DRAIN,
 ) -> DataFrame:
     """Store framed Protobuf records as documents, each read with the schema its frame names. Lists their fields."""
-    fields = _sink_framed(spark, data_dir, output_dir, PROTOBUF, topics, collection, pace)
+    sink = DocumentSink(output_folder(spark, output_dir), forward)
+    fields = _sink_framed(subscribe(spark, data_dir, topics, pace, source), data_dir, sink, PROTOBUF, collection, pace)
     return fields.select("doc_id", "field_path", "record_name", "text_value", "int_value", "float_value")
 
 
@@ -154,22 +166,15 @@ def sink_configured_topics(
 
 
 def _sink_framed(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None,
-    value_format: str,
-    topics: Sequence[str],
-    collection: str,
-    pace: Pace,
+    log: DataFrame, data_dir: str, sink: DocumentSink, value_format: str, collection: str, pace: Pace
 ) -> DataFrame:
     def convert(records: DataFrame) -> DataFrame:
-        catalogue = read_table(spark, data_dir, "schema_versions")
+        catalogue = read_table(log.sparkSession, data_dir, "schema_versions")
         formatted = records.withColumn("value_format", F.lit(value_format))
         return documents.to_documents(formatted, catalogue, [value_format])
 
-    sink = DocumentSink(output_folder(spark, output_dir))
-    sink.run(subscribe(spark, data_dir, topics, pace), convert, pace, collection)
-    return documents.document_fields(sink.documents.read(), read_table(spark, data_dir, "schema_versions"))
+    sink.run(log, convert, pace, collection)
+    return documents.document_fields(sink.documents.read(), read_table(log.sparkSession, data_dir, "schema_versions"))
 
 
 def _with_members(stored: DataFrame) -> DataFrame:

@@ -60,12 +60,6 @@ def saved_words(traced: DataFrame) -> DataFrame:
     return number_sets.pack(traced, GROUP_PARTITION, "log_offset", F.count("*").alias("lines"), *last_line)
 
 
-def trace_of(records: DataFrame) -> DataFrame:
-    """The trace lines that saving ``records`` appends."""
-    group = [name for name in ("consumer_group",) if name in records.columns]
-    return records.select(*group, positions.format_position().alias("line_text"))
-
-
 def at_commits(marks: DataFrame, records: DataFrame, **columns: running.Running) -> DataFrame:
     """Add to each mark running values over its partition's records, read at the mark's committed_offset.
 

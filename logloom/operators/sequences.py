@@ -20,16 +20,15 @@ def usable_events(events: DataFrame) -> DataFrame:
     return events.where("producer_id IS NOT NULL AND seq_no >= 0")
 
 
-def first_arrivals(events: DataFrame, lane: Sequence[str], came_earlier: Column | None = None) -> DataFrame:
+def first_arrivals(events: DataFrame, lane: Sequence[str], *leading_order: str) -> DataFrame:
     """Of the rows with one number in a lane, the one that arrived first. This drops redeliveries too.
 
-    A row that ``came_earlier``, in a previous batch of a stream, wins whatever its arrival_ts.
+    ``leading_order``, such as the number of a batch, counts before the arrival order.
     """
     others = [name for name in events.columns if name not in (*lane, "seq_no")]
-    order = ARRIVAL_ORDER if came_earlier is None else (~came_earlier, *ARRIVAL_ORDER)
     return (
         events.groupBy(*lane, "seq_no")
-        .agg(F.min_by(F.struct(*others), F.struct(*order)).alias("first"))
+        .agg(F.min_by(F.struct(*others), F.struct(*leading_order, *ARRIVAL_ORDER)).alias("first"))
         .select(*lane, "seq_no", "first.*")
     )
 

@@ -98,15 +98,9 @@ class Broker:
         options = self.read_options(subscription, start) | pace.broker_options()
         return from_kafka_rows(spark.readStream.format("kafka").options(**options).load())
 
-    def send(self, kafka_rows: DataFrame, *, in_order: bool = False) -> None:
-        """Write one batch of ``to_kafka_rows``, and return when every record is acknowledged.
-
-        All tasks write at once. A broker only keeps the order of a single writer, so ``in_order`` streams
-        each partition's share of the batch through one task, and is as slow as the busiest partition.
-        """
+    def send(self, kafka_rows: DataFrame) -> None:
+        """Write one batch of ``to_kafka_rows``, each task in its own order, and return when all are acknowledged."""
         _hide_secrets(kafka_rows.sparkSession)
-        if in_order:
-            kafka_rows = kafka_rows.repartition("topic", "partition").sortWithinPartitions("source_offset")
         kafka_rows.write.format("kafka").options(**self.write_options()).mode("append").save()
 
     def _connection_options(self) -> dict[str, str]:
@@ -135,6 +129,20 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
     )
 
 
+def in_sending_order(kafka_rows: DataFrame, ordered_by: str = "key") -> DataFrame:
+    """Arrange rows so that those of each 'key', of each 'partition' or of 'nothing' reach the broker in offset order.
+
+    A broker keeps only the order of a single writer, so what is to stay in order passes through one task, which
+    sorts on disk. Ordering by key lets many tasks write to one partition, and spreads the records without a key.
+    """
+    if ordered_by == "nothing":
+        return kafka_rows
+    lanes = {"key": ["key", F.when(F.isnull("key"), F.col("source_offset"))], "partition": []}
+    if ordered_by not in lanes:
+        raise ValueError(f"records can be ordered by 'key', 'partition' or 'nothing', not by {ordered_by!r}")
+    return kafka_rows.repartition("topic", "partition", *lanes[ordered_by]).sortWithinPartitions("source_offset")
+
+
 def to_kafka_rows(records: DataFrame) -> DataFrame:
     """Log records as rows for the Kafka sink, which ignores source_offset. It takes no time, so a header does."""
     original_ts = F.coalesce(headers.carried_event_time(F.col("headers")), "event_ts")

@@ -10,12 +10,17 @@ class Pace:
     Without ``poll_interval`` the job ends when its input is drained; with one, such as "1 second", it runs
     until its query is stopped. A batch of files is limited by ``files_per_batch`` or else by
     ``bytes_per_batch``, and a batch from a broker by ``records_per_batch``.
+
+    A batch of more than ``bytes_per_step`` is worked off in steps of about that size, which are committed one
+    by one. Each takes a range of ``step_order``, an integer SQL expression, whichever files its rows lie in.
     """
 
     files_per_batch: int | None = None
     bytes_per_batch: int | None = None
     records_per_batch: int | None = None
     poll_interval: str | None = None
+    bytes_per_step: int | None = None
+    step_order: str = "unix_micros(arrival_ts)"
 
     def file_options(self) -> dict[str, int]:
         if self.files_per_batch:
@@ -29,9 +34,13 @@ class Pace:
         return {"processingTime": self.poll_interval} if self.poll_interval else {"availableNow": True}
 
 
-# Works off a large backlog in steps, which bounds both what a batch caches and what a failure costs.
-DRAIN = Pace(bytes_per_batch=256 * 2**30, records_per_batch=10**9)
+_PORTION_BYTES = 256 * 2**30
+_PORTION_RECORDS = 10**9
+
+# Works off a large backlog file by file, which bounds what a failure costs.
+DRAIN = Pace(bytes_per_batch=_PORTION_BYTES, records_per_batch=_PORTION_RECORDS)
 
-# For jobs whose result depends on arrival order. A batch is sorted, so one batch is exact however the
-# backlog's files are laid out. Smaller batches are just as exact if later files hold later arrivals.
-DRAIN_AT_ONCE = Pace()
+# For jobs whose result depends on order. They see all files at once, so they are exact however the files are
+# laid out. Smaller batches are just as exact if later files hold later rows.
+IN_ARRIVAL_ORDER = Pace(bytes_per_step=_PORTION_BYTES)
+IN_OFFSET_ORDER = Pace(bytes_per_step=_PORTION_BYTES, records_per_batch=_PORTION_RECORDS, step_order="log_offset")

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,12 @@ from logloom.sources.pace import DRAIN, Pace
 from logloom.sources.tables import stream_table
 
 
+class Source(Protocol):
+    """Something other than the stored log that streams records, such as a ``Broker``."""
+
+    def stream(self, spark: SparkSession, subscription: Sequence[str], pace: Pace) -> DataFrame: ...
+
+
 def _names_and_patterns(subscription: Sequence[str]) -> tuple[list[str], list[str]]:
     entries = [subscription] if isinstance(subscription, str) else list(subscription)
     if not entries:
@@ -35,6 +42,10 @@ def subscription_options(subscription: Sequence[str]) -> dict[str, str]:
     return {"subscribePattern": "|".join([*map(re.escape, names), *(f"(?:{pattern}).*" for pattern in patterns)])}
 
 
-def subscribe(spark: SparkSession, data_dir: str, subscription: Sequence[str], pace: Pace = DRAIN) -> DataFrame:
-    """The subscribed topics of a stored log as a stream, from their earliest offsets."""
+def subscribe(
+    spark: SparkSession, data_dir: str, subscription: Sequence[str], pace: Pace = DRAIN, source: Source | None = None
+) -> DataFrame:
+    """The subscribed topics of ``source``, or else of the stored log, as a stream from their earliest offsets."""
+    if source is not None:
+        return source.stream(spark, subscription, pace)
     return stream_table(spark, data_dir, "topic_log", pace).where(is_subscribed(subscription))

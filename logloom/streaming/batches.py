@@ -6,9 +6,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from logloom.paths import SharedPath
-from logloom.plans.workspace import staging_scope
+from logloom.plans.sizing import is_small
+from logloom.plans.workspace import stage, staging_scope
 from logloom.sinks.tables import CHECKPOINT_FOLDER, BatchTable, write_batch
 from logloom.sources.pace import DRAIN, Pace
+from logloom.streaming.steps import StepPlans
 
 # The part of an output folder that a job may write before its stream starts.
 SETUP_FOLDER = "setup"
@@ -30,7 +32,9 @@ class MicroBatch:
     cached: list[DataFrame] = field(default_factory=list)
 
     def cache(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once for all outputs of this batch. Lineage is kept, so lost blocks are rebuilt."""
+        """Compute ``rows`` once for all outputs of this batch: in the shared folder, or in memory if they are few."""
+        if not is_small(rows):
+            return stage(rows)
         self.cached.append(rows.persist())
         # The outputs are written side by side, and would otherwise race to compute the same blocks.
         rows.write.format("noop").mode("append").save()
@@ -52,17 +56,15 @@ def run_batches(stream: DataFrame, handle: Handler, output: SharedPath, pace: Pa
         # Batch ids would start at 0 again, and the tables would take those batches for repeats.
         raise FileExistsError(f"{output} is not empty, and has no checkpoint to resume from")
 
+    plans = StepPlans(output / CHECKPOINT_FOLDER / "steps", pace)
+
     def run_one(rows: DataFrame, batch_id: int) -> None:
         # This is the query's own copy of the session, so the caller's settings stay as they are.
         for name, value in _BATCH_SETTINGS.items():
             rows.sparkSession.conf.set(name, value)
-        batch = MicroBatch(batch_id, rows)
         with staging_scope():
-            try:
-                write_batch(batch_id, handle(batch))
-            finally:
-                for cached in reversed(batch.cached):
-                    cached.unpersist()
+            for step_id, step_rows in plans.unfinished(batch_id, rows):
+                _run_step(MicroBatch(step_id, step_rows), handle)
 
     query = (
         stream.writeStream.foreachBatch(run_one)
@@ -74,3 +76,12 @@ def run_batches(stream: DataFrame, handle: Handler, output: SharedPath, pace: Pa
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _run_step(batch: MicroBatch, handle: Handler) -> None:
+    with staging_scope():
+        try:
+            write_batch(batch.id, handle(batch))
+        finally:
+            for cached in reversed(batch.cached):
+                cached.unpersist()

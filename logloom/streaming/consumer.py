@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from logloom.model import PARTITION
 from logloom.operators import number_sets
 from logloom.paths import SharedPath
+from logloom.plans.lookup import lookup
+from logloom.plans.workspace import stage
 from logloom.sinks.tables import UpsertTable
 from logloom.sources.pace import DRAIN, Pace
 from logloom.sources.tables import without_redeliveries
@@ -38,12 +40,17 @@ class Commits:
 
     def unhandled(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """The records among ``rows`` that no batch before this one has committed, each once."""
-        records, words = without_redeliveries(rows), self.table.unmerged_before(batch_id)
+        return without_redeliveries(self.without_handled(batch_id, rows))
+
+    def without_handled(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """The rows that no batch before this one has committed. Only the words that they fall into are merged."""
+        words, word = self.table.unmerged_before(batch_id), [*self._partition, "word_no"]
         if words is None:
-            return records
-        oldest_us = rows.agg(F.min(F.unix_micros("arrival_ts"))).first()[0]
-        recent = self._merge(words.where(F.col("arrival_us") >= F.lit(oldest_us)))
-        return number_sets.absent_from(records, recent, self._partition, "log_offset")
+            return rows
+        touched = stage(self.of(rows).groupBy(*word).agg(F.min("arrival_us").alias("arrival_us")))
+        recent = words.where(F.col("arrival_us") >= F.lit(touched.agg(F.min("arrival_us")).first()[0]))
+        needed = self._merge(lookup(recent, touched.select(*word), word, "left_semi", spread_by="word_no"))
+        return number_sets.absent_from(rows, needed, self._partition, "log_offset")
 
     def committed_offsets(self) -> DataFrame:
         """Each partition's committed_offset: one past the highest offset handled."""

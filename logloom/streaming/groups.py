@@ -1,46 +1,118 @@
-"""Many consumer groups served by one pass over the log, each from its own start offsets."""
+"""Many consumer groups served by one pass over the log, on the partitions that they hold at each start."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.model import GROUP_PARTITION
-from logloom.operators.bookkeeping import trace_of
+from logloom.model import GROUP_PARTITION, PARTITION
+from logloom.operators import spans
+from logloom.operators.bookkeeping import overlay_commits
 from logloom.operators.seeking import from_starts, reachable, seek
 from logloom.paths import SharedPath
-from logloom.sinks.tables import BatchTable, UpsertTable
+from logloom.plans.lookup import scan_filter
+from logloom.plans.workspace import stage, staging_scope
+from logloom.sinks.bookkeeping import OffsetCommits, TraceLines
+from logloom.sinks.tables import BatchTable, SnapshotTable, write_batch
 from logloom.sources.pace import Pace
-from logloom.streaming.batches import SETUP_FOLDER, MicroBatch, Outputs
-from logloom.streaming.consumer import consume
+from logloom.sources.tables import read_table, stream_table, without_redeliveries
+from logloom.streaming.batches import SETUP_FOLDER, MicroBatch, Outputs, run_batches
+from logloom.streaming.consumer import Commits
+from logloom.streaming.keyed_state import HighWaterMarks
 
 
 class GroupConsumer:
-    """The tables ``records``, ``trace`` and ``group_commits`` of all groups that read one stream."""
+    """The tables ``records``, ``trace_lines``, ``offset_commits`` and ``group_commits`` of all groups on one stream.
+
+    A batch of records is stored first, and everything else follows from what was stored. So whatever a crash cuts
+    off can be completed without the log. The trace is also kept as packed sets, by which a restart skips exactly the
+    records that a group has saved.
+    """
 
     def __init__(self, output: SharedPath):
         self._output = output
-        self._starts = BatchTable(output / SETUP_FOLDER / "starts")
+        self._held = SnapshotTable(output / SETUP_FOLDER / "held")
+        self._saved = Commits(output, GROUP_PARTITION)
         self.records = BatchTable(output / "records")
-        self.trace = BatchTable(output / "trace")
-        self.group_commits = UpsertTable(
-            output / "group_commits",
-            lambda rows: rows.groupBy(*GROUP_PARTITION).agg(F.max("committed_offset").alias("committed_offset")),
-        )
+        self.trace = TraceLines(output)
+        self.commits = OffsetCommits(output)
+        self.group_commits = HighWaterMarks(output / "group_commits", GROUP_PARTITION, "committed_offset")
 
-    def run(self, log: DataFrame, starts: DataFrame, pace: Pace, *, traced: bool) -> None:
-        """Consume the stream ``log`` from ``starts``, which have one start_offset per group and partition.
+    def run(self, data_dir: str, held: DataFrame, pace: Pace) -> None:
+        """Consume the log in ``data_dir`` on the ``held`` partitions, each from its start_offset.
 
-        The starts are stored by the first run and used again by any later one, whatever has happened to
-        the tables they came from. They are committed too, so the commit table covers idle partitions.
+        A partition that an earlier run held too keeps the start that it had then. One that is new to its group first
+        catches up from the stored log, which the stream has passed already. One that is no longer held is left alone.
         """
-        self._starts.write(0, starts)
-        starts = self._starts.read()
-
-        def handle(batch: MicroBatch) -> Outputs:
-            read = from_starts(batch.rows, starts)
-            commits = read.select(*GROUP_PARTITION, (F.col("log_offset") + 1).alias("committed_offset"))
-            if batch.id == 0:
-                commits = commits.union(starts.select(*GROUP_PARTITION, "start_offset"))
-            trace = {self.trace: trace_of(read)} if traced else {}
-            return {self.records: read, **trace, self.group_commits: commits}
-
-        consume(log.where(reachable(starts)), handle, self._output, pace, seek=lambda rows: seek(rows, starts))
+        spark, run_no = self._output.spark, self._held.next_batch_id()
+        before = self._held.before(run_no)
+        with staging_scope():
+            self._complete()
+            if before is not None:
+                held = stage(self._continued(held, before))
+                gained = stage(held.subtract(before))
+                if not gained.isEmpty():
+                    self._save(self._deal(read_table(spark, data_dir, "topic_log").where(self._wanted(gained)), gained))
+            self._held.write(run_no, held)
+        held = self._held.read()
+        log = stream_table(spark, data_dir, "topic_log", pace).where(self._wanted(held))
+        run_batches(log, lambda batch: self._handle(batch, held), self._output, pace)
+
+    def next_offsets(self) -> DataFrame:
+        """Each group's committed_offset per partition. One that has had no records yet stands at its start."""
+        starts = self._held.read().select(*GROUP_PARTITION, F.col("start_offset").alias("committed_offset"))
+        return overlay_commits(starts, self.group_commits.read())
+
+    def _continued(self, held: DataFrame, before: DataFrame) -> DataFrame:
+        on = list(GROUP_PARTITION)
+        return before.join(held, on, "left_semi").unionByName(held.join(before, on, "left_anti"))
+
+    def _wanted(self, held: DataFrame) -> Column:
+        return reachable(held)
+
+    def _deal(self, rows: DataFrame, held: DataFrame) -> DataFrame:
+        """One row per record and group that is to save it."""
+        return from_starts(without_redeliveries(seek(rows, held)), held)
+
+    def _handle(self, batch: MicroBatch, held: DataFrame) -> Outputs:
+        self._save(self._deal(batch.rows, held))
+        return {}
+
+    def _save(self, dealt: DataFrame) -> None:
+        batch_id = self.records.next_batch_id()
+        self.records.write(batch_id, self._saved.without_handled(batch_id, dealt))
+        self._complete()
+
+    def _complete(self) -> None:
+        batch_id = self.records.next_batch_id() - 1
+        if batch_id >= 0:
+            write_batch(batch_id, self._bookkeeping(self.records.read_batch(batch_id)))
+
+    def _bookkeeping(self, saved: DataFrame) -> Outputs:
+        commits = saved.groupBy(*GROUP_PARTITION).agg((F.max("log_offset") + 1).alias("committed_offset"))
+        packed = self._saved.of(saved)
+        return {self.trace: saved, self.commits: commits, self.group_commits: commits, self._saved.table: packed}
+
+
+class RebalancingConsumer(GroupConsumer):
+    """Takes ``held`` to be the spans of a history of assignments, and saves each record in the span that gets it."""
+
+    def __init__(self, output: SharedPath):
+        super().__init__(output)
+        self._clocks = HighWaterMarks(output / "partition_clocks", PARTITION, "arrival_ts")
+        self.span_commits = HighWaterMarks(output / "span_commits", spans.SPAN, "committed_offset")
+
+    def _continued(self, held: DataFrame, before: DataFrame) -> DataFrame:
+        return held
+
+    def _wanted(self, held: DataFrame) -> Column:
+        return scan_filter(held, "topic")
+
+    def _deal(self, rows: DataFrame, held: DataFrame) -> DataFrame:
+        return spans.deal_records(rows, held)
+
+    def _handle(self, batch: MicroBatch, held: DataFrame) -> Outputs:
+        self._save(spans.deal_records(batch.rows, held, self._clocks.before(batch.id)))
+        return {self._clocks: batch.rows.select(*PARTITION, "arrival_ts")}
+
+    def _bookkeeping(self, saved: DataFrame) -> Outputs:
+        commits = saved.groupBy(*spans.SPAN).agg((F.max("log_offset") + 1).alias("committed_offset"))
+        return {**super()._bookkeeping(saved), self.commits: commits, self.span_commits: commits}

@@ -58,6 +58,12 @@ class HeldEvents(UpsertTable):
         """What to store for events with a column ``was_held``, given which of them are held from now on."""
         return events.where(F.col("was_held") != stays).select(*columns, F.when(stays, 1).otherwise(-1).alias("change"))
 
+    @staticmethod
+    def replacing(held: DataFrame | None, staying: DataFrame) -> DataFrame:
+        """What to store so that the events ``staying`` take the place of the ``held`` ones that a batch has read."""
+        entering = staying.withColumn("change", F.lit(1))
+        return entering if held is None else entering.union(held.select(*staying.columns, F.lit(-1)))
+
     @staticmethod
     def _cancel_pairs(changes: DataFrame) -> DataFrame:
         event = [name for name in changes.columns if name != "change"]

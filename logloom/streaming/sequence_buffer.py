@@ -18,7 +18,10 @@ class SequenceBuffer:
 
     Events gain an epoch and, when released, released_ts. Without ``restarts`` the epoch is always 1 and a
     repeated 0 is a duplicate. With them every 0 opens a new epoch, and events that still wait in a closed
-    one, whose gaps can never be filled, move to the table ``abandoned`` with their writer's next batch.
+    one, whose gaps can never be filled, move to the table ``abandoned`` when their writer next advances.
+
+    A writer's waiting events are read only in a batch that brings the number it awaits. Until then new ones are
+    just added, so a number may wait twice; the copy from the earlier batch wins whenever they are read.
     """
 
     def __init__(self, output: SharedPath, writer: Sequence[str], *, restarts: bool):
@@ -34,16 +37,18 @@ class SequenceBuffer:
         epoch, cursor_epoch = F.col("epoch"), F.coalesce("cursor.epoch", F.lit(0))
         awaited = F.when(epoch == cursor_epoch, F.col("cursor.awaited_seq")).otherwise(0)
 
-        pool = self._pool(batch, events).where(F.col("seq_no") >= awaited)
-        firsts = sequences.first_arrivals(pool, lane, came_earlier=F.col("was_held"))
+        arrivals, held = self._pool(batch, events)
+        pool = (arrivals if held is None else arrivals.unionByName(held)).where(F.col("seq_no") >= awaited)
+        firsts = sequences.first_arrivals(pool, lane, "batch_id")
         settled = batch.cache(sequences.with_release(firsts, lane, awaited))
 
         is_stuck, is_open = F.isnull("released_at"), epoch >= cursor_epoch
         released = settled.where(~is_stuck)
         next_cursor = F.struct(epoch, (F.col("seq_no") + 1).alias("awaited_seq"))
+        staying = settled.where(is_stuck & is_open).select(*columns, "batch_id")
         outputs = {
             self.released: released.select(*columns, F.col("released_at").alias("released_ts")),
-            self.waiting: HeldEvents.changes(settled, columns, stays=is_stuck & is_open),
+            self.waiting: HeldEvents.replacing(held, staying),
             self._cursors: released.select(*self._writer, next_cursor.alias("cursor")),
         }
         if self._restarts:
@@ -52,20 +57,23 @@ class SequenceBuffer:
 
     def standby(self) -> DataFrame:
         """The waiting events, each with awaited_seq, the number that its writer has to send next."""
-        waiting = self._with_cursor(self.waiting.read(), self._cursors.read())
+        firsts = sequences.first_arrivals(self.waiting.read(), [*self._writer, "epoch"], "batch_id")
+        waiting = self._with_cursor(firsts.drop("batch_id"), self._cursors.read())
         return waiting.withColumn("awaited_seq", F.coalesce("cursor.awaited_seq", F.lit(0))).drop("cursor")
 
-    def _pool(self, batch: MicroBatch, events: DataFrame) -> DataFrame:
-        """The batch's events and those of the same writers that wait, each with its epoch and its writer's cursor."""
-        writers = touched_keys(batch, events, self._writer)
-        cursors, waiting = self._cursors.of(batch, writers), self.waiting.of(batch, writers)
-        arrivals = self._with_cursor(events, cursors).withColumn("was_held", F.lit(False))
+    def _pool(self, batch: MicroBatch, events: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The batch's events, and the waiting ones of the writers that advance, with epoch, batch_id and cursor."""
+        cursors = self._cursors.of(batch, touched_keys(batch, events, self._writer))
+        arrivals = self._with_cursor(events, cursors).withColumn("batch_id", F.lit(batch.id).cast("bigint"))
+        seq_no, awaited = F.col("seq_no"), F.coalesce("cursor.awaited_seq", F.lit(0))
+        advancing = arrivals.where((seq_no == awaited) | (seq_no == 0) & F.lit(self._restarts))
+        waiting = self.waiting.of(batch, touched_keys(batch, advancing, self._writer))
         if self._restarts:
             # A 0 is released at once, so the cursor's epoch is the number of zeros that the writer has sent.
             arrivals = sequences.with_epoch(arrivals, self._writer, F.coalesce("cursor.epoch", F.lit(0)))
         else:
             arrivals = arrivals.withColumn("epoch", F.lit(1).cast("bigint"))
-        return arrivals if waiting is None else arrivals.unionByName(self._with_cursor(waiting, cursors))
+        return arrivals, None if waiting is None else self._with_cursor(waiting.drop("was_held"), cursors)
 
     def _with_cursor(self, events: DataFrame, cursors: DataFrame | None) -> DataFrame:
         if cursors is None:

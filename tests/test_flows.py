@@ -118,7 +118,7 @@ def test_an_upgrade_keeps_the_rest_of_each_record_and_a_second_one_changes_no_by
     kept = ("record_key", "event_ts", "headers")
     for copy in rows_of(spark.read.parquet(f"{output}/topic_log.parquet")):
         assert models.only(copy, *kept) == models.only(source.pop((copy["partition_no"], copy["source_offset"])), *kept)
-    for refused in rows_of(spark.read.parquet(f"{output}/quarantine")):
+    for refused in rows_of(spark.read.parquet(f"{output}/quarantine/batch=0")):
         assert refused == {**source.pop((refused["partition_no"], refused["log_offset"])), "status": refused["status"]}
     assert not source
 
@@ -144,7 +144,7 @@ def test_a_replay_takes_start_offsets_from_the_caller_and_traces_what_it_read(sp
     offsets = sorted(r["log_offset"] for r in models.records(odd, "site-input") if r["partition_no"] == 0)
     offsets = [offset for offset in offsets if offset >= 7]
     assert [row.log_offset for row in read.collect()] == offsets
-    trace = spark.read.parquet(f"{output}/trace").collect()
+    trace = spark.read.parquet(f"{output}/trace_lines.parquet").collect()
     assert sorted(row.line_text for row in trace) == sorted(f"site-input[0]@{offset}" for offset in offsets)
 
 
@@ -153,8 +153,10 @@ def test_a_second_registration_on_the_merged_catalogue_creates_nothing(spark, od
     merged, original = (read_table(spark, folder, "schema_versions") for folder in (output, odd.path))
     assert original.exceptAll(merged).isEmpty()
     assert merged.count() == original.count() + first.where("outcome = 'created'").count()
-    second = registry.register_schemas(spark, odd.path, catalogue_dir=output)
-    assert sorted(second.collect()) == sorted(first.replace("created", "existing", "outcome").collect())
+    for folder in ("catalogue_dir", "output_dir"):
+        second = registry.register_schemas(spark, odd.path, **{folder: output})
+        assert sorted(second.collect()) == sorted(first.replace("created", "existing", "outcome").collect())
+    assert read_table(spark, output, "schema_versions").count() == merged.count()
 
 
 def test_a_subject_with_more_proposals_than_one_pass_holds_is_decided_exactly(spark, odd):
@@ -176,7 +178,7 @@ message Order {
 }
 message Buyer { string name = 1; bool known = 2; }
 """
-PROTO_FIELDS = "1:id:int64 2:tags:repeated string 7:buyer:message<1:name:string,2:known:bool>"
+PROTO_FIELDS = "1:id:int64 2:tags:repeated<string> 7:buyer:message<1:name:string,2:known:bool>"
 
 
 @pytest.mark.parametrize(
@@ -184,11 +186,13 @@ PROTO_FIELDS = "1:id:int64 2:tags:repeated string 7:buyer:message<1:name:string,
     [
         ("PROTOBUF", PROTO_TEXT, ("differs", "shop.v2.Order", PROTO_FIELDS)),
         ("PROTOBUF", PROTO_TEXT[:150], ("unreadable", None, None)),
-        ("PROTOBUF", "message Note { string text = 1; }", ("matches", "Note", "1:text:string")),
-        ("JSON_SCHEMA", json.dumps({"title": "Note", "properties": {}}), ("differs", "Note", "")),
+        ("PROTOBUF", 'syntax = "proto3"; message Note { string text = 1; }', ("matches", "Note", "1:text:string")),
+        ("PROTOBUF", "message Note { string text = 1; }", ("unreadable", None, None)),
+        ("JSON_SCHEMA", json.dumps({"type": "object", "title": "Note", "properties": {}}), ("differs", "Note", "")),
+        ("JSON_SCHEMA", json.dumps({"title": "Note", "properties": {}}), ("unreadable", None, None)),
         ("XML", "<note/>", ("unreadable", None, None)),
     ],
-    ids=["sibling type", "cut short", "no package", "no properties", "unknown format"],
+    ids=["sibling type", "cut short", "no package", "no syntax", "no properties", "no type", "unknown format"],
 )
 def test_fields_are_read_from_schema_texts(spark, data, schema_format, text, expected):
     claimed = {"request_id": 1, "record_name": "Note", "field_list": field_list(wire.NOTE)}

@@ -1,15 +1,19 @@
 """Subscriptions, plain files, pushed filters and broker options. All hosts and secrets are made up for the tests."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from logloom.jobs.consume.forwarding import relay_secured_topic
 from logloom.operators.seeking import reachable
 from logloom.paths import SharedPath
 from logloom.sources.broker import Broker, MutualTls, SaslPlain, from_kafka_rows, to_kafka_rows
 from logloom.sources.files import read_trace_files, stream_request_files
-from logloom.sources.subscription import is_subscribed, subscription_options
+from logloom.sources.subscription import is_subscribed, subscribe, subscription_options
 from logloom.sources.tables import read_positions, read_records, read_table
 from logloom.streaming.producer import produce
 from tests.support.models import records
@@ -101,10 +105,54 @@ def test_a_record_keeps_its_content_and_event_time_through_broker_rows(spark, od
     assert sorted(received.drop(*changed).collect()) == sorted(sent.drop(*changed).collect())
 
 
-def test_a_relay_sends_each_subscribed_record_once(spark, odd, output, monkeypatch):
-    sent = []
-    monkeypatch.setattr(Broker, "send", lambda broker, rows, in_order: sent.extend(rows.collect()))
+@pytest.mark.parametrize("topics", [2, 5_000])
+def test_an_offset_bound_reaches_the_scan_with_ten_thousand_partitions(spark, odd, topics):
+    starts = spark.range(10_000).selectExpr(
+        f"concat('t', id % {topics}) AS topic", "int(id) AS partition_no", "id + 700 AS start_offset"
+    )
+    log = read_table(spark, odd.path, "topic_log").where(reachable(starts))
+    plan = spark._jvm.PythonSQLUtils.explainString(log._jdf.queryExecution(), "formatted")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(log_offset,700\)", plan)
+
+
+class StandInConnector:
+    """Takes the place of Spark's Kafka reader and writer, and records what they are given."""
+
+    def __init__(self, monkeypatch, incoming):
+        self.read_options, self.write_options, self.sent = {}, {}, []
+        reader = SimpleNamespace(load=lambda: incoming)
+        self._replace(monkeypatch, DataStreamReader, self.read_options, lambda _: reader)
+        self._replace(monkeypatch, DataFrameWriter, self.write_options, self._writer)
+
+    def _writer(self, real):
+        rows = real._df.withColumn("task", F.spark_partition_id())
+        return SimpleNamespace(mode=lambda _: SimpleNamespace(save=lambda: self.sent.extend(rows.collect())))
+
+    @staticmethod
+    def _replace(monkeypatch, builder, seen, finish):
+        def choose_format(real, name, choose=builder.format):
+            stand_in = SimpleNamespace(options=lambda **options: seen.update(options) or finish(real))
+            return stand_in if name == "kafka" else choose(real, name)
+
+        monkeypatch.setattr(builder, "format", choose_format)
+
+
+def test_a_relay_sends_each_record_once_and_each_key_in_order(spark, odd, output, monkeypatch):
+    stored = to_kafka_rows(subscribe(spark, odd.path, ["site-input"]))
+    incoming = stored.selectExpr("*", "source_offset AS offset", "timestamp_micros(source_offset) AS timestamp")
+    connector = StandInConnector(monkeypatch, incoming)
+    source = Broker("east.example:9093", MutualTls("made-up authority", "made-up certificate", "made-up key"))
+    target = Broker("west.example:9092", SaslPlain("writer", "made-up secret"))
     for _ in range(2):
-        target = Broker("broker.example:9092")
-        relayed = relay_secured_topic(spark, odd.path, output, subscription=["notes"], target=target)
-    assert len(sent) == relayed.count() == len(records(odd, "notes"))
+        relayed = relay_secured_topic(spark, "", output, subscription=["site-input"], source=source, target=target)
+
+    assert len(connector.sent) == relayed.count() == len(records(odd, "site-input"))
+    assert connector.read_options.items() >= source.read_options(["site-input"]).items()
+    assert connector.write_options == target.write_options()
+    for lane in {(row.partition, row.key) for row in connector.sent if row.key is not None}:
+        sent = [(row.task, row.source_offset) for row in connector.sent if (row.partition, row.key) == lane]
+        assert sent == sorted(sent) and len(dict(sent)) == 1
+
+    secrets = spark._jvm.PythonUtils.toScalaMap(source.security.options() | target.security.options())
+    shown = spark._jsparkSession.sessionState().conf().redactOptions(secrets).toString()
+    assert "made-up key" not in shown and "made-up secret" not in shown and "made-up authority" in shown
