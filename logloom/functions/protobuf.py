@@ -1,7 +1,7 @@
 """Proto3 payloads, without Spark's optional Protobuf package.
 
 Encoding is a built-in expression. Decoding is a loop of unknown length, which expressions do badly,
-so it hands Arrow batches of payloads to the Protobuf runtime. No other Python runs in tasks.
+so it hands Arrow batches of payloads to the Protobuf runtime.
 """
 
 import json
@@ -57,6 +57,20 @@ def spark_type(message_type: MessageType) -> T.StructType:
     )
 
 
+def derive_type(struct: T.StructType) -> MessageType:
+    """The message type with the fields of a struct, numbered from 1."""
+    scalars = {kind: name for name, (kind, _) in _SCALARS.items()}
+
+    def field_type(kind: T.DataType) -> "str | MessageType":
+        if isinstance(kind, T.StructType):
+            return derive_type(kind)
+        if kind not in scalars:
+            raise TypeError(f"{kind.simpleString()} cannot be written as a Protobuf field")
+        return scalars[kind]
+
+    return tuple(Field(number, field.name, field_type(field.dataType)) for number, field in enumerate(struct, 1))
+
+
 def encode(message: str, message_type: MessageType) -> Column:
     """A struct, given as column name or SQL text, as a payload.
 
@@ -95,11 +109,11 @@ def decode(payload: Column, message_type: MessageType) -> Column:
     Absent scalars read as '', 0 or false and an absent nested message as null. Unknown fields are skipped.
     """
     result_type = spark_type(message_type)
-    arrow_type = to_arrow_type(result_type)
+    arrow_type, parsers = to_arrow_type(result_type), _Parsers()
 
     @F.arrow_udf(result_type)
     def decode_protobuf(payloads: pa.Array) -> pa.Array:
-        return pa.array(list(map(_parser(message_type), payloads.to_pylist())), arrow_type)
+        return pa.array(list(map(parsers[message_type], payloads.to_pylist())), arrow_type)
 
     # Keeps the optimizer from decoding twice, once for a filter on the result and once for the result.
     return decode_protobuf.asNondeterministic()(payload)
@@ -110,11 +124,12 @@ def to_document(payload: Column, field_list: Column) -> Column:
 
     An absent nested message is left out. JSON has no NaN or infinity, so these are written as strings.
     """
+    known = _Parsers()
 
     @F.arrow_udf("string")
     def protobuf_document(payloads: pa.Array, field_lists: pa.Array) -> pa.Array:
         schemas = field_lists.fill_null("null").dictionary_encode()
-        parsers = [_parser(_declared_type(json.loads(text))) for text in schemas.dictionary.to_pylist()]
+        parsers = [known[_declared_type(json.loads(text))] for text in schemas.dictionary.to_pylist()]
         messages = (parsers[schema](data) for schema, data in zip(schemas.indices.to_pylist(), payloads.to_pylist()))
         to_text = json.JSONEncoder(ensure_ascii=False, separators=(",", ":")).encode
         return pa.array([None if message is None else to_text(_for_json(message)) for message in messages], pa.string())
@@ -144,6 +159,13 @@ def _declared_type(entries: list | None, may_nest: bool = True) -> MessageType |
     return tuple(fields) if is_distinct else None
 
 
+class _Parsers(dict):
+    """Parsers by message type. Each task gets its own copy, and builds a parser once for all its batches."""
+
+    def __missing__(self, message_type: MessageType | None) -> Callable[[bytes | None], dict | None]:
+        return self.setdefault(message_type, _parser(message_type))
+
+
 def _parser(message_type: MessageType | None) -> Callable[[bytes | None], dict | None]:
     """A function from a payload to the values of its fields, or to None. Nothing decodes without a type."""
     try:

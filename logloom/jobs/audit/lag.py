@@ -1,4 +1,7 @@
-"""Jobs on how far consumer groups are behind the log."""
+"""Jobs on how far consumer groups are behind the log.
+
+``bookkeeping_dir`` names another folder than the data's for offset_commits, such as a consumer's output.
+"""
 
 from collections.abc import Sequence
 
@@ -8,18 +11,57 @@ from pyspark.sql import functions as F
 from logloom.functions.times import SECOND_US, micros_between
 from logloom.model import GROUP_PARTITION, PARTITION, POSITION
 from logloom.operators import bookkeeping
+from logloom.operators.intervals import join_ranges
 from logloom.operators.seeking import records_from
 from logloom.plans import running
-from logloom.plans.lookup import lookup
+from logloom.plans.lookup import lookup, scan_filter
 from logloom.plans.workspace import stage
 from logloom.sources.tables import read_positions, read_table
 
 
-def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def commit_latency(spark: SparkSession, data_dir: str, *, bookkeeping_dir: str | None = None) -> DataFrame:
+    """Measure, per group and partition, how long records wait from their arrival until the first commit passes them.
+
+    Later repeats and rewinds change no wait, and a commit that seems to come before the arrival counts as 0. The
+    median and the 99th percentile are exact. ``uncovered`` counts the records that no commit has passed.
+    """
+    commits = read_table(spark, bookkeeping_dir or data_dir, "offset_commits")
+    records = stage(read_positions(spark, data_dir, "arrival_ts").where(scan_filter(commits, "topic")))
+    passing = commits.withColumnRenamed("committed_offset", "high").where(F.col("high") > 0)
+    advances = running.scan(passing, GROUP_PARTITION, ["commit_id"], low=running.greatest("high", inclusive=False))
+    advances = stage(advances.where("low IS NULL OR low < high").drop("commit_id"))
+
+    wait_us = F.greatest(F.unix_micros("commit_ts") - F.unix_micros("arrival_ts"), F.lit(0)).alias("wait_us")
+    waits = running.scan(
+        join_ranges(records, "log_offset", advances, PARTITION).groupBy(*GROUP_PARTITION, wait_us).count(),
+        GROUP_PARTITION,
+        ["wait_us"],
+        within=running.total("count"),
+        beyond=running.total("count", backward=True, inclusive=False),
+    )
+
+    def percentile(percent: int) -> Column:
+        return F.min(F.when(F.col("within") * (100 - percent) >= F.col("beyond") * percent, F.col("wait_us")))
+
+    figures = {"median_wait_us": percentile(50), "p99_wait_us": percentile(99), "max_wait_us": F.max("wait_us")}
+    summary = waits.groupBy(*GROUP_PARTITION).agg(
+        F.sum("count").alias("covered"), *(figure.alias(name) for name, figure in figures.items())
+    )
+    return (
+        commits.select(*GROUP_PARTITION)
+        .distinct()
+        .join(summary, list(GROUP_PARTITION), "left")
+        .join(records.groupBy(*PARTITION).count(), list(PARTITION), "left")
+        .fillna(0, ["covered", "count"])
+        .select(*GROUP_PARTITION, "covered", (F.col("count") - F.col("covered")).alias("uncovered"), *figures)
+    )
+
+
+def consumer_lag(spark: SparkSession, data_dir: str, *, bookkeeping_dir: str | None = None) -> DataFrame:
     """Report how far each group is behind on each partition, in records that exist and in time of arrival."""
     assignments = bookkeeping.current_assignments(read_table(spark, data_dir, "assignment_changes"))
     members = assignments.select(*GROUP_PARTITION, F.when(F.col("is_held"), F.col("member_name")).alias("member_name"))
-    commits = bookkeeping.last_commits(read_table(spark, data_dir, "offset_commits"))
+    commits = bookkeeping.last_commits(read_table(spark, bookkeeping_dir or data_dir, "offset_commits"))
     marks = stage(members.join(commits, list(GROUP_PARTITION), "full"))
     log = read_table(spark, data_dir, "topic_log").select(*POSITION, "arrival_ts")
     ends = log.groupBy(*PARTITION).agg(

@@ -11,11 +11,13 @@ import re
 import zlib
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta, timezone
+from decimal import Decimal
 from operator import itemgetter
 
 from logloom.jobs.index import result_sql
 from tests.support import wire
 from tests.support.data import assert_same_rows, rows_of
+from tests.support.schema_texts import UPLOADS
 
 MODELS = {}
 
@@ -406,7 +408,7 @@ def relay_secured_topic(data, rows):
 def contact_documents(documents, rows):
     documents = {identifier: document for identifier, document in documents if isinstance(document, dict)}
     stored = {row["doc_id"]: wire.json_object(row["document"].encode()) for row in rows}
-    assert json.dumps(stored, sort_keys=True) == json.dumps(documents, sort_keys=True)
+    assert json.dumps(stored, sort_keys=True, default=repr) == json.dumps(documents, sort_keys=True, default=repr)
     for identifier, document in documents.items():
         name, age = wire.json_string(document.get("name")), wire.json_integer(document.get("age"))
         yield dict(doc_id=identifier, member_count=len(document), name=name, age=age)
@@ -682,7 +684,7 @@ def read_schema_text(schema_format, text):
         return f"{package.split()[1].rstrip(';')}.{opening.split()[1]}", fields
     schema = json.loads(text)
     if schema_format == "AVRO":
-        fields = [(place, field["name"], field["type"]) for place, field in enumerate(schema["fields"], 1)]
+        fields = [(place, field["name"], field["type"] or "any") for place, field in enumerate(schema["fields"], 1)]
         return f"{schema['namespace']}.{schema['name']}", fields
     properties = {"JSON_SCHEMA": schema}[schema_format]["properties"]
     return schema["title"], [(place, name, properties[name]["type"]) for place, name in enumerate(properties, 1)]
@@ -696,10 +698,84 @@ def extract_schema_fields(data, rows):
         except (ValueError, KeyError):
             yield dict(request_id=request["request_id"], status="unreadable", record_name=None, fields=None)
             continue
-        matches = request["field_list"] is not None and (name, fields) == (request["record_name"], fields_of(request))
-        yield dict(
-            request_id=request["request_id"],
-            status="matches" if matches else "differs",
-            record_name=name,
-            fields=" ".join(":".join(str(part) for part in field if part is not None) for field in fields),
-        )
+        yield compared_with_claims(request, name, fields)
+
+
+def compared_with_claims(request, name, fields):
+    matches = request["field_list"] is not None and (name, fields) == (request["record_name"], fields_of(request))
+    return dict(
+        request_id=request["request_id"],
+        status="matches" if matches else "differs",
+        record_name=name,
+        fields=" ".join(":".join(map(str, field)) for field in fields),
+    )
+
+
+@model
+def check_uploaded_schemas(data, rows):
+    """Texts that were worked out by hand must give just that. Of the others, every name must be in the text."""
+    worked_out = {(schema_format, text): declared for schema_format, text, declared in UPLOADS}
+    found = {row["request_id"]: row for row in rows}
+    for request in data["schema_uploads"]:
+        row, schema = found[request["request_id"]], (request["schema_format"], request["schema_text"])
+        if schema not in worked_out:
+            names = re.findall(r"\d+:(\w+):", row["fields"] or "", re.ASCII) if schema[0] == "PROTOBUF" else []
+            assert all(name in schema[1] for name in names)
+            yield row
+        elif worked_out[schema] is None:
+            yield dict(request_id=request["request_id"], status="unreadable", record_name=None, fields=None)
+        else:
+            yield compared_with_claims(request, *worked_out[schema])
+
+
+@model
+def infer_json_topic_schemas(data, rows):
+    kinds = {type(None): "nulls", bool: "booleans", Decimal: "other_numbers", str: "strings", list: "arrays"}
+
+    def walk(members, prefix=""):
+        for name, value in members.items():
+            path = f"{prefix}/{name.replace('~', '~0').replace('/', '~1')}"
+            if isinstance(value, dict):
+                yield from [(path, "objects"), *walk(value, path)]
+            else:
+                yield path, kinds.get(type(value), "other_numbers" if wire.json_integer(value) is None else "integers")
+
+    for topic in (row["topic"] for row in data["topic_settings"] if row["value_format"] in ("JSON", "STRING")):
+        parsed = (wire.json_object(record["record_value"]) for record in records(data, topic))
+        used, tallies = [members for members in parsed if members is not None], defaultdict(Counter)
+        for path, kind in (member for members in used for member in walk(members)):
+            tallies[path][kind] += 1
+        for path, tally in tallies.items():
+            seen = sorted(kind.removeprefix("other_")[:-1] for kind in tally if kind != "nulls") or ["null"]
+            yield dict(
+                {kind: tally[kind] for kind in (*kinds.values(), "integers", "objects")},
+                topic=topic,
+                member_path=path,
+                present=tally.total(),
+                inferred_type=seen[-1] if len(seen) == 1 or seen == ["integer", "number"] else "mixed",
+                is_required=tally.total() - tally["nulls"] == len(used),
+            )
+
+
+@model
+def register_and_produce_records(data, rows):
+    catalogue = data["schema_versions"]
+    highest_id = max((version["schema_id"] for version in catalogue), default=0)
+    profile = [(1, "name", "string"), (2, "favorite_number", "long"), (3, "favorite_color", "string")]
+    for column, topic, *schema in [
+        ("person", "people-proto", "PROTOBUF", "folk.v1.Person", wire.PERSON),
+        ("contact", "contacts-avro", "AVRO", "book.Contact", wire.CONTACT),
+        ("address", "addresses-avro", "AVRO", "book.Address", wire.ADDRESS),
+        ("profile", "profiles-avro", "AVRO", "club.Profile", profile),
+    ]:
+        equal = [v for v in catalogue if [v["schema_format"], v["record_name"], fields_of(v)] == schema]
+        own = versions(data, f"{topic}-value")
+        answer = next((dict(only(v, "version_no", "schema_id"), outcome="existing") for v in own if v in equal), None)
+        if answer is None:
+            highest_id += not equal
+            schema_id = min((version["schema_id"] for version in equal), default=highest_id)
+            answer = dict(version_no=own[-1]["version_no"] + 1 if own else 1, schema_id=schema_id, outcome="created")
+        encode, index = (wire.encode_avro, b"") if schema[0] == "AVRO" else (wire.encode_protobuf, b"\x00")
+        for message in messages(data, column):
+            value = wire.frame(answer["schema_id"], encode(message[column], schema[2]), index)
+            yield dict(answer, message_id=message["message_id"], topic=topic, value_hex=hex_of(value))

@@ -4,7 +4,9 @@ On inputs this small a job mostly waits for Spark's scheduler, so the selected c
 """
 
 import inspect
+import random
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 import pytest
 
@@ -62,16 +64,32 @@ class Scenarios:
         land(2)
         assert checked_rows(name, data, JOBS[name](self.large_spark, data.path, output, pace=Pace(files_per_batch=1)))
 
+    def shuffled_files_in_steps(self, name, scratch):
+        data, output = DataFolder(scratch / "data"), scratch / "output"
+        for table, rows in self.odd_rows.items():
+            shuffled = random.Random(0).sample(rows, len(rows))
+            data.add(table, shuffled[::2]).add(table, shuffled[1::2])
+        pace = replace(default_pace(name), bytes_per_step=STEP_BYTES.get(name, 4_000))
+        assert checked_rows(name, data, JOBS[name](self.spark, data.path, str(output), pace=pace))
+        assert (output / "checkpoint/steps/0/done-0").exists()
 
+
+def default_pace(name):
+    return inspect.signature(JOBS[name]).parameters["pace"].default
+
+
+# The jobs that read many topics get larger steps, so that every job takes about three.
+STEP_BYTES = {"republish_with_event_time": 25_000, "relay_secured_topic": 25_000, "consume_across_rebalances": 6_000}
 CATALOGUE_JOBS = (
     *("produce_person_records", "produce_multi_type_protobuf", "produce_avro_records", "repartition_stream_by_key"),
     *("register_schemas", "register_compatible_schemas", "schema_usage", "sink_configured_topics"),
-    *("transcode_json_to_avro", "upgrade_avro_records"),
+    *("transcode_json_to_avro", "upgrade_avro_records", "register_and_produce_records"),
 )
 CASES = [
     *((scenario, name) for scenario in ("given_tables", "odd_rows_with_large_plans", "empty_tables") for name in JOBS),
     *(("empty_catalogue", name) for name in CATALOGUE_JOBS),
-    *(("three_batches_and_a_restart", name) for name in STREAMING_JOBS),
+    *(("three_batches_and_a_restart", name) for name in STREAMING_JOBS if name != "consume_across_rebalances"),
+    *(("shuffled_files_in_steps", name) for name in STREAMING_JOBS if default_pace(name).bytes_per_step),
 ]
 
 

@@ -2,18 +2,25 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from logloom.functions.schema_texts import read_declaration
+from logloom.jobs.audit import lag, traces
 from logloom.jobs.consume import resuming, tables, typed
 from logloom.jobs.index import all_jobs
-from logloom.jobs.produce import text_records
+from logloom.jobs.produce import registering, text_records
 from logloom.messages import READING
 from logloom.paths import SharedPath
 from logloom.sinks.tables import BatchTable, SnapshotTable
 from logloom.sources.pace import Pace
+from logloom.sources.tables import read_table
 from logloom.streaming.consumer import Commits
+from logloom.streaming.keyed_state import HeldEvents
+from logloom.streaming.sequence_buffer import SequenceBuffer
 from tests.support.models import checked_rows, records
 from tests.support.odd_rows import at
 
@@ -22,6 +29,21 @@ def note(offset):
     return {"topic": "notes", "partition_no": 0, "log_offset": offset, "arrival_ts": at(offset % 1000)}
 
 
+@contextmanager
+def crashing_after(monkeypatch, table_name, fatal_batch_id):
+    """Expect the block to fail right after that batch of that table has become visible."""
+    publish = BatchTable.publish
+
+    def publish_and_crash(table, batch_id, draft):
+        publish(table, batch_id, draft)
+        if batch_id == fatal_batch_id and str(table.folder).endswith(table_name):
+            raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises((StreamingQueryException, OSError), match="power cut"):
+        patch.setattr(BatchTable, "publish", publish_and_crash)
+        yield
+
+
 @pytest.mark.parametrize(
     "name, last_table_written",
     [
@@ -37,15 +59,8 @@ def test_a_crash_between_the_writes_of_a_batch_is_mended(
 ):
     log = odd_rows["topic_log"]
     data.add("topic_log", log[: len(log) // 2]).add("topic_log", log[len(log) // 2 :])
-    job, publish = all_jobs()[name], BatchTable.publish
-
-    def publish_and_crash(table, batch_id, draft):
-        publish(table, batch_id, draft)
-        if batch_id == 1 and str(table.folder).endswith(last_table_written):
-            raise OSError("power cut")
-
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(BatchTable, "publish", publish_and_crash)
+    job = all_jobs()[name]
+    with crashing_after(monkeypatch, last_table_written, 1):
         job(spark, data.path, output, pace=Pace(files_per_batch=1))
     assert checked_rows(name, data, job(spark, data.path, output))
 
@@ -143,3 +158,112 @@ def test_recovery_moves_only_traced_partitions_and_is_idempotent(spark, odd, out
     assert current_commits() == expected != before
     resuming.recover_commits_after_crash(spark, odd.path, output)
     assert current_commits() == expected
+
+
+def assignment(change_id, partition_no, change_kind, seconds):
+    change = {"change_id": change_id, "change_kind": change_kind, "changed_ts": at(seconds)}
+    return {**note(0), **change, "partition_no": partition_no, "consumer_group": "g", "member_name": f"m{change_id}"}
+
+
+@pytest.mark.parametrize("name", ["consume_from_last_commit", "consume_from_saved_trace", "consume_across_rebalances"])
+def test_a_group_that_crashes_and_is_reassigned_resumes_from_its_own_trace(spark, data, output, monkeypatch, name):
+    def land(offsets):
+        data.add("topic_log", [{**note(offset), "partition_no": no} for offset in offsets for no in range(3)])
+
+    data.add("trace_lines", []).add("offset_commits", [])
+    data.add("assignment_changes", [assignment(0, 0, "assigned", 0), assignment(1, 2, "assigned", 0)])
+    land([0, 1, 2])
+    with crashing_after(monkeypatch, "records", 0):
+        all_jobs()[name](spark, data.path, output)
+    data.add("assignment_changes", [assignment(2, 0, "revoked", 3), assignment(3, 1, "assigned", 3)])
+    land([2, 3, 4])
+
+    saved = all_jobs()[name](spark, data.path, output).select("partition_no", "log_offset").collect()
+    assert sorted(saved) == [(no, offset) for no, count in enumerate([3, 5, 5]) for offset in range(count)]
+    audit = traces.processing_guarantee_audit(spark, data.path, bookkeeping_dir=output)
+    assert sorted(audit.select("saved_once", "verdict").collect()) == [(n, "exactly_once") for n in (3, 5, 5)]
+    positions = traces.saved_positions(spark, data.path, bookkeeping_dir=output)
+    assert dict(positions.select("partition_no", "last_saved").collect()) == {0: 2, 1: 4, 2: 4}
+    lags = lag.consumer_lag(spark, data.path, bookkeeping_dir=output)
+    assert dict(lags.select("partition_no", "lag_records").collect()) == {0: 2, 1: 0, 2: 0}
+    assert resuming.consume_from_saved_trace(spark, data.path, bookkeeping_dir=output).isEmpty()
+
+
+def test_a_crash_in_a_backlog_repeats_only_the_step_that_it_hit(spark, odd, output, monkeypatch):
+    name, steps, step = "consume_in_sequence_order", [], SequenceBuffer.step
+    with crashing_after(monkeypatch, "released", 2):
+        all_jobs()[name](spark, odd.path, output, pace=Pace(bytes_per_step=2_800))
+
+    def noting_step(buffer, batch, events):
+        steps.append(batch.id)
+        return step(buffer, batch, events)
+
+    monkeypatch.setattr(SequenceBuffer, "step", noting_step)
+    assert checked_rows(name, odd, all_jobs()[name](spark, odd.path, output))
+    assert steps[0] == 2
+
+
+def test_a_blocked_writers_events_are_read_only_when_its_gap_closes(spark, data, output, monkeypatch):
+    for batch_no, numbers in enumerate([[0, 2, 3], [4, 2], [6], [1]]):
+        events = [{**note(10 * batch_no + seq_no), "producer_id": 1, "seq_no": seq_no} for seq_no in numbers]
+        data.add("sequenced_events", events)
+    loaded, load = [], HeldEvents.of
+
+    def counting_load(table, batch, writers):
+        held = load(table, batch, writers)
+        loaded.append(held and held.count())
+        return held
+
+    monkeypatch.setattr(HeldEvents, "of", counting_load)
+    waiting = all_jobs()["sequence_standby_stream"](spark, data.path, output, pace=Pace(files_per_batch=1))
+    assert loaded == [None, 0, 0, 5] and waiting.select("seq_no", "awaited_seq").collect() == [(6, 5)]
+    released = spark.read.parquet(f"{output}/released").select("seq_no", "log_offset").collect()
+    assert sorted(released) == [(0, 0), (1, 31), (2, 2), (3, 3), (4, 14)]
+
+
+def test_a_replay_folder_refuses_other_start_offsets(spark, data, output):
+    data.add("topic_log", [note(offset) for offset in range(5)])
+
+    def replay(start):
+        starts = [("g", "notes", 0, start)]
+        return resuming.consume_from_explicit_offsets(spark, data.path, output, start_offsets=starts)
+
+    assert replay(3).count() == replay(3).count() == 2
+    with pytest.raises(FileExistsError, match="other start offsets"):
+        replay(0)
+
+
+@pytest.mark.parametrize(
+    "name, last_table_written",
+    [
+        ("register_schemas", "created_versions"),
+        ("register_compatible_schemas", "created_versions"),
+        ("transcode_json_to_avro", "topic_log.parquet"),
+        ("upgrade_avro_records", "deliveries"),
+    ],
+)
+def test_a_batch_job_that_crashed_between_its_writes_can_be_run_again(
+    spark, odd, output, monkeypatch, name, last_table_written
+):
+    with crashing_after(monkeypatch, last_table_written, 0):
+        all_jobs()[name](spark, odd.path, output)
+    assert checked_rows(name, odd, all_jobs()[name](spark, odd.path, output))
+
+
+def test_a_producer_fills_an_empty_catalogue_once_and_its_records_can_be_read_back(spark, odd_rows, data, output):
+    data.add("outbox", odd_rows["outbox"]).add("schema_versions", [])
+    documents, sent = [], []
+    hooks = {
+        "forward": lambda rows, batch_id: documents.extend(rows.collect()),
+        "target": SimpleNamespace(send=lambda rows: sent.extend(rows.collect())),
+    }
+    first = registering.register_and_produce_records(spark, data.path, output, **hooks).collect()
+    second = registering.register_and_produce_records(spark, data.path, output, **hooks).collect()
+    assert sorted(first) == sorted(second) and len(documents) == len(sent) == len(first)
+
+    versions = read_table(spark, output, "schema_versions").collect()
+    assert sorted((version.schema_id, version.version_no) for version in versions) == [(n, 1) for n in (1, 2, 3, 4)]
+    for version in versions:
+        assert read_declaration(version.schema_format, version.schema_text) == (version.record_name, version.field_list)
+    elsewhere = registering.register_and_produce_records(spark, data.path, catalogue_dir=output)
+    assert elsewhere.select("outcome").distinct().collect() == [("existing",)]
