@@ -22,7 +22,7 @@ UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][\w.-]+|\.(txt|md|rst|html|lesser|lib))?$"
 # A notice holds one of these. The templates do, too.
-_CUES = (b"licen", b"copyright", b"rights", b"public domain")
+_CUES = (b"licen", b"copyright", b"rights", b"public domain", b"released under")
 _WORD = re.compile(rb"[0-9]+(?:\.[0-9]+)*|[a-z\x80-\xff]+")
 # A notice ends where more than this many words in a row, such as a holder's name, fit no template.
 _MAX_GAP_WORDS = 6
