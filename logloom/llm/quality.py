@@ -35,8 +35,8 @@ LABELLERS: Mapping[str, Labeller] = {
     "symbols": lambda s: vote(good=s.shares["symbol"] + s.shares["outcry"] < 0.02, bad=s.shares["symbol"] > 0.06),
     "outcries": lambda s: vote(bad=s.shares["outcry"] > 0.06),
     "capitals": lambda s: vote(bad=s.shares["upper"] > 0.3),
-    "letters": lambda s: vote(
-        good=_non_letters(s) < 0.07, bad=(_non_letters(s) > 0.2) | (s.shares["lower"] + s.shares["upper"] == 0)
+    "non_letters": lambda s: vote(
+        good=_marks(s) + s.shares["digit"] < 0.07, bad=(_marks(s) > 0.2) | (s.shares["digit"] > 0.45)
     ),
     "function_words": lambda s: vote(
         good=(s.shares["function_word"] > 0.1) & (s.shares["repeated_phrase"] < 0.3),
@@ -125,8 +125,8 @@ def _fit_scorer(features: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, flo
     return weights[1:], float(weights[0]) + _INITIAL_BIAS
 
 
-def _non_letters(signals: Signals) -> np.ndarray:
-    return sum(signals.shares[kind] for kind in ("digit", "stop", "outcry", "punctuation", "symbol"))
+def _marks(signals: Signals) -> np.ndarray:
+    return sum(signals.shares[kind] for kind in ("stop", "outcry", "punctuation", "symbol"))
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
