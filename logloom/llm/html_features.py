@@ -3,6 +3,7 @@
 import re
 from bisect import bisect
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from logloom.llm.crf import Chain
@@ -18,7 +19,7 @@ _HINT_WORDS = {
     "frame": "banner bottom colophon contentinfo copyright foot footer header legal masthead",
     "side": "aside complementary more popular rail recommended related side sidebar trending widget widgets",
     "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice overlay paywall popup",
-    "advert": "ad ads adsbygoogle advert advertisement advertising promo sponsor sponsored",
+    "advert": "ad adbox ads adsbygoogle adsense adslot adunit advert promo sponsor",
     "form": "form login newsletter search signup subscribe",
     "comments": "comment comments discussion feedback replies reply respond responses thread",
     "meta": "author byline meta share sharing social tags",
@@ -36,6 +37,10 @@ _CONTAINERS = frozenset("root body main article section div center td aside nav
 _ANCESTOR_TAGS = HEADINGS | {*_REGION_TAGS, *"p ul ol dl blockquote pre table figure".split()}
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Long words are telling even where they are run together with others.
+_LONG_HINT_WORD = re.compile("|".join(word for word in _HINTS if len(word) >= 6))
+# Names like these describe an element's topic or state, and not what it is.
+_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|tag|has|no|with|is)[-_]\S+")
 _BOILERPLATE_PHRASE = re.compile(
     r"©|rights reserved|cookie|privacy|terms of|subscribe|newsletter|sign (?:up|in)|log in|advertis|sponsored"
     r"|share (?:this|on)|read more|related|comments?\b|reply|\bsays:|\bwrote:|posted (?:by|on|in)"
@@ -44,11 +49,12 @@ _BOILERPLATE_PHRASE = re.compile(
 
 @dataclass(frozen=True)
 class _Context:
-    """What an element inherits. ``region`` is the nearest element that hints at being no content, if any."""
+    """What an element inherits: the nearest ``container`` of blocks, ``region`` of boilerplate and ``article``."""
 
     features: frozenset[str]
     container: Element
     region: Element | None
+    article: Element | None
     hint: str
 
 
@@ -68,8 +74,10 @@ def describe_page(page: Page) -> Chain:
         side = "after" if distance == 0 else side
         place = f"{side}{distance}" if distance else "core" if context.container is core else "below_core"
         kind = next((tag for tag in ("h1", "h2", "h3", "p", "ul", "table") if f"in:{tag}" in context.features), "other")
-        layout = [f"hint:{context.hint}", f"hint:{context.hint}/{kind}", f"place:{place}", f"place:{place}/{kind}"]
-        layout.append("marked" if context.region else f"unmarked/{place}")
+        hint = f"hint:{context.hint}/{context.article is not None}"
+        layout = [hint, f"{hint}/{kind}", f"place:{place}", f"place:{place}/{kind}"]
+        article = _article_relation(context.article, contexts[core].article)
+        layout += ["marked"] if context.region else [f"unmarked/{place}", article, f"{article}/{place}"]
         features.append([*sorted(context.features), *layout, *_text_features(block)])
         same_region = before is not None and before.region is context.region
         steps.append(2 if not same_region else 0 if before.container is context.container else 1)
@@ -77,6 +85,12 @@ def describe_page(page: Page) -> Chain:
     return Chain(features, steps)
 
 
+def _article_relation(own: Element | None, of_core: Element | None) -> str:
+    if of_core is None:
+        return "no_article"
+    return f"same_article:{own.tag}" if own is of_core else "other_article"
+
+
 def _text_features(block: Block) -> list[str]:
     words = block.text.count(" ") + 1
     features = [
@@ -94,44 +108,51 @@ def _prose(block: Block) -> float:
 
 
 def _contexts(page: Page) -> dict[Element, _Context]:
-    wrappers = _wrappers(page)
     root, *others = page.elements
-    contexts = {root: _Context(frozenset(), root, None, "none")}
+    headlines = _totals(page, ((element, 1) for element in others if element.tag == "h1"))
+    blocks = _totals(page, ((block.element, 1) for block in page.blocks))
+    prose = _totals(page, ((block.element, _prose(block)) for block in page.blocks if block.element.tag != "h1"))
+
+    contexts = {root: _Context(frozenset(), root, None, None, "none")}
     for element in others:
         above, hints = contexts[element.parent], _hints(element)
-        if element in wrappers:
+        # Some sites wrap the whole page in a form, or name a wrapper after the sidebar that it also holds.
+        may_wrap = element.tag == "form" and blocks[element] > 3 or element.tag != "header" and headlines[element]
+        if may_wrap and prose[element] > prose[root] / 2:
             hints &= {"content"}
         marks = hints - {"content"}
+        is_content = hints == {"content"} and not above.region
         own = {f"under:{hint}" for hint in hints}
         if element.tag in _ANCESTOR_TAGS and _REGION_TAGS.get(element.tag, "content") in {"content", *hints}:
             own.add(f"in:{element.tag}")
         contexts[element] = _Context(
             above.features | own,
-            element if element.tag in _CONTAINERS else above.container,
+            element if element.tag in _CONTAINERS and (hints or blocks[element] > 1) else above.container,
             element if marks else above.region,
-            min(marks) if marks else "content" if hints and not above.region else above.hint,
+            element if is_content and "in:article" not in above.features else above.article,
+            min(marks) if marks else "content" if is_content else above.hint,
         )
     return contexts
 
 
 def _hints(element: Element) -> set[str]:
     hints = {_REGION_TAGS[element.tag]} if element.tag in _REGION_TAGS else set()
-    if element.attributes and element.tag not in ("html", "body", "main"):
-        names = " ".join(element.attributes.get(name) or "" for name in ("class", "id", "role"))
-        hints.update(_HINTS[word] for word in map(str.lower, _NAME_WORD.findall(names)) if word in _HINTS)
+    names = " ".join(filter(None, map(element.attributes.get, ("class", "id", "role"))))
+    if names and element.tag not in ("html", "body", "main"):
+        names = _DESCRIPTIVE_NAME.sub("", names)
+        words = [*map(str.lower, _NAME_WORD.findall(names)), *_LONG_HINT_WORD.findall(names.lower())]
+        hints.update(_HINTS[word] for word in words if word in _HINTS)
     return hints
 
 
-def _wrappers(page: Page) -> set[Element]:
-    """The elements that hold the headline and most of the other prose. Names like ``has-sidebar`` on them mislead."""
-    prose, with_headline = Counter(), {element for element in page.elements if element.tag == "h1"}
-    for block in page.blocks:
-        prose[block.element] += 0 if block.element in with_headline else _prose(block)
+def _totals(page: Page, amounts: Iterable[tuple[Element, float]]) -> Counter[Element]:
+    """For each element, the sum of the amounts in it and below it."""
+    totals = Counter()
+    for element, amount in amounts:
+        totals[element] += amount
     for element in reversed(page.elements[1:]):
-        prose[element.parent] += prose[element]
-        if element in with_headline:
-            with_headline.add(element.parent)
-    return {each for each in with_headline if each.tag != "header" and prose[each] > prose[page.elements[0]] / 2}
+        totals[element.parent] += totals[element]
+    return totals
 
 
 def _core(page: Page, contexts: dict[Element, _Context]) -> Element:
@@ -140,6 +161,7 @@ def _core(page: Page, contexts: dict[Element, _Context]) -> Element:
     for block in page.blocks:
         context = contexts[block.element]
         if context.region is None:
-            bonus = 200 if "in:h1" in context.features else 0
-            prose[context.container] += (_prose(block) + bonus) * (3 if context.hint == "content" else 1)
+            bonus = 200 if "in:h1" in context.features else 20 if "in:p" in context.features else 0
+            favour = 30 if "in:article" in context.features else 4 if context.article else 1
+            prose[context.container] += (_prose(block) + bonus) * favour
     return max(prose, key=prose.get)
