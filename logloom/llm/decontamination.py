@@ -62,7 +62,7 @@ def find_benchmark_items(
             F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("containment").alias("containment")
         )
 
-    return attach(docs, run_steps(docs.sparkSession, search_all_blocks), key).withColumns(
+    return attach(docs, run_steps(docs.sparkSession, search_all_blocks), key, sparse=True).withColumns(
         {
             "item_ids": F.coalesce("item_ids", F.array()),
             "containment": F.coalesce("containment", F.lit(0.0)),

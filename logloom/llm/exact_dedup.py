@@ -115,7 +115,7 @@ class ExactDeduplicator:
         """The locator and the normalised text of each hit whose bytes are not those of its original."""
         wanted = stage(hits.select(*_LOCATOR).union(hits.select("original.file", "original.row_no")).distinct())
         stored = self._stored().select("text", *_locator()).where(scan_filter(wanted, "file"))
-        fetched = attach(stored, wanted.withColumn("wanted", F.lit(True)), list(map(F.col, _LOCATOR)))
+        fetched = attach(stored, wanted.withColumn("wanted", F.lit(True)), list(map(F.col, _LOCATOR)), sparse=True)
         texts = stage(fetched.where("wanted").select(*_LOCATOR, _normalised().alias("text")))
         originals = texts.toDF("original_file", "original_row_no", "original_text")
         return (

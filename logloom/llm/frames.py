@@ -46,20 +46,18 @@ def with_computed(rows: DataFrame, compute: Callable, fields: str, *arguments: C
     return _unpack(rows.withColumn(name, function(*arguments)), name)
 
 
-def attach(rows: DataFrame, results: DataFrame, key: Sequence[Column]) -> DataFrame:
+def attach(rows: DataFrame, results: DataFrame, key: Sequence[Column], *, sparse: bool = False) -> DataFrame:
     """Add the columns of ``results`` to ``rows``, as nulls where there is no result.
 
-    The first columns of ``results`` are unique and match ``key``, expressions over ``rows``. Results that are
-    measured to be small are broadcast, which spares the rows their shuffle.
+    The first columns of ``results`` are unique and match ``key``, expressions over ``rows``. Results for most rows
+    grow with the corpus, and are joined in a shuffle at every size. ``sparse`` ones are broadcast if they measure small.
     """
     name, key_names = unused_name(rows, results), results.columns[: len(key)]
-    packed = results.select(
-        *(F.col(column).alias(name + column) for column in key_names),
-        F.struct(*results.columns[len(key) :]).alias(name),
-    )
-    packed = F.broadcast(packed) if fits_broadcast(results) else packed.hint("shuffle_hash")
-    matches = [value == F.col(name + column) for value, column in zip(key, key_names)]
-    return _unpack(rows.join(packed, matches, "left").drop(*(name + column for column in key_names)), name)
+    on = [name + column for column in key_names]
+    packed = results.select(*key_names, F.struct(*results.columns[len(key) :])).toDF(*on, name)
+    packed = F.broadcast(packed) if sparse and fits_broadcast(results) else packed.hint("merge")
+    # The key is computed ahead of the shuffle, so that texts which nothing needs afterwards are not moved.
+    return _unpack(rows.withColumns(dict(zip(on, key))).join(packed, on, "left").drop(*on), name)
 
 
 def unused_name(*tables: DataFrame) -> str:

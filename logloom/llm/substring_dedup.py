@@ -77,7 +77,7 @@ def _repeated_windows(texts: DataFrame, min_length: int) -> DataFrame:
     tasks = max(parallelism(texts.sparkSession), math.ceil(total / _SEGMENTS_PER_TASK))
     limit = int(np.clip(total // (2 * tasks), *_HOT_SEGMENTS))
     hot_grams = stage(segments.groupBy("least_gram").count().where(F.col("count") > limit))
-    segments = attach(segments, hot_grams, [F.col("least_gram")])
+    segments = attach(segments, hot_grams, [F.col("least_gram")], sparse=True)
 
     sorted_out = (
         segments.where(F.isnull("count"))
