@@ -11,7 +11,7 @@ in tiles of bounded size. So each link is either verified or implied by verified
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -35,6 +35,7 @@ _MATRIX_COLUMNS = 8_192
 
 _PROFILE = """
     doc_id BIGINT, text_hash BIGINT, size BIGINT, unique BIGINT, prefix ARRAY<BIGINT>, digest BINARY, text BINARY"""
+_LINK = "left_id BIGINT, right_id BIGINT, similarity DOUBLE"
 
 
 def group_similar(docs: DataFrame, threshold: float = 0.75, width: int = 5, orders: int = 3) -> DataFrame:
@@ -47,10 +48,19 @@ def group_similar(docs: DataFrame, threshold: float = 0.75, width: int = 5, orde
     A pair exactly at the threshold is linked. A null or blank text has no shingles and no links. Rows with the same
     id are one node, and a row without an id gets nulls. Other columns pass through; an empty table stays empty.
     """
-    if not 0 < threshold <= 1 or width < 1 or orders < 1:
-        raise ValueError("threshold must lie in (0, 1], and width and orders must be positive")
     join = _Join(Fraction(threshold).limit_denominator(10**6), width, orders)
-    return attach(docs, run_steps(docs.sparkSession, lambda: join.run(keyed_texts(docs))), document_key())
+    return attach(docs, run_steps(docs.sparkSession, lambda: join.components(keyed_texts(docs))), document_key())
+
+
+def similar_pairs(docs: DataFrame, threshold: float = 0.75, width: int = 5, orders: int = 3) -> DataFrame:
+    """The links themselves, as (left_id, right_id, similarity) with the smaller id on the left.
+
+    Of documents with equal sets the smallest id stands for all: each other one is paired with it alone, at 1.0.
+    Every link between different sets is listed, so a large group of near copies gives many. Odd rows are treated
+    as by ``group_similar``.
+    """
+    join = _Join(Fraction(threshold).limit_denominator(10**6), width, orders)
+    return run_steps(docs.sparkSession, lambda: join.pairs(keyed_texts(docs)))
 
 
 @dataclass(frozen=True)
@@ -59,24 +69,42 @@ class _Join:
     width: int
     orders: int
 
-    def run(self, texts: DataFrame) -> DataFrame:
-        profiles = stage(map_with_frequencies(texts, lambda part: self._sets(part).values, self._profile, _PROFILE))
+    def __post_init__(self):
+        if not 0 < self.threshold <= 1 or self.width < 1 or self.orders < 1:
+            raise ValueError("threshold must lie in (0, 1], and width and orders must be positive")
+
+    def components(self, texts: DataFrame) -> DataFrame:
+        profiles = self._profiles(texts)
+        members, entries, links = self._compare_with_pivots(profiles)
+        components = connected_components(links.drop("similarity"))
+        tiles = stage(_remaining_tiles(_with_component(entries, components)))
+        if not tiles.isEmpty():
+            links = stage(self._links(_with_texts(tiles, members), spanning=True).drop("similarity"))
+            if not links.isEmpty():
+                components = connected_components(components.union(links))
+        return _with_component(profiles.select(*DOCUMENT_KEY, F.col("size").alias("n_shingles")), components)
+
+    def pairs(self, texts: DataFrame) -> DataFrame:
+        members, entries, links = self._compare_with_pivots(self._profiles(texts))
+        tiles = stage(_remaining_tiles(entries.withColumn("component_id", F.col("doc_id"))))
+        ids = {"left_id": F.least("left_id", "right_id"), "right_id": F.greatest("left_id", "right_id")}
+        links = links.union(self._links(_with_texts(tiles, members), spanning=False)).withColumns(ids)
+        return links.where("left_id < right_id").distinct()
+
+    def _profiles(self, texts: DataFrame) -> DataFrame:
+        return stage(map_with_frequencies(texts, lambda part: self._sets(part).values, self._profile, _PROFILE))
 
+    def _compare_with_pivots(self, profiles: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The documents in buckets, the entries of buckets with further pairs, and the links of copies and pivots."""
         # A document whose prefix holds only unique shingles has no partner. Of equal sets, one stands for all.
         sharing = profiles.where(F.isnotnull("digest"))
         firsts = stage(sharing.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
-        copies = sharing.join(firsts.toDF("digest", "first_id"), "digest").select("doc_id", "first_id")
+        copies = sharing.join(firsts.toDF("digest", "first_id"), "digest").select("first_id", "doc_id", F.lit(1.0))
         members = stage(sharing.join(firsts, ["digest", "doc_id"], "left_semi"))
 
         entries = stage(self._bucket_entries(members))
-        components = connected_components(copies.union(self._links(_pivot_tiles(entries, members))))
-        tiles = stage(_remaining_tiles(entries, components))
-        if not tiles.isEmpty():
-            links = stage(self._links(_with_texts(tiles, members)))
-            if not links.isEmpty():
-                components = connected_components(components.union(links))
-        sizes = profiles.select(*DOCUMENT_KEY, F.col("size").alias("n_shingles"))
-        return _with_component(sizes, components)
+        links = self._links(_pivot_tiles(entries, members), spanning=False).union(copies)
+        return members, entries.where(F.col("members") > 2).drop("pivot", "members"), links
 
     def _sets(self, texts: Sequence[bytes]) -> Ragged:
         return hash_shingles(hash_words(texts), self.width).as_sets()
@@ -121,18 +149,20 @@ class _Join:
         buckets = stage(buckets.where(F.col("members") > 1).withColumn("pivot", F.col("pivot").dropFields("own_share")))
         return entries.drop("unique", "place").join(buckets, "shingle").where(F.col("doc_id") != F.col("pivot.doc_id"))
 
-    def _links(self, tiles: DataFrame) -> DataFrame:
-        """Enough verified links between the ``left`` and ``right`` documents of each tile to imply all the others."""
+    def _links(self, tiles: DataFrame, spanning: bool) -> DataFrame:
+        """The links between the ``left`` and ``right`` documents of each tile; if ``spanning``, enough to imply all."""
 
         def link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 links = []
                 for (left_ids, left), (right_ids, right) in zip(*map(self._tile_sides, batch.columns)):
-                    rows, columns = self._similar(left, right)
-                    links += _spanning_forest(left_ids[rows].tolist(), right_ids[columns].tolist())
-                yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["left_id", "right_id"])
+                    rows, columns, similarities = self._similar(left, right)
+                    found = zip(left_ids[rows].tolist(), right_ids[columns].tolist(), similarities.tolist())
+                    links += _spanning_forest(found) if spanning else found
+                if links:
+                    yield pa.record_batch(list(map(pa.array, zip(*links))), ["left_id", "right_id", "similarity"])
 
-        return tiles.select("left", "right").mapInArrow(link_tiles, "left_id BIGINT, right_id BIGINT")
+        return tiles.select("left", "right").mapInArrow(link_tiles, _LINK)
 
     def _tile_sides(self, sides: pa.ListArray) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
         docs, offsets = sides.flatten(), offsets_of(sides.value_lengths().to_numpy())
@@ -140,22 +170,22 @@ class _Join:
         sets = [shingles for part in chunks(texts) for shingles in self._sets(texts[part].to_pylist())]
         return ((ids[start:end], sets[start:end]) for start, end in zip(offsets, offsets[1:]))
 
-    def _similar(self, left: list[np.ndarray], right: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """The places of the pairs that pass the prefix filter of every further order, and then the exact test."""
+    def _similar(self, left: list[np.ndarray], right: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+        """The places and similarities of the pairs that pass every further prefix filter, and then the exact test."""
         is_candidate = np.ones((len(left), len(right)), bool)
         for order in range(1, self.orders):
             prefixes = ([self._prefix(shingles, order) for shingles in side] for side in (left, right))
             is_candidate &= _overlaps(*prefixes) > 0
         rows, columns = np.flatnonzero(is_candidate.any(axis=1)), np.flatnonzero(is_candidate.any(axis=0))
         if not len(rows):
-            return rows, columns
+            return rows, columns, np.empty(0)
 
         left, right = [left[row] for row in rows], [right[column] for column in columns]
         shared = _overlaps(left, right)
         union = np.add.outer(list(map(len, left)), list(map(len, right))) - shared
         is_similar = shared * self.threshold.denominator >= union * self.threshold.numerator
-        linked_rows, linked_columns = np.nonzero(is_candidate[np.ix_(rows, columns)] & is_similar)
-        return rows[linked_rows], columns[linked_columns]
+        linked = np.nonzero(is_candidate[np.ix_(rows, columns)] & is_similar)
+        return rows[linked[0]], columns[linked[1]], shared[linked] / union[linked]
 
     def _prefix(self, shingles: np.ndarray, order: int) -> np.ndarray:
         """The ranks of a set's first shingles under the permutation with the number ``order``."""
@@ -186,13 +216,12 @@ def _pivot_tiles(entries: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def _remaining_tiles(entries: DataFrame, components: DataFrame) -> DataFrame:
+def _remaining_tiles(entries: DataFrame) -> DataFrame:
     """Distinct tiles of ids that cover every pair of a bucket which is within reach and not yet connected.
 
     A bucket's largest component is never compared with itself. The other members are dealt into the first
     blocks, that component into the blocks after them, and each of the first blocks meets itself and all later ones.
     """
-    entries = _with_component(entries.where(F.col("members") > 2).drop("pivot", "members"), components)
     weight = F.sum(F.col("size") + _DOCUMENT_CHARGE).alias("weight")
     unsettled = stage(
         entries.groupBy("shingle", "component_id")
@@ -259,12 +288,12 @@ def _overlaps(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.nda
     return overlaps
 
 
-def _spanning_forest(ones: list[int], others: list[int]) -> Iterator[tuple[int, int]]:
+def _spanning_forest(links: Iterable[tuple[int, int, float]]) -> Iterator[tuple[int, int, float]]:
     """Those of the given links that the links before them do not imply."""
     groups: dict[int, set[int]] = {}
-    for one, other in zip(ones, others):
+    for one, other, similarity in links:
         smaller, larger = sorted((groups.setdefault(one, {one}), groups.setdefault(other, {other})), key=len)
         if smaller is not larger:
             larger |= smaller
             groups.update(dict.fromkeys(smaller, larger))
-            yield one, other
+            yield one, other, similarity
