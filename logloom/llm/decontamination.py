@@ -44,7 +44,7 @@ def find_benchmark_items(
     broadcast in blocks of ``block_bytes``, and each block takes one pass over the documents, which are not shuffled.
 
     Adds ``item_ids``, sorted and distinct; ``containment``, the greatest share among them or 0; and ``contaminated``.
-    Null and wordless texts match nothing, and an item of fewer than ``width`` words only a document of just those words.
+    Null and wordless texts match nothing, and an item of fewer than ``width`` words only a document of just those.
     Rows are judged by their text, so those without an id or with a repeated one are too. An item without an id counts
     but is not listed. Other columns pass through, and either table may be empty.
     """

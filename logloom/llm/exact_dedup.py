@@ -50,7 +50,7 @@ class ExactDeduplicator:
         self.verdicts = BatchTable(output / "verdicts")
 
     def run(self, pace: Pace = DRAIN) -> None:
-        """Take in the files that no earlier run has. After a crash the unfinished batch is repeated, to the same effect."""
+        """Take in the files that no earlier run has. A batch that a crash cut short is safely repeated."""
         arrivals = stream_parquet(self._source, self._stored().select("doc_id", "text").schema, pace).select(
             F.col("doc_id").cast("bigint"),
             self._digest(_normalised()).alias("digest"),
@@ -79,8 +79,8 @@ class ExactDeduplicator:
         """One row per document so far: doc_id, keep_id, group_size, kept and digest.
 
         Of equal texts, the one with the most characters stays, and then the smallest id. Null, empty and blank
-        texts are all equal. Repeated rows count once, and a row without an id is a group of its own with a null keep_id.
-        Other columns of the source are never read. Files without rows give an empty result.
+        texts are all equal. Repeated rows count once, and a row without an id is a group of its own, with a null
+        keep_id. Other columns of the source are never read. Files without rows give an empty result.
         """
         group = ["digest", "variant"]
         verdicts = self.verdicts.read().withColumn("variant", F.array_compact(F.array("differing_text")))

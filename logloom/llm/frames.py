@@ -50,7 +50,7 @@ def attach(rows: DataFrame, results: DataFrame, key: Sequence[Column], *, sparse
     """Add the columns of ``results`` to ``rows``, as nulls where there is no result.
 
     The first columns of ``results`` are unique and match ``key``, expressions over ``rows``. Results for most rows
-    grow with the corpus, and are joined in a shuffle at every size. ``sparse`` ones are broadcast if they measure small.
+    grow with the corpus, and are joined in a shuffle at every size. ``sparse`` ones are broadcast if measured small.
     """
     name, key_names = unused_name(rows, results), results.columns[: len(key)]
     on = [name + column for column in key_names]

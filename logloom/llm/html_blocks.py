@@ -6,15 +6,16 @@ from html.parser import HTMLParser
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
-# The elements of the HTML standard that start a new block, that have no content, and whose content is not shown as text.
+# The elements of the HTML standard that start a new block, that are empty, and whose content is not shown.
 _BLOCK_LEVEL = HEADINGS | frozenset(
-    """address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption figure
-    footer form header hgroup hr html legend li main menu nav ol p pre search section summary table tbody td tfoot th
-    thead tr ul""".split()
+    """address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption
+    figure footer form header hgroup hr html legend li main menu nav ol p pre search section summary table tbody td
+    tfoot th thead tr ul""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNRENDERED = frozenset(
-    "audio canvas datalist iframe noframes noscript object script select style svg template textarea title video".split()
+    """audio canvas datalist iframe noframes noscript object script select style svg template textarea title
+    video""".split()
 )
 
 # Which open elements a start tag ends, and at which containers the search for them stops.
@@ -127,7 +128,8 @@ class _BlockParser(HTMLParser):
 
     def _end_block(self) -> None:
         if self._holder:
-            self.blocks.append(Block(" ".join("".join(self._pieces).split()), self._holder, self._link_chars / self._chars))
+            text = " ".join("".join(self._pieces).split())
+            self.blocks.append(Block(text, self._holder, self._link_chars / self._chars))
         self._start_block()
 
 

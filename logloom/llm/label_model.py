@@ -1,4 +1,4 @@
-"""Combining the votes of labellers whose accuracies are unknown, by expectation-maximisation (Dawid and Skene, 1979)."""
+"""Combining the votes of labellers of unknown accuracy, by expectation-maximisation (Dawid and Skene, 1979)."""
 
 from dataclasses import dataclass
 
@@ -27,7 +27,7 @@ class LabelModel:
     def fit(cls, votes: np.ndarray, counts: np.ndarray) -> "LabelModel":
         """Fit to the distinct rows of ``votes``, one column per labeller, which occur ``counts`` times each.
 
-        The first guess is the vote itself, with any bad vote outweighing a good one, which fixes which class is good.
+        The first guess is the vote itself, with a bad vote counting twice, which fixes which class is good.
         """
         cast = np.eye(3)[votes + 1]
         good = np.where((votes == GOOD).sum(axis=1) >= 2 * (votes == BAD).sum(axis=1), 1.0, 0.0)

@@ -3,12 +3,12 @@
 # Not a licence, but the statement that none is granted. It counts only where a file names no licence.
 RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
-_GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the terms of the {name} as
-    published by the Free Software Foundation, either version {version} of the License, or (at your option) any later
+_GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the terms of the {name}
+    as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later
     version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
     implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details."""
-_GNU_TITLE = """{name} Version {version}, {date}. Copyright (C) Free Software Foundation, Inc. Everyone is permitted to copy
-    and distribute verbatim copies of this license document, but changing it is not allowed."""
+_GNU_TITLE = """{name} Version {version}, {date}. Copyright (C) Free Software Foundation, Inc. Everyone is permitted to
+    copy and distribute verbatim copies of this license document, but changing it is not allowed."""
 _GNU_LICENSES = {
     "GPL-2.0": ("GNU General Public License", "2", "June 1991"),
     "GPL-3.0": ("GNU General Public License", "3", "29 June 2007"),
@@ -26,15 +26,15 @@ _CREATIVE_COMMONS_TERMS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
-_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
-    following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
-    conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice,
-    this list of conditions and the following disclaimer in the documentation and/or other materials provided with the
-    distribution. {third_clause} THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY
-    EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS
-    FOR A PARTICULAR PURPOSE ARE DISCLAIMED."""
-_BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse
-    or promote products derived from this software without specific prior written permission."""
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+    the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this
+    list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above
+    copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials
+    provided with the distribution. {third_clause} THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS
+    "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+    MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED."""
+_BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors may be used to
+    endorse or promote products derived from this software without specific prior written permission."""
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
     documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -51,13 +51,13 @@ _APACHE_NOTICE = """Licensed under the Apache License, Version 2.0 (the "License
     Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on
     an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
     specific language governing permissions and limitations under the License."""
-_APACHE_TITLE = """Apache License Version 2.0, January 2004 http://www.apache.org/licenses/
-    TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"""
-_MOZILLA = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
-    not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+_APACHE_TITLE = """Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR
+    USE, REPRODUCTION, AND DISTRIBUTION"""
+_MOZILLA = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
+    was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 _UNLICENSE = """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
-    publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any
-    purpose, commercial or non-commercial, and by any means."""
+    publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for
+    any purpose, commercial or non-commercial, and by any means."""
 
 # The names by which one-line notices refer to each licence, and the ways in which such a line begins.
 _NAMES = [

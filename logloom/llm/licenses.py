@@ -52,11 +52,12 @@ def scan_licenses(
             F.coalesce(F.col("repo").cast("string"), F.lit("")).alias("repo"),
             F.col("path").alias("license_path"),
             F.slice(folders, 1, F.greatest(F.size(folders) - 1, F.lit(0))).alias("directory"),
-            F.coalesce(F.try_element_at(folders, F.lit(-1)).rlike(_LICENSE_FILE), F.lit(False)).alias("is_license_file"),
+            F.try_element_at(folders, F.lit(-1)).rlike(_LICENSE_FILE).eqNullSafe(True).alias("is_license_file"),
             utf8().alias("text"),
         )
         find = partial(_find_notices, phrases=phrases)
-        described = stage(with_computed(described, find, "notices ARRAY<STRING>", F.col("text")).drop("text").distinct())
+        described = with_computed(described, find, "notices ARRAY<STRING>", F.col("text"))
+        described = stage(described.drop("text").distinct())
         matches = _best_matches(described, _template_vectors(files.sparkSession, templates), min_similarity)
         return _inherit(stage(described.drop("notices").join(matches, "file_key", "left")))
 
@@ -147,10 +148,11 @@ def _inherit(files: DataFrame) -> DataFrame:
     unlicensed = files.where(F.isnull("license") & F.isnotnull(directory)).select("file_key", "repo", "directory")
 
     declared = _best(files.where(is_license_file), ["repo", "directory"], "license_path")
+    declared = declared.withColumnRenamed("directory", "ancestor")
     ancestors = F.transform(F.sequence(F.lit(0), F.size(directory)), lambda depth: F.slice(directory, 1, depth))
     lineage = unlicensed.select("repo", "directory").distinct().withColumn("ancestor", F.explode(ancestors))
     governed = (
-        lookup(lineage, declared.withColumnRenamed("directory", "ancestor"), ["repo", "ancestor"], spread_by="directory")
+        lookup(lineage, declared, ["repo", "ancestor"], spread_by="directory")
         .groupBy("repo", "directory")
         .agg(F.max_by(F.struct(*finding), F.size("ancestor")).alias("nearest"))
         .select("repo", "directory", "nearest.*")

@@ -60,7 +60,7 @@ class LineIndex:
         self._replace(docs, self._lines(docs).select(*_KEY, "doc_id").distinct())
 
     def delete(self, docs: DataFrame) -> None:
-        """Take back the lines of the documents with these doc_id values. Texts aren't needed; unknown ids do nothing."""
+        """Take back the lines of the documents with these ids. No text is needed, and unknown ids do nothing."""
         self._replace(docs, self._spark.createDataFrame([], _LINE).select(*_KEY, "doc_id"))
 
     def drop_common_lines(self, docs: DataFrame) -> DataFrame:

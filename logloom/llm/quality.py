@@ -100,7 +100,7 @@ def train_quality_model(
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
-    """Add ``quality_score``, the probability that the whole text is good, and ``keep``: whether it reaches ``threshold``.
+    """Add ``quality_score``, the probability that the whole text is good, and ``keep`` if it reaches ``threshold``.
 
     A text without any word, as a null or empty one, scores 0. Every row is scored on its own, so ids, repeats
     and other columns play no part and pass through. An empty table gives an empty one.

@@ -144,15 +144,15 @@ def _segments(docs: pa.Table, frequencies: Frequencies, min_length: int) -> pa.T
     inside = cuts <= last_windows[stretch]
     cuts, windows, stretch = cuts[inside], windows[inside], stretch[inside]
     places = starts[stretch] + cuts - offsets[stretch]
-    owners, sizes = np.searchsorted(bounds, places, "right") - 1, windows + min_length - 1
-    contents = Ragged(np.frombuffer(stretches, np.uint8)[ranges(cuts, sizes)], offsets_of(sizes))
+    owners = np.searchsorted(bounds, places, "right") - 1
+    contents = [stretches[cut : cut + count + min_length - 1] for cut, count in zip(cuts.tolist(), windows.tolist())]
     return pa.table(
         {
             **{name: docs[name].take(owners) for name in DOCUMENT_KEY},
             "start": (places - bounds[owners]).astype(np.int32),
             "windows": windows.astype(np.int32),
             "least_gram": least[cuts].view(np.int64),
-            "content": arrays.to_blobs(contents),
+            "content": pa.array(contents, pa.binary()),
         }
     )
 
@@ -220,7 +220,7 @@ def _cut(texts: pa.Array, weighted_ranges: pa.ListArray, min_length: int) -> pa.
         edges = [0, *spans[-1].ravel().tolist(), len(text)]
         kept.append(b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])))
     starts, ends = np.concatenate(spans).T
-    removed = pa.ListArray.from_arrays(offsets_of([len(own) for own in spans]), arrays.struct_of(start=starts, end=ends))
+    removed = pa.ListArray.from_arrays(offsets_of(list(map(len, spans))), arrays.struct_of(start=starts, end=ends))
     return arrays.struct_of(removed_spans=removed, kept_bytes=pa.array(kept, pa.binary()))
 
 

@@ -65,7 +65,7 @@ class Signals:
         }
 
     def features(self) -> np.ndarray:
-        """Words, runs of three kinds of byte, and the levels that each share reaches, hashed into ``FEATURES`` columns."""
+        """Words, runs of three kinds of byte, and the levels of each share, hashed into ``FEATURES`` columns."""
         rows = len(self.n_words)
         slots = self._words.owners() * FEATURES + (self._words.values.view(np.int64) & (FEATURES - 1))
         counts = np.bincount(slots, minlength=rows * FEATURES).reshape(rows, FEATURES)

@@ -100,7 +100,7 @@ class _Counter:
         return len(parts) - 1 + sum(sum(map(self._counts.__getitem__, self._split(piece))) for piece in pieces)
 
     def _split(self, text: str) -> list[str]:
-        """The pre-tokens of ``text``. The slower library splits it if its Unicode tables class a character otherwise."""
+        """The pre-tokens. The slower library finds them if its Unicode tables class some character otherwise."""
         for character in () if text.isascii() else set(text) - self._agreed_characters:
             trial = character.join("a1!\ta")
             if PRE_TOKEN.findall(trial) != self._split_by_library(trial):
