@@ -53,7 +53,7 @@ def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     row = F.col("row")
     for name, value in results.items():
         row = row.withField(name, value)
-    return _original(bpe.decode(bpe.encode(_shielded(docs))), row)
+    return _original(bpe.round_trip(_shielded(docs)), row)
 
 
 STAGES = [

@@ -43,6 +43,15 @@ class ByteBpe:
         """
         return with_computed(rows, self._decode_batch, "decoded BINARY", F.col("token_ids"))
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """``encode`` and then ``decode`` in one visit to Python, so that a task does not chain two workers."""
+
+        def both(texts: pa.Array) -> pa.StructArray:
+            token_ids, packed_ids = self._encode_batch(texts).flatten()
+            return struct_of(token_ids=token_ids, packed_ids=packed_ids, decoded=self._decode_batch(token_ids).field(0))
+
+        return with_computed(docs, both, "token_ids ARRAY<INT>, packed_ids BINARY, decoded BINARY", utf8())
+
     def _encode_batch(self, texts: pa.Array) -> pa.StructArray:
         ids = [np.concatenate(list(self._encode_pieces(text.decode(errors="replace")))) for text in texts.to_pylist()]
         lists = Ragged(np.concatenate(ids).astype("<i4"), offsets_of(list(map(len, ids))))

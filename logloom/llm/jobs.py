@@ -73,7 +73,7 @@ def dedup_lines(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again; equal digests of text and decoded bytes prove the round trip."""
     bpe = ByteBpe(spark, vocabulary_file(RANK_FILE, tokenizer_dir))
-    return bpe.decode(bpe.encode(read_corpus_table(spark, data_dir))).select(
+    return bpe.round_trip(read_corpus_table(spark, data_dir)).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2("packed_ids", 256).alias("ids_sha256"),
