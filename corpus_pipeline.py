@@ -4,11 +4,12 @@ Every stage is a function of (spark, docs, data_dir). All but the last return th
 Null and empty texts go in the first stage, and an empty table passes through all of them.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.llm.byte_bpe import ByteBpe
 from logloom.llm.decontamination import find_benchmark_items
+from logloom.llm.frames import utf8
 from logloom.llm.jaccard_join import group_similar
 from logloom.llm.jobs import RANK_FILE, read_corpus_table, vocabulary_file
 from logloom.llm.line_dedup import LineIndex
@@ -18,42 +19,45 @@ from logloom.plans.workspace import output_folder, stage
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Train the quality classifier on these documents, and drop those that it rejects."""
-    return _original(score_quality(_shielded(docs), train_quality_model(docs)).where("keep"))
+    return _like(docs, score_quality(_shielded(docs), train_quality_model(docs)).where("keep"))
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave each line that three documents share in only one of them. Every document stays, with n_chars counted anew."""
+    """Leave each line that three documents share in only one of them.
+
+    n_chars is counted anew. A document goes only if this leaves nothing of it but white space.
+    """
     index = LineIndex(output_folder(spark, None))
     index.insert(docs)
-    row = F.col("row").withField("text", F.when(F.isnotnull("text"), F.col("kept_text")))
-    if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.char_length("kept_text").cast(docs.schema["n_chars"].dataType))
-    return _original(index.drop_common_lines(_shielded(docs)), row)
+    is_changed = F.col("n_dropped") > 0
+    remaining = index.drop_common_lines(_shielded(docs)).where(~is_changed | F.col("kept_text").rlike(r"\S"))
+    trimmed = _like(docs, remaining.withColumn("text", F.when(is_changed, F.col("kept_text")).otherwise(F.col("text"))))
+    if "n_chars" not in docs.columns:
+        return trimmed
+    return trimmed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the smallest id of each group of similar documents. Rows without an id stay, as do repeats of a kept row."""
-    return _original(group_similar(_shielded(docs)).where(F.equal_null("doc_id", "component_id")))
+    return _like(docs, group_similar(_shielded(docs)).where(F.equal_null("doc_id", "component_id")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the table ``benchmark``."""
     searched = find_benchmark_items(_shielded(docs), read_corpus_table(spark, data_dir, "benchmark"))
-    return _original(searched.where(~F.col("contaminated")))
+    return _like(docs, searched.where(~F.col("contaminated")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add token_ids, n_tokens, and round_trips: whether the ids decode to the text's bytes."""
-    bpe = ByteBpe(spark, vocabulary_file(RANK_FILE))
-    results = {
+    """Add token_ids, n_tokens, and round_trips: whether the ids decode to the text. Columns so named are replaced."""
+    added = {
         "token_ids": F.col("token_ids"),
         "n_tokens": F.size("token_ids").cast("bigint"),
-        "round_trips": F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary"),
+        "round_trips": F.col("decoded") == utf8(),
     }
-    row = F.col("row")
-    for name, value in results.items():
-        row = row.withField(name, value)
-    return _original(bpe.round_trip(_shielded(docs)), row)
+    docs = docs.drop(*added)
+    encoded = ByteBpe(spark, vocabulary_file(RANK_FILE)).round_trip(_shielded(docs))
+    return _like(docs, encoded.withColumns(added), *added)
 
 
 STAGES = [
@@ -74,9 +78,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _shielded(docs: DataFrame) -> DataFrame:
-    """Id and text, with the whole row in a struct where no result of an operator can replace a column."""
-    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+    """``docs`` with all columns but id and text under names that no operator's result can replace."""
+    return docs.toDF(*(name if name in ("doc_id", "text") else f"column_{no}" for no, name in enumerate(docs.columns)))
 
 
-def _original(results: DataFrame, row: Column | str = "row") -> DataFrame:
-    return results.select(row).toDF("row").select("row.*")
+def _like(docs: DataFrame, results: DataFrame, *added: str) -> DataFrame:
+    """The rows of an operator's ``results`` with the columns of ``docs`` again, and the ``added`` ones."""
+    return results.select(*_shielded(docs).columns, *added).toDF(*docs.columns, *added)

@@ -4,6 +4,7 @@ Results carry digests in place of texts and token ids, so that runs can be compa
 """
 
 import os
+from importlib import resources
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,11 @@ def vocabulary_file(name: str, tokenizer_dir: str | None = None) -> Path:
     return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / name
 
 
+def result_sql(job_name: str) -> str:
+    """The DuckDB query that states a job's result; only those that SQL can express have one."""
+    return (resources.files(__package__) / f"{job_name}.sql").read_text(encoding="utf-8")
+
+
 def extract_pages(spark: SparkSession, data_dir: str, labelled_pages: DataFrame) -> DataFrame:
     """Train the extractor on ``labelled_pages``, and extract the main text of every row of the table ``pages``."""
     pages = extract_main_text(read_corpus_table(spark, data_dir, "pages"), train_extractor(labelled_pages))

@@ -20,9 +20,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logloom.functions.expressions import bind
 from logloom.llm.arrays import runs, sort_with_order
 from logloom.llm.cuckoo import CuckooFilter, FilterFull
 from logloom.llm.frames import DOCUMENT_KEY, attach, document_key, keyed_texts, prepare_workers, run_steps, unused_name
@@ -72,19 +73,17 @@ class LineIndex:
         """
         name = unused_name(docs)
         dropped = run_steps(self._spark, lambda: self._common_lines(docs)).withColumnRenamed("line_nos", name)
-        line_nos, lines = F.coalesce(name, F.array()), F.col(f"{name}lines")
-        kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), line_nos), lambda no: lines[no])
+        line_nos, lines = F.coalesce(name, F.array()), F.split(F.coalesce("text", F.lit("")), "\n")
+
+        def kept_lines(lines: Column) -> Column:
+            return F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), line_nos), lambda no: lines[no])
+
         results = {
             "n_lines": F.size(lines).cast("bigint"),
             "n_dropped": F.size(line_nos).cast("bigint"),
-            "kept_text": F.array_join(kept, "\n"),
+            "kept_text": F.array_join(bind(lines, kept_lines), "\n"),
         }
-        return (
-            attach(docs, dropped, document_key())
-            .withColumn(f"{name}lines", F.split(F.coalesce("text", F.lit("")), "\n"))
-            .withColumns(results)
-            .drop(name, f"{name}lines")
-        )
+        return attach(docs, dropped, document_key()).withColumns(results).drop(name)
 
     def _lines(self, docs: DataFrame, filters: Broadcast | None = None) -> DataFrame:
         hash_lines = partial(_hash_lines, min_chars=self._min_chars, shards=self._shards, filters=filters)
