@@ -71,6 +71,6 @@ def contained_items(docs, items, threshold=0.75):
     item_sets = {item_id: shingle_set(text, word=word) for item_id, text in items.items()}
     doc_sets = {doc_id: shingle_set(text, word=word) for doc_id, text in docs.items()}
     return {
-        doc_id: sorted(item_id for item_id, item in item_sets.items() if item and len(item & own) >= threshold * len(item))
+        doc_id: sorted(no for no, item in item_sets.items() if item and len(item & own) >= threshold * len(item))
         for doc_id, own in doc_sets.items()
     }
