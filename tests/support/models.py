@@ -13,6 +13,7 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 from operator import itemgetter
+from pathlib import Path
 
 from logloom.jobs.index import result_sql
 from tests.support import wire
@@ -20,6 +21,7 @@ from tests.support.data import assert_same_rows, rows_of
 from tests.support.schema_texts import UPLOADS
 
 MODELS = {}
+RESULT_COLUMNS = dict(re.findall("(.+): (.+)", Path(__file__).with_name("result_columns.txt").read_text()))
 
 ARRIVAL = itemgetter("arrival_ts", "partition_no", "log_offset")
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
@@ -30,7 +32,8 @@ STRUCTS = [("person", "folk.v1.Person"), ("address", "place.v1.Address")]
 
 
 def checked_rows(name, data, result):
-    """The rows of a job's result, after asserting that they are what its SQL or its model expects."""
+    """The rows of a job's result, after asserting their types and that its SQL or its model expects them."""
+    assert ", ".join(f"{column} {kind.upper()}" for column, kind in result.dtypes) == RESULT_COLUMNS[name]
     rows = rows_of(result)
     if name in MODELS:
         expected = list(MODELS[name](data, rows))
