@@ -10,11 +10,15 @@ _GNU_NOTICE = """This program is free software: you can redistribute it and/or m
 _GNU_TITLE = """{name} Version {version}, {date}. Copyright (C) Free Software Foundation, Inc. Everyone is permitted to
     copy and distribute verbatim copies of this license document, but changing it is not allowed."""
 _GNU_LICENSES = {
+    "GPL-1.0": ("GNU General Public License", "1", "February 1989"),
     "GPL-2.0": ("GNU General Public License", "2", "June 1991"),
     "GPL-3.0": ("GNU General Public License", "3", "29 June 2007"),
+    "LGPL-2.0": ("GNU Library General Public License", "2", "June 1991"),
     "LGPL-2.1": ("GNU Lesser General Public License", "2.1", "February 1999"),
     "LGPL-3.0": ("GNU Lesser General Public License", "3", "29 June 2007"),
     "AGPL-3.0": ("GNU Affero General Public License", "3", "19 November 2007"),
+    "GFDL-1.2": ("GNU Free Documentation License", "1.2", "November 2002"),
+    "GFDL-1.3": ("GNU Free Documentation License", "1.3", "3 November 2008"),
 }
 
 _CREATIVE_COMMONS_TERMS = {
@@ -66,6 +70,7 @@ _NAMES = [
     ("Apache-2.0", "the Apache License, Version 2.0"),
     ("BSD-2-Clause", "the BSD 2-Clause License"),
     ("BSD-3-Clause", "the BSD 3-Clause License"),
+    ("MPL-1.1", "the Mozilla Public License, Version 1.1"),
     ("MPL-2.0", "the Mozilla Public License, Version 2.0"),
     ("CC0-1.0", "CC0 1.0 Universal"),
     *((spdx, f"the {name}, version {version}") for spdx, (name, version, _) in _GNU_LICENSES.items()),
@@ -86,6 +91,7 @@ TEMPLATES: list[tuple[str, str]] = [
     ("BSD-3-Clause", _BSD.format(third_clause=_BSD_THIRD_CLAUSE)),
     ("MPL-2.0", _MOZILLA),
     ("Unlicense", _UNLICENSE),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
     *(
         (spdx, text.format(name=name, version=version, date=date))
         for spdx, (name, version, date) in _GNU_LICENSES.items()

@@ -22,7 +22,7 @@ UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][\w.-]+|\.(txt|md|rst|html|lesser|lib))?$"
 # A notice holds one of these. The templates do, too.
-_CUES = (b"licen", b"copyright", b"rights", b"public domain", b"released under")
+_CUES = (b"licen", b"copyright", b"rights", b"public domain", b"released under", b"creative commons")
 _WORD = re.compile(rb"[0-9]+(?:\.[0-9]+)*|[a-z\x80-\xff]+")
 # A notice ends where more than this many words in a row, such as a holder's name, fit no template.
 _MAX_GAP_WORDS = 6
@@ -31,15 +31,16 @@ _MAX_GAP_WORDS = 6
 def scan_licenses(
     files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_similarity: float = 0.6
 ) -> DataFrame:
-    """Add ``license``, ``similarity``, ``license_origin`` and ``license_path`` to rows of repo, path and text.
+    """Add license, similarity, all_licenses, license_path and license_origin to rows of repo, path and text.
 
     Notices are the passages, anywhere in the whole text, that are made of the templates' phrases. Each is compared
     with the (licence, text) ``templates`` by the cosine of sparse TF-IDF vectors over words and word pairs. A file's
     best match from ``min_similarity`` on is its own licence, with the origin "header", or "license_file" if it is named
     like one. Other files get "inherited": the licence file in their nearest directory that has one, within their repo.
+    all_licenses lists the best match of every notice in the deciding file, since one file may bundle several.
 
     An unrecognised licence file passes on NOASSERTION. Ties go to the least licence name, then the least path. Without
-    any licence, all four columns are null. A null text has no notice, a null path no directory, and a null repo is the
+    any licence, all five columns are null. A null text has no notice, a null path no directory, and a null repo is the
     repo ''. Repeated rows get equal results, other columns pass through, and an empty table gives an empty one.
     """
     file_key = F.unhex(F.md5(F.to_json(F.struct("repo", "path", F.xxhash64(utf8())))))
@@ -128,27 +129,31 @@ def _best_matches(files: DataFrame, vectors: DataFrame, min_similarity: float) -
         .withColumn("similarity", F.round(F.col("product") / F.col("length"), 6))
         .where(F.col("similarity") >= min_similarity)
     )
-    matched = lookup(carried.drop("notice"), _best(similar, ["notice_key"]), ["notice_key"], spread_by="file_key")
-    return _best(matched, ["file_key"])
+    recognised = similar.groupBy("notice_key").agg(_best()).select("notice_key", "best.*")
+    return (
+        lookup(carried.drop("notice"), recognised, ["notice_key"], spread_by="file_key")
+        .groupBy("file_key")
+        .agg(_best(), F.sort_array(F.collect_set("license")).alias("all_licenses"))
+        .select("file_key", "best.*", "all_licenses")
+    )
 
 
-def _best(matches: DataFrame, keys: Sequence[str], *carried: str) -> DataFrame:
-    """Per key, the most similar licence; any that grants something comes before the two placeholders."""
+def _best(*carried: str) -> Column:
+    """An aggregate for the most similar licence; any that grants something comes before the two placeholders."""
     name = F.col("license")
     rank = F.struct(name == UNRECOGNISED, name == RIGHTS_RESERVED, -F.col("similarity"), name, *carried)
-    best = F.min_by(F.struct(name, "similarity", *carried), rank)
-    return matches.groupBy(*keys).agg(best.alias("best")).select(*keys, "best.*")
+    return F.min_by(F.struct(name, "similarity", *carried), rank).alias("best")
 
 
 def _inherit(files: DataFrame) -> DataFrame:
     """Join each distinct directory to the licence files of all its ancestors, and let the deepest govern its files."""
-    finding = ["license", "similarity", "license_path"]
+    finding = ["license", "similarity", "all_licenses", "license_path"]
     is_license_file, directory = F.col("is_license_file"), F.col("directory")
     files = files.withColumn("license", F.coalesce("license", F.when(is_license_file, UNRECOGNISED)))
     unlicensed = files.where(F.isnull("license") & F.isnotnull(directory)).select("file_key", "repo", "directory")
 
-    declared = _best(files.where(is_license_file), ["repo", "directory"], "license_path")
-    declared = declared.withColumnRenamed("directory", "ancestor")
+    declared = files.where(is_license_file).groupBy("repo", "directory").agg(_best("license_path", "all_licenses"))
+    declared = declared.select("repo", directory.alias("ancestor"), "best.*")
     ancestors = F.transform(F.sequence(F.lit(0), F.size(directory)), lambda depth: F.slice(directory, 1, depth))
     lineage = unlicensed.select("repo", "directory").distinct().withColumn("ancestor", F.explode(ancestors))
     governed = (

@@ -67,3 +67,9 @@ def test_inheritance_matches_a_walk_up_each_path(spark, large_plans):
         return declared.get(folder) or (nearest(folder) if folder else None)
 
     assert scan(spark, rows, "license") == {(repo, path): (nearest(path),) for repo, path, _ in rows}
+
+
+def test_all_licences_that_a_file_bundles_are_listed_and_passed_on(spark):
+    bundle = f"{FULL_TEXTS['MIT']} {'Bundled with it comes another made-up package. ' * 2} {FULL_TEXTS['GPL-3.0']}"
+    found = scan(spark, [("r", "LICENSE", bundle), ("r", "a.c", "")], "all_licenses")
+    assert list(found.values()) == [(["GPL-3.0", "MIT"],)] * 2
