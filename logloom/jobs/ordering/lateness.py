@@ -2,10 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.functions.expressions import one_or_two
 from logloom.functions.times import MINUTE_US, SECOND_US, micros_between, minute_no, plus_seconds
 from logloom.jobs.ordering._inputs import read_valid_events
 from logloom.model import ARRIVAL_ORDER, DEFAULT_DELAY_S, EVENT_POSITION
@@ -75,28 +74,38 @@ def delay_setting_tradeoff(
     spark: SparkSession, data_dir: str, *, delays_s: Sequence[int] = (1, 2, 5, 10, 30, 60)
 ) -> DataFrame:
     """Compare delays per partition: the events each leaves late, against the waiting and the buffer it costs."""
-    hold_us, change = F.col("hold_us"), F.col("change")
-    is_held, is_arrival = hold_us > 0, change >= 0
-    # An event adds one to the buffer when it arrives, if it is held at all, and takes it away when it is due.
+    delays_us = {delay_s: F.lit(delay_s * SECOND_US).cast("bigint") for delay_s in sorted(set(delays_s))}
+    lag_us, leaves_after_us = F.col("lag_us"), F.col("leaves_after_us")
+    is_arrival = F.isnull(leaves_after_us)
+    # An event has one row for its arrival in all buffers, and one more for each buffer that holds it until it is due.
+    moments = F.filter(F.array(F.lit(None), *delays_us.values()), lambda delay: F.isnull(delay) | (delay > lag_us))
     steps = (
         read_valid_events(spark, data_dir)
-        .withColumn("delay_s", F.explode(F.lit(sorted(set(delays_s)))))
-        .withColumn("hold_us", F.col("delay_s").cast("bigint") * SECOND_US - micros_between("event_ts", "arrival_ts"))
-        .withColumn("change", one_or_two(is_held.cast("int"), F.lit(-1), is_held))
-        .withColumn("instant_us", F.unix_micros("arrival_ts") + F.when(is_arrival, 0).otherwise(hold_us))
-        .drop("event_ts", "arrival_ts")
+        .withColumn("lag_us", micros_between("event_ts", "arrival_ts"))
+        .withColumn("leaves_after_us", F.explode(moments))
+        .withColumn("instant_us", F.unix_micros("event_ts") + F.coalesce(leaves_after_us, lag_us))
+        .select(*EVENT_POSITION, lag_us, leaves_after_us, "instant_us", is_arrival.alias("is_arrival"))
     )
-    setting = ["partition_no", "delay_s"]
-    return (
-        running.scan(steps, setting, ["instant_us", "change", "log_offset"], buffered=running.total(change))
-        .where(is_arrival)
-        .groupBy(*setting)
-        .agg(
-            F.count("*").alias("events"),
-            F.count_if(hold_us < 0).alias("late_events"),
-            (F.avg(F.greatest(hold_us, F.lit(0))) / SECOND_US).alias("mean_hold_s"),
-            F.max("buffered").alias("peak_buffered"),
+
+    def buffered(delay_us: Column) -> running.Running:
+        return running.total(F.when(is_arrival & (delay_us > lag_us), 1).when(leaves_after_us == delay_us, -1))
+
+    def figures(delay_s: int, delay_us: Column) -> Column:
+        hold_us = F.when(is_arrival, F.greatest(delay_us - lag_us, F.lit(0)))
+        return F.struct(
+            F.lit(delay_s).alias("delay_s"),
+            F.count_if(is_arrival).alias("events"),
+            F.count_if(is_arrival & (lag_us > delay_us)).alias("late_events"),
+            (F.avg(hold_us) / SECOND_US).alias("mean_hold_s"),
+            F.max(f"buffered_{delay_s}").alias("peak_buffered"),
         )
+
+    buffers = {f"buffered_{delay_s}": buffered(delay_us) for delay_s, delay_us in delays_us.items()}
+    return (
+        running.scan(steps, ["partition_no"], ["instant_us", "is_arrival", "log_offset"], **buffers)
+        .groupBy("partition_no")
+        .agg(F.array(*(figures(*delay) for delay in delays_us.items())).alias("settings"))
+        .select("partition_no", F.inline("settings"))
     )
 
 
