@@ -68,6 +68,11 @@ def describe_page(page: Page) -> Chain:
     for element in page.elements:
         distances.setdefault(element, distances.get(element.parent))
 
+    prose = Counter()
+    for block in page.blocks:
+        prose[contexts[block.element].container] += _prose(block)
+    page_prose = prose.total() + 1
+
     features, steps, before, side = [], [], None, "before"
     for block in page.blocks:
         context, distance = contexts[block.element], min(distances[block.element], 3)
@@ -77,7 +82,11 @@ def describe_page(page: Page) -> Chain:
         hint = f"hint:{context.hint}/{context.article is not None}"
         layout = [hint, f"{hint}/{kind}", f"place:{place}", f"place:{place}/{kind}"]
         article = _article_relation(context.article, contexts[core].article)
-        layout += ["marked"] if context.region else [f"unmarked/{place}", article, f"{article}/{place}"]
+        shares = [
+            f"{name}_share:{bisect((0.1, 0.3, 0.6, 0.85), amount / page_prose)}/{distance == 0}"
+            for name, amount in (("own", _prose(block)), ("container", prose[context.container]))
+        ]
+        layout += ["marked"] if context.region else [f"unmarked/{place}", article, f"{article}/{place}", *shares]
         features.append([*sorted(context.features), *layout, *_text_features(block)])
         same_region = before is not None and before.region is context.region
         steps.append(2 if not same_region else 0 if before.container is context.container else 1)
