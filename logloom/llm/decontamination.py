@@ -106,10 +106,12 @@ class _Partition:
         order = np.argsort(signatures, axis=None)
         self._values, self._items = signatures.ravel()[order], np.tile(items, len(signatures))[order]
 
-    def items_with(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a place in ``values`` and an item whose signature has that value."""
-        starts, ends = (np.searchsorted(self._values, values, side) for side in ("left", "right"))
-        return np.repeat(np.arange(len(values)), ends - starts), self._items[ranges(starts, ends - starts)]
+    def items_with(self, rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pair each text in ``rows`` with the items that have its value, once however many of its windows have it."""
+        is_known, places = find(self._values, values)
+        rows, starts = np.divmod(np.unique((rows * len(self._values) + places)[is_known]), len(self._values))
+        counts = np.searchsorted(self._values, self._values[starts], "right") - starts
+        return np.repeat(rows, counts), self._items[ranges(starts, counts)]
 
 
 class _ItemIndex:
@@ -131,8 +133,9 @@ class _ItemIndex:
     def search(self, texts: Sequence[bytes]) -> tuple[np.ndarray, pa.Array, np.ndarray]:
         """For each match, the place of the text, the item's id and the share of it that the text holds."""
         shingles = self._shingles(texts)
-        rows, items = np.divmod(np.unique(np.concatenate([[], *self._candidates(shingles)])), max(len(self._sets), 1))
-        rows, items, shares = rows.astype(np.int64), items.astype(np.int64), np.zeros(len(rows))
+        candidates = np.unique(np.concatenate([np.empty(0, np.int64), *self._candidates(shingles)]))
+        rows, items = np.divmod(candidates, len(self._sets))
+        shares = np.zeros(len(candidates))
         for start, count in zip(*runs(rows)):
             own = items[start : start + count]
             sizes = self._sets.offsets[own + 1] - self._sets.offsets[own]
@@ -154,8 +157,9 @@ class _ItemIndex:
             else:
                 signatures = np.minimum.reduceat(signatures, starts, axis=1)
             functions, windows = np.nonzero(self._is_present[_presence_slots(signatures)])
-            hits, items = partition.items_with(signatures[functions, windows])
-            yield np.repeat(np.arange(len(counts)), counts)[windows[hits]] * len(self._sets) + items
+            owners = np.repeat(np.arange(len(counts)), counts)
+            rows, items = partition.items_with(owners[windows], signatures[functions, windows])
+            yield rows * len(self._sets) + items
 
     def _shingles(self, texts: Sequence[bytes]) -> Ragged:
         return hash_shingles(hash_words(texts, SPLIT_AT_PUNCTUATION_TOO), self._width)

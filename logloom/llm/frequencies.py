@@ -4,7 +4,8 @@ A row per fingerprint, aggregated and joined back, would move several times the
 
 1. Documents are dealt into shards by id. Each shard counts its own fingerprints, so that one which a third
    of the corpus has still leaves a shard only once.
-2. The counts travel as packed arrays, six bytes each, to the hash range that sums them.
+2. The counts travel to the hash range that sums them, at six bytes each in one array per shard and range.
+   Beyond about a terabyte of text those arrays get short, and the cost nears that of a row per count.
 3. A range answers each shard with just the fingerprints that occur more than once.
 
 A shard's content follows from the ids alone, so a task that is run again sends and expects the same.
@@ -24,6 +25,8 @@ from logloom.llm.frames import DOCUMENT_KEY
 from logloom.plans.sizing import measured_bytes
 
 _SHARD_BYTES = 12 * 2**20
+# With more shards than this, a task takes several in turn.
+_MAX_TASKS = 100_000
 _MESSAGE = "shard INT, hash_range INT, fingerprints BINARY, counts BINARY"
 
 
@@ -79,7 +82,7 @@ def map_with_frequencies(
         return pa.concat_tables(process(part, frequencies) for part in _distinct_parts(docs))
 
     def by(rows: DataFrame, column: str):
-        return rows.repartitionById(shards, column).groupBy(column)
+        return rows.repartitionById(min(shards, _MAX_TASKS), column).groupBy(column)
 
     sharded = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int"))
     counted = by(sharded, "shard").applyInArrow(count_in_shard, _MESSAGE)
