@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from logloom.llm import jobs
+from logloom.llm.__main__ import main
 from logloom.plans.workspace import stage
 from tests.llm import brute_force
 from tests.llm.corpora import Writer, by_id
@@ -59,6 +60,11 @@ def test_counting_agrees_with_encoding_and_decoding_restores_the_text(spark, giv
         assert decoded == hashlib.sha256(content).hexdigest()
 
 
+def test_the_command_line_writes_a_result(spark, given, docs, output):
+    main(["count_document_tokens", "--data", given.path, "--result", output])
+    assert by_id(spark.read.parquet(output), "n_tokens").keys() == docs.keys()
+
+
 def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_kept(spark, given, items):
     tables = [jobs.read_corpus_table(spark, given.path)]
     for _, step in corpus_pipeline.STAGES:
