@@ -11,7 +11,7 @@ from logloom.paths import SharedPath
 from logloom.plans.lookup import scan_filter
 from logloom.plans.workspace import stage, staging_scope
 from logloom.sinks.bookkeeping import OffsetCommits, TraceLines
-from logloom.sinks.tables import BatchTable, SnapshotTable, write_batch
+from logloom.sinks.tables import CHECKPOINT_FOLDER, BatchTable, SnapshotTable, write_batch
 from logloom.sources.pace import Pace
 from logloom.sources.tables import read_table, stream_table, without_redeliveries
 from logloom.streaming.batches import SETUP_FOLDER, MicroBatch, Outputs, run_batches
@@ -49,7 +49,7 @@ class GroupConsumer:
             if before is not None:
                 held = stage(self._continued(held, before))
                 gained = stage(held.subtract(before))
-                if not gained.isEmpty():
+                if (self._output / CHECKPOINT_FOLDER).exists() and not gained.isEmpty():
                     self._save(self._deal(read_table(spark, data_dir, "topic_log").where(self._wanted(gained)), gained))
             self._held.write(run_no, held)
         held = self._held.read()

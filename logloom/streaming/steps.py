@@ -10,7 +10,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.paths import SharedPath
@@ -35,8 +35,7 @@ class StepPlans:
         place, folder = F.expr(self._pace.step_order), self._folder / str(batch_id)
         done = bisect_left(range(len(cuts)), True, key=lambda step: not (folder / f"done-{step}").exists())
         rows = rows.where(place > cuts[done - 1]) if done else rows
-        step_of_row = F.size(F.filter(F.from_json(F.lit(json.dumps(cuts)), "ARRAY<BIGINT>"), lambda cut: cut < place))
-        dealt = stage(rows.withColumn("step_no", step_of_row), partition_by=["step_no"])
+        dealt = stage(rows.withColumn("step_no", _cuts_below(place, cuts, 0, len(cuts))), partition_by=["step_no"])
         for step in range(done, len(cuts) + 1):
             yield first_id + step, dealt.where(F.col("step_no") == step).drop("step_no")
             # The last step is marked by the stream's own commit.
@@ -71,3 +70,12 @@ class StepPlans:
             return []
         shares = [step / steps for step in range(1, steps)]
         return sorted(set(rows.agg(F.percentile_approx(F.expr(self._pace.step_order), shares, 50 * steps)).first()[0]))
+
+
+def _cuts_below(place: Column, cuts: list[int], least: int, most: int) -> Column:
+    """How many of the sorted ``cuts`` lie below ``place``, as a binary search between two known bounds."""
+    if least == most:
+        return F.lit(least)
+    middle = (least + most) // 2
+    lower, upper = _cuts_below(place, cuts, least, middle), _cuts_below(place, cuts, middle + 1, most)
+    return F.when(place <= cuts[middle], lower).otherwise(upper)
