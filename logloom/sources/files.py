@@ -1,25 +1,47 @@
 """Inputs that arrive as plain files instead of tables: request bodies and text traces."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logloom.paths import SharedPath
 from logloom.plans import running
 from logloom.plans.workspace import stage
+from logloom.sinks.tables import BatchTable
 from logloom.sources.pace import DRAIN, Pace
+from logloom.sources.tables import stream_parquet
 
+_BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+_LEDGER = "request_path STRING"
 
-def stream_request_files(spark: SparkSession, landing_dir: str, pace: Pace = DRAIN) -> DataFrame:
-    """Every file that lands in a folder as one row of a stream: request_path, and its bytes as record_value.
 
-    Spark skips files without any bytes. Where empty bodies matter, land requests as a table instead.
+def stream_request_files(spark: SparkSession, landing_dir: str, ledger_dir: str, pace: Pace = DRAIN) -> DataFrame:
+    """Every file that lands in a folder as one row of a stream: its URI as request_path, and its bytes as record_value.
+
+    Spark's file source passes over files without bytes. Each call therefore enters the new ones in a table in
+    ``ledger_dir``, which is streamed too and must be kept as long as the stream's checkpoint. A stream that keeps
+    polling gets the empty files that land meanwhile when it is next started.
     """
-    return (
-        spark.readStream.format("binaryFile")
-        .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
-        .options(**pace.file_options())
-        .load(landing_dir)
-        .select(F.col("path").alias("request_path"), F.col("content").alias("record_value"))
-    )
+    ledger = BatchTable(SharedPath(spark, ledger_dir))
+    _enter_empty_files(landing_dir, ledger)
+    empty = stream_parquet(ledger.folder, _LEDGER, pace).select("request_path", F.lit(b"").alias("record_value"))
+    files = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**pace.file_options()).load(landing_dir)
+    return files.select(_request_path(), F.col("content").alias("record_value")).unionByName(empty)
+
+
+def _enter_empty_files(landing_dir: str, ledger: BatchTable) -> None:
+    """The empty files are those that a listing has and a scan of that listing lacks. No content is read."""
+    spark, batch_id = ledger.folder.spark, ledger.next_batch_id()
+    files = spark.read.format("binaryFile").load(landing_dir)
+    listed = spark.createDataFrame([(uri,) for uri in files.inputFiles()], _LEDGER)
+    empty = listed.join(files.select(_request_path()), "request_path", "left_anti")
+    if batch_id:
+        empty = empty.join(ledger.read(), "request_path", "left_anti")
+    if not batch_id or not empty.isEmpty():
+        ledger.write(batch_id, empty)
+
+
+def _request_path() -> Column:
+    return F.input_file_name().alias("request_path")
 
 
 def read_trace_files(spark: SparkSession, trace_dir: str) -> DataFrame:

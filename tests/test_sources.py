@@ -54,15 +54,18 @@ def test_no_reachable_record_is_skipped_however_many_partitions_there_are(spark,
     assert log.where(reachable(starts)).count() == log.where("topic = 'notes'").count()
 
 
-def test_request_files_become_records_byte_for_byte(spark, tmp_path, output):
+def test_request_files_become_records_byte_for_byte_and_once(spark, tmp_path, output):
     landing = tmp_path / "landing"
     landing.mkdir()
-    bodies = [b"two\r\nlines\n", b"\xff\x00", b"\xff\x00"]
-    for number, body in enumerate(bodies):
-        (landing / f"request-{number}").write_bytes(body)
-    requests = stream_request_files(spark, str(landing)).selectExpr("*", "'requests' AS topic", "0 AS partition_no")
-    log = produce(requests, ["request_path"], SharedPath(spark, output))
-    assert [row.record_value for row in log.records.read().orderBy("log_offset").collect()] == bodies
+    bodies = []
+    for arrivals in ([b"two\r\nlines\n", b"\xff\x00"], [b"", b"\xff\x00", b""], [], [b""]):
+        for body in arrivals:
+            (landing / f"request {len(bodies)}+%").write_bytes(body)
+            bodies.append(body)
+        requests = stream_request_files(spark, str(landing), str(tmp_path / "ledger"))
+        requests = requests.selectExpr("*", "'requests' AS topic", "0 AS partition_no")
+        log = produce(requests, ["request_path"], SharedPath(spark, output))
+        assert [row.record_value for row in log.records.read().orderBy("log_offset").collect()] == bodies
 
 
 def test_trace_files_keep_the_order_of_their_lines_when_read_in_splits(spark, tmp_path):
