@@ -2,13 +2,13 @@
 
 A row per fingerprint, aggregated and joined back, would move several times the corpus. Instead:
 
-1. Documents are dealt into shards by id. Each shard counts its own fingerprints, so that one which a third
-   of the corpus has still leaves a shard only once.
+1. Documents are dealt into shards by id and text, which spreads copies of one text as well as texts under one id.
+   Each shard counts its own fingerprints, so that one which a third of the corpus has still leaves it only once.
 2. The counts travel to the hash range that sums them, at six bytes each in one array per shard and range.
    Beyond about a terabyte of text those arrays get short, and the cost nears that of a row per count.
 3. A range answers each shard with just the fingerprints that occur more than once.
 
-A shard's content follows from the ids alone, so a task that is run again sends and expects the same.
+A shard's content follows from the rows alone, so a task that is run again sends and expects the same.
 """
 
 import math
@@ -84,7 +84,7 @@ def map_with_frequencies(
     def by(rows: DataFrame, column: str):
         return rows.repartitionById(min(shards, _MAX_TASKS), column).groupBy(column)
 
-    sharded = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int"))
+    sharded = texts.withColumn("shard", F.pmod(F.xxhash64(*DOCUMENT_KEY), F.lit(shards)).cast("int"))
     counted = by(sharded, "shard").applyInArrow(count_in_shard, _MESSAGE)
     answers = by(counted, "hash_range").applyInArrow(_sum_range, _MESSAGE)
     # Fresh column identities let the analyzer tell the two uses of the shards apart; they still share one shuffle.
