@@ -26,6 +26,22 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = stage(_pointing_down(steps, source, F.coalesce("grandparent", "parent")))
 
 
+def merge_components(components: DataFrame, links: DataFrame) -> DataFrame:
+    """What ``components``, a result of ``connected_components``, become with further ``links``.
+
+    Each known component is contracted to its root first, so the passes move the new links and not its members.
+    """
+    ends = links.toDF("one", "other")
+    merged = connected_components(_to_root(_to_root(ends, "one", components), "other", components))
+    return _to_root(components, "component_id", merged).unionByName(merged)
+
+
+def _to_root(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
+    """Replace each id in ``column`` by that of its component."""
+    rooted = rows.join(components.toDF(column, "root"), column, "left")
+    return rooted.withColumn(column, F.coalesce("root", column)).select(*rows.columns)
+
+
 def _pointing_down(links: DataFrame, one: Column, other: Column) -> DataFrame:
     ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("parent")
     return links.where(one != other).select(*ends).distinct()

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.llm.arrays import Ragged, changes, chunks, find, mix, offsets_of
-from logloom.llm.components import connected_components
+from logloom.llm.components import connected_components, merge_components
 from logloom.llm.frames import DOCUMENT_KEY, attach, document_key, keyed_texts, run_steps
 from logloom.llm.frequencies import Frequencies, map_with_frequencies
 from logloom.llm.shingles import hash_shingles, hash_words
@@ -81,7 +81,7 @@ class _Join:
         if not tiles.isEmpty():
             links = stage(self._links(_with_texts(tiles, members), spanning=True).drop("similarity"))
             if not links.isEmpty():
-                components = connected_components(components.union(links))
+                components = merge_components(components, links)
         return _with_component(profiles.select(*DOCUMENT_KEY, F.col("size").alias("n_shingles")), components)
 
     def pairs(self, texts: DataFrame) -> DataFrame:
